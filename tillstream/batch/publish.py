@@ -1,0 +1,52 @@
+"""The publisher: waiting purchases become JSON messages keyed by transaction id."""
+
+import logging
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
+
+from tillstream.operators.encode import unsendable_reason, with_messages
+from tillstream.sources.topic import Topic
+
+log = logging.getLogger(__name__)
+
+
+@dataclass(frozen=True)
+class PublishReport:
+    """How many purchases reached the topic, and how many could not be sent."""
+
+    delivered: int
+    unsendable: int
+
+
+def publish(purchases: DataFrame, topic: Topic, unsent_path: str) -> PublishReport:
+    """Send one message per purchase. Those without a total are added to `unsent_path` instead."""
+    counts = Observation()
+    judged = purchases.withColumn("reason", unsendable_reason())
+    observed = judged.observe(
+        counts,
+        F.count_if(F.isnull("reason")).alias("delivered"),
+        F.count("reason").alias("unsendable"),
+    )
+    topic.publish(with_messages(observed))
+    report = PublishReport(**counts.get)
+    log.info("Delivered %d messages", report.delivered)
+    if report.unsendable:
+        judged.where(F.isnotnull("reason")).write.mode("append").parquet(unsent_path)
+        log.warning("%d purchases cannot be sent; see %s", report.unsendable, unsent_path)
+    return report
+
+
+def published(topic: Topic) -> DataFrame:
+    """A topic's messages as text, with the price, total and date that each states."""
+    schema = "productPrice double, totalAmount double, transactionDate string"
+    texts = topic.read().select(
+        "topic", F.col("msg_key").cast("string"), F.col("msg_value").cast("string")
+    )
+    return texts.withColumn("stated", F.from_json("msg_value", schema)).select(
+        *texts.columns,
+        F.col("stated.productPrice").alias("product_price"),
+        F.col("stated.totalAmount").alias("total_amount"),
+        F.col("stated.transactionDate").alias("date_text"),
+    )

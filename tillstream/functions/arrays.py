@@ -1,0 +1,19 @@
+"""Searching in array columns."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def count_at_most(ascending: Column, value: Column) -> Column:
+    """How many elements of a sorted array are at most `value`, found by binary search.
+
+    Null for a null array.
+    """
+    size = F.array_size(ascending)
+
+    def advance(count: Column, bit: Column) -> Column:
+        further = count + F.call_function("shiftleft", F.lit(1), bit)
+        return F.when(F.get(ascending, further - 1) <= value, further).otherwise(count)
+
+    highest_bit = F.log2(size + 1).cast("int")
+    return F.aggregate(F.sequence(highest_bit, F.lit(0)), F.lit(0), advance)

@@ -1,0 +1,114 @@
+"""Connected components and PageRank over an edge list with `source` and `target` columns.
+
+Both are repeated joins and aggregates. No step gathers a node's neighbours, so hubs are safe, and
+each pass is written out, so a lost executor costs one pass at most.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillstream.operators.frames import join_summary
+from tillstream.storage import materialize
+
+_STEPS_PER_PASS = 8
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Each `node` of an edge with its `component`, the smallest node that it is connected to.
+
+    Edges are rewired towards smaller nodes until each component is a star, which takes a number
+    of passes that grows with the logarithm of its size (Kiveris and others, "Connected Components
+    in MapReduce and Beyond", 2014).
+    """
+    links = materialize(
+        edges.where(F.col("source") != F.col("target")).select(
+            F.greatest("source", "target").alias("node"), F.least("source", "target").alias("other")
+        )
+    )
+    while not _is_stars(links):
+        links = materialize(_rewire_smaller(_rewire_larger(links)))
+    centres = links.select(F.col("other").alias("node"), "other").distinct()
+    return links.unionByName(centres).toDF("node", "component")
+
+
+def page_rank(
+    nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3
+) -> DataFrame:
+    """Each `node` with its `score`, provably within a relative `tolerance` of its PageRank.
+
+    Edges carry a `weight` and join two different nodes. The walk jumps to any node with
+    probability 1 - `damping`, and always from a node without edges. Its limit is proportional to
+    the solution of `visits = 1 + damping * inflow(visits)`, which needs no total across nodes, so
+    several steps can run in one plan. The spread of the last step's changes bounds the relative
+    error of every node.
+    """
+    transitions = materialize(_transitions(nodes, edges, damping))
+    visits = nodes.select("node", F.lit(1.0).alias("visits"))
+    while True:
+        for _ in range(_STEPS_PER_PASS):
+            visits = _walk_one_step(visits, transitions)
+        visits = materialize(visits)
+        total, mean, low, high = visits.agg(
+            F.sum("visits"),
+            F.avg("change"),
+            F.least(F.min("change"), F.lit(0.0)),
+            F.greatest(F.max("change"), F.lit(0.0)),
+        ).first()
+        if high - low <= tolerance * (1 - high):
+            return visits.select("node", (F.col("visits") / total).alias("score"))
+        # Most of the remaining error is a common factor, which the mean change gives away.
+        visits = visits.withColumn("visits", F.col("visits") / (1 - mean))
+
+
+def _both_ways(links: DataFrame) -> DataFrame:
+    return links.select(F.stack(F.lit(2), "node", "other", "other", "node").alias("node", "other"))
+
+
+def _is_stars(links: DataFrame) -> bool:
+    """Whether every node that has a smaller neighbour has no other link."""
+    nodes = _both_ways(links).groupBy("node").agg(F.min("other").alias("least"), F.count("*").alias("links"))
+    return nodes.where((F.col("least") < F.col("node")) & (F.col("links") > 1)).isEmpty()
+
+
+def _least_neighbours(links: DataFrame) -> DataFrame:
+    """A link leads from `node` to a smaller `other`; this is the smallest such per node."""
+    return links.groupBy("node").agg(F.min("other").alias("least"))
+
+
+def _rewire_larger(links: DataFrame) -> DataFrame:
+    """Attach each node's larger neighbours to its smallest one."""
+    onward = _least_neighbours(links).withColumnRenamed("node", "other")
+    return join_summary(links, onward, "other", "left").select(
+        "node", F.coalesce("least", "other").alias("other")
+    )
+
+
+def _rewire_smaller(links: DataFrame) -> DataFrame:
+    """Attach each node and its smaller neighbours to the smallest of them."""
+    attached = F.when(F.col("other") == F.col("least"), F.col("node")).otherwise(F.col("other"))
+    return (
+        join_summary(links, _least_neighbours(links), "node")
+        .select(attached.alias("node"), F.col("least").alias("other"))
+        .distinct()
+    )
+
+
+def _transitions(nodes: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
+    """The edges with the `share` of visits they pass on, and an empty loop at every node."""
+    leaving = edges.groupBy("source").agg(F.sum("weight").alias("leaving"))
+    moves = join_summary(edges, leaving, "source").select(
+        "source", "target", (damping * F.col("weight") / F.col("leaving")).alias("share")
+    )
+    loops = nodes.select(F.col("node").alias("source"), F.col("node").alias("target"))
+    return moves.unionByName(loops.withColumn("share", F.lit(0.0)))
+
+
+def _walk_one_step(visits: DataFrame, transitions: DataFrame) -> DataFrame:
+    """A node's loop keeps it in the result and brings along its value from before the step."""
+    after = 1 + F.sum(F.col("share") * F.col("visits"))
+    before = F.sum(F.when(F.col("source") == F.col("target"), F.col("visits")))
+    return (
+        join_summary(transitions, visits.select(F.col("node").alias("source"), "visits"), "source")
+        .groupBy(F.col("target").alias("node"))
+        .agg(after.alias("visits"), (after - before).alias("change"))
+    )
