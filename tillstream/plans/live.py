@@ -11,6 +11,7 @@ from tillstream.storage import output_folder
 from tillstream.streaming import alerts, archive, feed, sales
 from tillstream.streaming.monitoring import topic_health
 from tillstream.streaming.net_sales import net_sales
+from tillstream.streaming.progress import log_report
 from tillstream.streaming.runner import LiveTable, run_flows
 from tillstream.streaming.sessions import customer_sessions
 
@@ -18,8 +19,10 @@ from tillstream.streaming.sessions import customer_sessions
 def stream_topic_health(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Monitor the topic: messages, bytes and decode failures per hour of arrival."""
-    return _caught_up(topic_health, spark, data_dir, output_dir)
+    """Monitor the topic's hourly volume and decode failures, logging the rows of each batch."""
+    folder = output_folder(spark, output_dir)
+    health = topic_health(tables.message_stream(spark, data_dir), folder)
+    return health.catch_up(folder, on_batch=log_report)
 
 
 def stream_sales_latest_version(

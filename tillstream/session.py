@@ -12,6 +12,10 @@ DEFAULT_SETTINGS = {
     # Split a hot join key even where that costs a further shuffle afterwards.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.ui.enabled": "false",
+    # Every micro-batch is planned anew, so the fixed costs of planning decide the latency.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.ui.explainMode": "simple",
 }
 
 _settings_lock = threading.RLock()

@@ -18,6 +18,9 @@ class Location:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def is_local(self) -> bool:
+        return self._files.getScheme() == "file"
+
     def is_file(self) -> bool:
         return self._files.isFile(self._path)
 

@@ -1,26 +1,19 @@
 """Starting, watching and stopping the streaming queries of a job."""
 
-import logging
-import threading
-from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass, field
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery, StreamingQueryListener
-from pyspark.sql.streaming.listener import (
-    QueryProgressEvent,
-    QueryStartedEvent,
-    QueryTerminatedEvent,
-)
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillstream.concurrency import run_together
 from tillstream.operators.frames import cached
 from tillstream.session import overridden, shuffle_partitions
 from tillstream.sinks.tables import KeyedTable
-
-log = logging.getLogger(__name__)
+from tillstream.storage import Location
+from tillstream.streaming.progress import BatchReport, ProgressListener
 
 DEFAULT_INTERVAL_SECONDS = 1.0
 # For state that grows with the number of transactions and must not live on the heap.
@@ -32,7 +25,15 @@ LARGE_STATE = {
 }
 
 _POLL_SECONDS = 0.5
-_LAST_REPORT_SECONDS = 5
+# On a mounted file system Hadoop keeps checksums itself and a plain rename is atomic, whereas
+# Spark's default way of writing a checkpoint file starts several processes there.
+_MOUNTED_CHECKPOINTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+}
 
 
 @dataclass(frozen=True)
@@ -74,9 +75,11 @@ class LiveTable:
     table: KeyedTable
     flows: Sequence[Flow]
 
-    def catch_up(self, folder: str) -> DataFrame:
+    def catch_up(
+        self, folder: str, on_batch: Callable[[BatchReport], None] | None = None
+    ) -> DataFrame:
         """Work off what has arrived so far, with checkpoints in `folder`, and read the table."""
-        run_flows(self.flows, folder)
+        run_flows(self.flows, folder, on_batch=on_batch)
         return self.table.read()
 
 
@@ -106,66 +109,39 @@ def fan_out(batch: DataFrame, writes: Mapping[str, Callable[[DataFrame], None]])
 
 
 def run_flows(
-    flows: Sequence[Flow | FileFlow], folder: str, interval_seconds: float | None = None
+    flows: Sequence[Flow | FileFlow],
+    folder: str,
+    interval_seconds: float | None = None,
+    on_batch: Callable[[BatchReport], None] | None = None,
 ) -> None:
     """Run the flows, each resuming from its own checkpoint below the job's `folder`.
 
-    With an interval they start a batch and save their progress that often, until interrupted.
+    With an interval they start a batch and save their progress that often, until stopped.
     Without one they work off what has arrived so far and return. If one fails, all are stopped.
     """
-    spark = flows[0].rows.sparkSession
-    progress = ProgressLog()
-    spark.streams.addListener(progress)
-    queries: list[StreamingQuery] = []
-    try:
+    streams = flows[0].rows.sparkSession.streams
+    listener = ProgressListener(on_batch) if on_batch else None
+    with ExitStack() as cleanup:
+        if listener:
+            streams.addListener(listener)
+            cleanup.callback(streams.removeListener, listener)
+        running = []
         for flow in flows:
-            queries.append(_start(flow, folder, interval_seconds))
-        _await_all(queries)
-    finally:
-        for query in queries:
-            query.stop()
-            progress.await_last_report(query)
-        spark.streams.removeListener(progress)
-
-
-class ProgressLog(StreamingQueryListener):
-    """Logs the rows that each batch read, and sent to each output, under the query's name."""
-
-    def __init__(self) -> None:
-        self._ended: dict[str, threading.Event] = defaultdict(threading.Event)
+            running.append(query := _start(flow, folder, interval_seconds))
+            if listener:
+                cleanup.callback(listener.await_last_report, query)
+            cleanup.callback(query.stop)
+        while running:
+            running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
 
-    def onQueryStarted(self, event: QueryStartedEvent) -> None:
-        log.info("%s: started", event.name)
 
-    def onQueryProgress(self, event: QueryProgressEvent) -> None:
-        batch = event.progress
-        log.info("%s: batch %d read %d rows", batch.name, batch.batchId, batch.numInputRows)
-        for counts in batch.observedMetrics.values():
-            for output, rows in counts.asDict().items():
-                log.info("%s: batch %d received %s rows", output, batch.batchId, rows)
-
-    def onQueryTerminated(self, event: QueryTerminatedEvent) -> None:
-        self._ended[str(event.runId)].set()
-
-    def await_last_report(self, query: StreamingQuery) -> None:
-        """Events come in order but late, so the last batch is logged once the end is seen."""
-        self._ended[query.runId].wait(_LAST_REPORT_SECONDS)
-
-
-def _start(
-    flow: Flow | FileFlow, folder: str, interval_seconds: float | None
-) -> StreamingQuery:
+def _start(flow: Flow | FileFlow, folder: str, interval_seconds: float | None) -> StreamingQuery:
+    spark = flow.rows.sparkSession
     writer = flow.writer().queryName(flow.name)
     if interval_seconds is None:
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{int(interval_seconds * 1000)} milliseconds")
-    with overridden(flow.rows.sparkSession, flow.settings):
+    for_folder = _MOUNTED_CHECKPOINTS if Location(spark, folder).is_local() else {}
+    with overridden(spark, {**for_folder, **flow.settings}):
         return writer.start(checkpointLocation=f"{folder}/checkpoints/{flow.name}")
-
-
-def _await_all(queries: Sequence[StreamingQuery]) -> None:
-    """Wait until all queries have ended, but raise as soon as any of them fails."""
-    running = list(queries)
-    while running:
-        running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
