@@ -1,22 +1,19 @@
 """A rehearsal of the worst moment to lose the job: a batch is written but not recorded as done."""
 
 import math
-from collections.abc import Callable
+from contextlib import suppress
 from dataclasses import replace
-from functools import partial
 
-from pyspark.errors import StreamingQueryException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.concurrency import run_together
 from tillstream.functions.money import total
 from tillstream.operators.frames import labels
-from tillstream.sinks.targets import ALL_OUTPUTS, Targets, contents, open_targets
+from tillstream.sinks.targets import Targets, contents, open_targets
 from tillstream.sources.topic import FolderTopic
 from tillstream.storage import materialize
-from tillstream.streaming.job import job_flows
-from tillstream.streaming.runner import Flow, run_flows
+from tillstream.streaming.job import job_flow
+from tillstream.streaming.runner import Flow
 
 
 class PlannedStop(Exception):
@@ -30,44 +27,36 @@ def rehearse_restart(messages: DataFrame, before_stop: Column, folder: str) -> D
     batch. The second finds the others too, and gets that batch again.
     """
     spark = messages.sparkSession
-    inbox = FolderTopic(spark, f"{folder}/inbox")
+    cores = spark.sparkContext.defaultParallelism
+    inbox = FolderTopic(spark, f"{folder}/inbox", files_per_batch=cores)
 
     messages.where(before_stop).write.parquet(inbox.path)
-    files = len(inbox.read().inputFiles())
-    # At least two batches where possible, so that a finished one precedes the unfinished one.
-    per_batch = min(math.ceil(files / 2), spark.sparkContext.defaultParallelism)
+    batches = math.ceil(len(inbox.read().inputFiles()) / inbox.files_per_batch)
     targets = open_targets(spark, folder)
-    flows = job_flows(replace(inbox, files_per_batch=per_batch).stream(), targets)
-    stop_after_writing(flows, math.ceil(files / per_batch) - 1, folder)
+    stop_after_writing(job_flow(inbox.stream(), targets, folder), batches - 1, folder)
     stopped = materialize(_measure(targets, "stopped"))
 
     messages.where(~before_stop).write.mode("append").parquet(inbox.path)
     targets = open_targets(spark, folder)
-    run_flows(job_flows(inbox.stream(), targets), folder)
+    job_flow(inbox.stream(), targets, folder).run(folder)
     return stopped.unionByName(_measure(targets, "resumed"))
 
 
-def stop_after_writing(flows: list[Flow], last_batch: int, folder: str) -> None:
-    """Run each flow until it has written `last_batch`, which it never records as done."""
+def stop_after_writing(flow: Flow, last_batch: int, folder: str) -> None:
+    """Run a flow until it has written `last_batch`, which it never records as done."""
 
-    def write_then_stop(write: Callable[..., None], batch: DataFrame, batch_id: int) -> None:
-        write(batch, batch_id)
+    def write_then_stop(batch: DataFrame, batch_id: int) -> None:
+        flow.write(batch, batch_id)
         if batch_id == last_batch:
             raise PlannedStop
 
-    def run(flow: Flow) -> None:
-        try:
-            run_flows([replace(flow, write=partial(write_then_stop, flow.write))], folder)
-        except StreamingQueryException as failure:
-            if PlannedStop.__name__ not in str(failure):
-                raise
-
-    run_together(flows[0].rows.sparkSession, {flow.name: partial(run, flow) for flow in flows})
+    with suppress(PlannedStop):
+        replace(flow, write=write_then_stop).run(folder)
 
 
 def _measure(targets: Targets, phase: str) -> DataFrame:
     stored = contents(targets)
-    names = labels(stored.sparkSession, "target", ALL_OUTPUTS)
+    names = labels(stored.sparkSession, "target", list(targets.outputs))
     return (
         stored.unionByName(names, allowMissingColumns=True)
         .groupBy(F.lit(phase).alias("phase"), "target")

@@ -1,12 +1,14 @@
-"""Starting, watching and stopping the streaming queries of a job."""
+"""Starting, watching and stopping a streaming query."""
 
-from collections.abc import Callable, Mapping, Sequence
+import threading
+from collections.abc import Callable, Mapping
 from contextlib import ExitStack
 from dataclasses import dataclass, field
 from functools import partial
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
 from tillstream.concurrency import run_together
 from tillstream.operators.frames import cached
@@ -22,6 +24,8 @@ LARGE_STATE = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows would cost a read before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 _POLL_SECONDS = 0.5
@@ -36,6 +40,19 @@ _MOUNTED_CHECKPOINTS = {
 }
 
 
+@dataclass(frozen=True)
+class Schedule:
+    """How long a flow runs, and who is told about each of its batches.
+
+    With an interval, a flow starts a batch and saves its progress that often, until `stop` is
+    set. Without one, it works off what has arrived so far and ends.
+    """
+
+    interval_seconds: float | None = None
+    on_batch: Callable[[BatchReport], None] | None = None
+    stop: threading.Event = field(default_factory=threading.Event)
+
+
 @dataclass(frozen=True)
 class Flow:
     """One streaming query: `write(batch, batch_id)` receives the new or changed `rows`.
@@ -49,46 +66,49 @@ class Flow:
     write: Callable[[DataFrame, int], None]
     settings: Mapping[str, str] = field(default_factory=dict)
 
-    def writer(self) -> DataStreamWriter:
-        return self.rows.writeStream.outputMode("update").foreachBatch(self.write)
-
-
-@dataclass(frozen=True)
-class FileFlow:
-    """One streaming query that appends its `rows`, exactly once, to partitioned Parquet."""
-
-    name: str
-    rows: DataFrame
-    path: str
-    partition_by: str
-    settings: Mapping[str, str] = field(default_factory=dict)
-
-    def writer(self) -> DataStreamWriter:
-        writer = self.rows.writeStream.format("parquet").option("path", self.path)
-        return writer.partitionBy(self.partition_by)
+    def run(self, folder: str, schedule: Schedule | None = None) -> None:
+        """Start or resume from the checkpoint in `folder`. A failed write raises its own error."""
+        failures: list[Exception] = []
+
+        def write(batch: DataFrame, batch_id: int) -> None:
+            try:
+                self.write(batch, batch_id)
+            except Exception as error:
+                # Spark overflows its stack on a long error text, which would hide the cause.
+                failures.append(error)
+                raise RuntimeError(f"Could not write batch {batch_id}") from None
+
+        writer = self.rows.writeStream.outputMode("update").foreachBatch(write)
+        try:
+            run_query(self.rows.sparkSession, writer, self.name, folder, schedule, self.settings)
+        except StreamingQueryException:
+            if not failures:
+                raise
+        else:
+            return
+        raise failures[0]
 
 
 @dataclass(frozen=True)
 class LiveTable:
-    """A table together with the flows that keep it, and its side outputs, current."""
+    """A table together with the flow that keeps it, and its side outputs, current."""
 
     table: KeyedTable
-    flows: Sequence[Flow]
+    flow: Flow
 
-    def catch_up(
-        self, folder: str, on_batch: Callable[[BatchReport], None] | None = None
-    ) -> DataFrame:
-        """Work off what has arrived so far, with checkpoints in `folder`, and read the table."""
-        run_flows(self.flows, folder, on_batch=on_batch)
+    def run(self, folder: str, schedule: Schedule | None = None) -> DataFrame:
+        """Run the flow with its checkpoint in `folder`, then read the table."""
+        self.flow.run(folder, schedule)
         return self.table.read()
 
 
-def upsert_flow(
+def upserted(
     rows: DataFrame, table: KeyedTable, settings: Mapping[str, str] | None = None
-) -> Flow:
-    """A flow, named after the table, that upserts each batch of `rows` into it."""
+) -> LiveTable:
+    """The table with a flow, named after it, that upserts each batch of `rows`."""
     written = rows.select(*table.spec.written.names)
-    return Flow(table.spec.name, written, lambda batch, _: table.upsert(batch), settings or {})
+    flow = Flow(table.spec.name, written, lambda batch, _: table.upsert(batch), settings or {})
+    return LiveTable(table, flow)
 
 
 def small_state(spark: SparkSession) -> dict[str, str]:
@@ -97,51 +117,44 @@ def small_state(spark: SparkSession) -> dict[str, str]:
     return {"spark.sql.shuffle.partitions": str(partitions)}
 
 
+def checkpoint_folder(folder: str, name: str) -> str:
+    """Where the query `name` keeps its read positions and whatever must stay in step with them."""
+    return f"{folder}/checkpoints/{name}"
+
+
 def fan_out(batch: DataFrame, writes: Mapping[str, Callable[[DataFrame], None]]) -> None:
     """Compute a batch once, then hand it to all the named writes at the same time."""
-    if len(writes) == 1:
-        next(iter(writes.values()))(batch)
-        return
     with cached(batch):
         if batch.count():
             actions = {name: partial(write, batch) for name, write in writes.items()}
             run_together(batch.sparkSession, actions)
 
 
-def run_flows(
-    flows: Sequence[Flow | FileFlow],
+def run_query(
+    spark: SparkSession,
+    writer: DataStreamWriter,
+    name: str,
     folder: str,
-    interval_seconds: float | None = None,
-    on_batch: Callable[[BatchReport], None] | None = None,
+    schedule: Schedule | None = None,
+    settings: Mapping[str, str] | None = None,
 ) -> None:
-    """Run the flows, each resuming from its own checkpoint below the job's `folder`.
-
-    With an interval they start a batch and save their progress that often, until stopped.
-    Without one they work off what has arrived so far and return. If one fails, all are stopped.
-    """
-    streams = flows[0].rows.sparkSession.streams
-    listener = ProgressListener(on_batch) if on_batch else None
-    with ExitStack() as cleanup:
-        if listener:
-            streams.addListener(listener)
-            cleanup.callback(streams.removeListener, listener)
-        running = []
-        for flow in flows:
-            running.append(query := _start(flow, folder, interval_seconds))
-            if listener:
-                cleanup.callback(listener.await_last_report, query)
-            cleanup.callback(query.stop)
-        while running:
-            running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
-
-
-def _start(flow: Flow | FileFlow, folder: str, interval_seconds: float | None) -> StreamingQuery:
-    spark = flow.rows.sparkSession
-    writer = flow.writer().queryName(flow.name)
-    if interval_seconds is None:
+    """Run a query under `name` for as long as the schedule says, by default until caught up."""
+    schedule = schedule or Schedule()
+    if schedule.interval_seconds is None:
         writer = writer.trigger(availableNow=True)
     else:
-        writer = writer.trigger(processingTime=f"{int(interval_seconds * 1000)} milliseconds")
+        writer = writer.trigger(processingTime=f"{schedule.interval_seconds:.3f} seconds")
     for_folder = _MOUNTED_CHECKPOINTS if Location(spark, folder).is_local() else {}
-    with overridden(spark, {**for_folder, **flow.settings}):
-        return writer.start(checkpointLocation=f"{folder}/checkpoints/{flow.name}")
+    listener = ProgressListener(name, schedule.on_batch) if schedule.on_batch else None
+
+    with ExitStack() as cleanup:
+        if listener:
+            spark.streams.addListener(listener)
+            cleanup.callback(spark.streams.removeListener, listener)
+        with overridden(spark, {**for_folder, **(settings or {})}):
+            query = writer.start(queryName=name, checkpointLocation=checkpoint_folder(folder, name))
+        if listener:
+            cleanup.callback(listener.await_last_report, query)
+        cleanup.callback(query.stop)
+        while not (query.awaitTermination(_POLL_SECONDS) or schedule.stop.is_set()):
+            continue
