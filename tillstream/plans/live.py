@@ -12,7 +12,7 @@ from tillstream.streaming import alerts, archive, feed, sales
 from tillstream.streaming.monitoring import topic_health
 from tillstream.streaming.net_sales import net_sales
 from tillstream.streaming.progress import log_report
-from tillstream.streaming.runner import LiveTable, run_flows
+from tillstream.streaming.runner import LiveTable, Schedule
 from tillstream.streaming.sessions import customer_sessions
 
 
@@ -22,7 +22,7 @@ def stream_topic_health(
     """Monitor the topic's hourly volume and decode failures, logging the rows of each batch."""
     folder = output_folder(spark, output_dir)
     health = topic_health(tables.message_stream(spark, data_dir), folder)
-    return health.catch_up(folder, on_batch=log_report)
+    return health.run(folder, Schedule(on_batch=log_report))
 
 
 def stream_sales_latest_version(
@@ -75,7 +75,7 @@ def stream_price_check(
     folder = output_folder(spark, output_dir)
     usual = usual_prices(tables.history(spark, data_dir))
     messages = tables.message_stream(spark, data_dir)
-    return alerts.price_alerts(messages, usual, folder).catch_up(folder)
+    return alerts.price_alerts(messages, usual, folder).run(folder)
 
 
 def stream_totals_update_feed(
@@ -84,7 +84,7 @@ def stream_totals_update_feed(
     """Publish each total that a batch changes to a feed, and read the feed back."""
     folder = output_folder(spark, output_dir)
     updates = FolderTopic(spark, f"{folder}/{feed.FEED_TOPIC}", feed.FEED_TOPIC)
-    run_flows([feed.totals_feed(tables.message_stream(spark, data_dir), updates)], folder)
+    feed.totals_feed(tables.message_stream(spark, data_dir), updates).run(folder)
     return feed.read_updates(updates)
 
 
@@ -92,7 +92,7 @@ def archive_topic(spark: SparkSession, data_dir: str, output_dir: str | None = N
     """Land the raw topic in a folder per arrival day, exactly once, and list what is there."""
     folder = output_folder(spark, output_dir)
     path = f"{folder}/archive"
-    run_flows([archive.archive_flow(tables.topic(spark, data_dir).stream(), path)], folder)
+    archive.archive(tables.topic(spark, data_dir).stream(), path, folder)
     return archive.manifest(archive.read_archive(spark, path))
 
 
@@ -103,4 +103,4 @@ def _caught_up(
     output_dir: str | None,
 ) -> DataFrame:
     folder = output_folder(spark, output_dir)
-    return define(tables.message_stream(spark, data_dir), folder).catch_up(folder)
+    return define(tables.message_stream(spark, data_dir), folder).run(folder)

@@ -10,8 +10,7 @@ from tillstream.sinks.targets import open_targets
 from tillstream.sources import tables
 from tillstream.sources.topic import DEFAULT_TOPIC, FolderTopic
 from tillstream.storage import materialize, output_folder
-from tillstream.streaming.job import job_flows
-from tillstream.streaming.runner import run_flows
+from tillstream.streaming.job import job_flow
 
 
 def publish_transactions(
@@ -28,7 +27,7 @@ def publish_and_load_round_trip(
     folder = output_folder(spark, output_dir)
     topic = _publish_outbox(spark, data_dir, folder)
     targets = open_targets(spark, folder, ["sales_per_category"])
-    run_flows(job_flows(topic.stream(spread=True), targets), folder)
+    job_flow(topic.stream(spread=True), targets, folder).run(folder)
     return targets.totals[CATEGORY].read()
 
 

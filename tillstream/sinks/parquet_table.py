@@ -56,7 +56,8 @@ class ParquetTable:
         self._max_folders = max_folders
         self._stored = struct_of(**types_of(spec.written), **{_WRITE: LONG, _DELETED: BOOLEAN})
         self._written_here: set[_Folder] = set()
-        self._create_if_missing()
+        definition = json.dumps({"columns": spec.written.simpleString(), "key": spec.key})
+        Location(spark, f"{self.path}/_table.json").pin_text(definition)
 
     def upsert(
         self, rows: DataFrame, delete_if: Column | None = None, batch_id: int | None = None
@@ -103,14 +104,6 @@ class ParquetTable:
     def _visible(self, rows: DataFrame) -> DataFrame:
         return rows.where(~F.col(_DELETED)).select(*self.spec.written.names)
 
-    def _create_if_missing(self) -> None:
-        definition = json.dumps({"columns": self.spec.written.simpleString(), "key": self.spec.key})
-        stored = Location(self._spark, f"{self.path}/_table.json")
-        if not stored.exists():
-            stored.write_text(definition)
-        elif stored.read_text() != definition:
-            raise ValueError(f"{self.path} holds a table with other columns or another key")
-
     def _live_folders(self) -> list[_Folder]:
         """The committed folders that no other folder covers, oldest first."""
         markers = Location(self._spark, f"{self.path}/*/_SUCCESS").matches()

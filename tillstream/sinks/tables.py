@@ -35,6 +35,11 @@ class TableSpec:
     key: tuple[str, ...]
     version: StructType = field(default_factory=StructType)
 
+    @property
+    def values(self) -> list[str]:
+        """The columns outside the key."""
+        return [name for name in self.columns.names if name not in self.key]
+
     @property
     def written(self) -> StructType:
         """The columns that each written row must have."""

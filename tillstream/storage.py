@@ -35,15 +35,28 @@ class Location:
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)
 
-    def read_text(self) -> str:
+    def pin_text(self, text: str) -> None:
+        """Write a small file if it is missing, and fail if it is there with another text."""
+        if not self.exists():
+            self._write_text(text)
+        elif (stored := self._read_text()) != text:
+            raise ValueError(f"{self._path.toString()} was set up as {stored}, not as {text}")
+
+    def remove(self) -> None:
+        self._files.delete(self._path, True)
+
+    def remove_at_exit(self) -> None:
+        self._files.deleteOnExit(self._path)
+
+    def _read_text(self) -> str:
         stream = self._files.open(self._path)
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
 
-    def write_text(self, text: str) -> None:
-        """Write a new small file, which appears whole or not at all."""
+    def _write_text(self, text: str) -> None:
+        """The file appears whole or not at all."""
         draft = self._path.suffix(f".{unique_name()}")
         stream = self._files.create(draft, False)
         try:
@@ -53,12 +66,6 @@ class Location:
         if not self._files.rename(draft, self._path):
             raise OSError(f"Could not write {self._path.toString()}")
 
-    def remove(self) -> None:
-        self._files.delete(self._path, True)
-
-    def remove_at_exit(self) -> None:
-        self._files.deleteOnExit(self._path)
-
 
 def unique_name() -> str:
     """A file name that no other run will choose."""

@@ -12,7 +12,7 @@ from tillstream.operators.frames import drop_nearby_copies
 from tillstream.schemas import DOUBLE, LONG, POSITION, STRING, TIMESTAMP, struct_of
 from tillstream.sinks.parquet_table import ParquetTable
 from tillstream.sinks.tables import TableSpec
-from tillstream.streaming.runner import LARGE_STATE, LiveTable, upsert_flow
+from tillstream.streaming.runner import LARGE_STATE, LiveTable, upserted
 
 VELOCITY_WINDOW = dt.timedelta(minutes=10)
 
@@ -75,7 +75,7 @@ def velocity_alerts(
         )
         .where(F.col("transactions") >= threshold)
     )
-    return LiveTable(table, [upsert_flow(alerts, table, LARGE_STATE)])
+    return upserted(alerts, table, LARGE_STATE)
 
 
 def price_alerts(
@@ -97,4 +97,4 @@ def price_alerts(
         .withColumn("finding", finding)
         .where(F.isnotnull("finding"))
     )
-    return LiveTable(table, [upsert_flow(alerts, table)])
+    return upserted(alerts, table)

@@ -5,15 +5,19 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.calendar import day_of
 from tillstream.schemas import DATE, MESSAGE, struct_of, types_of
-from tillstream.streaming.runner import FileFlow
+from tillstream.streaming.runner import Schedule, run_query
 
 ARCHIVED = struct_of(**types_of(MESSAGE), arrival_date=DATE)
 
 
-def archive_flow(messages: DataFrame, path: str) -> FileFlow:
-    """Store every message once, with all its bytes unchanged."""
+def archive(messages: DataFrame, path: str, folder: str, schedule: Schedule | None = None) -> None:
+    """Store every message once below `path`, with all its bytes unchanged.
+
+    Spark's file sink logs the files of each batch, in step with the checkpoint in `folder`.
+    """
     dated = messages.withColumn("arrival_date", day_of("msg_time"))
-    return FileFlow("archive", dated, path, partition_by="arrival_date")
+    writer = dated.writeStream.format("parquet").partitionBy("arrival_date").option("path", path)
+    run_query(messages.sparkSession, writer, "archive", folder, schedule)
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:

@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.calendar import UTC
-from tillstream.operators.decode import try_decode
-from tillstream.operators.totals import LEVELS
+from tillstream.operators.totals import LEVELS, as_sales, totals_at_all_levels
+from tillstream.operators.validate import counted
 from tillstream.schemas import DOUBLE, LONG, STRING, struct_of
 from tillstream.sources.topic import Topic
-from tillstream.streaming.job import running_totals
 from tillstream.streaming.runner import Flow, small_state
 
 FEED_TOPIC = "sales_totals"
@@ -24,7 +23,8 @@ def totals_feed(messages: DataFrame, feed: Topic, time_zone: str = UTC) -> Flow:
     `revision` rises from batch to batch; a consumer ignores one that it has already seen.
     """
     row_key = F.coalesce(*(F.when(F.col("level") == each.name, each.key_text()) for each in LEVELS))
-    changed = running_totals(try_decode(messages), time_zone).withColumn("row_key", row_key)
+    sales = as_sales(counted(messages), time_zone)
+    changed = totals_at_all_levels(sales).withColumn("row_key", row_key)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         feed.publish(

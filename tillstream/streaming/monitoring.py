@@ -8,7 +8,7 @@ from tillstream.operators.decode import DROPPED, is_decoded, is_undecodable, try
 from tillstream.schemas import LONG, TIMESTAMP, struct_of
 from tillstream.sinks.parquet_table import ParquetTable
 from tillstream.sinks.tables import TableSpec
-from tillstream.streaming.runner import LiveTable, small_state, upsert_flow
+from tillstream.streaming.runner import LiveTable, small_state, upserted
 
 TOPIC_HEALTH = TableSpec(
     "topic_health",
@@ -41,4 +41,4 @@ def topic_health(messages: DataFrame, folder: str) -> LiveTable:
             F.sum(F.coalesce(F.length("msg_value"), F.lit(0))).alias("value_bytes"),
         )
     )
-    return LiveTable(table, [upsert_flow(hours, table, small_state(spark))])
+    return upserted(hours, table, small_state(spark))

@@ -68,7 +68,7 @@ def net_sales(messages: DataFrame, folder: str) -> LiveTable:
             versions.upsert(fresh)
 
     flow = Flow(totals.spec.name, rows.select(*COUNTED_VERSIONS.written.names), write)
-    return LiveTable(totals, [flow])
+    return LiveTable(totals, flow)
 
 
 def _bookings(known: DataFrame, fresh: DataFrame) -> DataFrame:

@@ -35,9 +35,10 @@ def log_report(report: BatchReport) -> None:
 
 
 class ProgressListener(StreamingQueryListener):
-    """Calls `on_batch` after each batch of each query in the session."""
+    """Calls `on_batch` after each batch of the query called `name`."""
 
-    def __init__(self, on_batch: Callable[[BatchReport], None]):
+    def __init__(self, name: str, on_batch: Callable[[BatchReport], None]):
+        self._name = name
         self._on_batch = on_batch
         self._ended: dict[str, threading.Event] = defaultdict(threading.Event)
 
@@ -46,6 +47,8 @@ class ProgressListener(StreamingQueryListener):
 
     def onQueryProgress(self, event: QueryProgressEvent) -> None:
         batch = event.progress
+        if batch.name != self._name:
+            return
         sent = {
             output: rows
             for counts in batch.observedMetrics.values()

@@ -16,7 +16,8 @@ from tillstream.operators.validate import counted
 from tillstream.schemas import DATE, DOUBLE, INT, LONG, POSITION, STRING, TIMESTAMP, struct_of
 from tillstream.sinks.parquet_table import ParquetTable
 from tillstream.sinks.tables import TableSpec
-from tillstream.streaming.runner import LARGE_STATE, Flow, LiveTable, small_state, upsert_flow
+from tillstream.streaming.runner import LARGE_STATE, Flow, LiveTable, fan_out, small_state, upserted
+from tillstream.streaming.sums import add_once
 
 SLIDING_SALES = TableSpec(
     "sliding_sales",
@@ -71,7 +72,7 @@ def sliding_sales(
         .agg(F.count("*").alias("messages"), total().alias("total_sales"))
         .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
     )
-    return LiveTable(table, [upsert_flow(windows, table, small_state(spark))])
+    return upserted(windows, table, small_state(spark))
 
 
 def top_products(messages: DataFrame, folder: str, count: int = 10) -> LiveTable:
@@ -98,7 +99,7 @@ def top_products(messages: DataFrame, folder: str, count: int = 10) -> LiveTable
         order = [F.desc("units"), "product_id"]
         lists.upsert(top_per_group(contenders, ["transaction_date"], order, count))
 
-    return LiveTable(lists, [Flow(lists.spec.name, changed_units, write, LARGE_STATE)])
+    return LiveTable(lists, Flow(lists.spec.name, changed_units, write, LARGE_STATE))
 
 
 def closed_days(messages: DataFrame, folder: str, grace: dt.timedelta = DAY) -> LiveTable:
@@ -110,17 +111,22 @@ def closed_days(messages: DataFrame, folder: str, grace: dt.timedelta = DAY) ->
     spark = messages.sparkSession
     days = ParquetTable(spark, folder, CLOSED_DAYS)
     adjustments = ParquetTable(spark, folder, ADJUSTMENTS)
-    sales = as_sales(counted(messages))
     late = micros_between(slot_start("sold_at", DAY), "msg_time") >= micros(DAY + grace)
-    totals = sales.groupBy("transaction_date").agg(
-        total(where=~late).alias("closed_sales"),
-        total(where=late).alias("late_sales"),
-        F.count_if(late).alias("late_messages"),
-    )
-    return LiveTable(
-        days,
-        [
-            upsert_flow(totals, days, small_state(spark)),
-            upsert_flow(sales.where(late), adjustments),
-        ],
+    sales = as_sales(counted(messages)).select(*ADJUSTMENTS.columns.names, late.alias("late"))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        writes = {
+            days.spec.name: lambda rows: add_once(days, _split_by_lateness(rows), batch_id),
+            adjustments.spec.name: lambda rows: adjustments.upsert(rows.where("late")),
+        }
+        fan_out(batch, writes)
+
+    return LiveTable(days, Flow(days.spec.name, sales, write))
+
+
+def _split_by_lateness(sales: DataFrame) -> DataFrame:
+    return sales.groupBy("transaction_date").agg(
+        total(where=~F.col("late")).alias("closed_sales"),
+        total(where=F.col("late")).alias("late_sales"),
+        F.count_if("late").alias("late_messages"),
     )

@@ -61,7 +61,7 @@ def customer_sessions(
                 )
                 sessions.upsert(changes, delete_if=F.isnull("transactions"))
 
-    return LiveTable(sessions, [Flow(sessions.spec.name, rows, write)])
+    return LiveTable(sessions, Flow(sessions.spec.name, rows, write))
 
 
 def _touched_sessions(known: DataFrame, fresh: DataFrame, gap: dt.timedelta) -> DataFrame:

@@ -67,7 +67,7 @@ def overwrite_day_totals(
             days.upsert(batch.where(F.isnotnull("transaction_date")))
             reached.upsert(batch.where(F.isnotnull("msg_partition")))
 
-    return LiveTable(days, [Flow(days.spec.name, progress, write, small_state(spark))])
+    return LiveTable(days, Flow(days.spec.name, progress, write, small_state(spark)))
 
 
 def continue_category_totals(messages: DataFrame, stored: DataFrame, folder: str) -> LiveTable:
@@ -94,4 +94,4 @@ def continue_category_totals(messages: DataFrame, stored: DataFrame, folder: str
         joined = batch.join(opening_rows, list(CATEGORY.key), "left")
         totals.upsert(joined.withColumn("total_sales", continued))
 
-    return LiveTable(totals, [Flow(totals.spec.name, since_takeover, write, small_state(spark))])
+    return LiveTable(totals, Flow(totals.spec.name, since_takeover, write, small_state(spark)))
