@@ -1,6 +1,8 @@
 """Comparing results with expected rows, and with the jobs' SQL statements run in DuckDB."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -23,7 +25,7 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in columns), strict=True))
 
 
-def assert_rows(actual: DataFrame, expected: DataFrame | list[tuple]) -> None:
+def assert_rows(actual: DataFrame | pa.Table, expected: DataFrame | list[tuple]) -> None:
     """The same rows in any order; doubles may differ by the noise of addition."""
     wanted = rows_of(expected) if isinstance(expected, DataFrame) else expected
     found = rows_of(actual)
@@ -33,6 +35,13 @@ def assert_rows(actual: DataFrame, expected: DataFrame | list[tuple]) -> None:
         assert all(map(_same, got, want)), f"{got} != {want}"
 
 
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as `explain` prints it."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
 def query_tables(data_dir: str, statement: str) -> pa.Table:
     """Run a statement in DuckDB, with a view for each table of the data folder."""
     with duckdb.connect() as connection:

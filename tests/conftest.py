@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from tests.build import Inbox
 from tillstream.operators.ordered import SLICE_ROWS_SETTING
 from tillstream.session import build_session, overridden
 
@@ -46,6 +47,11 @@ def folder(tmp_path):
     return str(tmp_path)
 
 
+@pytest.fixture
+def inbox(spark, tmp_path):
+    return Inbox(spark, tmp_path / "inbox")
+
+
 @pytest.fixture
 def thin_slices(spark):
     """Make groups of a few dozen rows count as too large for one task."""

@@ -34,7 +34,7 @@ LATENESS_BANDS = {
 def strict_stops(messages: DataFrame) -> DataFrame:
     """Where a strict load would stop in each partition, and how much it would leave unread."""
     verdicts = materialize(
-        try_decode(messages).select(
+        try_decode(messages, texts=[]).select(
             *POSITION, is_decoded().alias("decoded"), strict_violation().isNotNull().alias("bad")
         )
     )
@@ -88,7 +88,7 @@ def schema_drift(messages: DataFrame) -> DataFrame:
 def unreliable_keys(messages: DataFrame) -> DataFrame:
     """The ids with a missing or wrong message key, or with messages in several partitions."""
     return (
-        decode(messages)
+        decode(messages, ["transaction_id"])
         .where(present("transaction_id"))
         .groupBy("transaction_id")
         .agg(
@@ -104,7 +104,7 @@ def unreliable_keys(messages: DataFrame) -> DataFrame:
 def lateness(messages: DataFrame) -> DataFrame:
     """Per day of arrival, the messages and sales in each band of delay since the purchase."""
     return (
-        decode(messages)
+        decode(messages, texts=[])
         .where(present("transaction_date"))
         .groupBy(
             day_of("msg_time").alias("arrival_date"),

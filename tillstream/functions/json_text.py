@@ -1,12 +1,13 @@
 """Strict reading of JSON text with Spark's built-in functions.
 
-`from_json` is lenient in three ways that matter for payment data: it ignores whatever follows
-the first value, it respells numbers read as text (`1.50` becomes `1.5`), and it returns a nested
-object as if it were a string. `marked_value` closes all three gaps by marking each scalar before
-the parser sees it: the string `"abc"` becomes `"|abc"` and the number `1.50` becomes `"1.50|"`.
-
-Marking costs more than parsing, so `read_members` only uses it for the few texts where a plain
-parse leaves doubt.
+Spark's parsers are lenient in three ways that matter for payment data: they ignore whatever
+follows the first value, they respell numbers read as text (`1.50` becomes `1.5`), and they return
+a nested object as if it were a string. `marked_value` closes all three gaps by marking each scalar
+before the parser sees it: the string `"abc"` becomes `"|abc"` and the number `1.50` becomes
+`"1.50|"`.
+
+Marking costs several times as much as parsing, so `read_members` only uses it for the few texts
+where a plain parse leaves doubt.
 """
 
 from collections.abc import Sequence
@@ -15,16 +16,17 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tillstream.functions.logic import any_of, let
-from tillstream.schemas import STRING, struct_of
+from tillstream.schemas import DOUBLE, STRING, struct_of
 
-JSON_NUMBER = r"-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+"
+JSON_INTEGER = r"-?+(?:0|[1-9][0-9]*+)"
+JSON_NUMBER = JSON_INTEGER + r"(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+"
 
 _MARK = "|"
 # Anchored to the previous match and possessive throughout, so that the scan is linear and needs
 # no stack, however long or broken the text is. A number in the place of a name stays unmarked.
 _NEXT_SCALAR = rf'\G([^"0-9-]*+)(?:"((?:[^"\\]++|\\.)*+)"|({JSON_NUMBER})(?!\s*+:))'
-# How the parser renders an array, or a number that may have been written in another way.
-_PERHAPS_NO_STRING = r'\A(?:\[|-?[0-9]++\.|0\z|"-?Infinity)'
+# How the parser renders a number that may have been written in another way.
+_PERHAPS_RESPELT = r'\A(?:-?[0-9]++\.|0\z|"-?Infinity)'
 _ERROR = "_parse_error"
 _STANDARD_JSON = {
     "allowSingleQuotes": "false",
@@ -33,6 +35,55 @@ _STANDARD_JSON = {
 }
 
 
+def plain_parse(payload: Column, texts: Sequence[str], numbers: Sequence[str]) -> Column:
+    """The first, lenient parse that `read_members` starts from. Give it a column of its own."""
+    types = dict.fromkeys((*texts, _ERROR), STRING) | dict.fromkeys(numbers, DOUBLE)
+    return F.from_json(payload.cast("string"), struct_of(**types), _STANDARD_JSON)
+
+
+def read_members(
+    payload: Column,
+    plain: Column,
+    texts: Sequence[str],
+    numbers: Sequence[str],
+    scalars: Sequence[str],
+) -> Column:
+    """Top-level members of a JSON payload, as a struct. A repeated name's last value counts.
+
+    - `type`: the JSON type of the payload, null if it is malformed.
+    - `texts`: those members in order, strings unchanged and numbers or booleans as written.
+    - `numbers`: those members in order, NaN for what is not a JSON number, quoted or not.
+    - `first_nested`: the smallest name among `scalars` that holds an array or object.
+
+    `scalars` must include the `texts` and the `numbers`.
+    """
+    text = payload.cast("string")
+    all_but_last = payload.cast("binary").substr(F.lit(1), F.octet_length(text) - 1).cast("string")
+    # Nothing is nested in such an object, and nothing follows it.
+    is_flat_object = text.endswith("}") & ~all_but_last.contains("}") & ~text.contains("[")
+    beyond_doubt = (
+        plain[_ERROR].isNull()
+        & is_flat_object
+        & F.is_valid_utf8(text)
+        & ~any_of(plain[name].rlike(_PERHAPS_RESPELT) for name in texts).eqNullSafe(True)
+    )
+    from_plain = F.struct(
+        F.lit("object").alias("type"),
+        F.array(*(plain[name] for name in texts)).alias("texts"),
+        F.array(*(plain[name] for name in numbers)).alias("numbers"),
+        F.lit(None).cast("string").alias("first_nested"),
+    )
+    from_marked = let(
+        marked_value(payload), lambda marked: _read_marked(marked, texts, numbers, scalars)
+    )
+    return F.when(beyond_doubt, from_plain).otherwise(from_marked)
+
+
+def matches(text: Column, pattern: str) -> Column:
+    """Whether the whole text matches a regular expression."""
+    return text.rlike(rf"\A{pattern}\z")
+
+
 def marked_value(payload: Column) -> Column:
     """The marked form of valid UTF-8 holding exactly one standard JSON value, otherwise null."""
     text = F.try_validate_utf8(payload.cast("string"))
@@ -67,51 +118,29 @@ def unmark(marked: Column) -> Column:
     return F.regexp_replace(marked, rf"\A([^{_MARK}]*+)[{_MARK}]", "$1")
 
 
-def plain_parse(payload: Column, names: Sequence[str]) -> Column:
-    """The first, lenient parse that `read_members` starts from. Give it a column of its own."""
-    schema = struct_of(**dict.fromkeys((*names, _ERROR), STRING))
-    return F.from_json(payload.cast("string"), schema, _STANDARD_JSON)
-
-
-def read_members(
-    payload: Column, plain: Column, names: Sequence[str], verbatim: Sequence[str]
+def _read_marked(
+    marked: Column, texts: Sequence[str], numbers: Sequence[str], scalars: Sequence[str]
 ) -> Column:
-    """The top-level members `names` of a JSON payload; a repeated name's last value counts.
-
-    The result is a struct. `type` is the JSON type of the payload, null if it is malformed.
-    `texts` holds the text of each member in the order of `names`, and `nested` is true at the
-    places of those `verbatim` members that hold an array or object. Numbers keep their spelling
-    in `verbatim` members, and their value in the others.
-    """
-    text = payload.cast("string")
-    ends_at_first_brace = (
-        F.octet_length(F.substring_index(text, "}", 1)) == F.octet_length(text) - 1
-    )
-    beyond_doubt = (
-        plain[_ERROR].isNull()
-        & ends_at_first_brace
-        & F.is_valid_utf8(text)
-        & ~any_of(plain[name].rlike(_PERHAPS_NO_STRING) for name in verbatim).eqNullSafe(True)
-    )
-    from_plain = F.struct(
-        F.lit("object").alias("type"),
-        F.array(*(plain[name] for name in names)).alias("texts"),
-        F.lit(None).cast("array<boolean>").alias("nested"),
+    schema = struct_of(**{_MARK + name: STRING for name in scalars})
+    values = let(
+        F.from_json(marked, schema), lambda found: F.array(*(found[name] for name in schema.names))
     )
-    from_marked = let(marked_value(payload), lambda marked: _marked_members_named(marked, names))
-    return F.when(beyond_doubt, from_plain).otherwise(from_marked)
 
+    def described(by_name: Column) -> Column:
+        def as_written(names: Sequence[str]) -> Column:
+            return F.transform(F.lit(list(names)), lambda name: unmark(by_name[name]))
 
-def _marked_members_named(marked: Column, names: Sequence[str]) -> Column:
-    schema = struct_of(**{_MARK + name: STRING for name in names})
-    members = let(
-        F.from_json(marked, schema), lambda found: F.array(*(found[name] for name in schema.names))
-    )
-    return let(
-        members,
-        lambda values: F.struct(
+        nested = F.map_filter(by_name, lambda _, value: value.substr(1, 1).isin("{", "["))
+        return F.struct(
             F.when(marked.isNotNull(), json_type(marked)).alias("type"),
-            F.transform(values, unmark).alias("texts"),
-            F.transform(values, lambda value: value.substr(1, 1).isin("{", "[")).alias("nested"),
-        ),
-    )
+            as_written(texts).alias("texts"),
+            F.transform(as_written(numbers), _as_number).alias("numbers"),
+            F.array_min(F.map_keys(nested)).alias("first_nested"),
+        )
+
+    return let(F.map_from_arrays(F.lit(list(scalars)), values), described)
+
+
+def _as_number(text: Column) -> Column:
+    is_number = matches(text, JSON_NUMBER)
+    return F.when(is_number, text.cast("double")).when(~is_number, float("nan"))

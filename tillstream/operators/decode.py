@@ -11,22 +11,15 @@ The rules are column expressions, so stored messages, streams and index document
   there is none). It is cut to milliseconds and must lie in the years 1 to 9999.
 """
 
+from collections.abc import Sequence
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.functions.json_text import JSON_NUMBER, plain_parse, read_members
-from tillstream.schemas import (
-    DOUBLE,
-    INT,
-    NUMBER_COLUMNS,
-    TEXT_COLUMNS,
-    TIMESTAMP,
-    TRANSACTION,
-    TRANSACTION_COLUMNS,
-    json_name,
-)
+from tillstream.functions.json_text import JSON_INTEGER, matches, plain_parse, read_members
+from tillstream.functions.money import is_finite
+from tillstream.schemas import NUMBER_COLUMNS, TEXT_COLUMNS, TRANSACTION_COLUMNS, json_name
 
 # The values of the `outcome` column. The JSON literal null is dropped without complaint.
 DECODED = "decoded"
@@ -40,37 +33,42 @@ UNKNOWN_FIELD = "unknown_field"
 
 KNOWN_FIELDS = tuple(json_name(column) for column in TRANSACTION_COLUMNS)
 
+_DATE = "transaction_date"
 _LOCAL_TIME = r"[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]++)?+"
 _OFFSET = r"(?:Z|[+-][0-9]{2}:?[0-9]{2})"
-_INTEGER = r"-?+(?:0|[1-9][0-9]*+)"
 # 0001-01-01T00:00:00.000Z and 9999-12-31T23:59:59.999Z.
 _FIRST_MILLISECOND = -62_135_596_800_000
 _LAST_MILLISECOND = 253_402_300_799_999
 
 
-def try_decode(rows: DataFrame, payload: str = "msg_value") -> DataFrame:
-    """Every row with its `outcome`, the failing `field_name` and the twelve columns.
+def try_decode(
+    rows: DataFrame, texts: Sequence[str] = TEXT_COLUMNS, payload: str = "msg_value"
+) -> DataFrame:
+    """Every row with its `outcome`, the failing `field_name` and the transaction's columns.
 
-    The twelve columns only have a meaning where the outcome is `decoded`.
+    Those only have a meaning where the outcome is `decoded`. All twelve fields are checked, but
+    of the eight text columns only `texts` are extracted, which a job can use to save time.
     """
     columns = rows.columns
-    for step in _decoding_steps(payload):
+    for step in _decoding_steps(payload, tuple(texts)):
         rows = rows.select(*columns, *step)
     return rows
 
 
-def decode(rows: DataFrame, payload: str = "msg_value") -> DataFrame:
-    """The rows whose payload decodes, with the twelve columns added."""
-    return try_decode(rows, payload).where(is_decoded())
+def decode(
+    rows: DataFrame, texts: Sequence[str] = TEXT_COLUMNS, payload: str = "msg_value"
+) -> DataFrame:
+    """Those rows of `try_decode` whose payload decodes."""
+    return try_decode(rows, texts, payload).where(is_decoded())
 
 
-def decode_strictly(messages: DataFrame) -> DataFrame:
-    """Like `try_decode`, but the job fails, naming the position, on a bad message."""
+def failing_on_violations(outcomes: DataFrame) -> DataFrame:
+    """The messages of `try_decode`, but the job fails, naming the position, on a bad one."""
     violation = strict_violation()
     complaint = F.format_string(
         "Bad message at partition %d, offset %d: %s", "msg_partition", "msg_offset", violation
     )
-    return try_decode(messages).withColumn(
+    return outcomes.withColumn(
         "outcome", F.when(violation.isNull(), F.col("outcome")).otherwise(F.raise_error(complaint))
     )
 
@@ -92,26 +90,57 @@ def strict_violation() -> Column:
     return F.when(is_undecodable(), F.col("outcome")).when(is_decoded() & unknown, UNKNOWN_FIELD)
 
 
-def _matches(text: Column, pattern: str) -> Column:
-    return text.rlike(rf"\A{pattern}\z")
-
-
-def _as_double(text: Column) -> Column:
-    return F.when(_matches(text, JSON_NUMBER), text.cast("double"))
+@cache
+def _decoding_steps(payload: str, texts: tuple[str, ...]) -> list[list[Column]]:
+    """Successive projections, so that each parse and each conversion runs once per row."""
+    as_text = (*texts, _DATE)
+    fields = [json_name(name) for name in as_text], [json_name(name) for name in NUMBER_COLUMNS]
+    plain = plain_parse(F.col(payload), *fields)
+    members = read_members(F.col(payload), F.col("_plain"), *fields, scalars=KNOWN_FIELDS)
+    given = {name: F.get("_members.texts", place) for place, name in enumerate(as_text)}
+    given |= {name: F.get("_members.numbers", place) for place, name in enumerate(NUMBER_COLUMNS)}
+
+    # Each conversion gives null for what it cannot take.
+    converted = {
+        "product_price": _amount(given["product_price"]),
+        "product_quantity": _quantity(given["product_quantity"]),
+        "total_amount": _amount(given["total_amount"]),
+        _DATE: _instant(F.col("_millis")),
+    }
+    failures = (
+        F.when(given[name].isNotNull() & value.isNull(), json_name(name))
+        for name, value in converted.items()
+    )
+    failed = F.least("_members.first_nested", *failures)
+    values = given | converted
+    values |= {name: F.coalesce(values[name], F.lit(0)) for name in NUMBER_COLUMNS}
+    result = F.struct(
+        _outcome(F.col(payload), F.col("_members.type"), failed).alias("outcome"),
+        failed.alias("field_name"),
+        *(values[name].alias(name) for name in TRANSACTION_COLUMNS if name in values),
+    )
+    return [
+        [plain.alias("_plain")],
+        [members.alias("_members")],
+        [F.col("_members"), _as_millis(given[_DATE]).alias("_millis")],
+        # Filters cannot be pushed through a generator. Below a plain projection, each column that
+        # a later filter names would be replaced by its definition and parse the payload again.
+        [F.inline(F.array(result))],
+    ]
 
 
 def _as_millis(text: Column) -> Column:
-    zoned = F.when(_matches(text, _LOCAL_TIME + _OFFSET), text).when(
-        _matches(text, _LOCAL_TIME), F.concat(text, F.lit("Z"))
+    zoned = F.when(matches(text, _LOCAL_TIME + _OFFSET), text).when(
+        matches(text, _LOCAL_TIME), F.concat(text, F.lit("Z"))
     )
     return F.coalesce(
         F.unix_millis(zoned.try_cast("timestamp")),
-        F.when(_matches(text, _INTEGER), text.try_cast("bigint")),
+        F.when(matches(text, JSON_INTEGER), text.try_cast("bigint")),
     )
 
 
 def _amount(number: Column) -> Column:
-    return F.when(F.abs(number) < float("inf"), number)
+    return F.when(is_finite(number), number)
 
 
 def _quantity(number: Column) -> Column:
@@ -122,50 +151,6 @@ def _instant(millis: Column) -> Column:
     return F.when(millis.between(_FIRST_MILLISECOND, _LAST_MILLISECOND), F.timestamp_millis(millis))
 
 
-# Per column type: how its text is read as a number, and how that number becomes the value.
-# Both give null for what they cannot take.
-_CONVERSIONS = {
-    DOUBLE: (_as_double, _amount),
-    INT: (_as_double, _quantity),
-    TIMESTAMP: (_as_millis, _instant),
-}
-
-
-@cache
-def _decoding_steps(payload: str) -> list[list[Column]]:
-    """Successive projections, so that each parse and each conversion runs once per row."""
-    text_fields = [json_name(column) for column in TEXT_COLUMNS]
-    plain = plain_parse(F.col(payload), KNOWN_FIELDS)
-    members = read_members(F.col(payload), F.col("_plain"), KNOWN_FIELDS, verbatim=text_fields)
-
-    numbers, values, failures = [], [], {}
-    for place, (name, field) in enumerate(zip(KNOWN_FIELDS, TRANSACTION, strict=True)):
-        value = text = F.get("_members.texts", place)
-        if field.name in TEXT_COLUMNS:
-            failures[name] = F.get("_members.nested", place)
-        else:
-            read, convert = _CONVERSIONS[field.dataType]
-            numbers.append(read(text).alias(f"_{field.name}"))
-            value = convert(F.col(f"_{field.name}"))
-            failures[name] = text.isNotNull() & value.isNull()
-        if field.name in NUMBER_COLUMNS:
-            value = F.coalesce(value, F.lit(0))
-        values.append(value.alias(field.name))
-    failed = F.coalesce(*(F.when(failures[name], name) for name in sorted(failures)))
-
-    outcome = _outcome(F.col(payload), F.col("_type"), F.col("field_name"))
-    result = F.struct(outcome.alias("outcome"), "field_name", *TRANSACTION_COLUMNS)
-    return [
-        [plain.alias("_plain")],
-        [members.alias("_members")],
-        [F.col("_members"), *numbers],
-        [F.col("_members.type").alias("_type"), failed.alias("field_name"), *values],
-        # Filters cannot be pushed through a generator. Below a plain projection, each column that
-        # a later filter names would be replaced by its definition and parse the payload again.
-        [F.inline(F.array(result))],
-    ]
-
-
 def _outcome(payload: Column, json_type: Column, failed_field: Column) -> Column:
     return (
         F.when(payload.isNull(), TOMBSTONE)

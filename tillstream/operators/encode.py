@@ -1,11 +1,14 @@
 """Transactions as JSON: the publisher's keyed messages and the index's documents."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillstream.functions.calendar import MILLISECOND, slot_start
 from tillstream.functions.money import is_finite, price_to_cents
-from tillstream.schemas import NUMBER_COLUMNS, TRANSACTION_COLUMNS, json_name
+from tillstream.schemas import DOCUMENT, NUMBER_COLUMNS, TRANSACTION_COLUMNS, json_name
 
 # The wire format: nulls written out, and dates in UTC with microseconds and a numeric offset.
 _WIRE_FORMAT = {
@@ -50,6 +53,12 @@ def document() -> Column:
     return _as_json({**document_values(), "transaction_date": F.unix_millis("transaction_date")})
 
 
+def with_document_fields(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Add the named camelCase fields of each row's `document`, which `document()` has written."""
+    parsed = F.from_json("document", StructType([DOCUMENT[name] for name in names]))
+    return rows.withColumn("_fields", parsed).select(*rows.columns, "_fields.*")
+
+
 def _as_json(values: dict[str, Column]) -> Column:
     fields = (value.alias(json_name(name)) for name, value in values.items())
     return F.to_json(F.struct(*fields), _WIRE_FORMAT)

@@ -58,9 +58,9 @@ def storable(messages: DataFrame) -> DataFrame:
     return accepted(try_decode(messages), TRANSACTION_TABLE)
 
 
-def counted(messages: DataFrame) -> DataFrame:
-    """The messages that count towards the totals, decoded."""
-    return accepted(try_decode(messages), TOTALS)
+def counted(messages: DataFrame, *texts: str) -> DataFrame:
+    """The messages that count towards the totals, with their category and any further `texts`."""
+    return accepted(try_decode(messages, ("product_category", *texts)), TOTALS)
 
 
 def is_rejected(targets: Sequence[str]) -> Column:

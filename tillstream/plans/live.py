@@ -91,9 +91,8 @@ def stream_totals_update_feed(
 def archive_topic(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Land the raw topic in a folder per arrival day, exactly once, and list what is there."""
     folder = output_folder(spark, output_dir)
-    path = f"{folder}/archive"
-    archive.archive(tables.topic(spark, data_dir).stream(), path, folder)
-    return archive.manifest(archive.read_archive(spark, path))
+    archive.archive_messages(tables.topic(spark, data_dir).stream(), folder)
+    return archive.manifest(archive.read_archive(spark, folder))
 
 
 def _caught_up(

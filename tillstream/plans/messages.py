@@ -22,7 +22,7 @@ def quarantine_bad_messages(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Set the messages that cannot be decoded aside, with their bytes and the reason."""
-    bad = rejects(try_decode(tables.messages_to_decode(spark, data_dir)))
+    bad = rejects(try_decode(tables.messages_to_decode(spark, data_dir), ["transaction_id"]))
     stored = save_table(bad, output_dir, "bad_messages", POSITION)
     return stored.select(*POSITION, "reason", "field_name", value_bytes())
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.analytics import delivery
-from tillstream.batch.publish import publish, published
+from tillstream.batch.publisher import publish, published
 from tillstream.operators.encode import with_messages
 from tillstream.operators.totals import CATEGORY
 from tillstream.sinks.targets import open_targets

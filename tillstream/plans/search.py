@@ -1,10 +1,12 @@
 """Searching the exported index, and rebuilding or repairing it from the transaction table."""
 
+from collections.abc import Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstream.schemas import TEXT_COLUMNS
 from tillstream.search import browse, maintenance
 from tillstream.search.console import SearchRequest, answer
 from tillstream.search.relevance import ranked_hits
@@ -54,22 +56,24 @@ def search_filtered(spark: SparkSession, data_dir: str) -> DataFrame:
         & (F.col("transaction_date") >= datetime(2024, 9, 1, tzinfo=UTC))
         & (F.col("transaction_date") < datetime(2024, 10, 1, tzinfo=UTC))
     )
-    return browse.all_hits(_documents(spark, data_dir), condition)
+    documents = _documents(spark, data_dir, ["currency", "payment_method", "customer_id"])
+    return browse.all_hits(documents, condition)
 
 
 def search_ranked_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Search the product names for three sets of words, with BM25 relevance scores."""
-    return ranked_hits(_documents(spark, data_dir), "product_name", PRODUCT_SEARCHES)
+    documents = _documents(spark, data_dir, ["product_name"])
+    return ranked_hits(documents, "product_name", PRODUCT_SEARCHES)
 
 
 def search_facets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the ten leading values of each filter field, as a search page shows them."""
-    return browse.facets(_documents(spark, data_dir), FACET_COLUMNS)
+    return browse.facets(_documents(spark, data_dir, FACET_COLUMNS), FACET_COLUMNS)
 
 
 def search_any_request(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer saved free-form requests with nested conditions, phrases, typos and aggregations."""
-    return answer(_documents(spark, data_dir), SAVED_REQUESTS)
+    return answer(_documents(spark, data_dir, TEXT_COLUMNS), SAVED_REQUESTS)
 
 
 def reindex_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -87,5 +91,5 @@ def index_repair(spark: SparkSession, data_dir: str, output_dir: str | None = No
     return needed.select("doc_id", "action", "differing_fields")
 
 
-def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return browse.searchable(tables.documents_to_decode(spark, data_dir))
+def _documents(spark: SparkSession, data_dir: str, texts: Sequence[str]) -> DataFrame:
+    return browse.searchable(tables.documents_to_decode(spark, data_dir), texts)

@@ -48,7 +48,7 @@ def running_total_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_overcount(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure per day how far resends and corrections inflate the streamed totals."""
-    return totals_audit.overcount(_streamed_sales(spark, data_dir))
+    return totals_audit.overcount(_streamed_sales(spark, data_dir, "transaction_id"))
 
 
 def stored_totals_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,5 +82,5 @@ def restate_totals_after_merge(
     return save_table(marked, output_dir, "restated_totals", CATEGORY.key).drop("remove")
 
 
-def _streamed_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    return as_sales(counted(tables.messages_to_decode(spark, data_dir)))
+def _streamed_sales(spark: SparkSession, data_dir: str, *texts: str) -> DataFrame:
+    return as_sales(counted(tables.messages_to_decode(spark, data_dir), *texts))

@@ -8,15 +8,15 @@ from pyspark.sql import functions as F
 from tillstream.operators.decode import decode
 from tillstream.operators.ordered import numbered
 from tillstream.operators.ranking import top_per_group
-from tillstream.schemas import TRANSACTION_COLUMNS, json_name
+from tillstream.schemas import TEXT_COLUMNS, json_name
 from tillstream.storage import materialize
 
 PAGE_SIZE = 10
 
 
-def searchable(index: DataFrame) -> DataFrame:
-    """The `doc_id` and twelve columns of each document that decodes."""
-    return decode(index, "doc_source").select("doc_id", *TRANSACTION_COLUMNS)
+def searchable(index: DataFrame, texts: Sequence[str] = TEXT_COLUMNS) -> DataFrame:
+    """The `doc_id`, numbers, date and `texts` of each document that decodes."""
+    return decode(index, texts, "doc_source").drop("doc_source", "outcome", "field_name")
 
 
 def first_page(index: DataFrame, size: int = PAGE_SIZE) -> DataFrame:

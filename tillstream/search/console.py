@@ -20,6 +20,8 @@ from tillstream.operators.frames import union_all
 from tillstream.search.browse import PAGE_SIZE
 from tillstream.storage import materialize
 
+NEWEST_FIRST = "unix_millis(transaction_date)"
+
 _FUNCTIONS = {
     "words_of(text STRING)": f"transform(regexp_extract_all(text, r'{WORD}', 0), w -> lower(w))",
     "has_words(text STRING, wanted STRING)": (
@@ -45,7 +47,7 @@ class SearchRequest:
 
     name: str
     where: str = "true"
-    score: str = "unix_millis(transaction_date)"
+    score: str = NEWEST_FIRST
     size: int = PAGE_SIZE
     group_by: Mapping[str, str] = field(default_factory=dict)
     metrics: Mapping[str, str] = field(default_factory=dict)

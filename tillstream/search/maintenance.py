@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillstream.functions.calendar import day_of, month_text_of
 from tillstream.functions.logic import differing_fields
 from tillstream.operators.decode import is_decoded, try_decode
-from tillstream.operators.encode import document, document_values
+from tillstream.operators.encode import document, document_values, with_document_fields
 from tillstream.schemas import DOCUMENT, TRANSACTION_COLUMNS
 from tillstream.sinks.bulk import (
     DEFAULT_INDEX,
@@ -33,13 +33,13 @@ def export_all(
 
 def export_summary(spark: SparkSession, path: str) -> DataFrame:
     """Control sums per month of the documents in exported bulk files."""
-    documents = read_bulk_files(spark, path).select(F.from_json("document", DOCUMENT).alias("it"))
-    month = month_text_of(day_of(F.timestamp_millis("it.transactionDate")))
-    nulls = sum(F.isnull(f"it.{name}").cast("int") for name in DOCUMENT.names)
+    documents = with_document_fields(read_bulk_files(spark, path), DOCUMENT.names)
+    month = month_text_of(day_of(F.timestamp_millis("transactionDate")))
+    nulls = sum(F.isnull(name).cast("int") for name in DOCUMENT.names)
     return documents.groupBy(F.coalesce(month, F.lit("unknown")).alias("period")).agg(
         F.count("*").alias("documents"),
-        F.sum("it.totalAmount").alias("amount_sum"),
-        F.sum(F.coalesce(F.length("it.productName"), F.lit(0))).alias("name_length"),
+        F.sum("totalAmount").alias("amount_sum"),
+        F.sum(F.coalesce(F.length("productName"), F.lit(0))).alias("name_length"),
         F.sum(nulls).alias("null_fields"),
     )
 
@@ -48,7 +48,7 @@ def repairs(transactions: DataFrame, index: DataFrame) -> DataFrame:
     """Each `doc_id` to add, replace or delete, with the transaction's columns if there is one."""
     values = (value.alias(name) for name, value in document_values().items())
     wanted = transactions.select(F.col("transaction_id").alias("doc_id"), F.struct(*values).alias("row"))
-    held = try_decode(index, "doc_source").select(
+    held = try_decode(index, payload="doc_source").select(
         "doc_id",
         F.lit(True).alias("indexed"),
         F.when(is_decoded(), F.struct(*TRANSACTION_COLUMNS)).alias("doc"),

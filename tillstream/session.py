@@ -22,9 +22,10 @@ _settings_lock = threading.RLock()
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session with the library's defaults, overridden by `settings`."""
+    """The running session, or else a new one with the library's defaults and `settings`."""
+    builder = SparkSession.builder.appName("tillstream")
     chosen = {**DEFAULT_SETTINGS, **(settings or {})}
-    return SparkSession.builder.appName("tillstream").config(map=chosen).getOrCreate()
+    return SparkSession.getActiveSession() or builder.config(map=chosen).getOrCreate()
 
 
 @contextmanager

@@ -56,7 +56,7 @@ def velocity_alerts(
     # So each message is split into a row for its id and one for its date before repeats go.
     either = F.stack(F.lit(2), "transaction_id", F.lit(None), F.lit(None), "transaction_date")
     facts = (
-        decode(messages)
+        decode(messages, ["transaction_id", "customer_id"])
         .where(present("transaction_id", "customer_id", "transaction_date"))
         .select(
             "customer_id",
@@ -92,7 +92,7 @@ def price_alerts(
     price, usual_price = F.col("product_price"), F.col("usual_price")
     finding = F.when(price > factor * usual_price, "high").when(factor * price < usual_price, "low")
     alerts = (
-        decode(messages)
+        decode(messages, ["transaction_id", *USUAL_PRICES.key])
         .join(usual.read(), list(USUAL_PRICES.key))
         .withColumn("finding", finding)
         .where(F.isnotnull("finding"))

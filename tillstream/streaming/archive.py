@@ -7,22 +7,27 @@ from tillstream.functions.calendar import day_of
 from tillstream.schemas import DATE, MESSAGE, struct_of, types_of
 from tillstream.streaming.runner import Schedule, run_query
 
+ARCHIVE = "archive"
 ARCHIVED = struct_of(**types_of(MESSAGE), arrival_date=DATE)
 
 
-def archive(messages: DataFrame, path: str, folder: str, schedule: Schedule | None = None) -> None:
-    """Store every message once below `path`, with all its bytes unchanged.
+def archive_messages(messages: DataFrame, folder: str, schedule: Schedule | None = None) -> None:
+    """Store every message once in a subfolder of `folder`, with all its bytes unchanged.
 
-    Spark's file sink logs the files of each batch, in step with the checkpoint in `folder`.
+    Spark's file sink logs the files of each batch, in step with the checkpoint.
     """
-    dated = messages.withColumn("arrival_date", day_of("msg_time"))
-    writer = dated.writeStream.format("parquet").partitionBy("arrival_date").option("path", path)
-    run_query(messages.sparkSession, writer, "archive", folder, schedule)
+    writer = (
+        messages.withColumn("arrival_date", day_of("msg_time"))
+        .writeStream.format("parquet")
+        .partitionBy("arrival_date")
+        .option("path", f"{folder}/{ARCHIVE}")
+    )
+    run_query(messages.sparkSession, writer, ARCHIVE, folder, schedule)
 
 
-def read_archive(spark: SparkSession, path: str) -> DataFrame:
+def read_archive(spark: SparkSession, folder: str) -> DataFrame:
     """The archived messages. Files of batches that were never committed are left out."""
-    return spark.read.schema(ARCHIVED).parquet(path)
+    return spark.read.schema(ARCHIVED).parquet(f"{folder}/{ARCHIVE}")
 
 
 def manifest(archived: DataFrame) -> DataFrame:

@@ -30,7 +30,7 @@ def topic_health(messages: DataFrame, folder: str) -> LiveTable:
     spark = messages.sparkSession
     table = ParquetTable(spark, folder, TOPIC_HEALTH)
     hours = (
-        try_decode(messages)
+        try_decode(messages, ["transaction_id"])
         .groupBy(slot_start("msg_time", HOUR).alias("hour_start"))
         .agg(
             F.count("*").alias("messages"),

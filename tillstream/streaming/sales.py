@@ -85,7 +85,7 @@ def top_products(messages: DataFrame, folder: str, count: int = 10) -> LiveTable
     units = ParquetTable(spark, folder, PRODUCT_UNITS)
     lists = ParquetTable(spark, folder, TOP_PRODUCTS)
     changed_units = (
-        decode(messages)
+        decode(messages, ["product_id"])
         .where(present("transaction_date", "product_id"))
         .groupBy(day_of("transaction_date").alias("transaction_date"), "product_id")
         .agg(F.sum("product_quantity").alias("units"))
@@ -112,7 +112,9 @@ def closed_days(messages: DataFrame, folder: str, grace: dt.timedelta = DAY) ->
     days = ParquetTable(spark, folder, CLOSED_DAYS)
     adjustments = ParquetTable(spark, folder, ADJUSTMENTS)
     late = micros_between(slot_start("sold_at", DAY), "msg_time") >= micros(DAY + grace)
-    sales = as_sales(counted(messages)).select(*ADJUSTMENTS.columns.names, late.alias("late"))
+    sales = as_sales(counted(messages, "transaction_id")).select(
+        *ADJUSTMENTS.columns.names, late.alias("late")
+    )
 
     def write(batch: DataFrame, batch_id: int) -> None:
         writes = {

@@ -42,7 +42,7 @@ def customer_sessions(
     purchases = ParquetTable(spark, folder, PURCHASES)
     sessions = ParquetTable(spark, folder, SESSIONS)
     rows = (
-        decode(messages)
+        decode(messages, ["transaction_id", "customer_id"])
         .where(present("transaction_id", "customer_id", "transaction_date"))
         .withColumn("day", day_of("transaction_date"))
         .select(*_PURCHASE.names)

@@ -21,6 +21,8 @@ from tillstream.sinks.parquet_table import ParquetTable
 from tillstream.sinks.tables import SALES_PER_CATEGORY, SALES_PER_DAY, TableSpec
 from tillstream.streaming.runner import Flow, LiveTable, small_state
 
+DEFAULT_GROUP = "sales-loader"
+
 START_OFFSETS = TableSpec(
     "start_offsets",
     struct_of(consumer_group=STRING, msg_partition=LONG, committed_offset=LONG),
@@ -55,7 +57,7 @@ def overwrite_day_totals(
 
     sales_day = F.when(is_accepted(TOTALS), day_of("transaction_date"))
     progress = (
-        try_decode(messages)
+        try_decode(messages, ["product_category"])
         .withColumn("transaction_date", sales_day)
         .groupingSets([["transaction_date"], ["msg_partition"]], "transaction_date", "msg_partition")
         .agg(total().alias("total_sales"), (F.max("msg_offset") + 1).alias("committed_offset"))
