@@ -2,7 +2,8 @@
 
 import datetime as dt
 import json
-from collections.abc import Iterable, Mapping
+import os
+from collections.abc import Iterable
 from pathlib import Path
 
 import pyarrow as pa
@@ -61,17 +62,20 @@ def message(offset: int, value: str | bytes | None, **changes) -> dict:
     } | changes
 
 
-def arrow_table(rows: Iterable[Mapping], schema: StructType) -> pa.Table:
-    """The rows in Arrow form; columns that a row lacks are null."""
-    return pa.Table.from_pylist(list(rows), to_arrow_schema(schema))
+def arrow_table(rows: Iterable[dict | tuple], schema: StructType) -> pa.Table:
+    """The rows in Arrow form; columns that a dictionary lacks are null."""
+    named = [
+        row if isinstance(row, dict) else dict(zip(schema.names, row, strict=True)) for row in rows
+    ]
+    return pa.Table.from_pylist(named, to_arrow_schema(schema))
 
 
-def frame(spark: SparkSession, rows: Iterable[Mapping], schema: StructType) -> DataFrame:
+def frame(spark: SparkSession, rows: Iterable[dict | tuple], schema: StructType) -> DataFrame:
     """The rows as a DataFrame."""
     return spark.createDataFrame(arrow_table(rows, schema), schema)
 
 
-def history(spark: SparkSession, rows: Iterable[Mapping]) -> DataFrame:
+def history(spark: SparkSession, rows: Iterable[dict]) -> DataFrame:
     """A transaction table of the rows."""
     return frame(spark, rows, TRANSACTION)
 
@@ -98,6 +102,8 @@ class Inbox:
         ]
         draft = self._path / "_draft"
         pq.write_table(arrow_table(rows, MESSAGE), draft)
+        # Spark reads files in the order of their modification times.
+        os.utime(draft, (START.timestamp() + self._next_offset,) * 2)
         draft.rename(self._path / f"{self._next_offset:08d}.parquet")
         self._next_offset += len(rows)
 

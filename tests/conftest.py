@@ -4,9 +4,9 @@ import os
 
 import pytest
 
+from tests import odd_tables
 from tests.build import Inbox
-from tillstream.operators.ordered import SLICE_ROWS_SETTING
-from tillstream.session import build_session, overridden
+from tillstream.session import GROUP_ROWS_SETTING, build_session, overridden
 
 pytest.register_assert_rewrite("tests.compare")
 
@@ -38,8 +38,10 @@ def data_dir():
 
 
 @pytest.fixture(scope="session")
-def tiny_data_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+def odd_data_dir(tmp_path_factory):
+    path = tmp_path_factory.mktemp("odd")
+    odd_tables.write(path)
+    return str(path)
 
 
 @pytest.fixture
@@ -55,5 +57,5 @@ def inbox(spark, tmp_path):
 @pytest.fixture
 def thin_slices(spark):
     """Make groups of a few dozen rows count as too large for one task."""
-    with overridden(spark, {SLICE_ROWS_SETTING: "7"}):
+    with overridden(spark, {GROUP_ROWS_SETTING: "14"}):
         yield

@@ -55,15 +55,15 @@ def bought_together(transactions: DataFrame, min_customers: int) -> DataFrame:
 
 def _heaviest_buyers(items: DataFrame, count: int) -> list[str]:
     """The `count` customers whose baskets hold the most pairs."""
-    pairs = items.groupBy(*_BASKET).count().groupBy("customer_id").agg(F.sum(F.pow("count", 2)).alias("pairs"))
+    baskets = items.groupBy(*_BASKET).count()
+    pairs = baskets.groupBy("customer_id").agg(F.sum(F.pow("count", 2)).alias("pairs"))
     return [row.customer_id for row in pairs.orderBy(F.desc("pairs"), "customer_id").take(count)]
 
 
 def _profiles(items: DataFrame, heavy_buyers: list[str]) -> DataFrame:
     """Each product with its number of buyers, and the days on which each heavy buyer bought it."""
-    days = (
-        F.collect_list(F.when(F.col("customer_id") == buyer, F.col("day"))) for buyer in heavy_buyers
-    )
+    customer, day = map(F.col, _BASKET)
+    days = (F.collect_list(F.when(customer == buyer, day)) for buyer in heavy_buyers)
     return items.groupBy("product_id").agg(
         F.count_distinct("customer_id").alias("buyers"),
         F.array(*days).cast("array<array<date>>").alias("heavy_days"),

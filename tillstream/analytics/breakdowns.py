@@ -55,26 +55,30 @@ def brand_slices(transactions: DataFrame, count: int) -> DataFrame:
 def dashboard_cube(transactions: DataFrame) -> DataFrame:
     """Figures for every combination of month, category, currency and payment method.
 
-    `rolled_up` has a bit set for each dimension left out. Transactions are first reduced to one
-    row per customer and finest cell, so that fewer rows are multiplied by sixteen.
+    `rolled_up` has a bit set for each dimension left out. Spark's own `cube` would shuffle every
+    customer sixteen times to count them. Here a customer's cells, which the dimensions bound, are
+    brought together first, so that only counts are shuffled after the multiplication.
     """
-    per_customer = transactions.groupBy(
-        month_start(day_of("transaction_date")).alias("period"),
-        F.col("product_category").alias("category"),
-        "currency",
-        "payment_method",
-        "customer_id",
-    ).agg(F.count("*").alias("transactions"), total().alias("sales"))
+    sums = (F.sum("transactions").alias("transactions"), F.sum("total_sales").alias("total_sales"))
+    kept = {
+        name: F.when(F.bit_get("rolled_up", F.lit(bit)) == 0, F.col(name))
+        for bit, name in enumerate(reversed(_CUBE_DIMENSIONS))
+    }
+    cell = ("rolled_up", *_CUBE_DIMENSIONS)
     return (
-        per_customer.cube(*_CUBE_DIMENSIONS)
-        .agg(
-            F.grouping_id().cast("int").alias("rolled_up"),
-            F.sum("transactions").alias("transactions"),
-            F.count_distinct("customer_id").alias("buyers"),
-            F.sum("sales").alias("total_sales"),
-        )
+        transactions.withColumn("period", month_start(day_of("transaction_date")))
+        .withColumnRenamed("product_category", "category")
+        .groupBy(*_CUBE_DIMENSIONS, "customer_id")
+        .agg(F.count("*").alias("transactions"), total().alias("total_sales"))
+        .repartition("customer_id")
+        .withColumn("rolled_up", F.explode(F.lit(list(range(2 ** len(_CUBE_DIMENSIONS))))))
+        .withColumns(kept)
+        .groupBy(*cell, "customer_id")
+        .agg(*sums)
+        .groupBy(*cell)
+        .agg(*sums, F.count("customer_id").alias("buyers"))
         .withColumn("period", month_text_of("period"))
-        .select("rolled_up", *_CUBE_DIMENSIONS, "transactions", "buyers", "total_sales")
+        .select(*cell, "transactions", "buyers", "total_sales")
         .withColumn("average_amount", F.col("total_sales") / F.col("transactions"))
     )
 

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.calendar import micros, micros_between
 from tillstream.functions.logic import present
+from tillstream.operators.components import connected_components
 from tillstream.operators.frames import join_summary
-from tillstream.operators.graph import connected_components, page_rank
 from tillstream.operators.ordered import OrderedGroups
+from tillstream.operators.page_rank import page_rank
 from tillstream.storage import materialize
 
 STEP_GAP = dt.timedelta(minutes=30)
@@ -22,11 +23,11 @@ def steps(transactions: DataFrame, gap: dt.timedelta = STEP_GAP) -> DataFrame:
     """
     order = ["transaction_date", "transaction_id"]
     purchases = _purchases(transactions).select("customer_id", "product_id", *order)
-    soon = micros_between("before.transaction_date", "transaction_date") <= micros(gap)
-    came_from = F.when(soon, F.nullif("before.product_id", "product_id"))
+    soon = micros_between("previous_transaction_date", "transaction_date") <= micros(gap)
+    came_from = F.when(soon, F.nullif("previous_product_id", "product_id"))
     return (
         OrderedGroups(purchases, ["customer_id"], order)
-        .with_previous(purchases, "before", ["transaction_date", "product_id"])
+        .with_previous(purchases, "transaction_date", "product_id")
         .select("customer_id", "product_id", came_from.alias("came_from"))
     )
 
@@ -65,7 +66,9 @@ def flow_rank(transactions: DataFrame) -> DataFrame:
         .groupBy(F.col("came_from").alias("source"), F.col("product_id").alias("target"))
         .agg(F.count("came_from").alias("weight"))
     )
-    products = arrivals.groupBy(F.col("target").alias("node")).agg(F.sum("weight").alias("steps_in"))
+    products = arrivals.groupBy(F.col("target").alias("node")).agg(
+        F.sum("weight").alias("steps_in")
+    )
     return (
         page_rank(products.select("node"), arrivals.where(present("source")))
         .join(products, "node")

@@ -38,7 +38,8 @@ def strict_stops(messages: DataFrame) -> DataFrame:
             *POSITION, is_decoded().alias("decoded"), strict_violation().isNotNull().alias("bad")
         )
     )
-    stops = verdicts.where("bad").groupBy("msg_partition").agg(F.min("msg_offset").alias("stop_offset"))
+    bad = verdicts.where("bad")
+    stops = bad.groupBy("msg_partition").agg(F.min("msg_offset").alias("stop_offset"))
     blocked = (F.col("msg_offset") >= F.col("stop_offset")).eqNullSafe(True)
     return (
         # One row per partition of the topic.
@@ -59,7 +60,8 @@ def schema_drift(messages: DataFrame) -> DataFrame:
     """
     members = marked_members(marked_value(F.col("msg_value")))
     shape = F.transform(
-        members, lambda each: F.struct(each["key"].alias("name"), json_type(each["value"]).alias("type"))
+        members,
+        lambda each: F.struct(each["key"].alias("name"), json_type(each["value"]).alias("type")),
     )
     shapes = messages.groupBy(shape.alias("shape")).agg(
         F.count("*").alias("messages"),
@@ -87,6 +89,7 @@ def schema_drift(messages: DataFrame) -> DataFrame:
 
 def unreliable_keys(messages: DataFrame) -> DataFrame:
     """The ids with a missing or wrong message key, or with messages in several partitions."""
+    right_key = F.col("transaction_id").cast("binary")
     return (
         decode(messages, ["transaction_id"])
         .where(present("transaction_id"))
@@ -94,7 +97,7 @@ def unreliable_keys(messages: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("messages"),
             F.count_if(F.isnull("msg_key")).alias("null_keys"),
-            F.count_if(F.col("msg_key") != F.col("transaction_id").cast("binary")).alias("wrong_keys"),
+            F.count_if(F.col("msg_key") != right_key).alias("wrong_keys"),
             F.count_distinct("msg_partition").alias("partitions"),
         )
         .where((F.col("null_keys") + F.col("wrong_keys") > 0) | (F.col("partitions") > 1))

@@ -3,7 +3,7 @@
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.calendar import micros, micros_between
@@ -15,7 +15,8 @@ from tillstream.operators.ordered import OrderedGroups
 
 def wrong_totals(transactions: DataFrame) -> DataFrame:
     """The transactions whose total is not price times quantity, or cannot be checked."""
-    expected = F.when(is_finite("product_price"), F.col("product_price") * F.col("product_quantity"))
+    price = F.col("product_price")
+    expected = F.when(is_finite(price), price * F.col("product_quantity"))
     excess = F.col("total_amount") - expected
     finding = (
         F.when(expected.isNull() | ~is_finite("total_amount"), "incomplete")
@@ -23,7 +24,10 @@ def wrong_totals(transactions: DataFrame) -> DataFrame:
         .when(excess < -HALF_CENT, "under")
     )
     return transactions.select(
-        "transaction_id", finding.alias("finding"), "total_amount", expected.alias("expected_amount")
+        "transaction_id",
+        finding.alias("finding"),
+        "total_amount",
+        expected.alias("expected_amount"),
     ).where(F.isnotnull("finding"))
 
 
@@ -33,37 +37,34 @@ def text_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     `folded_count` falls short of `distinct_count` by the variants in case and outer spaces.
     """
     value, count = F.col("value"), F.col("count")
-    spellings = (
-        rows.unpivot([], list(columns), "column_name", "value")
-        .groupBy("column_name", "value")
-        .count()
-        .groupBy("column_name", F.lower(F.trim(value)).alias("folded"))
-        .agg(
-            F.sum(count).alias("count"),
-            F.count(value).alias("variants"),
-            F.max(F.length(value)).alias("length"),
-            F.min(F.when(value.isNotNull(), F.struct((-count).alias("rarity"), value))).alias("top"),
-        )
-    )
+    folded = F.lower(F.trim(value))
+    counts = rows.unpivot([], list(columns), "column_name", "value")
+    counts = counts.groupBy("column_name", "value").count()
     # An empty table still gets a row per column.
-    listed = labels(rows.sparkSession, "column_name", columns).withColumns(
-        {"count": F.lit(0), "variants": F.lit(0)}
-    )
+    listed = labels(rows.sparkSession, "column_name", columns).withColumn("count", F.lit(0))
     return (
-        spellings.unionByName(listed, allowMissingColumns=True)
+        counts.unionByName(listed, allowMissingColumns=True)
         .groupBy("column_name")
         .agg(
-            F.sum(F.when(F.isnull("folded"), count).otherwise(0)).alias("null_count"),
-            F.sum(F.when(F.col("folded") == "", count).otherwise(0)).alias("blank_count"),
-            F.sum("variants").alias("distinct_count"),
-            F.count("folded").alias("folded_count"),
-            F.max("length").alias("max_length"),
-            F.min("top")["value"].alias("top_value"),
-            (-F.min("top")["rarity"]).alias("top_count"),
+            F.sum(F.when(value.isNull(), count).otherwise(0)).alias("null_count"),
+            F.sum(F.when(F.trim(value) == "", count).otherwise(0)).alias("blank_count"),
+            F.count(value).alias("distinct_count"),
+            F.count_distinct(folded).alias("folded_count"),
+            F.max(F.length(value)).alias("max_length"),
         )
+        .withColumn("top", _most_frequent_values(counts, columns)[F.col("column_name")])
+        .withColumns({"top_value": F.col("top.value"), "top_count": -F.col("top.rarity")})
+        .drop("top")
     )
 
 
+def _most_frequent_values(counts: DataFrame, columns: Sequence[str]) -> Column:
+    """A map from each column to its top value. Grouping by column would sort all the values."""
+    entry = F.when(present("value"), F.struct((-F.col("count")).alias("rarity"), "value"))
+    tops = (F.min(F.when(F.col("column_name") == name, entry)) for name in columns)
+    return counts.agg(F.map_from_arrays(F.lit(list(columns)), F.array(*tops))).scalar()
+
+
 def double_charges(transactions: DataFrame, within: dt.timedelta) -> DataFrame:
     """The charges that follow an equal one of the same customer and product `within` a time."""
     alike = ["customer_id", "product_id", "currency", "total_amount"]
@@ -71,14 +72,14 @@ def double_charges(transactions: DataFrame, within: dt.timedelta) -> DataFrame:
     charges = transactions.where(
         present("customer_id", "product_id", "transaction_date") & is_positive("total_amount")
     ).select(*alike, *order)
-    gap = micros_between("before.transaction_date", "transaction_date")
+    gap = micros_between("previous_transaction_date", "transaction_date")
     return (
         OrderedGroups(charges, alike, order)
-        .with_previous(charges, "before", order)
+        .with_previous(charges, *order)
         .where(gap <= micros(within))
         .select(
             "transaction_id",
-            F.col("before.transaction_id").alias("previous_id"),
+            F.col("previous_transaction_id").alias("previous_id"),
             "customer_id",
             "total_amount",
             F.floor(gap / 1000).alias("gap_millis"),

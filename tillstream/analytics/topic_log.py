@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstream.functions.arrays import count_at_most
 from tillstream.operators.frames import join_summary
 from tillstream.operators.offsets import latest_commits
 from tillstream.operators.ordered import OrderedGroups
@@ -15,13 +14,13 @@ def gaps(messages: DataFrame) -> DataFrame:
     positions = messages.select("msg_partition", "msg_offset", "msg_time")
     by_partition = OrderedGroups(positions, ["msg_partition"], ["msg_offset"])
     return (
-        by_partition.with_previous(positions, "before", ["msg_offset", "msg_time"])
+        by_partition.with_previous(positions, "msg_offset", "msg_time")
         .select(
             "msg_partition",
-            (F.col("before.msg_offset") + 1).alias("first_missing"),
+            (F.col("previous_msg_offset") + 1).alias("first_missing"),
             (F.col("msg_offset") - 1).alias("last_missing"),
-            (F.col("msg_offset") - F.col("before.msg_offset") - 1).alias("missing_offsets"),
-            F.col("before.msg_time").alias("time_before"),
+            (F.col("msg_offset") - F.col("previous_msg_offset") - 1).alias("missing_offsets"),
+            F.col("previous_msg_time").alias("time_before"),
             F.col("msg_time").alias("time_after"),
         )
         .where(F.col("missing_offsets") > 0)
@@ -45,10 +44,8 @@ def lag(messages: DataFrame, commits: DataFrame) -> DataFrame:
     stretch, however many groups there are; a group's lag is the stretches from its offset on.
     """
     positions = latest_commits(commits)
-    cuts = positions.groupBy("msg_partition").agg(
-        F.sort_array(F.collect_set("committed_offset")).alias("cuts")
-    )
-    stretch_start = F.get("cuts", count_at_most(F.col("cuts"), F.col("msg_offset")) - 1)
+    cuts = positions.groupBy("msg_partition").agg(F.collect_set("committed_offset").alias("cuts"))
+    stretch_start = F.array_max(F.filter("cuts", lambda cut: cut <= F.col("msg_offset")))
     stretches = (
         join_summary(messages, cuts, "msg_partition", "left")
         .groupBy("msg_partition", stretch_start.alias("committed_offset"))
@@ -66,9 +63,9 @@ def lag(messages: DataFrame, commits: DataFrame) -> DataFrame:
         .select("msg_partition", F.explode("groups").alias("consumer_group"))
         .join(positions, ["consumer_group", "msg_partition"], "left")
     )
-    # Null sorts first, so a group without a commit has every stretch ahead of it.
+    # Null sorts last here, so a group without a commit has every stretch ahead of it.
     partition = Window.partitionBy("msg_partition")
-    ahead = partition.orderBy("committed_offset").rangeBetween(0, Window.unboundedFollowing)
+    ahead = partition.orderBy(F.desc("committed_offset"))
     return (
         readers.unionByName(stretches, allowMissingColumns=True)
         .select(

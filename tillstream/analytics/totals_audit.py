@@ -110,6 +110,7 @@ def _compared(level: Level, coarse: DataFrame, fine: DataFrame) -> DataFrame:
         .unionByName(side(fine, "detail_total"), allowMissingColumns=True)
         .groupBy("period")
         .agg(F.sum(stored).alias("stored_total"), F.sum(detail).alias("detail_total"))
-        .select(F.lit(level.name).alias("level"), "period", finding.alias("finding"), stored, detail)
+        .withColumns({"level": F.lit(level.name), "finding": finding})
+        .select("level", "period", "finding", stored, detail)
         .where(F.isnotnull("finding"))
     )

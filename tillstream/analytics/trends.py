@@ -54,12 +54,13 @@ def daily_trend(transactions: DataFrame) -> DataFrame:
     calendar = days.agg(F.min("day").alias("first"), F.max("day").alias("last")).select(
         "first", F.explode(F.sequence(F.lit(0), F.datediff("last", "first"))).alias("elapsed")
     )
-    every_day = calendar.select(F.date_add("first", "elapsed").alias("day")).join(days, "day", "left")
+    every_day = calendar.select(F.date_add("first", "elapsed").alias("day"))
     # Each day hands its sales to the six that follow, which avoids a window over all days.
     own = F.col("age") == 0
     month_so_far = Window.partitionBy(month_start("sales_date")).orderBy("sales_date")
     return (
-        every_day.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(_WEEK - 1))))
+        every_day.join(days, "day", "left")
+        .withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(_WEEK - 1))))
         .groupBy(F.date_add("day", "age").alias("sales_date"))
         .agg(
             F.sum(F.when(own, F.coalesce("transactions", F.lit(0)))).alias("transactions"),

@@ -20,7 +20,7 @@ from tillstream.operators.validate import (
 from tillstream.operators.versions import before_all_messages, latest_versions, merge_outcome
 from tillstream.sinks.parquet_table import ParquetTable
 from tillstream.sinks.tables import TRANSACTIONS, KeyedTable
-from tillstream.sinks.targets import Targets
+from tillstream.sinks.targets import Targets, upsert_totals
 from tillstream.storage import materialize
 
 
@@ -32,11 +32,12 @@ def merge_messages(messages: DataFrame, table: ParquetTable, reject_table: Keyed
     outcomes = _decoded_once(messages, [TRANSACTION_TABLE])
     before = table.read_versioned()
     changes = latest_versions(accepted(outcomes, TRANSACTION_TABLE))
+    refused = rejects(outcomes, [TRANSACTION_TABLE])
     run_together(
         messages.sparkSession,
         {
             table.spec.name: partial(table.upsert, changes),
-            reject_table.spec.name: partial(reject_table.upsert, rejects(outcomes, [TRANSACTION_TABLE])),
+            reject_table.spec.name: partial(reject_table.upsert, refused),
         },
     )
     return merge_outcome(before, table.read_last_write())
@@ -51,7 +52,8 @@ def backfill(
     """
     outcomes = _decoded_once(messages, targets.validated)
     versions = accepted(outcomes, TRANSACTION_TABLE).select(*TRANSACTIONS.written.names)
-    merged = materialize(latest_versions(versions.unionByName(before_all_messages(stored))))
+    latest = latest_versions(versions.unionByName(before_all_messages(stored)))
+    merged = targets.transactions.replace(latest)
 
     def replace_totals() -> None:
         totals = materialize(totals_at_all_levels(as_sales(merged, time_zone)))
@@ -62,7 +64,6 @@ def backfill(
         stored.sparkSession,
         {
             "rejects": partial(targets.rejects.upsert, rejects(outcomes, targets.validated)),
-            "transactions": partial(targets.transactions.replace, merged),
             "totals": replace_totals,
             "search_index": partial(targets.index.put, merged),
         },
@@ -75,10 +76,7 @@ def refresh_totals(
     """Upsert recomputed totals over stale ones; returns all rows and what happened to each."""
     totals = materialize(totals_at_all_levels(as_sales(transactions, time_zone)))
     before = {level: table.read() for level, table in tables.items()}
-    run_together(
-        transactions.sparkSession,
-        {each.spec.name: partial(each.upsert, level.rows_of(totals)) for level, each in tables.items()},
-    )
+    upsert_totals(totals, tables)
 
     def listed(rows: Mapping[Level, DataFrame], name: str) -> DataFrame:
         return union_all(

@@ -16,14 +16,17 @@ from tillstream.sources.topic import DEFAULT_TOPIC
 from tillstream.streaming.runner import DEFAULT_INTERVAL_SECONDS
 from tillstream.streaming.takeover import DEFAULT_GROUP
 
+_OptionGroup = Callable[[ArgumentParser], None]
+
 
 def build_parser() -> ArgumentParser:
     """A parser whose result holds the function to call as `command`."""
     parser = ArgumentParser(prog="tillstream", description="Transaction analytics on Spark.")
     choices = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def add(command: Callable[[Namespace], None], *groups: Callable[[ArgumentParser], None]) -> None:
-        own = choices.add_parser(command.__name__, help=command.__doc__, description=command.__doc__)
+    def add(command: Callable[[Namespace], None], *groups: _OptionGroup) -> None:
+        summary = command.__doc__
+        own = choices.add_parser(command.__name__, help=summary, description=summary)
         own.set_defaults(command=command)
         for add_options in groups:
             add_options(own)
@@ -79,20 +82,17 @@ def _targets(parser: ArgumentParser) -> None:
 
 
 def _schedule(parser: ArgumentParser) -> None:
-    pace = parser.add_mutually_exclusive_group()
-    pace.add_argument(
+    parser.add_argument(
         "--interval",
         type=float,
         default=DEFAULT_INTERVAL_SECONDS,
         metavar="SECONDS",
         help="how often a batch starts and progress is saved (default: %(default)s)",
     )
-    pace.add_argument(
+    parser.add_argument(
         "--until-caught-up",
-        dest="interval",
-        action="store_const",
-        const=None,
-        help="end after the messages that are there now, instead of running until stopped",
+        action="store_true",
+        help="end when no message is left, instead of running until stopped",
     )
 
 

@@ -2,6 +2,7 @@
 
 import inspect
 import signal
+import threading
 from argparse import Namespace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -152,11 +153,12 @@ def _index(spark: SparkSession, options: Namespace) -> SearchIndex:
 
 
 def _schedule(options: Namespace) -> Schedule:
-    """A schedule that ends when the process is asked to terminate."""
-    schedule = Schedule(options.interval, on_batch=log_report)
-    signal.signal(signal.SIGTERM, lambda *_: schedule.stop.set())
-    signal.signal(signal.SIGINT, lambda *_: schedule.stop.set())
-    return schedule
+    if options.until_caught_up:
+        return Schedule(options.interval, on_batch=log_report)
+    stop = threading.Event()
+    for request_to_end in (signal.SIGINT, signal.SIGTERM):
+        signal.signal(request_to_end, lambda *_: stop.set())
+    return Schedule(options.interval, stop, log_report)
 
 
 def _deliver(result: DataFrame, options: Namespace) -> None:

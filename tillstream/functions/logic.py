@@ -23,11 +23,9 @@ def present(*columns: str) -> Column:
     return all_of(F.col(name).isNotNull() for name in columns)
 
 
-def differing_fields(left: Column, right: Column, names: Sequence[str]) -> Column:
-    """Those of `names` in which two structs differ; null equals only null."""
-    return F.array_compact(
-        F.array(*(F.when(~left[name].eqNullSafe(right[name]), name) for name in names))
-    )
+def differing_fields(left: Column, right: Column, names: Sequence[str]) -> list[Column]:
+    """Each of `names` if two structs differ in that field, else null. Null equals only null."""
+    return [F.when(~left[name].eqNullSafe(right[name]), name) for name in names]
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

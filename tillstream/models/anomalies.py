@@ -14,10 +14,13 @@ from pyspark.sql import functions as F
 from tillstream.functions.calendar import DAY, slot_number
 from tillstream.functions.money import is_finite
 from tillstream.operators.frames import join_summary
+from tillstream.storage import materialize
 
 # About one in twenty thousand under the learned habits.
 REVIEW_SCORE = 10.0
 
+_SHOWN = ("transaction_id", "customer_id", "product_id")
+_REASONS = ("amount", "price", "hour", "payment")
 _DAY_PART = dt.timedelta(hours=4)
 _DAY_PARTS = DAY // _DAY_PART
 # The prior counts as this many transactions, with these spreads of the logarithms.
@@ -28,55 +31,64 @@ _PRIOR_SPREADS = {"amount": 1.0, "price": 0.2}
 def scored(transactions: DataFrame, review_score: float = REVIEW_SCORE) -> DataFrame:
     """Every transaction with its surprises, `score`, `main_reason` and `needs_review`."""
     rows = transactions.select(
-        "transaction_id",
-        F.struct("customer_id", "payment_method").alias("payer"),
-        F.struct("product_id", "currency").alias("offer"),
+        *_SHOWN,
+        # Wrapped, so that a null value finds its group in a join.
+        F.struct("payment_method").alias("method"),
+        F.struct("currency").alias("unit"),
         _log_size("total_amount").alias("amount"),
         _log_size("product_price").alias("price"),
         F.pmod(slot_number("transaction_date", _DAY_PART), F.lit(_DAY_PARTS)).alias("day_part"),
     )
-    prices = (
-        rows.where(F.isnotnull("offer.product_id"))
-        .groupBy("offer")
-        .agg(*(moment.alias(name) for name, moment in _moments("price").items()))
-    )
-    with_habits = join_summary(rows, _customer_habits(rows), "payer", "left")
-    with_habits = join_summary(with_habits, prices, "offer", "left")
-
     part_counts = F.array(*(f"part_{part}" for part in range(_DAY_PARTS)))
-    surprises = {
-        "amount": _deviation("amount"),
-        "price": _deviation("price"),
-        "hour": _rarity(F.get(part_counts, F.col("day_part").cast("int")), F.array_max(part_counts)),
-        "payment": _rarity(F.col("method_rows"), F.col("usual_method_rows")),
-    }
-    columns = {f"{name}_surprise": F.coalesce(each, F.lit(0.0)) for name, each in surprises.items()}
-    reasons = (F.struct(F.col(f"{name}_surprise").alias("size"), F.lit(name).alias("name")) for name in surprises)
-    score = sum(map(F.col, columns))
-    return with_habits.withColumns(columns).select(
-        "transaction_id",
-        "payer.customer_id",
-        "offer.product_id",
-        *columns,
+    own_part = F.get(part_counts, F.col("day_part").cast("int"))
+    surprises = (
+        join_summary(rows, materialize(_product_habits(rows)), ["product_id", "unit"], "left")
+        .withColumn("price_surprise", _deviation("price"))
+        .transform(join_summary, _customer_habits(rows), ["customer_id", "method"], "left")
+        .select(
+            *_SHOWN,
+            _deviation("amount").alias("amount_surprise"),
+            "price_surprise",
+            _rarity(own_part, F.array_max(part_counts)).alias("hour_surprise"),
+            _rarity(F.col("method_rows"), F.col("usual_method_rows")).alias("payment_surprise"),
+        )
+        .fillna(0.0)
+    )
+    sizes = {reason: F.col(f"{reason}_surprise") for reason in _REASONS}
+    score = sum(sizes.values())
+    largest = F.greatest(*sizes.values())
+    main_reason = F.coalesce(*(F.when(size == largest, reason) for reason, size in sizes.items()))
+    return surprises.select(
+        "*",
         score.alias("score"),
-        F.when(score > 0, F.greatest(*reasons)["name"]).alias("main_reason"),
+        F.when(score > 0, main_reason).alias("main_reason"),
         (score >= review_score).alias("needs_review"),
     )
 
 
+def _product_habits(rows: DataFrame) -> DataFrame:
+    """Per product and currency: the sums that describe its prices."""
+    return (
+        rows.where(F.isnotnull("product_id"))
+        .groupBy("product_id", "unit")
+        .agg(*(moment.alias(name) for name, moment in _moments("price").items()))
+    )
+
+
 def _customer_habits(rows: DataFrame) -> DataFrame:
     """Per customer and payment method: the customer's sums, and the use of that method."""
     sums = _moments("amount") | {
         f"part_{part}": F.count_if(F.col("day_part") == part) for part in range(_DAY_PARTS)
     }
-    method_rows = F.when(F.isnotnull("payer.payment_method"), F.count("*"))
-    all_methods = Window.partitionBy("payer.customer_id")
+    method_rows = F.when(F.isnotnull("method.payment_method"), F.count("*"))
+    all_methods = Window.partitionBy("customer_id")
     return (
-        rows.where(F.isnotnull("payer.customer_id"))
-        .groupBy("payer")
+        rows.where(F.isnotnull("customer_id"))
+        .groupBy("customer_id", "method")
         .agg(method_rows.alias("method_rows"), *(each.alias(name) for name, each in sums.items()))
         .select(
-            "payer",
+            "customer_id",
+            "method",
             "method_rows",
             F.max("method_rows").over(all_methods).alias("usual_method_rows"),
             *(F.sum(name).over(all_methods).alias(name) for name in sums),

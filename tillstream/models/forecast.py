@@ -47,7 +47,10 @@ def daily_sales(transactions: DataFrame) -> DataFrame:
     return (
         as_sales(transactions)
         .groupBy("category", F.col("transaction_date").alias("day"))
-        .agg(F.sum(finite_or_zero("total_amount")).alias("sales"), F.count("*").alias("transactions"))
+        .agg(
+            F.sum(finite_or_zero("total_amount")).alias("sales"),
+            F.count("*").alias("transactions"),
+        )
     )
 
 

@@ -73,9 +73,9 @@ def _fit(examples: DataFrame) -> Column:
         size, returned = training.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
         if returned in (0, size):
             return F.lit((returned + 1) / (size + 2))
-        model = GeneralizedLinearRegression(family="binomial", regParam=_REGULARIZATION).fit(training)
-    intercept, *weights = (
-        round(float(value), _COEFFICIENT_DECIMALS) for value in (model.intercept, *model.coefficients)
-    )
+        regression = GeneralizedLinearRegression(family="binomial", regParam=_REGULARIZATION)
+        model = regression.fit(training)
+    coefficients = (model.intercept, *model.coefficients)
+    intercept, *weights = (round(float(value), _COEFFICIENT_DECIMALS) for value in coefficients)
     terms = (weight * F.col(name) for weight, name in zip(weights, _FEATURES, strict=True))
     return 1 / (1 + F.exp(-sum(terms, F.lit(intercept))))

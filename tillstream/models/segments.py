@@ -23,8 +23,8 @@ def segments(transactions: DataFrame, count: int, seed: int = 1) -> DataFrame:
     if point is None:
         return customers.withColumn("segment", F.lit(0))
     points = customers.withColumn("features", point)
-    k_means = KMeans(k=count, seed=seed, maxIter=_MAX_ITERATIONS, tol=_SETTLED, predictionCol="segment")
-    return k_means.fit(points).transform(points).drop("features")
+    k_means = KMeans(k=count, seed=seed, maxIter=_MAX_ITERATIONS, tol=_SETTLED)
+    return k_means.setPredictionCol("segment").fit(points).transform(points).drop("features")
 
 
 def _measured_customers(transactions: DataFrame) -> DataFrame:
@@ -45,8 +45,8 @@ def _measured_customers(transactions: DataFrame) -> DataFrame:
 def _standardized_point(customers: DataFrame) -> Column | None:
     """The logarithms of the measures at mean 0 and variance 1; None if all customers are alike."""
     logs = [F.log1p(name) for name in _MEASURES]
-    means, spreads = customers.agg(F.array(*map(F.avg, logs)), F.array(*map(F.stddev_pop, logs))).first()
+    scales = customers.agg(*(F.struct(F.avg(log), F.stddev_pop(log)) for log in logs)).first()
     varying = [
-        (log - mean) / spread for log, mean, spread in zip(logs, means, spreads, strict=True) if spread
+        (log - mean) / spread for log, (mean, spread) in zip(logs, scales, strict=True) if spread
     ]
     return array_to_vector(F.array(*varying)) if varying else None

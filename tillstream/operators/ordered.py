@@ -1,123 +1,120 @@
 """Previous rows and running sums within groups, one of which may hold most of the data.
 
 A plain window sorts each group in one task. Here a sample first finds the groups that are too
-large for that, and cuts them into slices of consecutive rows. The window then runs per slice,
-and one summary row per slice carries the result across the cuts. The sample only decides where
-to cut: results are exact wherever the cuts fall.
+large for that, and picks rows at which to cut them into slices. The window then runs per slice,
+and one extra row per slice carries the result across the cuts. The sample only decides where to
+cut: results are exact wherever the cuts fall.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillstream.functions.arrays import count_at_most
 from tillstream.operators.frames import cached
-from tillstream.session import shuffle_partitions
+from tillstream.session import max_group_rows, shuffle_partitions
 from tillstream.storage import materialize
 
-SLICE_ROWS_SETTING = "spark.tillstream.minSliceRows"
-_DEFAULT_SLICE_ROWS = 50_000
 _SAMPLES_PER_SLICE = 20
 # Several slices per task even out the chance that two of them are hashed to the same task.
 _SLICES_PER_TASK = 8
-# Bounds the cuts and the carried rows, which are both broadcast.
-_MAX_SLICES = 2**16
+# Bounds the cuts and the carried sums, which are both broadcast.
+_MAX_SLICES = 2**15
 
 
 class OrderedGroups:
     """The groups that `key` makes of `rows`, each in ascending `order`.
 
-    `order` must tell the rows of a group apart; null is a key value like any other. The rows are
-    scanned once on construction and up to twice per method, so they should be cheap to read. The
-    methods take those same rows, with any further columns.
+    `order` must tell the rows of a group apart; null is a key value like any other. The key and
+    order columns are scanned once on construction, so they should be cheap to read. The methods
+    take those same rows, with any further rows and columns.
     """
 
     def __init__(self, rows: DataFrame, key: Sequence[str], order: Sequence[str]):
         self._key = list(key)
         self._order = list(order)
+        self._slices = min(_SLICES_PER_TASK * shuffle_partitions(rows.sparkSession), _MAX_SLICES)
         self._cuts = self._find_cuts(rows)
 
-    def with_previous(self, rows: DataFrame, name: str, columns: Sequence[str]) -> DataFrame:
-        """Add a struct of `columns` from the group's preceding row, null in its first."""
-        value = F.struct(*columns)
-        return self._scan(
-            rows,
-            name,
-            within=lambda window: F.lag(value).over(window),
-            summary=F.max_by(value, F.struct(*self._order)),
-            across=lambda last, window: F.lag(last).over(window),
-            combine=F.coalesce,
+    def with_previous(self, rows: DataFrame, *columns: str) -> DataFrame:
+        """Add each column's value in the group's preceding row, as `previous_` plus its name."""
+
+        def previous(window: WindowSpec) -> list[Column]:
+            return [F.lag(name).over(window).alias(f"previous_{name}") for name in columns]
+
+        if self._cuts is None:
+            return rows.select("*", *previous(self._window()))
+        # The row that ends a slice is lent to the next one, to stand before its first row.
+        ends_slice = F.get("_cuts", "_slice") == F.struct(*self._order)
+        lent = F.explode(F.when(ends_slice, F.lit([0, 1])).otherwise(F.lit([0])))
+        return (
+            self._sliced(rows, "left")
+            .withColumn("_lent", lent)
+            .withColumn("_slice", F.col("_slice") + F.col("_lent"))
+            .select(*rows.columns, *previous(self._window("_slice")), "_lent")
+            .where(F.col("_lent") == 0)
+            .drop("_lent")
         )
 
     def with_running_sum(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
         """Add the sum of the non-null `value` over this row and all before it in the group."""
         start = Window.unboundedPreceding
-        return self._scan(
-            rows,
-            name,
-            within=lambda window: F.sum(value).over(window.rowsBetween(start, 0)),
-            summary=F.sum(value),
-            across=lambda subtotal, window: F.sum(subtotal).over(window.rowsBetween(start, -1)),
-            combine=lambda own, carried: own + F.coalesce(carried, F.lit(0)),
-        )
-
-    def _scan(
-        self,
-        rows: DataFrame,
-        name: str,
-        within: Callable[[WindowSpec], Column],
-        summary: Column,
-        across: Callable[[Column, WindowSpec], Column],
-        combine: Callable[[Column, Column], Column],
-    ) -> DataFrame:
-        """Combine a window `within` each slice with a window `across` the slices' summaries."""
         if self._cuts is None:
-            whole_group = Window.partitionBy(*self._key).orderBy(*self._order)
-            return rows.withColumn(name, within(whole_group))
-
-        # The slice is null in groups that have no cuts.
-        sliced = (
-            rows.withColumn("_group", F.struct(*self._key))
-            .join(F.broadcast(self._cuts), "_group", "left")
-            .withColumn("_slice", count_at_most(F.col("_cuts"), F.struct(*self._order)))
-            .drop("_cuts")
-        )
-        slices_in_order = Window.partitionBy("_group").orderBy("_slice")
+            return rows.withColumn(name, F.sum(value).over(self._window().rowsBetween(start, 0)))
+        earlier_slices = Window.partitionBy("_group").orderBy("_slice").rowsBetween(start, -1)
         carried = (
-            sliced.join(F.broadcast(self._cuts), "_group", "left_semi")
+            self._sliced(rows, "inner")
             .groupBy("_group", "_slice")
-            .agg(summary.alias("_summary"))
-            .select("_group", "_slice", across(F.col("_summary"), slices_in_order).alias("_carry"))
+            .agg(F.sum(value).alias("_sum"))
+            .select("_group", "_slice", F.sum("_sum").over(earlier_slices).alias("_carried"))
         )
-        one_slice = Window.partitionBy(*self._key, "_slice").orderBy(*self._order)
         return (
-            sliced.withColumn(name, within(one_slice))
+            self._sliced(rows, "left")
+            .withColumn(name, F.sum(value).over(self._window("_slice").rowsBetween(start, 0)))
+            # Built anew, so that the key is not shuffled twice.
             .withColumn("_group", F.struct(*self._key))
             .join(F.broadcast(carried), ["_group", "_slice"], "left")
-            .select(*rows.columns, combine(F.col(name), F.col("_carry")).alias(name))
+            .select(*rows.columns, (F.col(name) + F.coalesce("_carried", F.lit(0))).alias(name))
         )
 
-    def _find_cuts(self, rows: DataFrame) -> DataFrame | None:
-        """The sorted places at which each large group is cut, or None if none is large."""
-        spark = rows.sparkSession
-        slice_rows = int(spark.conf.get(SLICE_ROWS_SETTING, str(_DEFAULT_SLICE_ROWS)))
-        per_slice = min(_SAMPLES_PER_SLICE, slice_rows)
-        slices = min(_SLICES_PER_TASK * shuffle_partitions(spark), _MAX_SLICES)
-        places = rows.select(
-            F.struct(*self._key).alias("_group"), F.struct(*self._order).alias("_place")
+    def _window(self, *within: str) -> WindowSpec:
+        return Window.partitionBy(*self._key, *within).orderBy(*self._order)
+
+    def _sliced(self, rows: DataFrame, how: str) -> DataFrame:
+        """Join the rows to their group's `_cuts`, and count those before each row as `_slice`.
+
+        The binary search takes one projection per step. That keeps it inside generated code, where
+        the cuts are read in place instead of being copied into every row.
+        """
+        sliced = (
+            rows.withColumn("_group", F.struct(*self._key))
+            .join(F.broadcast(self._cuts), "_group", how)
+            .withColumns({"_place": F.struct(*self._order), "_slice": F.lit(0)})
         )
-        with cached(places.sample(per_slice / slice_rows, seed=1)) as sample:
-            sizes = sample.groupBy("_group").count()
-            sampled, largest = sizes.agg(F.sum("count"), F.max("count")).first()
+        for bit in reversed(range(self._slices.bit_length())):
+            passed = F.get("_cuts", F.col("_slice") + (2**bit - 1)) < F.col("_place")
+            step = F.when(passed, 2**bit).otherwise(0)
+            sliced = sliced.withColumn("_slice", F.col("_slice") + step)
+        return sliced
+
+    def _find_cuts(self, rows: DataFrame) -> DataFrame | None:
+        """The sorted places of the rows that end a slice, per large group; None without any."""
+        group_rows = max_group_rows(rows.sparkSession)
+        per_slice = min(_SAMPLES_PER_SLICE, group_rows // 2)
+        places = rows.select(*self._key, *self._order).sample(2 * per_slice / group_rows, seed=1)
+        with cached(places) as sample:
+            sizes = sample.groupBy(*self._key).agg(F.count("*").alias("_size"))
+            sampled, largest = sizes.agg(F.sum("_size"), F.max("_size")).first()
             if not sampled or largest < 2 * per_slice:
                 return None
             # Thinning to a fixed size makes slices grow with the data and bounds the lists.
-            thinned = sample.sample(min(1.0, per_slice * slices / sampled), seed=2)
-            in_order = F.sort_array(F.collect_list("_place"))
+            thinned = sample.sample(min(1.0, per_slice * self._slices / sampled), seed=2)
+            in_order = F.sort_array(F.collect_list(F.struct(*self._order)))
             cuts = F.filter(in_order, lambda _, index: (index + 1) % per_slice == 0)
             return materialize(
-                thinned.groupBy("_group").agg(cuts.alias("_cuts")).where(F.size("_cuts") > 0)
+                thinned.groupBy(F.struct(*self._key).alias("_group"))
+                .agg(cuts.alias("_cuts"))
+                .where(F.size("_cuts") > 0)
             )
 
 

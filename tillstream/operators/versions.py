@@ -12,7 +12,7 @@ from tillstream.functions.ordering import arrival
 from tillstream.operators.ordered import OrderedGroups
 from tillstream.operators.ranking import latest_per_key
 from tillstream.operators.totals import CATEGORY
-from tillstream.schemas import ARRIVAL, ARRIVAL_ORDER, POSITION, TRANSACTION_COLUMNS, VALUE_COLUMNS
+from tillstream.schemas import ARRIVAL, ARRIVAL_ORDER, POSITION, VALUE_COLUMNS
 from tillstream.storage import materialize
 
 _ID = "transaction_id"
@@ -89,12 +89,11 @@ def restated_totals(stored: DataFrame, changes: DataFrame) -> DataFrame:
 
 def version_history(transactions: DataFrame) -> DataFrame:
     """One row per run of equal messages of an id, with the time for which it was valid."""
-    rows = materialize(transactions.select(*TRANSACTION_COLUMNS, *ARRIVAL_ORDER))
+    rows = materialize(_packed(transactions))
     by_id = OrderedGroups(rows, [_ID], ARRIVAL_ORDER)
-    content = F.struct(*VALUE_COLUMNS)
-    marked = by_id.with_previous(rows, "before", VALUE_COLUMNS).select(
-        _ID, *ARRIVAL_ORDER, F.when(~content.eqNullSafe(F.col("before")), content).alias("opened")
-    )
+    content = F.col("content")
+    opened = F.when(~content.eqNullSafe(F.col("previous_content")), content)
+    marked = by_id.with_previous(rows, "content").withColumn("opened", opened)
     opens = F.isnotnull("opened")
     numbered = by_id.with_running_sum(marked, "number", opens.cast("int"))
 
@@ -117,13 +116,15 @@ def version_history(transactions: DataFrame) -> DataFrame:
 
 def change_feed(stored: DataFrame, transactions: DataFrame) -> DataFrame:
     """The messages that insert or really update a row when applied to `stored` one by one."""
-    rows = materialize(transactions.select(*TRANSACTION_COLUMNS, *ARRIVAL_ORDER))
-    by_id = OrderedGroups(rows, [_ID], ARRIVAL_ORDER)
-    timeline = rows.unionByName(before_all_messages(stored))
-    before, content = F.col("before"), F.struct(*VALUE_COLUMNS)
-    changed = F.array_join(differing_fields(before, content, sorted(VALUE_COLUMNS)), ",")
+    rows = materialize(_packed(transactions))
+    # The stored table is far larger, and most of it need not be sorted into any timeline.
+    touched = stored.join(rows.select(_ID).distinct(), _ID, "left_semi")
+    timeline = rows.unionByName(_packed(before_all_messages(touched)))
+    before, content = F.col("previous_content"), F.col("content")
+    changed = F.concat_ws(",", *differing_fields(before, content, sorted(VALUE_COLUMNS)))
     return (
-        by_id.with_previous(timeline, "before", VALUE_COLUMNS)
+        OrderedGroups(rows, [_ID], ARRIVAL_ORDER)
+        .with_previous(timeline, "content")
         .where(F.isnotnull("msg_offset") & ~content.eqNullSafe(before))
         .select(
             *POSITION,
@@ -131,6 +132,10 @@ def change_feed(stored: DataFrame, transactions: DataFrame) -> DataFrame:
             F.when(before.isNull(), "insert").otherwise("update").alias("operation"),
             F.when(before.isNotNull(), changed).alias("changed_columns"),
             before["total_amount"].alias("old_amount"),
-            F.col("total_amount").alias("new_amount"),
+            content["total_amount"].alias("new_amount"),
         )
     )
+
+
+def _packed(transactions: DataFrame) -> DataFrame:
+    return transactions.select(_ID, *ARRIVAL_ORDER, F.struct(*VALUE_COLUMNS).alias("content"))

@@ -23,7 +23,8 @@ def backfill_all_outputs(
 ) -> DataFrame:
     """Rebuild all five outputs from the stored table and the messages, counting each id once."""
     targets = open_targets(spark, output_folder(spark, output_dir))
-    backfill(tables.history(spark, data_dir), tables.messages_to_decode(spark, data_dir), targets)
+    messages = tables.messages(spark, data_dir, spread=True)
+    backfill(tables.history(spark, data_dir), messages, targets)
     return contents(targets)
 
 
@@ -33,8 +34,8 @@ def merge_messages_into_history(
     """Upsert the messages into a copy of the stored table, and tell what happened to each row."""
     folder = output_folder(spark, output_dir)
     table = ParquetTable(spark, folder, TRANSACTIONS)
-    table.seed(versions.before_all_messages(tables.history(spark, data_dir)))
-    messages = tables.messages_to_decode(spark, data_dir)
+    table.seed(versions.before_all_messages(tables.history(spark, data_dir, spread=True)))
+    messages = tables.messages(spark, data_dir, spread=True)
     return merge_messages(messages, table, ParquetTable(spark, folder, REJECTS))
 
 
@@ -42,7 +43,7 @@ def transaction_version_history(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store every version of every transaction, with the time for which it was valid."""
-    history = versions.version_history(storable(tables.messages_to_decode(spark, data_dir)))
+    history = versions.version_history(storable(tables.messages(spark, data_dir, spread=True)))
     key = ("transaction_id", "version")
     return save_table(history, output_dir, "transaction_versions", key).select(
         *key, "valid_from", "valid_to", "deliveries", "product_category", "total_amount"
@@ -52,7 +53,7 @@ def transaction_version_history(
 def transaction_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the messages that insert or really update a stored row, with the changed columns."""
     return versions.change_feed(
-        tables.history(spark, data_dir), storable(tables.messages_to_decode(spark, data_dir))
+        tables.history(spark, data_dir), storable(tables.messages(spark, data_dir, spread=True))
     )
 
 

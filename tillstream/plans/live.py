@@ -12,7 +12,7 @@ from tillstream.streaming import alerts, archive, feed, sales
 from tillstream.streaming.monitoring import topic_health
 from tillstream.streaming.net_sales import net_sales
 from tillstream.streaming.progress import log_report
-from tillstream.streaming.runner import LiveTable, Schedule
+from tillstream.streaming.runner import DEFAULT_INTERVAL_SECONDS, LiveTable, Schedule
 from tillstream.streaming.sessions import customer_sessions
 
 
@@ -81,10 +81,11 @@ def stream_price_check(
 def stream_totals_update_feed(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Publish each total that a batch changes to a feed, and read the feed back."""
+    """Publish the changed totals to a feed once a second, and read the feed back."""
     folder = output_folder(spark, output_dir)
     updates = FolderTopic(spark, f"{folder}/{feed.FEED_TOPIC}", feed.FEED_TOPIC)
-    feed.totals_feed(tables.message_stream(spark, data_dir), updates).run(folder)
+    flow = feed.totals_feed(tables.message_stream(spark, data_dir), updates)
+    flow.run(folder, Schedule(DEFAULT_INTERVAL_SECONDS))
     return feed.read_updates(updates)
 
 

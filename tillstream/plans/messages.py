@@ -15,21 +15,22 @@ from tillstream.sources.topic import value_bytes
 
 def decode_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode each message that holds a transaction into its position and twelve typed columns."""
-    return decode(tables.messages_to_decode(spark, data_dir)).select(*POSITION, *TRANSACTION_COLUMNS)
+    messages = tables.messages(spark, data_dir, spread=True)
+    return decode(messages).select(*POSITION, *TRANSACTION_COLUMNS)
 
 
 def quarantine_bad_messages(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Set the messages that cannot be decoded aside, with their bytes and the reason."""
-    bad = rejects(try_decode(tables.messages_to_decode(spark, data_dir), ["transaction_id"]))
+    bad = rejects(try_decode(tables.messages(spark, data_dir, spread=True), ["transaction_id"]))
     stored = save_table(bad, output_dir, "bad_messages", POSITION)
     return stored.select(*POSITION, "reason", "field_name", value_bytes())
 
 
 def sink_rejects(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Set aside the transactions that break a key or length limit, once per refusing target."""
-    refused = rejects(decode(tables.messages_to_decode(spark, data_dir)), ALL_TARGETS)
+    refused = rejects(decode(tables.messages(spark, data_dir, spread=True)), ALL_TARGETS)
     stored = save_table(refused, output_dir, "refused_transactions", REJECTS.key)
     return stored.select(*POSITION, "target", "reason", "transaction_id")
 
@@ -38,7 +39,8 @@ def repair_rejected_messages(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Fill in missing ids, dates and categories, and store the transactions for loading again."""
-    messages, history = tables.messages_to_decode(spark, data_dir), tables.history(spark, data_dir)
+    messages = tables.messages(spark, data_dir, spread=True)
+    history = tables.history(spark, data_dir)
     stored = save_table(audits.repaired(messages, history), output_dir, "repaired", POSITION)
     return stored.select(
         *POSITION, "transaction_id", "transaction_date", "product_category", "repaired"
@@ -47,22 +49,22 @@ def repair_rejected_messages(
 
 def strict_decode_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show where a strict load would stop in each partition, without failing."""
-    return audits.strict_stops(tables.messages_to_decode(spark, data_dir))
+    return audits.strict_stops(tables.messages(spark, data_dir, spread=True))
 
 
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find new, missing and retyped JSON fields, and when each was first and last seen."""
-    return audits.schema_drift(tables.messages_to_decode(spark, data_dir))
+    return audits.schema_drift(tables.messages(spark, data_dir, spread=True))
 
 
 def message_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the ids whose messages are wrongly keyed or spread over several partitions."""
-    return audits.unreliable_keys(tables.messages_to_decode(spark, data_dir))
+    return audits.unreliable_keys(tables.messages(spark, data_dir, spread=True))
 
 
 def arrival_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per day how late transactions arrive, to judge when a day's total is final."""
-    return audits.lateness(tables.messages_to_decode(spark, data_dir))
+    return audits.lateness(tables.messages(spark, data_dir, spread=True))
 
 
 def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -62,5 +62,5 @@ def _topic_in(spark: SparkSession, folder: str) -> FolderTopic:
 
 def _publish_outbox(spark: SparkSession, data_dir: str, folder: str) -> FolderTopic:
     topic = _topic_in(spark, folder)
-    publish(tables.outbox(spark, data_dir), topic, f"{folder}/unsent")
+    publish(tables.outbox(spark, data_dir, spread=True), topic, f"{folder}/unsent")
     return topic

@@ -79,17 +79,18 @@ def search_any_request(spark: SparkSession, data_dir: str) -> DataFrame:
 def reindex_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the transaction table as bulk request files, and read control sums back from them."""
     path = f"{output_folder(spark, output_dir)}/reindex-{unique_name()}"
-    maintenance.export_all(tables.history(spark, data_dir), path)
+    maintenance.export_all(tables.history(spark, data_dir, spread=True), path)
     return maintenance.export_summary(spark, path)
 
 
 def index_repair(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Compare the index with the transaction table, and write the requests that repair it."""
-    history, index = tables.history(spark, data_dir), tables.documents_to_decode(spark, data_dir)
+    history = tables.history(spark, data_dir)
+    index = tables.index_documents(spark, data_dir, spread=True)
     needed = materialize(maintenance.repairs(history, index))
     maintenance.export_repairs(needed, f"{output_folder(spark, output_dir)}/repair-{unique_name()}")
     return needed.select("doc_id", "action", "differing_fields")
 
 
 def _documents(spark: SparkSession, data_dir: str, texts: Sequence[str]) -> DataFrame:
-    return browse.searchable(tables.documents_to_decode(spark, data_dir), texts)
+    return browse.searchable(tables.index_documents(spark, data_dir, spread=True), texts)

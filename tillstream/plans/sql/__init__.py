@@ -5,6 +5,7 @@ common table expressions that any statement may use by name.
 """
 
 import re
+from functools import cache
 from pathlib import Path
 
 _FOLDER = Path(__file__).parent
@@ -12,19 +13,21 @@ _FOLDER = Path(__file__).parent
 
 def statements() -> dict[str, str]:
     """The complete statement of each job that has one."""
+    return {name: completed(text) for name, text in _texts_in(_FOLDER).items()}
+
+
+def completed(text: str) -> str:
+    """A statement preceded by the shared expressions that it reads."""
     shared = _texts_in(_FOLDER / "shared")
-    return {name: _completed(text, shared) for name, text in _texts_in(_FOLDER).items()}
+    definitions = [f"{name} AS (\n{shared[name]})" for name in dict.fromkeys(_needs(text, shared))]
+    return "WITH " + ",\n".join(definitions) + f"\nFROM (\n{text})" if definitions else text
 
 
+@cache
 def _texts_in(folder: Path) -> dict[str, str]:
     return {path.stem: path.read_text(encoding="utf-8") for path in sorted(folder.glob("*.sql"))}
 
 
-def _completed(text: str, shared: dict[str, str]) -> str:
-    definitions = [f"{name} AS (\n{shared[name]})" for name in dict.fromkeys(_needs(text, shared))]
-    return "WITH " + ",\n".join(definitions) + f"\nFROM (\n{text})" if definitions else text
-
-
 def _needs(text: str, shared: dict[str, str]) -> list[str]:
     """The shared expressions that a text reads, each after those that it reads itself."""
     used = [name for name in re.findall(r"(?:FROM|JOIN) (\w+)", text) if name in shared]

@@ -76,11 +76,11 @@ def restate_totals_after_merge(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store the category totals that merging the messages changes; emptied ones are marked."""
-    changes = versions.latest_versions(storable(tables.messages_to_decode(spark, data_dir)))
+    changes = versions.latest_versions(storable(tables.messages(spark, data_dir, spread=True)))
     restated = versions.restated_totals(tables.history(spark, data_dir), changes)
     marked = restated.withColumn("remove", F.isnull("new_total"))
     return save_table(marked, output_dir, "restated_totals", CATEGORY.key).drop("remove")
 
 
 def _streamed_sales(spark: SparkSession, data_dir: str, *texts: str) -> DataFrame:
-    return as_sales(counted(tables.messages_to_decode(spark, data_dir), *texts))
+    return as_sales(counted(tables.messages(spark, data_dir, spread=True), *texts))

@@ -46,8 +46,8 @@ def export_summary(spark: SparkSession, path: str) -> DataFrame:
 
 def repairs(transactions: DataFrame, index: DataFrame) -> DataFrame:
     """Each `doc_id` to add, replace or delete, with the transaction's columns if there is one."""
-    values = (value.alias(name) for name, value in document_values().items())
-    wanted = transactions.select(F.col("transaction_id").alias("doc_id"), F.struct(*values).alias("row"))
+    values = F.struct(*(value.alias(name) for name, value in document_values().items()))
+    wanted = transactions.select(F.col("transaction_id").alias("doc_id"), values.alias("row"))
     held = try_decode(index, payload="doc_source").select(
         "doc_id",
         F.lit(True).alias("indexed"),
@@ -55,7 +55,8 @@ def repairs(transactions: DataFrame, index: DataFrame) -> DataFrame:
     )
     row, doc = F.col("row"), F.col("doc")
     action = F.when(row.isNull(), "delete").when(F.isnull("indexed"), "add").otherwise("replace")
-    differing = F.size(differing_fields(row, doc, TRANSACTION_COLUMNS))
+    names = differing_fields(row, doc, TRANSACTION_COLUMNS)
+    differing = sum(name.isNotNull().cast("int") for name in names)
     return (
         wanted.join(held, "doc_id", "full")
         .where(row.isNull() | ~row.eqNullSafe(doc))

@@ -1,16 +1,18 @@
 """Word search with BM25 relevance scores (Robertson and Zaragoza, 2009)."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from tillstream.functions.logic import any_of
 from tillstream.functions.text import words
 from tillstream.storage import materialize
 
-# How quickly repeats of a word stop adding to the score, and how much a long text counts against it.
+# How quickly repeats of a word stop adding to the score.
 _SATURATION = 1.2
+# How much a text's length counts against it.
 _LENGTH_WEIGHT = 0.75
 
 
@@ -22,40 +24,50 @@ def ranked_hits(documents: DataFrame, column: str, searches: Sequence[str]) -> D
     split_searches = F.transform(F.lit(list(searches)), lambda text: F.array_distinct(words(text)))
     terms_by_search = documents.sparkSession.range(1).select(split_searches).first()[0]
     terms = sorted({term for search in terms_by_search for term in search})
+    counters = {term: f"term_{place}" for place, term in enumerate(terms)}
 
     corpus = Observation()
     hits = materialize(
-        # The generator keeps the filters from splitting the text again.
-        documents.select("doc_id", F.explode(F.array(words(column))).alias("words"))
+        _term_counts(documents, column, counters)
         .observe(
             corpus,
-            F.count_if(F.size("words") > 0).alias("documents"),
-            F.avg(F.when(F.size("words") > 0, F.size("words"))).alias("mean_length"),
-            F.array(*(F.count_if(F.array_contains("words", term)) for term in terms)).alias("holders"),
+            F.count_if(F.col("length") > 0).alias("documents"),
+            F.avg(F.nullif("length", F.lit(0))).alias("mean_length"),
+            *(F.count_if(F.col(counter) > 0).alias(counter) for counter in counters.values()),
         )
-        .where(F.arrays_overlap("words", F.lit(terms)))
+        .where(any_of(F.col(counter) > 0 for counter in counters.values()))
     )
     statistics = corpus.get
-    holders = dict(zip(terms, statistics["holders"], strict=True))
-
-    def term_score(term: str) -> Column:
-        others = statistics["documents"] - holders[term]
-        rarity = math.log(1 + (others + 0.5) / (holders[term] + 0.5))
-        length = F.size("words")
-        repeats = length - F.size(F.array_remove("words", term))
-        damper = 1 - _LENGTH_WEIGHT + _LENGTH_WEIGHT * length / statistics["mean_length"]
-        return rarity * (_SATURATION + 1) * repeats / (repeats + _SATURATION * damper)
-
-    results = (
-        F.struct(
+
+    def result(search: str, own_terms: Sequence[str]) -> Column:
+        matches = ((F.col(counters[term]) > 0).cast("int") for term in own_terms)
+        scores = (_term_score(counters[term], statistics) for term in own_terms)
+        return F.struct(
             F.lit(search).alias("search_text"),
-            F.size(F.array_intersect("words", F.lit(its_terms))).alias("matched_terms"),
-            sum(map(term_score, its_terms), F.lit(0.0)).alias("score"),
+            "doc_id",
+            sum(matches, F.lit(0)).alias("matched_terms"),
+            sum(scores, F.lit(0.0)).alias("score"),
         )
-        for search, its_terms in zip(searches, terms_by_search, strict=True)
-    )
-    return (
-        hits.select("doc_id", F.inline(F.array(*results)))
-        .where(F.col("matched_terms") > 0)
-        .select("search_text", "doc_id", "matched_terms", "score")
+
+    results = F.array(*map(result, searches, terms_by_search))
+    return hits.select(F.inline(results)).where(F.col("matched_terms") > 0)
+
+
+def _term_counts(documents: DataFrame, column: str, counters: Mapping[str, str]) -> DataFrame:
+    """Each document's `length` in words, and a column per term with the times that it occurs."""
+    length = F.array_size("words")
+    return documents.withColumn("words", words(column)).select(
+        "doc_id",
+        length.alias("length"),
+        *(
+            (length - F.array_size(F.array_remove("words", term))).alias(counter)
+            for term, counter in counters.items()
+        ),
     )
+
+
+def _term_score(counter: str, statistics: Mapping[str, float]) -> Column:
+    holders, repeats = statistics[counter], F.col(counter)
+    rarity = math.log(1 + (statistics["documents"] - holders + 0.5) / (holders + 0.5))
+    damper = 1 - _LENGTH_WEIGHT + _LENGTH_WEIGHT * F.col("length") / statistics["mean_length"]
+    return rarity * (_SATURATION + 1) * repeats / (repeats + _SATURATION * damper)

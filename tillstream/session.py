@@ -17,7 +17,9 @@ DEFAULT_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.ui.explainMode": "simple",
 }
+GROUP_ROWS_SETTING = "spark.tillstream.maxGroupRows"
 
+_DEFAULT_GROUP_ROWS = 100_000
 _settings_lock = threading.RLock()
 
 
@@ -48,3 +50,13 @@ def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session shuffles into."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def max_group_rows(spark: SparkSession) -> int:
+    """The number of rows of one key beyond which they are spread over several tasks."""
+    return max(int(spark.conf.get(GROUP_ROWS_SETTING, str(_DEFAULT_GROUP_ROWS))), 2)
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run inside the session's own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"

@@ -74,10 +74,11 @@ class ParquetTable:
         stamped = self._stamped(rows, number, delete_if).sortWithinPartitions(*self.spec.key)
         self._write(stamped, number, number, batch)
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make the rows the whole content of the table."""
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Make the rows the whole content of the table, and return them ready to be read again."""
         number = _next_write(self._live_folders())
         self._write(self._stamped(rows, number), 0, number, _NO_BATCH)
+        return self.read_versioned()
 
     def seed(self, rows: DataFrame) -> None:
         """Give a table that has never been written its first rows; leave any other as it is."""
@@ -87,7 +88,10 @@ class ParquetTable:
     def ends_with_batch(self, batch_id: int) -> bool:
         """Whether the last write was that of this batch, which a restart has delivered again."""
         folders = self._live_folders()
-        return bool(folders) and folders[-1].batch == str(batch_id)
+        last = folders[-1].batch if folders else _NO_BATCH
+        if last != _NO_BATCH and int(last) > batch_id:
+            raise ValueError(f"{self.path} is ahead of the checkpoint, which must have been lost")
+        return last == str(batch_id)
 
     def read(self) -> DataFrame:
         """The rows as they are now; later writes do not show in the result."""
@@ -144,9 +148,7 @@ class ParquetTable:
 
     def _stamped(self, rows: DataFrame, number: int, delete_if: Column | None = None) -> DataFrame:
         deleted = F.lit(False) if delete_if is None else delete_if.eqNullSafe(True)
-        return rows.withColumns({_WRITE: F.lit(number), _DELETED: deleted}).select(
-            *self._stored.names
-        ).to(self._stored)
+        return rows.withColumns({_WRITE: F.lit(number), _DELETED: deleted}).to(self._stored)
 
     def _write(self, rows: DataFrame, first: int, last: int, batch: str) -> None:
         folder = _Folder(first, last, batch, unique_name())
@@ -162,9 +164,7 @@ def save_table(rows: DataFrame, parent: str | None, name: str, key: Sequence[str
     """Make `rows` the content of the table `name`, in a new folder by default, and read it back."""
     spark = rows.sparkSession
     spec = TableSpec(name, struct_of(**types_of(rows.schema)), tuple(key))
-    table = ParquetTable(spark, output_folder(spark, parent), spec)
-    table.replace(rows)
-    return table.read()
+    return ParquetTable(spark, output_folder(spark, parent), spec).replace(rows)
 
 
 def _next_write(folders: Sequence[_Folder]) -> int:

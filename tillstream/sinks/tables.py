@@ -62,8 +62,8 @@ class KeyedTable(Protocol):
     def upsert(self, rows: DataFrame) -> None:
         """Insert the rows, replacing those with the same keys."""
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make the rows the whole content of the table."""
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Make the rows the whole content of the table, and return them ready to be read again."""
 
     def read(self) -> DataFrame:
         """The current rows."""

@@ -10,10 +10,11 @@ from tillstream.storage import Location
 _ROW_GROUP_BYTES = 128 * 2**20
 
 
-def spread_if_few_splits(rows: DataFrame, path: str, unique_key: Sequence[str]) -> DataFrame:
+def spread_if_few_splits(rows: DataFrame, path: str, unique_key: Sequence[str] = ()) -> DataFrame:
     """Shuffle rows read from `path` over all cores if its files would leave most of them idle.
 
     This pays before costly work per row, such as decoding. A large input is left as it is.
+    Without a `unique_key` to hash, the rows are dealt out in turn, which costs a sort.
     """
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism

@@ -1,4 +1,7 @@
-"""The stored input tables. A data folder holds each as NAME.parquet, a file or a folder."""
+"""The stored input tables. A data folder holds each as NAME.parquet, a file or a folder.
+
+`spread` asks for enough partitions to keep all cores busy, ahead of costly work on each row.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -34,14 +37,9 @@ def topic(spark: SparkSession, data_dir: str) -> FolderTopic:
     return FolderTopic(spark, _path(data_dir, "txn_messages"))
 
 
-def messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archived messages, for jobs that do not look into the payloads."""
-    return topic(spark, data_dir).read()
-
-
-def messages_to_decode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archived messages, in enough partitions to keep all cores decoding."""
-    return topic(spark, data_dir).read(spread=True)
+def messages(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
+    """The archived messages."""
+    return topic(spark, data_dir).read(spread)
 
 
 def message_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,25 +47,19 @@ def message_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return topic(spark, data_dir).stream(spread=True)
 
 
-def history(spark: SparkSession, data_dir: str) -> DataFrame:
+def history(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
     """The stored transaction table."""
-    return _read(spark, data_dir, "txn_history", TRANSACTION)
+    return _read(spark, data_dir, "txn_history", TRANSACTION, spread)
 
 
-def outbox(spark: SparkSession, data_dir: str) -> DataFrame:
+def outbox(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
     """The purchases that wait for the publisher."""
-    return _read(spark, data_dir, "outbox_records", OUTBOX)
+    return _read(spark, data_dir, "outbox_records", OUTBOX, spread)
 
 
-def index_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+def index_documents(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
     """An export of the search index."""
-    return _read(spark, data_dir, "index_documents", INDEX_DOCUMENTS)
-
-
-def documents_to_decode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The export of the search index, in enough partitions to keep all cores decoding."""
-    path = _path(data_dir, "index_documents")
-    return spread_if_few_splits(index_documents(spark, data_dir), path, ["doc_id"])
+    return _read(spark, data_dir, "index_documents", INDEX_DOCUMENTS, spread)
 
 
 def delivery_reports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,5 +92,9 @@ def _path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def _read(spark: SparkSession, data_dir: str, name: str, schema: StructType) -> DataFrame:
-    return spark.read.schema(schema).parquet(_path(data_dir, name))
+def _read(
+    spark: SparkSession, data_dir: str, name: str, schema: StructType, spread: bool = False
+) -> DataFrame:
+    path = _path(data_dir, name)
+    rows = spark.read.schema(schema).parquet(path)
+    return spread_if_few_splits(rows, path) if spread else rows

@@ -27,6 +27,8 @@ _KAFKA_COLUMNS = {
     "time_type": "timestampType",
 }
 _BROKER_TIME = 1
+# Spark never reads data from a file whose name begins with a dot.
+_NO_FILE = ".none"
 # A backlog is worked off in batches of this size per core, small enough to be cached.
 _BATCH_BYTES_PER_CORE = 128 * 2**20
 _BATCH_MESSAGES_PER_CORE = 1_000_000
@@ -106,7 +108,7 @@ class FolderTopic:
     """Messages in a Parquet file, or in a folder to which one publisher at a time adds files.
 
     `partitions` applies to publishing. `files_per_batch` replaces the default limit, by size, on
-    what a stream reads at once.
+    what a stream reads at once. A `paused` stream sees no files, and catches up in a later run.
     """
 
     spark: SparkSession
@@ -114,12 +116,15 @@ class FolderTopic:
     name: str = DEFAULT_TOPIC
     partitions: int = 12
     files_per_batch: int | None = None
+    paused: bool = False
 
     def read(self, spread: bool = False) -> DataFrame:
         return self._messages(self.spark.read.schema(MESSAGE).parquet(self.path), spread)
 
     def stream(self, spread: bool = False) -> DataFrame:
         reader = self.spark.readStream.schema(MESSAGE)
+        if self.paused:
+            reader = reader.option("pathGlobFilter", _NO_FILE)
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         else:

@@ -5,6 +5,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillstream.session import is_local
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -18,7 +20,7 @@ class Location:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
-    def is_local(self) -> bool:
+    def is_mounted(self) -> bool:
         return self._files.getScheme() == "file"
 
     def is_file(self) -> bool:
@@ -76,7 +78,7 @@ def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may go without one."""
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not folder:
-        if spark.sparkContext.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise ValueError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tillstream-"))
         folder = spark.sparkContext.getCheckpointDir()

@@ -1,6 +1,5 @@
 """A rehearsal of the worst moment to lose the job: a batch is written but not recorded as done."""
 
-import math
 from contextlib import suppress
 from dataclasses import replace
 
@@ -8,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.money import total
-from tillstream.operators.frames import labels
+from tillstream.operators.frames import cached, labels
 from tillstream.sinks.targets import Targets, contents, open_targets
 from tillstream.sources.topic import FolderTopic
 from tillstream.storage import materialize
@@ -20,34 +19,38 @@ class PlannedStop(Exception):
     """Ends a query between the write of a batch and its entry in the commit log."""
 
 
-def rehearse_restart(messages: DataFrame, before_stop: Column, folder: str) -> DataFrame:
+def rehearse_restart(topic: FolderTopic, before_stop: Column, folder: str) -> DataFrame:
     """Run the main job twice in the new `folder`, and measure its targets after each run.
 
-    The first run sees the messages that meet `before_stop` and is cut off after writing its last
-    batch. The second finds the others too, and gets that batch again.
+    The first run reads the messages that meet `before_stop` and is cut off after writing its last
+    batch. The second gets that batch again, and then the other messages.
     """
-    spark = messages.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    inbox = FolderTopic(spark, f"{folder}/inbox", files_per_batch=cores)
-
-    messages.where(before_stop).write.parquet(inbox.path)
-    batches = math.ceil(len(inbox.read().inputFiles()) / inbox.files_per_batch)
-    targets = open_targets(spark, folder)
-    stop_after_writing(job_flow(inbox.stream(), targets, folder), batches - 1, folder)
+
+    def start(paused: bool) -> tuple[Flow, Targets]:
+        early = topic.stream(spread=True).where(before_stop)
+        rest = replace(topic, paused=paused).stream(spread=True).where(~before_stop)
+        targets = open_targets(topic.spark, folder)
+        return job_flow(early.unionByName(rest), targets, folder), targets
+
+    flow, targets = start(paused=True)
+    stop_after_writing(flow, topic.read().where(before_stop).count(), folder)
     stopped = materialize(_measure(targets, "stopped"))
 
-    messages.where(~before_stop).write.mode("append").parquet(inbox.path)
-    targets = open_targets(spark, folder)
-    job_flow(inbox.stream(), targets, folder).run(folder)
+    flow, targets = start(paused=False)
+    flow.run(folder)
     return stopped.unionByName(_measure(targets, "resumed"))
 
 
-def stop_after_writing(flow: Flow, last_batch: int, folder: str) -> None:
-    """Run a flow until it has written `last_batch`, which it never records as done."""
+def stop_after_writing(flow: Flow, rows: int, folder: str) -> None:
+    """Run a flow until it has written that many rows. Its last batch is not recorded as done."""
+    written = 0
 
     def write_then_stop(batch: DataFrame, batch_id: int) -> None:
-        flow.write(batch, batch_id)
-        if batch_id == last_batch:
+        nonlocal written
+        with cached(batch):
+            written += batch.count()
+            flow.write(batch, batch_id)
+        if written >= rows:
             raise PlannedStop
 
     with suppress(PlannedStop):

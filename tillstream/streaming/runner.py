@@ -8,7 +8,7 @@ from functools import partial
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillstream.concurrency import run_together
 from tillstream.operators.frames import cached
@@ -29,6 +29,8 @@ LARGE_STATE = {
 }
 
 _POLL_SECONDS = 0.5
+# A cached batch lives for seconds, too short to be worth compressing.
+_SHORT_LIVED_CACHES = {"spark.sql.inMemoryColumnarStorage.compressed": "false"}
 # On a mounted file system Hadoop keeps checksums itself and a plain rename is atomic, whereas
 # Spark's default way of writing a checkpoint file starts several processes there.
 _MOUNTED_CHECKPOINTS = {
@@ -44,13 +46,13 @@ _MOUNTED_CHECKPOINTS = {
 class Schedule:
     """How long a flow runs, and who is told about each of its batches.
 
-    With an interval, a flow starts a batch and saves its progress that often, until `stop` is
-    set. Without one, it works off what has arrived so far and ends.
+    A flow starts a batch and saves its progress at most once per interval. It runs until `stop` is
+    set or, without that event, until it has worked off what has arrived.
     """
 
-    interval_seconds: float | None = None
+    interval_seconds: float = 0.0
+    stop: threading.Event | None = None
     on_batch: Callable[[BatchReport], None] | None = None
-    stop: threading.Event = field(default_factory=threading.Event)
 
 
 @dataclass(frozen=True)
@@ -140,21 +142,30 @@ def run_query(
 ) -> None:
     """Run a query under `name` for as long as the schedule says, by default until caught up."""
     schedule = schedule or Schedule()
-    if schedule.interval_seconds is None:
-        writer = writer.trigger(availableNow=True)
-    else:
+    if schedule.stop or schedule.interval_seconds:
         writer = writer.trigger(processingTime=f"{schedule.interval_seconds:.3f} seconds")
-    for_folder = _MOUNTED_CHECKPOINTS if Location(spark, folder).is_local() else {}
+    else:
+        writer = writer.trigger(availableNow=True)
+    for_folder = _MOUNTED_CHECKPOINTS if Location(spark, folder).is_mounted() else {}
     listener = ProgressListener(name, schedule.on_batch) if schedule.on_batch else None
 
     with ExitStack() as cleanup:
         if listener:
             spark.streams.addListener(listener)
             cleanup.callback(spark.streams.removeListener, listener)
-        with overridden(spark, {**for_folder, **(settings or {})}):
+        with overridden(spark, {**_SHORT_LIVED_CACHES, **for_folder, **(settings or {})}):
             query = writer.start(queryName=name, checkpointLocation=checkpoint_folder(folder, name))
         if listener:
             cleanup.callback(listener.await_last_report, query)
         cleanup.callback(query.stop)
+        _await_end(query, schedule)
+
+
+def _await_end(query: StreamingQuery, schedule: Schedule) -> None:
+    if schedule.stop:
         while not (query.awaitTermination(_POLL_SECONDS) or schedule.stop.is_set()):
             continue
+    elif schedule.interval_seconds:
+        query.processAllAvailable()
+    else:
+        query.awaitTermination()

@@ -22,11 +22,15 @@ from tillstream.streaming.runner import Flow, LiveTable
 
 SESSION_GAP = dt.timedelta(minutes=30)
 
-_PURCHASE = struct_of(day=DATE, customer_id=STRING, transaction_date=TIMESTAMP, transaction_id=STRING)
+_PURCHASE = struct_of(
+    day=DATE, customer_id=STRING, transaction_date=TIMESTAMP, transaction_id=STRING
+)
 PURCHASES = TableSpec("session_purchases", _PURCHASE, tuple(_PURCHASE.names))
 SESSIONS = TableSpec(
     "sessions",
-    struct_of(customer_id=STRING, session_start=TIMESTAMP, session_end=TIMESTAMP, transactions=LONG),
+    struct_of(
+        customer_id=STRING, session_start=TIMESTAMP, session_end=TIMESTAMP, transactions=LONG
+    ),
     ("customer_id", "session_start"),
 )
 

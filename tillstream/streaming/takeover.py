@@ -56,10 +56,11 @@ def overwrite_day_totals(
     reached = ParquetTable(spark, folder, OFFSETS_REACHED)
 
     sales_day = F.when(is_accepted(TOTALS), day_of("transaction_date"))
+    keys = ("transaction_date", "msg_partition")
     progress = (
         try_decode(messages, ["product_category"])
         .withColumn("transaction_date", sales_day)
-        .groupingSets([["transaction_date"], ["msg_partition"]], "transaction_date", "msg_partition")
+        .groupingSets([[key] for key in keys], *keys)
         .agg(total().alias("total_sales"), (F.max("msg_offset") + 1).alias("committed_offset"))
         .withColumns({"written": F.lit(True), "consumer_group": F.lit(group)})
     )
