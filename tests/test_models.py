@@ -52,6 +52,15 @@ def test_the_forecast_follows_the_week_and_ignores_freak_amounts(spark):
     )
 
 
+def test_the_forecast_carries_steady_growth_forward(spark):
+    rows = [
+        purchase(transaction_date=at(days=day), total_amount=100 * 1.01**day)
+        for day in range(-200, 28)
+    ]
+    found = rows_of(forecast.backtest(history(spark, rows), DAY_1, days=28))
+    assert [row[2] for row in found] == pytest.approx([row[3] for row in found], abs=0.01)
+
+
 def test_categories_are_predicted_better_than_by_brand(spark, data_dir, sample_rows):
     known = [row for row in sample_rows if row["product_category"] is not None]
     seen = defaultdict(Counter)

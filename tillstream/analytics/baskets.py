@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.calendar import day_of
 from tillstream.functions.logic import present
-from tillstream.operators.frames import join_summary
+from tillstream.operators.joins import join_summary
 from tillstream.storage import materialize
 
 _BASKET = ["customer_id", "day"]

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.calendar import day_of
 from tillstream.functions.logic import present
-from tillstream.operators.frames import join_summary
+from tillstream.operators.joins import join_summary
 from tillstream.schemas import POSITION
 
 
@@ -47,8 +47,7 @@ def unconfirmed_deliveries(reports: DataFrame, messages: DataFrame) -> DataFrame
     return (
         deliveries.join(held, list(POSITION), "left")
         .where(~confirmed)
-        # One row per partition of the topic.
-        .join(F.broadcast(extents), "msg_partition", "left")
+        .transform(join_summary, extents, "msg_partition", "left")
         .select(*POSITION, "sent_key", finding.alias("finding"), "first_reported")
     )
 

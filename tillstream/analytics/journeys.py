@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillstream.functions.calendar import micros, micros_between
 from tillstream.functions.logic import present
 from tillstream.operators.components import connected_components
-from tillstream.operators.frames import join_summary
+from tillstream.operators.joins import join_summary
 from tillstream.operators.ordered import OrderedGroups
 from tillstream.operators.page_rank import page_rank
 from tillstream.storage import materialize

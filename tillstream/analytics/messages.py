@@ -16,7 +16,7 @@ from tillstream.operators.decode import (
     strict_violation,
     try_decode,
 )
-from tillstream.operators.frames import join_summary
+from tillstream.operators.joins import join_summary
 from tillstream.operators.ranking import most_frequent
 from tillstream.schemas import POSITION, TRANSACTION_COLUMNS
 from tillstream.storage import materialize
@@ -42,8 +42,7 @@ def strict_stops(messages: DataFrame) -> DataFrame:
     stops = bad.groupBy("msg_partition").agg(F.min("msg_offset").alias("stop_offset"))
     blocked = (F.col("msg_offset") >= F.col("stop_offset")).eqNullSafe(True)
     return (
-        # One row per partition of the topic.
-        verdicts.join(F.broadcast(stops), "msg_partition", "left")
+        verdicts.join(materialize(stops), "msg_partition", "left")
         .groupBy("msg_partition", "stop_offset")
         .agg(
             F.count_if(F.col("decoded") & ~blocked).alias("passed"),

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillstream.functions.calendar import day_of
 from tillstream.functions.logic import present
 from tillstream.functions.money import is_positive
-from tillstream.operators.frames import join_summary
+from tillstream.operators.joins import join_summary
 from tillstream.operators.ordered import OrderedGroups
 from tillstream.operators.ranking import most_frequent
 from tillstream.storage import materialize

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstream.operators.frames import join_summary
 from tillstream.operators.offsets import latest_commits
 from tillstream.operators.ordered import OrderedGroups
 from tillstream.operators.ranking import latest_per_key
+from tillstream.storage import materialize
 
 
 def gaps(messages: DataFrame) -> DataFrame:
@@ -43,11 +43,11 @@ def lag(messages: DataFrame, commits: DataFrame) -> DataFrame:
     The committed offsets cut a partition into stretches. Each message is counted once, in its
     stretch, however many groups there are; a group's lag is the stretches from its offset on.
     """
-    positions = latest_commits(commits)
+    positions = materialize(latest_commits(commits))
     cuts = positions.groupBy("msg_partition").agg(F.collect_set("committed_offset").alias("cuts"))
     stretch_start = F.array_max(F.filter("cuts", lambda cut: cut <= F.col("msg_offset")))
     stretches = (
-        join_summary(messages, cuts, "msg_partition", "left")
+        messages.join(cuts, "msg_partition", "left")
         .groupBy("msg_partition", stretch_start.alias("committed_offset"))
         .agg(
             F.count("*").alias("messages"),
@@ -55,11 +55,10 @@ def lag(messages: DataFrame, commits: DataFrame) -> DataFrame:
             F.max("msg_offset").alias("highest"),
         )
     )
-    groups = commits.agg(F.collect_set("consumer_group")).scalar()
     readers = (
         messages.select("msg_partition")
         .distinct()
-        .withColumn("groups", groups)
+        .withColumn("groups", positions.agg(F.collect_set("consumer_group")).scalar())
         .select("msg_partition", F.explode("groups").alias("consumer_group"))
         .join(positions, ["consumer_group", "msg_partition"], "left")
     )

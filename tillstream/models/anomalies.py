@@ -7,14 +7,14 @@ cannot make itself look normal. Small groups lean on a prior and so surprise lit
 """
 
 import datetime as dt
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstream.functions.calendar import DAY, slot_number
 from tillstream.functions.money import is_finite
-from tillstream.operators.frames import join_summary
-from tillstream.storage import materialize
+from tillstream.operators.joins import join_salted
 
 # About one in twenty thousand under the learned habits.
 REVIEW_SCORE = 10.0
@@ -41,10 +41,11 @@ def scored(transactions: DataFrame, review_score: float = REVIEW_SCORE) -> DataF
     )
     part_counts = F.array(*(f"part_{part}" for part in range(_DAY_PARTS)))
     own_part = F.get(part_counts, F.col("day_part").cast("int"))
+    with_habits = partial(join_salted, size="rows", row_id="transaction_id")
     surprises = (
-        join_summary(rows, materialize(_product_habits(rows)), ["product_id", "unit"], "left")
+        rows.transform(with_habits, _product_habits(rows), ["product_id", "unit"])
         .withColumn("price_surprise", _deviation("price"))
-        .transform(join_summary, _customer_habits(rows), ["customer_id", "method"], "left")
+        .transform(with_habits, _customer_habits(rows), ["customer_id", "method"])
         .select(
             *_SHOWN,
             _deviation("amount").alias("amount_surprise"),
@@ -68,10 +69,11 @@ def scored(transactions: DataFrame, review_score: float = REVIEW_SCORE) -> DataF
 
 def _product_habits(rows: DataFrame) -> DataFrame:
     """Per product and currency: the sums that describe its prices."""
+    sums = {"rows": F.count("*"), **_moments("price")}
     return (
         rows.where(F.isnotnull("product_id"))
         .groupBy("product_id", "unit")
-        .agg(*(moment.alias(name) for name, moment in _moments("price").items()))
+        .agg(*(each.alias(name) for name, each in sums.items()))
     )
 
 
@@ -80,17 +82,18 @@ def _customer_habits(rows: DataFrame) -> DataFrame:
     sums = _moments("amount") | {
         f"part_{part}": F.count_if(F.col("day_part") == part) for part in range(_DAY_PARTS)
     }
-    method_rows = F.when(F.isnotnull("method.payment_method"), F.count("*"))
+    method_rows = F.when(F.isnotnull("method.payment_method"), F.col("rows"))
     all_methods = Window.partitionBy("customer_id")
     return (
         rows.where(F.isnotnull("customer_id"))
         .groupBy("customer_id", "method")
-        .agg(method_rows.alias("method_rows"), *(each.alias(name) for name, each in sums.items()))
+        .agg(F.count("*").alias("rows"), *(each.alias(name) for name, each in sums.items()))
         .select(
             "customer_id",
             "method",
-            "method_rows",
-            F.max("method_rows").over(all_methods).alias("usual_method_rows"),
+            "rows",
+            method_rows.alias("method_rows"),
+            F.max(method_rows).over(all_methods).alias("usual_method_rows"),
             *(F.sum(name).over(all_methods).alias(name) for name in sums),
         )
     )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillstream.functions.logic import present
 from tillstream.functions.money import is_positive
 from tillstream.functions.text import words
-from tillstream.operators.frames import join_summary
+from tillstream.operators.joins import join_salted, join_summary
 from tillstream.operators.ranking import top_per_group
 
 # Every product has this clue, which makes the most frequent category the last resort.
@@ -32,24 +32,26 @@ def learn_clues(transactions: DataFrame) -> DataFrame:
     )
     # The rate of errors is smoothed, so that a clue seen once is not taken for certain.
     error_rate = (F.sum("count") - F.max("count") + 1) / (F.sum("count") + 2)
+    weight = F.ceil(F.pow(F.log(error_rate), 2) * _WEIGHT_SCALE)
     return seen.groupBy("clue").agg(
         F.min(F.struct(-F.col("count"), "category"))["category"].alias("category"),
-        F.ceil(F.pow(F.log(error_rate), 2) * _WEIGHT_SCALE).alias("weight"),
+        F.when(F.col("clue") == _ANY_PRODUCT, 0).otherwise(weight).alias("weight"),
     )
 
 
 def with_prediction(transactions: DataFrame, clues: DataFrame) -> DataFrame:
     """Add the `predicted_category`. Each different offer is judged once, however often it sold."""
     rows = transactions.withColumn("offer", _offer())
-    offers = rows.select("offer").distinct().withColumn("clue", F.explode(_clues()))
+    offers = rows.groupBy("offer").count().withColumn("clue", F.explode(_clues()))
     votes = (
         join_summary(offers, clues, "clue")
-        .groupBy("offer", "category")
+        .groupBy("offer", "count", "category")
         .agg(F.sum("weight").alias("weight"))
     )
     winners = top_per_group(votes, ["offer"], [F.desc("weight"), "category"], 1)
-    predictions = winners.select("offer", F.col("category").alias("predicted_category"))
-    return join_summary(rows, predictions, "offer", "left").drop("offer")
+    predictions = winners.select("offer", "count", F.col("category").alias("predicted_category"))
+    predicted = join_salted(rows, predictions, ["offer"], size="count", row_id="transaction_id")
+    return predicted.drop("offer", "count")
 
 
 def _offer() -> Column:

@@ -1,20 +1,26 @@
-"""A forecast of each category's daily sales: its recent level times the shop's weekly rhythm.
+"""A forecast of each category's daily sales: its recent share of what the shop is set to sell.
 
-Both are medians, which promotions, outages and single large orders do not move, and which
-minimise the absolute error. The rhythm is shared, as most categories sell too little to show one.
+The shop's sales follow a weekly rhythm on top of steady growth. Both are shared by all categories,
+as most of them sell too little to show their own. Every estimate is a median, which promotions,
+outages and single large orders do not move, and which minimises the absolute error.
 """
 
 import datetime as dt
+import math
+from statistics import median
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.functions.money import finite_or_zero
+from tillstream.functions.money import finite_or_zero, is_finite, to_cents
 from tillstream.operators.totals import as_sales
 from tillstream.storage import materialize
 
-_LEVEL_DAYS = 91
-_WEEK = dt.timedelta(weeks=1)
+_WEEK = 7
+_SHARE_DAYS = 13 * _WEEK
+_TREND_DAYS = 104 * _WEEK
+# Days that lie closer together say too little about growth.
+_MIN_GROWTH_SPAN = 8 * _WEEK
 
 
 def backtest(transactions: DataFrame, first_day: dt.date, days: int) -> DataFrame:
@@ -23,7 +29,7 @@ def backtest(transactions: DataFrame, first_day: dt.date, days: int) -> DataFram
     The baseline repeats the last week before `first_day`.
     """
     daily = materialize(daily_sales(transactions))
-    last_week = daily.where((F.col("day") >= first_day - _WEEK) & (F.col("day") < first_day))
+    last_week = daily.where(F.datediff(F.lit(first_day), "day").between(1, _WEEK))
     baseline = last_week.select(
         "category", F.weekday("day").alias("weekday"), F.col("sales").alias("baseline_sales")
     )
@@ -43,54 +49,66 @@ def backtest(transactions: DataFrame, first_day: dt.date, days: int) -> DataFram
 
 
 def daily_sales(transactions: DataFrame) -> DataFrame:
-    """The `sales` and `transactions` of each `category` and `day`."""
+    """The `sales` of each `category` and `day`."""
     return (
         as_sales(transactions)
         .groupBy("category", F.col("transaction_date").alias("day"))
-        .agg(
-            F.sum(finite_or_zero("total_amount")).alias("sales"),
-            F.count("*").alias("transactions"),
-        )
+        .agg(F.sum(finite_or_zero("total_amount")).alias("sales"))
     )
 
 
 def forecast(daily: DataFrame, first_day: dt.date, days: int) -> DataFrame:
     """`forecast_sales` per category and day, learned only from the days before `first_day`."""
-    past = daily.where(F.col("day") < first_day).withColumn("weekday", F.weekday("day"))
-    # Seven rows at most.
-    rhythm = F.broadcast(
-        past.groupBy("weekday", "day")
-        .agg(F.sum("transactions").alias("transactions"))
-        .groupBy("weekday")
-        .agg(F.median("transactions").alias("traffic"))
-    )
-    horizon = F.explode(F.sequence(F.lit(0), F.lit(days - 1)))
+    start = F.lit(first_day)
+    past = daily.where(F.col("day") < start).withColumn("ahead", F.datediff("day", start))
+    shop_sales = _expected_shop_sales(past)
     return (
-        _levels(past.join(rhythm, "weekday"), first_day)
-        .withColumn("ahead", horizon)
-        .withColumn("day", F.date_add(F.lit(first_day), "ahead"))
-        .withColumn("weekday", F.weekday("day"))
-        .join(rhythm, "weekday", "left")
-        .withColumn("forecast_sales", F.col("level") * F.col("traffic"))
+        _shares(past, shop_sales)
+        .withColumn("ahead", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
+        .withColumn("expected", F.col("share") * shop_sales)
         .select(
             "category",
-            "day",
-            F.greatest(finite_or_zero("forecast_sales"), F.lit(0.0)).alias("forecast_sales"),
+            F.date_add(start, "ahead").alias("day"),
+            to_cents(F.greatest(finite_or_zero("expected"), F.lit(0.0))).alias("forecast_sales"),
         )
     )
 
 
-def _levels(past: DataFrame, first_day: dt.date) -> DataFrame:
-    """Each category's median sales per unit of traffic, over the recent days since its first."""
-    age = F.datediff(F.lit(first_day), "day")
-    recent = F.when(age <= _LEVEL_DAYS, F.col("sales") / F.col("traffic"))
+def _expected_shop_sales(past: DataFrame) -> Column:
+    """The shop's usual sales on the day `ahead`, fitted to at most `_TREND_DAYS` day totals."""
+    totals = (
+        past.where(F.col("ahead") >= -_TREND_DAYS)
+        .groupBy("ahead")
+        .agg(F.log(F.sum("sales")).alias("log_sales"))
+        .where(is_finite("log_sales"))
+        .collect()
+    )
+    weekdays = [sorted(day for day in totals if day.ahead % _WEEK == n) for n in range(_WEEK)]
+    slopes = [
+        (later.log_sales - earlier.log_sales) / span
+        for days in weekdays
+        for earlier, later in zip(days, days[len(days) // 2 :], strict=False)
+        if (span := later.ahead - earlier.ahead) >= _MIN_GROWTH_SPAN
+    ]
+    growth = median(slopes) if slopes else 0.0
+    rhythm = [
+        math.exp(median(day.log_sales - growth * day.ahead for day in days)) if days else 0.0
+        for days in weekdays
+    ]
+    return F.get(F.lit(rhythm), F.pmod("ahead", F.lit(_WEEK))) * F.exp(growth * F.col("ahead"))
+
+
+def _shares(past: DataFrame, shop_sales: Column) -> DataFrame:
+    """Each category's median `share` of the shop's sales, over the recent days since its first."""
+    age = -F.col("ahead")
+    recent = F.when(age <= _SHARE_DAYS, F.try_divide("sales", shop_sales))
     empty_days = F.array_repeat(F.lit(0.0), F.col("span") - F.size("recent"))
-    median = F.get(F.sort_array(F.concat("recent", empty_days)), (F.col("span") / 2).cast("int"))
+    middle = F.get(F.sort_array(F.concat("recent", empty_days)), (F.col("span") / 2).cast("int"))
     return (
         past.groupBy("category")
         .agg(
             F.collect_list(recent).alias("recent"),
-            F.least(F.max(age), F.lit(_LEVEL_DAYS)).alias("span"),
+            F.least(F.max(age), F.lit(_SHARE_DAYS)).alias("span"),
         )
-        .select("category", median.alias("level"))
+        .select("category", middle.alias("share"))
     )

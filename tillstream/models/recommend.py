@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from tillstream.analytics.journeys import steps
 from tillstream.functions.logic import present
-from tillstream.operators.frames import join_summary, union_all
+from tillstream.operators.frames import union_all
+from tillstream.operators.joins import join_summary
 from tillstream.operators.ordered import numbered
 from tillstream.operators.ranking import top_per_group
 from tillstream.storage import materialize
@@ -52,7 +53,7 @@ def recommendations(transactions: DataFrame, count: int) -> DataFrame:
         _companions(transactions), charts.withColumnRenamed("product_id", "companion"), "companion"
     )
 
-    pointed_to = join_summary(owned, companions, "product_id")
+    pointed_to = owned.join(materialize(companions), "product_id")
     evidence = [
         placed.withColumn("affinity", F.lit(float("-inf"))),
         pointed_to.withColumn("affinity", F.col("count") * F.col("share")),

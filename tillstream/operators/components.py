@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.operators.frames import join_summary
+from tillstream.operators.joins import join_summary
 from tillstream.storage import materialize
 
 # Bounds the links that a task holds in memory at once.

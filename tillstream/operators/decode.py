@@ -108,24 +108,25 @@ def _decoding_steps(payload: str, texts: tuple[str, ...]) -> list[list[Column]]:
         _DATE: _instant(F.col("_millis")),
     }
     failures = (
-        F.when(given[name].isNotNull() & value.isNull(), json_name(name))
-        for name, value in converted.items()
-    )
-    failed = F.least("_members.first_nested", *failures)
-    values = given | converted
-    values |= {name: F.coalesce(values[name], F.lit(0)) for name in NUMBER_COLUMNS}
-    result = F.struct(
-        _outcome(F.col(payload), F.col("_members.type"), failed).alias("outcome"),
-        failed.alias("field_name"),
-        *(values[name].alias(name) for name in TRANSACTION_COLUMNS if name in values),
+        F.when(given[name].isNotNull() & F.isnull(name), json_name(name)) for name in converted
     )
+    values = {name: given[name] for name in texts} | {_DATE: F.col(_DATE)}
+    values |= {name: F.coalesce(name, F.lit(0)) for name in NUMBER_COLUMNS}
+    outcome = _outcome(F.col(payload), F.col("_type"), F.col("field_name"))
+    names = [name for name in TRANSACTION_COLUMNS if name in values]
     return [
         [plain.alias("_plain")],
         [members.alias("_members")],
         [F.col("_members"), _as_millis(given[_DATE]).alias("_millis")],
+        [F.col("_members"), *(value.alias(name) for name, value in converted.items())],
+        [
+            F.col("_members.type").alias("_type"),
+            F.least("_members.first_nested", *failures).alias("field_name"),
+            *(values[name].alias(name) for name in names),
+        ],
         # Filters cannot be pushed through a generator. Below a plain projection, each column that
         # a later filter names would be replaced by its definition and parse the payload again.
-        [F.inline(F.array(result))],
+        [F.inline(F.array(F.struct(outcome.alias("outcome"), "field_name", *names)))],
     ]
 
 

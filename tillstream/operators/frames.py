@@ -37,18 +37,6 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def join_summary(
-    rows: DataFrame, summary: DataFrame, on: str | Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """Join rows, of which one key may hold very many, to an aggregate with one row per key.
-
-    Adaptive execution broadcasts a side that it has measured to be small, and otherwise splits
-    hot partitions, but only if both sides come straight from a shuffle. An aggregate on the join
-    key does not, so it is given a shuffle of its own.
-    """
-    return rows.join(summary.hint("rebalance"), on if isinstance(on, str) else list(on), how)
-
-
 def distinct_days(rows: DataFrame, column: str) -> list[dt.date]:
     """The dates in a column, which the calendar bounds, for a filter that reaches the scan."""
     return [row[0] for row in rows.select(column).distinct().collect()]

@@ -17,8 +17,7 @@ def latest_commits(commits: DataFrame) -> DataFrame:
 
 def unread(messages: DataFrame, start_offsets: DataFrame) -> DataFrame:
     """The messages from each partition's `committed_offset` on; all of one that has none."""
-    # One row per partition of the topic.
-    starts = F.broadcast(start_offsets.select("msg_partition", "committed_offset"))
+    starts = start_offsets.select("msg_partition", "committed_offset")
     return (
         messages.join(starts, "msg_partition", "left")
         .where(F.isnull("committed_offset") | (F.col("msg_offset") >= F.col("committed_offset")))

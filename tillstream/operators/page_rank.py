@@ -5,10 +5,12 @@ That form needs no total across nodes, so several steps can run in one plan. Eac
 written out, so a lost executor costs one pass at most.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.operators.frames import join_summary
+from tillstream.operators.joins import join_summary
 from tillstream.session import max_group_rows
 from tillstream.storage import materialize
 
@@ -28,11 +30,12 @@ def page_rank(
     )
     has_hubs = not leaving.where(F.col("edges") > max_group_rows(edges.sparkSession)).isEmpty()
     transitions = materialize(_transitions(nodes, join_summary(edges, leaving, "source"), damping))
+    walk_one_step = _step_along(transitions, has_hubs)
 
     visits = nodes.select("node", F.lit(1.0).alias("visits"))
     while True:
         for _ in range(_STEPS_PER_PASS):
-            visits = _walk_one_step(visits, transitions, has_hubs)
+            visits = walk_one_step(visits)
         visits = materialize(visits)
         total, mean, low, high = visits.agg(
             F.sum("visits"),
@@ -56,19 +59,25 @@ def _transitions(nodes: DataFrame, edges: DataFrame, damping: float) -> DataFram
     )
 
 
-def _walk_one_step(visits: DataFrame, transitions: DataFrame, has_hubs: bool) -> DataFrame:
-    """A node's loop keeps it in the result and brings along its value from before the step.
+def _step_along(transitions: DataFrame, has_hubs: bool) -> Callable[[DataFrame], DataFrame]:
+    """The function from the nodes' `visits` to those one step later, and their `change`.
 
     Without hubs, the sums of one step already lie where the next needs them, so a step is a single
     shuffle. The edges of a hub need a second one to be spread over several tasks.
     """
-    at_source = visits.select(F.col("node").alias("source"), "visits")
-    if has_hubs:
-        flows = join_summary(transitions, at_source, "source")
-    else:
-        flows = transitions.join(at_source.hint("shuffle_hash"), "source")
+    as_source = (F.col("node").alias("source"), F.col("visits"))
+    target = F.col("target").alias("node")
     after = 1 + F.sum(F.col("share") * F.col("visits"))
+    # A node's loop keeps it in the result and brings along its value from before the step.
     before = F.sum(F.when(F.col("source") == F.col("target"), F.col("visits")))
-    return flows.groupBy(F.col("target").alias("node")).agg(
-        after.alias("visits"), (after - before).alias("change")
-    )
+    sums = (after.alias("visits"), (after - before).alias("change"))
+
+    def step(visits: DataFrame) -> DataFrame:
+        sources = visits.select(*as_source)
+        if has_hubs:
+            flows = join_summary(transitions, sources, "source")
+        else:
+            flows = transitions.join(sources.hint("shuffle_hash"), "source")
+        return flows.groupBy(target).agg(*sums)
+
+    return step

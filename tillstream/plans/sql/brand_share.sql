@@ -1,7 +1,8 @@
 WITH brands AS (
     SELECT product_category AS category, product_brand, sum(total_amount) AS sales,
            row_number() OVER (PARTITION BY product_category
-                              ORDER BY product_brand IS NULL, round(sum(total_amount), 2) DESC,
+                              ORDER BY product_brand IS NULL,
+                                       round(round(100 * sum(total_amount), 5)) DESC,
                                        product_brand) AS place
     FROM txn_history
     WHERE product_category IS NOT NULL AND total_amount > 0 AND isfinite(total_amount)

@@ -7,6 +7,6 @@ WITH activity AS (
 SELECT cohort_month, date_diff('month', cohort_month, day)::INTEGER AS months_since,
        count(DISTINCT customer_id) AS active_customers, cohort_size,
        count(DISTINCT customer_id) / cohort_size AS retention,
-       round(coalesce(sum(total_amount), 0), 2) AS total_sales
+       round(round(100 * coalesce(sum(total_amount), 0), 5)) / 100 AS total_sales
 FROM activity JOIN cohorts USING (cohort_month)
 GROUP BY cohort_month, months_since, cohort_size

@@ -20,15 +20,17 @@ def searchable(index: DataFrame, texts: Sequence[str] = TEXT_COLUMNS) -> DataFra
 
 
 def first_page(index: DataFrame, size: int = PAGE_SIZE) -> DataFrame:
-    """The documents with the smallest ids, unparsed, and the size of the whole index."""
-    page = F.sort_array(F.collect_list(F.struct("doc_id", "doc_source")))
-    return (
-        index.orderBy("doc_id")
-        .limit(size)
-        .agg(page.alias("page"))
-        .select(F.posexplode("page").alias("place", "hit"))
-        .select((F.col("place") + 1).alias("position"), "hit.*")
-        .withColumn("total_hits", index.agg(F.count("*")).scalar())
+    """The documents with the smallest ids, unparsed, and the size of the whole index.
+
+    The ids are found first, so that only the row groups that hold them are read in full.
+    """
+    ids = [row.doc_id for row in index.select("doc_id").orderBy("doc_id").take(size)]
+    position = F.array_position(F.lit(ids).cast("array<string>"), F.col("doc_id"))
+    return index.where(F.col("doc_id").isin(ids)).select(
+        position.cast("int").alias("position"),
+        "doc_id",
+        "doc_source",
+        index.agg(F.count("*")).scalar().alias("total_hits"),
     )
 
 

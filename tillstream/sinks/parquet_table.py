@@ -16,7 +16,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.operators.frames import empty, join_summary
+from tillstream.operators.frames import empty
+from tillstream.operators.joins import join_summary
 from tillstream.operators.ranking import latest_per_key
 from tillstream.schemas import BOOLEAN, LONG, struct_of, types_of
 from tillstream.sinks.tables import TableSpec

@@ -19,6 +19,7 @@ from tillstream.schemas import ARRIVAL, DATE, DOUBLE, LONG, STRING, struct_of
 from tillstream.sinks.parquet_table import ParquetTable
 from tillstream.sinks.tables import TableSpec
 from tillstream.streaming.runner import Flow, LiveTable
+from tillstream.streaming.sums import added
 
 # Sums are decimal, so that an amount which is taken back leaves no trace. Amounts too large for
 # that are summed apart, where they cannot wipe out the cents of the others.
@@ -63,7 +64,8 @@ def net_sales(messages: DataFrame, folder: str) -> LiveTable:
         with cached(latest_versions(batch)) as fresh:
             if not totals.ends_with_batch(batch_id):
                 known = versions.read_versioned(matching=fresh.select("transaction_id"))
-                updated = _applied(totals.read(), _bookings(known, fresh))
+                sums = added(totals.read(), _bookings(known, fresh), CATEGORY.key, _SUMS)
+                updated = sums.withColumn("total_sales", _in_cents())
                 totals.upsert(updated, delete_if=F.col("transactions") == 0, batch_id=batch_id)
             versions.upsert(fresh)
 
@@ -91,21 +93,5 @@ def _bookings(known: DataFrame, fresh: DataFrame) -> DataFrame:
     )
 
 
-def _applied(totals: DataFrame, bookings: DataFrame) -> DataFrame:
-    """The new totals of the pairs that have a booking."""
-
-    def addends(rows: DataFrame, booked: bool) -> DataFrame:
-        return rows.select(*CATEGORY.key, *_SUMS, F.lit(booked).alias("booked"))
-
-    return (
-        addends(totals, False)
-        .unionByName(addends(bookings, True))
-        .groupBy(*CATEGORY.key)
-        .agg(*(F.sum(name).alias(name) for name in _SUMS), F.bool_or("booked").alias("booked"))
-        .where("booked")
-        .withColumn("total_sales", _in_cents())
-    )
-
-
 def _in_cents() -> Column:
     return F.round("exact_sum", 2).cast("double") + F.col("outsized_sum")

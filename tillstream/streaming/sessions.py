@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from tillstream.functions.calendar import day_of, micros, micros_between, slot_number
 from tillstream.functions.logic import present
 from tillstream.operators.decode import decode
-from tillstream.operators.frames import cached, distinct_days, join_summary
+from tillstream.operators.frames import cached, distinct_days
+from tillstream.operators.joins import join_summary
 from tillstream.schemas import DATE, LONG, STRING, TIMESTAMP, struct_of
 from tillstream.sinks.parquet_table import ParquetTable
 from tillstream.sinks.tables import TableSpec
