@@ -24,8 +24,8 @@ VERSIONED = replace(PLAIN, name="versioned", version=struct_of(arrived=LONG))
 
 
 @pytest.fixture
-def database(spark):
-    return replace(Database.embedded(spark), retry=Retry(retries=1, first_pause_seconds=0))
+def database(spark, folder):
+    return replace(Database.embedded(spark, folder), retry=Retry(retries=1, first_pause_seconds=0))
 
 
 @pytest.fixture(params=["parquet", "database"])

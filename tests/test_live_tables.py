@@ -144,5 +144,6 @@ def test_the_archive_holds_every_message_once_after_a_lost_commit(spark, inbox,
     inbox.add("")
     archive.archive_messages(inbox.stream(), folder)
     assert_rows(archive.read_archive(spark, folder).drop("arrival_date"), inbox.topic.read())
+    assert_rows(FolderTopic(spark, f"{folder}/archive").read(), inbox.topic.read())
     days = {path.name for path in Path(folder).glob("archive/arrival_date=*")}
     assert days == {f"arrival_date={DAY_1}", f"arrival_date={DAY_2}"}

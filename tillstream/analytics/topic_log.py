@@ -1,9 +1,8 @@
-"""The topic as a log, without decoding: gaps, consumer lag and compaction."""
+"""The topic as a log, without decoding: gaps, balance and compaction."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.operators.offsets import latest_commits
 from tillstream.operators.ordered import OrderedGroups
 from tillstream.operators.ranking import latest_per_key
 from tillstream.storage import materialize
@@ -27,6 +26,24 @@ def gaps(messages: DataFrame) -> DataFrame:
     )
 
 
+def balance(messages: DataFrame) -> DataFrame:
+    """Each partition's volume, its `load` against the mean, and the messages of its busiest key."""
+    keyed = F.isnotnull("msg_key")
+    partitions = materialize(
+        messages.groupBy("msg_partition", "msg_key")
+        .agg(F.count("*").alias("messages"), F.sum(F.length("msg_value")).alias("bytes"))
+        .groupBy("msg_partition")
+        .agg(
+            F.sum("messages").alias("messages"),
+            F.coalesce(F.sum("bytes"), F.lit(0)).alias("value_bytes"),
+            F.count_if(keyed).alias("distinct_keys"),
+            F.max(F.when(keyed, F.col("messages")).otherwise(0)).alias("busiest_key_messages"),
+        )
+    )
+    mean = partitions.agg(F.avg("messages")).scalar()
+    return partitions.withColumn("load", F.col("messages") / mean)
+
+
 def compacted(messages: DataFrame) -> DataFrame:
     """The last message per partition and key, unless it is a tombstone; keyless ones all stay."""
     keyed = messages.where(F.isnotnull("msg_key"))
@@ -35,45 +52,3 @@ def compacted(messages: DataFrame) -> DataFrame:
         .where(F.isnotnull("msg_value"))
         .unionByName(messages.where(F.isnull("msg_key")))
     )
-
-
-def lag(messages: DataFrame, commits: DataFrame) -> DataFrame:
-    """What each consumer group has yet to read in each partition.
-
-    The committed offsets cut a partition into stretches. Each message is counted once, in its
-    stretch, however many groups there are; a group's lag is the stretches from its offset on.
-    """
-    positions = materialize(latest_commits(commits))
-    cuts = positions.groupBy("msg_partition").agg(F.collect_set("committed_offset").alias("cuts"))
-    stretch_start = F.array_max(F.filter("cuts", lambda cut: cut <= F.col("msg_offset")))
-    stretches = (
-        messages.join(cuts, "msg_partition", "left")
-        .groupBy("msg_partition", stretch_start.alias("committed_offset"))
-        .agg(
-            F.count("*").alias("messages"),
-            F.min("msg_time").alias("oldest"),
-            F.max("msg_offset").alias("highest"),
-        )
-    )
-    readers = (
-        messages.select("msg_partition")
-        .distinct()
-        .withColumn("groups", positions.agg(F.collect_set("consumer_group")).scalar())
-        .select("msg_partition", F.explode("groups").alias("consumer_group"))
-        .join(positions, ["consumer_group", "msg_partition"], "left")
-    )
-    # Null sorts last here, so a group without a commit has every stretch ahead of it.
-    partition = Window.partitionBy("msg_partition")
-    ahead = partition.orderBy(F.desc("committed_offset"))
-    return (
-        readers.unionByName(stretches, allowMissingColumns=True)
-        .select(
-            "consumer_group",
-            "msg_partition",
-            "committed_offset",
-            (F.max("highest").over(partition) + 1).alias("end_offset"),
-            F.coalesce(F.sum("messages").over(ahead), F.lit(0)).alias("unread_messages"),
-            F.min("oldest").over(ahead).alias("oldest_unread"),
-        )
-        .where(F.isnotnull("consumer_group"))
-    )

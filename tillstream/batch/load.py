@@ -17,9 +17,9 @@ from tillstream.operators.validate import (
     rejects,
     without_accepted_bytes,
 )
-from tillstream.operators.versions import before_all_messages, latest_versions, merge_outcome
+from tillstream.operators.versions import latest_versions, merge_outcome, upserted_into
 from tillstream.sinks.parquet_table import ParquetTable
-from tillstream.sinks.tables import TRANSACTIONS, KeyedTable
+from tillstream.sinks.tables import KeyedTable
 from tillstream.sinks.targets import Targets, upsert_totals
 from tillstream.storage import materialize
 
@@ -51,8 +51,7 @@ def backfill(
     Unlike in the stream, each transaction counts once in the totals, in its latest version.
     """
     outcomes = _decoded_once(messages, targets.validated)
-    versions = accepted(outcomes, TRANSACTION_TABLE).select(*TRANSACTIONS.written.names)
-    latest = latest_versions(versions.unionByName(before_all_messages(stored)))
+    latest = upserted_into(stored, accepted(outcomes, TRANSACTION_TABLE))
     merged = targets.transactions.replace(latest)
 
     def replace_totals() -> None:

@@ -1,6 +1,7 @@
 """Transactions as JSON: the publisher's keyed messages and the index's documents."""
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -48,6 +49,7 @@ def document_values() -> dict[str, Column]:
     }
 
 
+@cache
 def document() -> Column:
     """A transaction's index document, with the date as epoch milliseconds."""
     return _as_json({**document_values(), "transaction_date": F.unix_millis("transaction_date")})

@@ -11,10 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.operators.joins import join_summary
-from tillstream.session import max_group_rows
+from tillstream.session import max_group_rows, overridden
 from tillstream.storage import materialize
 
 _STEPS_PER_PASS = 8
+# The steps of a pass are alike, and can share their generated code if it is named alike.
+_SHARED_CODE = {"spark.sql.codegen.useIdInClassName": "false"}
 
 
 def page_rank(
@@ -36,7 +38,8 @@ def page_rank(
     while True:
         for _ in range(_STEPS_PER_PASS):
             visits = walk_one_step(visits)
-        visits = materialize(visits)
+        with overridden(edges.sparkSession, _SHARED_CODE):
+            visits = materialize(visits)
         total, mean, low, high = visits.agg(
             F.sum("visits"),
             F.avg("change"),

@@ -43,6 +43,7 @@ def refusal(target: str) -> Column:
     raise ValueError(f"Unknown target {target!r}; choose from {', '.join(ALL_TARGETS)}")
 
 
+@cache
 def is_accepted(target: str) -> Column:
     """True for a row of `try_decode` that holds a transaction which `target` takes."""
     return is_decoded() & refusal(target).isNull()

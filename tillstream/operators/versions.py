@@ -12,7 +12,7 @@ from tillstream.functions.ordering import arrival
 from tillstream.operators.ordered import OrderedGroups
 from tillstream.operators.ranking import latest_per_key
 from tillstream.operators.totals import CATEGORY
-from tillstream.schemas import ARRIVAL, ARRIVAL_ORDER, POSITION, VALUE_COLUMNS
+from tillstream.schemas import ARRIVAL, ARRIVAL_ORDER, POSITION, TRANSACTION_COLUMNS, VALUE_COLUMNS
 from tillstream.storage import materialize
 
 _ID = "transaction_id"
@@ -28,6 +28,12 @@ def before_all_messages(stored: DataFrame) -> DataFrame:
     return stored.withColumns({each.name: F.lit(None).cast(each.dataType) for each in ARRIVAL})
 
 
+def upserted_into(stored: DataFrame, transactions: DataFrame) -> DataFrame:
+    """Each id's latest version among stored rows and later messages, with its arrival columns."""
+    versions = transactions.select(*TRANSACTION_COLUMNS, *ARRIVAL_ORDER)
+    return latest_versions(versions.unionByName(before_all_messages(stored)))
+
+
 def merge_outcome(before: DataFrame, changes: DataFrame) -> DataFrame:
     """The rows after upserting `changes`, each with the `action` that the upsert took.
 

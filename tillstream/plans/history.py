@@ -3,12 +3,13 @@
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillstream.analytics import quality
 from tillstream.batch.load import backfill, merge_messages
 from tillstream.operators import versions
 from tillstream.operators.validate import storable
-from tillstream.schemas import TEXT_COLUMNS
+from tillstream.schemas import POSITION, TEXT_COLUMNS
 from tillstream.sinks.parquet_table import ParquetTable, save_table
 from tillstream.sinks.tables import REJECTS, TRANSACTIONS
 from tillstream.sinks.targets import contents, open_targets
@@ -16,6 +17,7 @@ from tillstream.sources import tables
 from tillstream.storage import output_folder
 
 DOUBLE_CHARGE_WINDOW = dt.timedelta(seconds=60)
+YEAR_END_CLOSE = dt.datetime(2025, 1, 1, tzinfo=dt.UTC)
 
 
 def backfill_all_outputs(
@@ -50,6 +52,15 @@ def transaction_version_history(
     )
 
 
+def transactions_as_of(
+    spark: SparkSession, data_dir: str, moment: dt.datetime = YEAR_END_CLOSE
+) -> DataFrame:
+    """Restore the transaction table as it stood at a past moment, such as the close of a year."""
+    arrived = tables.messages(spark, data_dir, spread=True).where(F.col("msg_time") < moment)
+    table = versions.upserted_into(tables.history(spark, data_dir), storable(arrived))
+    return table.drop(*POSITION).withColumnRenamed("msg_time", "valid_from")
+
+
 def transaction_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the messages that insert or really update a stored row, with the changed columns."""
     return versions.change_feed(

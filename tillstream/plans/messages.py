@@ -2,15 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillstream.analytics import consumers, topic_log
 from tillstream.analytics import messages as audits
-from tillstream.analytics import topic_log
 from tillstream.operators.decode import decode, try_decode
 from tillstream.operators.validate import ALL_TARGETS, rejects
 from tillstream.schemas import POSITION, TRANSACTION_COLUMNS
 from tillstream.sinks.parquet_table import save_table
 from tillstream.sinks.tables import REJECTS
 from tillstream.sources import tables
-from tillstream.sources.topic import value_bytes
+from tillstream.sources.topic import FolderTopic, value_bytes
+from tillstream.storage import output_folder, unique_name
 
 
 def decode_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,13 +75,24 @@ def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how far each consumer group is behind in each partition."""
-    return topic_log.lag(tables.messages(spark, data_dir), tables.offset_commits(spark, data_dir))
+    return consumers.lag(tables.messages(spark, data_dir), tables.offset_commits(spark, data_dir))
+
+
+def commit_rewinds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List each time a consumer group went back, with the messages and sales that it read twice."""
+    messages = tables.messages(spark, data_dir)
+    return consumers.rewinds(messages, tables.offset_commits(spark, data_dir))
+
+
+def partition_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how evenly the partitions are loaded, and how much of each is due to a single key."""
+    return topic_log.balance(tables.messages(spark, data_dir))
 
 
 def compact_topic_archive(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Write an archive with only the last message per key, and without deleted keys."""
-    survivors = topic_log.compacted(tables.messages(spark, data_dir))
-    stored = save_table(survivors, output_dir, "compacted_messages", POSITION)
-    return stored.select(*POSITION, "msg_time", value_bytes())
+    archive = FolderTopic(spark, f"{output_folder(spark, output_dir)}/compacted-{unique_name()}")
+    topic_log.compacted(tables.messages(spark, data_dir)).write.parquet(archive.path)
+    return archive.read().select(*POSITION, "msg_time", value_bytes())

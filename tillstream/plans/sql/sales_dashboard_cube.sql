@@ -6,3 +6,4 @@ FROM (SELECT *, strftime(timezone('UTC', transaction_date), '%Y-%m') AS period,
              product_category AS category, coalesce(total_amount, 0) AS amount
       FROM txn_history)
 GROUP BY CUBE (period, category, currency, payment_method)
+HAVING count(*) > 0
