@@ -9,6 +9,7 @@ import pytest
 from tests.build import DAY_2, START, arrow_table, at, payload, purchase
 from tests.compare import assert_rows
 from tillstream.cli import commands, main
+from tillstream.cli.parameters import parse_parameters
 from tillstream.plans.catalog import JOBS
 from tillstream.schemas import TRANSACTION
 from tillstream.sinks.parquet_table import ParquetTable
@@ -96,8 +97,24 @@ def test_running_a_job_again_in_its_folder_adds_no_rows(spark, odd_data_dir, fol
 def test_every_job_is_listed_with_its_purpose(capsys):
     run("jobs")
     lines = capsys.readouterr().out.splitlines()
-    assert [line.split()[0] for line in lines] == list(JOBS)
-    assert all(line.endswith(".") for line in lines)
+    assert [line.partition("(")[0] for line in lines[::2]] == list(JOBS)
+    assert all(line.endswith(".") for line in lines[1::2])
+    assert "recommend_products(cut_off, count)" in lines
+
+
+def test_parameters_take_the_type_of_their_default():
+    def parsed(job: str, **texts: str) -> list:
+        return list(parse_parameters(JOBS[job], texts).values())
+
+    assert parsed("recommend_products", cut_off="2024-11-02", count="3") == [DAY_2, 3]
+    assert parsed("transactions_as_of", moment="2024-11-01T12:00") == [START]
+    assert parsed("transactions_as_of", moment="2024-11-01T13:00+01:00") == [START]
+    assert parsed("approx_amount_percentiles", percentiles="10,90") == [(10, 90)]
+
+
+def test_a_job_runs_with_the_parameters_that_are_set(spark, odd_data_dir, folder):
+    run(f"run search_preview {odd_data_dir} --set size=3 --save {folder}/page")
+    assert spark.read.parquet(f"{folder}/page").count() == 3
 
 
 @pytest.mark.parametrize(
@@ -108,6 +125,8 @@ def test_every_job_is_listed_with_its_purpose(capsys):
         "stream --folder out --kafka a:1 --time-zone Mars/Olympus",
         "stream --folder out --kafka a:1 --kafka-option failOnDataLoss",
         "run brand_share in --output-dir out",
+        "run brand_share in --set colour=red",
+        "run brand_share in --set count=many",
     ],
 )
 def test_wrong_options_end_the_command_before_any_work(line):

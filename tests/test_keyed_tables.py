@@ -7,6 +7,7 @@ from pathlib import Path
 import duckdb
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
@@ -84,6 +85,18 @@ def test_a_write_that_fails_midway_leaves_no_trace(spark, open_table):
     assert_rows(table.read(), [("0", -1), ("a", 1)])
 
 
+def test_a_task_that_is_lost_midway_and_repeated_writes_its_rows_once(spark, open_table):
+    def lost_at_first(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    table, rows = open_table(PLAIN), [(f"k{number}", number) for number in range(2500)]
+    written = frame(spark, rows, PLAIN.written).coalesce(1)
+    table.upsert(written.mapInArrow(lost_at_first, PLAIN.written))
+    assert_rows(table.read(), rows)
+
+
 def test_transactions_come_back_whole(spark, open_table):
     rows = [
         purchase("t1", product_name='"\\\n😀', total_amount=0.1 + 0.2),

@@ -9,13 +9,16 @@ from pyspark.sql import functions as F
 
 from tests.build import DAY_1, START, at, history, purchase
 from tests.compare import assert_rows, query_tables, rows_of
+from tillstream.functions.calendar import utc_midnight
 from tillstream.models import anomalies, category, forecast, recommend
 from tillstream.models.repeat_purchase import repeat_chances
 from tillstream.models.segments import segments
 from tillstream.plans import predictions
-from tillstream.plans.predictions import CUSTOMER_CUT_OFF, PRODUCT_CUT_OFF
 from tillstream.sources import tables
 
+PRODUCT_CUT_OFF = utc_midnight(predictions.PRODUCT_CUT_OFF)
+CUSTOMER_CUT_OFF = utc_midnight(predictions.CUSTOMER_CUT_OFF)
+
 
 @pytest.fixture(scope="module")
 def sample_rows(data_dir):
@@ -33,7 +36,7 @@ def test_the_forecast_beats_last_week_without_seeing_the_future(spark, data_dir)
     assert np.abs(predicted - actual).sum() < np.abs(baseline - actual).sum()
 
     past = tables.history(spark, data_dir).where(F.col("transaction_date") < PRODUCT_CUT_OFF)
-    blind = forecast.backtest(past, PRODUCT_CUT_OFF.date(), days=28)
+    blind = forecast.backtest(past, predictions.PRODUCT_CUT_OFF, days=28)
     assert_rows(blind.drop("actual_sales"), result.drop("actual_sales"))
 
 
@@ -99,7 +102,7 @@ def test_repeat_chances_beat_the_base_rate_without_seeing_the_future(spark, data
     assert np.mean((chance - outcome) ** 2) <= 0.9 * outcome.var()
 
     past = tables.history(spark, data_dir).where(F.col("transaction_date") < CUSTOMER_CUT_OFF)
-    blind = repeat_chances(past, CUSTOMER_CUT_OFF.date(), horizon_days=60)
+    blind = repeat_chances(past, predictions.CUSTOMER_CUT_OFF, horizon_days=60)
     assert_rows(blind.drop("bought_again"), result.drop("bought_again"))
 
 

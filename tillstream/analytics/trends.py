@@ -109,7 +109,7 @@ def weekday_hours(transactions: DataFrame) -> DataFrame:
     )
 
 
-def spike_days(transactions: DataFrame, weeks: int = 7, factor: int = 3) -> DataFrame:
+def spike_days(transactions: DataFrame, factor: int, weeks: int = 7) -> DataFrame:
     """The days on which a category sold `factor` times more or less often than usual.
 
     Usual is the median over the same weekday of the preceding `weeks`, days without sales included.

@@ -134,6 +134,7 @@ def _run(parser: ArgumentParser) -> None:
     parser.add_argument("job", choices=JOBS, metavar="JOB", help="see the command `jobs`")
     parser.add_argument("data_dir", help="the folder of the input tables")
     parser.add_argument("--output-dir", help="where a job that writes keeps its tables")
+    parser.add_argument("--set", help="a parameter; dates in ISO 8601, lists by commas", **_pairs())
     _result(parser)
 
 

@@ -8,6 +8,7 @@ from argparse import Namespace
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.batch import load, publisher
+from tillstream.cli.parameters import defaults_of, parse_parameters
 from tillstream.plans.catalog import JOBS
 from tillstream.schemas import TRANSACTION
 from tillstream.search.browse import searchable
@@ -113,17 +114,21 @@ def search(options: Namespace) -> None:
 def run(options: Namespace) -> None:
     """Run one ready-made job over a folder of input tables."""
     job = JOBS[options.job]
-    chosen = {"output_dir": options.output_dir} if options.output_dir else {}
-    if chosen and "output_dir" not in inspect.signature(job).parameters:
-        raise SystemExit(f"{options.job} takes no --output-dir; use --save to keep its result")
+    try:
+        chosen = parse_parameters(job, dict(options.set))
+    except ValueError as error:
+        raise SystemExit(error) from None
+    if options.output_dir:
+        if "output_dir" not in inspect.signature(job).parameters:
+            raise SystemExit(f"{options.job} takes no --output-dir; use --save to keep its result")
+        chosen["output_dir"] = options.output_dir
     _deliver(job(build_session(), options.data_dir, **chosen), options)
 
 
 def jobs(_: Namespace) -> None:
-    """List the ready-made jobs."""
-    width = max(map(len, JOBS))
+    """List the ready-made jobs and their parameters."""
     for name, job in JOBS.items():
-        print(f"{name:{width}}  {job.__doc__.splitlines()[0]}")
+        print(f"{name}({', '.join(defaults_of(job))})\n    {job.__doc__.splitlines()[0]}")
 
 
 def _topic(spark: SparkSession, options: Namespace) -> Topic:

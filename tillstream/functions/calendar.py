@@ -16,6 +16,11 @@ def micros(span: dt.timedelta) -> int:
     return span // dt.timedelta(microseconds=1)
 
 
+def utc_midnight(day: dt.date) -> dt.datetime:
+    """The instant at which a UTC day begins, for filters that reach the scan."""
+    return dt.datetime.combine(day, dt.time(), dt.UTC)
+
+
 def micros_between(earlier: Column | str, later: Column | str) -> Column:
     """The time from one instant to another in microseconds."""
     return F.unix_micros(later) - F.unix_micros(earlier)

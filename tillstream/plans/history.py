@@ -16,7 +16,6 @@ from tillstream.sinks.targets import contents, open_targets
 from tillstream.sources import tables
 from tillstream.storage import output_folder
 
-DOUBLE_CHARGE_WINDOW = dt.timedelta(seconds=60)
 YEAR_END_CLOSE = dt.datetime(2025, 1, 1, tzinfo=dt.UTC)
 
 
@@ -78,6 +77,6 @@ def history_text_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.text_profile(tables.history(spark, data_dir), TEXT_COLUMNS)
 
 
-def suspected_double_charges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find purchases charged again under another id within a minute."""
-    return quality.double_charges(tables.history(spark, data_dir), DOUBLE_CHARGE_WINDOW)
+def suspected_double_charges(spark: SparkSession, data_dir: str, seconds: int = 60) -> DataFrame:
+    """Find purchases soon charged again under another id, which an upsert cannot catch."""
+    return quality.double_charges(tables.history(spark, data_dir), dt.timedelta(seconds=seconds))

@@ -1,10 +1,14 @@
-"""Models trained on the stored transactions. Those with a cut-off are shown against what came."""
+"""Models trained on the stored transactions.
+
+Those with a `cut_off` learn only from the UTC days before it, and are shown against what came.
+"""
 
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstream.functions.calendar import utc_midnight
 from tillstream.models import anomalies, category, forecast, recommend
 from tillstream.models.repeat_purchase import repeat_chances
 from tillstream.models.segments import segments
@@ -12,19 +16,23 @@ from tillstream.sources.tables import history
 
 # The last four weeks of the stored table are held back from the product models, and its last
 # sixty days from the customer models.
-PRODUCT_CUT_OFF = dt.datetime(2024, 9, 17, tzinfo=dt.UTC)
-CUSTOMER_CUT_OFF = dt.datetime(2024, 8, 16, tzinfo=dt.UTC)
+PRODUCT_CUT_OFF = dt.date(2024, 9, 17)
+CUSTOMER_CUT_OFF = dt.date(2024, 8, 16)
 
 
-def forecast_category_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast each category's daily sales for four weeks, next to actual sales and a baseline."""
-    return forecast.backtest(history(spark, data_dir), PRODUCT_CUT_OFF.date(), days=28)
+def forecast_category_sales(
+    spark: SparkSession, data_dir: str, cut_off: dt.date = PRODUCT_CUT_OFF, days: int = 28
+) -> DataFrame:
+    """Forecast each category's daily sales, next to the actual sales and a baseline."""
+    return forecast.backtest(history(spark, data_dir), cut_off, days)
 
 
-def predict_missing_category(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_missing_category(
+    spark: SparkSession, data_dir: str, cut_off: dt.date = PRODUCT_CUT_OFF
+) -> DataFrame:
     """Predict the category of transactions that lack one, and of those held back from training."""
     transactions = history(spark, data_dir)
-    held_back = F.col("transaction_date") >= PRODUCT_CUT_OFF
+    held_back = F.col("transaction_date") >= utc_midnight(cut_off)
     clues = category.learn_clues(transactions.where(~held_back))
     wanted = transactions.where(held_back | F.isnull("product_category"))
     return category.with_prediction(wanted, clues).select(
@@ -32,21 +40,27 @@ def predict_missing_category(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def predict_repeat_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each customer's chance of buying again within 60 days."""
-    return repeat_chances(history(spark, data_dir), CUSTOMER_CUT_OFF.date(), horizon_days=60)
+def predict_repeat_purchase(
+    spark: SparkSession, data_dir: str, cut_off: dt.date = CUSTOMER_CUT_OFF, days: int = 60
+) -> DataFrame:
+    """Estimate each customer's chance of buying again soon, to spot those who are leaving."""
+    return repeat_chances(history(spark, data_dir), cut_off, days)
 
 
-def recommend_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recommend to each customer ten products that they have not bought yet."""
-    return recommend.backtest(history(spark, data_dir), CUSTOMER_CUT_OFF, count=10)
+def recommend_products(
+    spark: SparkSession, data_dir: str, cut_off: dt.date = CUSTOMER_CUT_OFF, count: int = 10
+) -> DataFrame:
+    """Recommend to each customer products that they have not bought yet."""
+    return recommend.backtest(history(spark, data_dir), utc_midnight(cut_off), count)
 
 
-def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Divide the customers into five segments of similar buying behaviour."""
-    return segments(history(spark, data_dir), count=5)
+def customer_segments(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
+    """Divide the customers into segments of similar buying behaviour."""
+    return segments(history(spark, data_dir), count)
 
 
-def unusual_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+def unusual_transactions(
+    spark: SparkSession, data_dir: str, review_score: float = anomalies.REVIEW_SCORE
+) -> DataFrame:
     """Score each transaction against its customer's and product's habits, for fraud review."""
-    return anomalies.scored(history(spark, data_dir))
+    return anomalies.scored(history(spark, data_dir), review_score)

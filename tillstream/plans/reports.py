@@ -27,19 +27,19 @@ def weekday_hour_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.weekday_hours(history(spark, data_dir))
 
 
-def sales_spike_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find days on which a category sold three times more or less than usual for the weekday."""
-    return trends.spike_days(history(spark, data_dir))
+def sales_spike_days(spark: SparkSession, data_dir: str, factor: int = 3) -> DataFrame:
+    """Find days on which a category sold far more or less than usual for the weekday."""
+    return trends.spike_days(history(spark, data_dir), factor)
 
 
-def top_products_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the five products with the highest sales in each category and month."""
-    return breakdowns.top_products(history(spark, data_dir), count=5)
+def top_products_per_category(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
+    """List the products with the highest sales in each category and month."""
+    return breakdowns.top_products(history(spark, data_dir), count)
 
 
-def brand_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Chart each category's sales by its five leading brands, with the rest as one slice."""
-    return breakdowns.brand_slices(history(spark, data_dir), count=5)
+def brand_share(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
+    """Chart each category's sales by its leading brands, with the rest as one slice."""
+    return breakdowns.brand_slices(history(spark, data_dir), count)
 
 
 def sales_dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,9 +47,9 @@ def sales_dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     return breakdowns.dashboard_cube(history(spark, data_dir))
 
 
-def amount_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Chart the distribution of amounts in each currency, in buckets of 50."""
-    return breakdowns.amount_buckets(history(spark, data_dir), width=50.0)
+def amount_histogram(spark: SparkSession, data_dir: str, width: float = 50.0) -> DataFrame:
+    """Chart the distribution of amounts in each currency, in buckets of equal width."""
+    return breakdowns.amount_buckets(history(spark, data_dir), width)
 
 
 def product_price_periods(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,14 +67,18 @@ def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.cohort_retention(history(spark, data_dir))
 
 
-def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the pairs of products that at least three customers bought on one day."""
-    return baskets.bought_together(history(spark, data_dir), MIN_CUSTOMERS)
+def products_bought_together(
+    spark: SparkSession, data_dir: str, min_customers: int = MIN_CUSTOMERS
+) -> DataFrame:
+    """Find the pairs of products that several customers bought on one day."""
+    return baskets.bought_together(history(spark, data_dir), min_customers)
 
 
-def product_families(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_families(
+    spark: SparkSession, data_dir: str, min_customers: int = MIN_CUSTOMERS
+) -> DataFrame:
     """Group products that customers buy one after another, through chains of any length."""
-    return journeys.families(history(spark, data_dir), MIN_CUSTOMERS)
+    return journeys.families(history(spark, data_dir), min_customers)
 
 
 def product_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,9 +94,11 @@ def approx_distinct_customers(
     return sketches.buyers_per_period(save_table(daily, output_dir, "daily_buyers", ["day"]))
 
 
-def approx_amount_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_amount_percentiles(
+    spark: SparkSession, data_dir: str, percentiles: tuple[int, ...] = PERCENTILES
+) -> DataFrame:
     """Estimate the quartiles and upper percentiles of amounts per category and currency."""
-    return sketches.amount_percentiles(history(spark, data_dir), PERCENTILES)
+    return sketches.amount_percentiles(history(spark, data_dir), percentiles)
 
 
 def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:

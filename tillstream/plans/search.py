@@ -42,9 +42,9 @@ SAVED_REQUESTS = (
 )
 
 
-def search_preview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the first ten documents of the index and how many it holds."""
-    return browse.first_page(tables.index_documents(spark, data_dir))
+def search_preview(spark: SparkSession, data_dir: str, size: int = browse.PAGE_SIZE) -> DataFrame:
+    """Show the first page of the index and how many documents it holds."""
+    return browse.first_page(tables.index_documents(spark, data_dir), size)
 
 
 def search_filtered(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,10 +60,12 @@ def search_filtered(spark: SparkSession, data_dir: str) -> DataFrame:
     return browse.all_hits(documents, condition)
 
 
-def search_ranked_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Search the product names for three sets of words, with BM25 relevance scores."""
+def search_ranked_text(
+    spark: SparkSession, data_dir: str, searches: tuple[str, ...] = PRODUCT_SEARCHES
+) -> DataFrame:
+    """Search the product names by words, with BM25 relevance scores."""
     documents = _documents(spark, data_dir, ["product_name"])
-    return ranked_hits(documents, "product_name", PRODUCT_SEARCHES)
+    return ranked_hits(documents, "product_name", searches)
 
 
 def search_facets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,9 +21,11 @@ def sales_totals_all_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     return totals_at_all_levels(as_sales(tables.history(spark, data_dir)))
 
 
-def sales_per_day_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total the stored transactions per calendar day in each of four business time zones."""
-    return trends.days_by_zone(tables.history(spark, data_dir), BUSINESS_ZONES)
+def sales_per_day_by_zone(
+    spark: SparkSession, data_dir: str, zones: tuple[str, ...] = BUSINESS_ZONES
+) -> DataFrame:
+    """Total the stored transactions per calendar day in each business time zone."""
+    return trends.days_by_zone(tables.history(spark, data_dir), zones)
 
 
 def sales_per_month_by_currency(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Parallelism for inputs that come in too few pieces."""
 
 from collections.abc import Sequence
+from itertools import islice
 
 from pyspark.sql import DataFrame
 
@@ -16,9 +17,7 @@ def spread_if_few_splits(rows: DataFrame, path: str, unique_key: Sequence[str] =
     This pays before costly work per row, such as decoding. A large input is left as it is.
     Without a `unique_key` to hash, the rows are dealt out in turn, which costs a sort.
     """
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    files = len(spark.read.schema(rows.schema).parquet(path).inputFiles())
-    if 0 < 2 * files < cores and 2 * Location(spark, path).size() < cores * _ROW_GROUP_BYTES:
-        return rows.repartition(cores, *unique_key)
-    return rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    sizes = islice(Location(rows.sparkSession, path).data_file_sizes(), cores)
+    splits = sum(1 + size // _ROW_GROUP_BYTES for size in sizes)
+    return rows.repartition(cores, *unique_key) if 0 < 2 * splits < cores else rows

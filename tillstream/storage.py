@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,6 +35,16 @@ class Location:
         """The bytes in this file, or in all files below this folder."""
         return self._files.getContentSummary(self._path).getLength()
 
+    def data_file_sizes(self) -> Iterator[int]:
+        """The size of each file here that Spark's readers do not skip, listed only as needed."""
+        if not self.exists():
+            return
+        listing = self._files.listFiles(self._path, True)
+        while listing.hasNext():
+            file = listing.next()
+            if not file.getPath().getName().startswith(("_", ".")):
+                yield file.getLen()
+
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)
 

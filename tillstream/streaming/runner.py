@@ -29,8 +29,12 @@ LARGE_STATE = {
 }
 
 _POLL_SECONDS = 0.5
-# A cached batch lives for seconds, too short to be worth compressing.
-_SHORT_LIVED_CACHES = {"spark.sql.inMemoryColumnarStorage.compressed": "false"}
+_EVERY_QUERY = {
+    # A cached batch lives for seconds, too short to be worth compressing.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    # Each query would otherwise start Python workers of its own on every executor.
+    "spark.sql.artifact.isolation.enabled": "false",
+}
 # On a mounted file system Hadoop keeps checksums itself and a plain rename is atomic, whereas
 # Spark's default way of writing a checkpoint file starts several processes there.
 _MOUNTED_CHECKPOINTS = {
@@ -153,7 +157,7 @@ def run_query(
         if listener:
             spark.streams.addListener(listener)
             cleanup.callback(spark.streams.removeListener, listener)
-        with overridden(spark, {**_SHORT_LIVED_CACHES, **for_folder, **(settings or {})}):
+        with overridden(spark, {**_EVERY_QUERY, **for_folder, **(settings or {})}):
             query = writer.start(queryName=name, checkpointLocation=checkpoint_folder(folder, name))
         if listener:
             cleanup.callback(listener.await_last_report, query)
