@@ -15,8 +15,10 @@ from tillstream.sources import tables
 MESSAGE_FILES = 3
 
 # They differ in case, space and Unicode form; the last two sort differently in UTF-16.
-_CATEGORIES = ["café", "café", "café", "café", "Café", "café ", "", "a|b", "～", "😀"]
+_CATEGORIES = ["café", "café", "café", "cafe\u0301", "Café", "café ", "", "a|b", "～", "😀"]
 _NAMES = ["Copper kettle", "lantern, LANTERN", "oak-easel 2", ' "\\\n', "...", "  ", "😀" * 255]
+# The second of these days is missing from the calendar of older Java classes.
+_WRONG_CLOCKS = ["0001-01-02T00:00:00", "1582-10-10T12:00:00", "9999-12-30T23:59:59.999"]
 _BROKEN = [None, "null", "", "{", "[]", "7", b"\xff", '{"totalAmount": "x"}', '{"currency": {}}']
 
 
@@ -111,6 +113,8 @@ def _messages(chance: random.Random) -> list[dict]:
     for number in range(400):
         transaction_id = chance.choice([None, "t1", "t1", *(f"t{chance.randint(560, 680)}",) * 4])
         row = _purchase(chance, transaction_id, chance.choice([0, 0, 0, 1, 29, -35, -20_000, 400]))
+        if number % 50 == 49:
+            row["transaction_date"] = _WRONG_CLOCKS[number % len(_WRONG_CLOCKS)]
         if number % 23 == 0:
             row[chance.choice(["product_category", "product_name"])] = "x" * 256
         if number % 97 == 50:

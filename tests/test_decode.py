@@ -6,9 +6,11 @@ import random
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from tests.build import START, messages, payload, purchase
 from tests.compare import assert_rows, plan_of, rows_of
+from tillstream.functions.json_text import skeleton
 from tillstream.operators.decode import (
     decode,
     failing_on_violations,
@@ -162,19 +164,39 @@ def test_fields_that_are_not_extracted_are_still_checked(spark):
     assert_rows(result.select("outcome", "currency"), [("decoded", "EUR"), ("bad_field", "EUR")])
 
 
-def test_randomly_damaged_payloads_are_read_as_by_the_standard_library(spark):
+@pytest.fixture(scope="module")
+def damaged() -> list[str]:
+    """Payloads in which a character or two were replaced at random."""
     chance = random.Random(1)
-    damaged = set()
-    while len(damaged) < 3000:
-        text = payload(product_name='a "b" \\ 1.0', customer_id=12.5, extra={"a": [1, "}"]})
+    texts = set()
+    while len(texts) < 3000:
+        text = payload(product_name='a "b" \\ 1.0 é', customer_id=12.5, extra={"a": [1, "}"]})
         text = chance.choice([text, payload()])
         for _ in range(chance.randint(1, 2)):
             place = chance.randrange(len(text) + 1)
             rest = text[place + chance.randint(0, 2) :]
             text = text[:place] + chance.choice(['"', "", *"\\{}[],:|-.0e \n"]) + rest
-        damaged.add(text)
+        texts.add(text)
+    return sorted(texts)
 
-    found = decoded_as(spark, sorted(damaged), "outcome", "product_name", "customer_id")
+
+def test_a_skeleton_keeps_names_types_and_damage(spark, damaged):
+    def shape(text: str) -> list | None:
+        try:
+            members = json.loads(text, parse_int=float, object_pairs_hook=tuple)
+        except ValueError:
+            return None
+        return [(name, type(value)) for name, value in members]
+
+    sound = '{"a": "b", "c": -12.5}'
+    skeletons = decoded_as(spark, [*damaged, sound], skeleton(F.col("msg_value")))
+    assert skeletons[sound] == '{"a":"", "c":1}'
+    for text, short in skeletons.items():
+        assert shape(short) == shape(text), text
+
+
+def test_damaged_payloads_are_read_as_by_the_standard_library(spark, damaged):
+    found = decoded_as(spark, damaged, "outcome", "product_name", "customer_id")
     for text, (outcome, *values) in found.items():
         try:
             fields = json.loads(text, parse_int=str, parse_float=str)

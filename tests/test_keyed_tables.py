@@ -51,7 +51,7 @@ def test_the_last_write_wins_and_reopening_keeps_the_rows(spark, open_table):
 
 
 def test_keys_that_differ_in_case_space_or_unicode_form_stay_apart(spark, open_table):
-    names = ["é", "é", "É", "é ", "é  ", "", " ", "😀" * 255, "it's"]
+    names = ["é", "e\u0301", "É", "é ", "é  ", "", " ", "😀" * 255, "it's"]
     table = open_table(PLAIN)
     upsert(spark, table, *((name, 0) for name in names[::2]))
     upsert(spark, table, *((name, place) for place, name in enumerate(names)))

@@ -15,6 +15,8 @@ from tillstream.operators.validate import TOTALS, is_accepted
 from tillstream.storage import materialize
 
 _READER = ("consumer_group", "msg_partition")
+# Partitions are also cut into blocks of 2**20 offsets, which bounds the cuts that a message meets.
+_BLOCK_BITS = 20
 
 
 def lag(messages: DataFrame, commits: DataFrame) -> DataFrame:
@@ -54,9 +56,8 @@ def rewinds(messages: DataFrame, commits: DataFrame) -> DataFrame:
     backwards = materialize(_backward_commits(commits))
     both_ends = F.stack(F.lit(2), "committed_offset", F.lit(1), "previous_offset", F.lit(-1))
     ends = backwards.select("*", both_ends.alias("cut", "sign"))
-    enclosed = _with_last_cut(messages, ends).where(F.col("cut") < F.array_max("cuts"))
     stretches = (
-        try_decode(enclosed, ["product_category"])
+        try_decode(_with_last_cut(messages, ends), ["product_category"])
         .groupBy("msg_partition", "cut")
         .agg(F.count("*").alias("messages"), total(where=is_accepted(TOTALS)).alias("sales"))
     )
@@ -88,10 +89,15 @@ def _backward_commits(commits: DataFrame) -> DataFrame:
 
 
 def _with_last_cut(messages: DataFrame, cuts: DataFrame) -> DataFrame:
-    """Add the partition's `cuts`, and the `cut` at which the message's stretch begins, if any."""
-    listed = cuts.groupBy("msg_partition").agg(F.collect_set("cut").alias("cuts"))
-    last = F.array_max(F.filter("cuts", lambda cut: cut <= F.col("msg_offset")))
-    return messages.join(listed, "msg_partition", "left").withColumn("cut", last)
+    """Add the `cut` at which each message's stretch begins."""
+    blocks = cuts.groupBy("msg_partition", F.shiftright("cut", _BLOCK_BITS).alias("block"))
+    passed = F.filter("cuts", lambda cut: cut <= F.col("msg_offset"))
+    cut = F.coalesce(F.array_max(passed), F.shiftleft("block", _BLOCK_BITS))
+    return (
+        messages.withColumn("block", F.shiftright("msg_offset", _BLOCK_BITS))
+        .join(blocks.agg(F.collect_set("cut").alias("cuts")), ["msg_partition", "block"], "left")
+        .select(*messages.columns, cut.alias("cut"))
+    )
 
 
 def _from_cut_on() -> WindowSpec:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstream.functions.calendar import MILLISECOND, day_of, micros, micros_between, slot_start
-from tillstream.functions.json_text import json_type, marked_members, marked_value, unmark
+from tillstream.functions.json_text import json_type, marked_members, marked_value, skeleton, unmark
 from tillstream.functions.logic import present
 from tillstream.functions.money import total
 from tillstream.operators.decode import (
@@ -55,22 +55,18 @@ def strict_stops(messages: DataFrame) -> DataFrame:
 def schema_drift(messages: DataFrame) -> DataFrame:
     """Each top-level name with each JSON type it has had, and when; known names may be absent.
 
-    Messages are first counted by shape, so that only the few different shapes are taken apart.
+    Messages are first counted by skeleton, so that only the few different ones are parsed.
     """
-    members = marked_members(marked_value(F.col("msg_value")))
-    shape = F.transform(
-        members,
-        lambda each: F.struct(each["key"].alias("name"), json_type(each["value"]).alias("type")),
-    )
-    shapes = messages.groupBy(shape.alias("shape")).agg(
+    skeletons = messages.groupBy(skeleton(F.col("msg_value")).alias("skeleton")).agg(
         F.count("*").alias("messages"),
         F.min("msg_time").alias("first_seen"),
         F.max("msg_time").alias("last_seen"),
     )
     # Reversed, so that looking a repeated name up finds its last value.
     fields = (
-        shapes.withColumn("names", F.reverse(F.transform("shape.name", unmark)))
-        .withColumn("types", F.reverse("shape.type"))
+        skeletons.withColumn("members", F.reverse(marked_members(marked_value(F.col("skeleton")))))
+        .withColumn("names", F.transform("members.key", unmark))
+        .withColumn("types", F.transform("members.value", json_type))
         .withColumn("field_name", F.explode(F.array_union("names", F.lit(list(KNOWN_FIELDS)))))
     )
     place = F.array_position("names", F.col("field_name")).cast("int") - 1

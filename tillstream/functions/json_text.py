@@ -25,6 +25,9 @@ _MARK = "|"
 # Anchored to the previous match and possessive throughout, so that the scan is linear and needs
 # no stack, however long or broken the text is. A number in the place of a name stays unmarked.
 _NEXT_SCALAR = rf'\G([^"0-9-]*+)(?:"((?:[^"\\]++|\\.)*+)"|({JSON_NUMBER})(?!\s*+:))'
+_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
+# A member that holds a well-formed string or number: its name, and its quote or first digit.
+_NEXT_MEMBER = rf'\G([{{,] ?{_STRING}:) ?(?:(?=(")){_STRING}|(?=-?([0-9])){JSON_NUMBER})(?=[,}}])'
 # How the parser renders a number that may have been written in another way.
 _PERHAPS_RESPELT = r'\A(?:-?[0-9]++\.|0\z|"-?Infinity)'
 _ERROR = "_parse_error"
@@ -84,6 +87,15 @@ def matches(text: Column, pattern: str) -> Column:
     return text.rlike(rf"\A{pattern}\z")
 
 
+def skeleton(payload: Column) -> Column:
+    """A shorter text with the same names and JSON types, which is malformed if the payload is.
+
+    The strings of the leading members are emptied and their numbers cut to a digit, so that
+    millions of payloads share a few skeletons.
+    """
+    return F.regexp_replace(F.try_validate_utf8(payload.cast("string")), _NEXT_MEMBER, "$1$2$2$3")
+
+
 def marked_value(payload: Column) -> Column:
     """The marked form of valid UTF-8 holding exactly one standard JSON value, otherwise null."""
     text = F.try_validate_utf8(payload.cast("string"))

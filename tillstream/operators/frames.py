@@ -1,12 +1,11 @@
 """Small general helpers on DataFrames."""
 
-import datetime as dt
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -37,9 +36,13 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def distinct_days(rows: DataFrame, column: str) -> list[dt.date]:
-    """The dates in a column, which the calendar bounds, for a filter that reaches the scan."""
-    return [row[0] for row in rows.select(column).distinct().collect()]
+def among_days_of(rows: DataFrame, column: str) -> Column:
+    """True where `column` holds one of the dates that it has in `rows`.
+
+    The calendar bounds their number, and as literals they reach the scan.
+    """
+    days = [f"DATE '{day}'" for (day,) in rows.select(column).dropna().distinct().collect()]
+    return F.expr(f"{column} IN ({', '.join(days)})") if days else F.lit(False)
 
 
 def drop_nearby_copies(rows: DataFrame) -> DataFrame:

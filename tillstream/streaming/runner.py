@@ -88,11 +88,9 @@ class Flow:
         try:
             run_query(self.rows.sparkSession, writer, self.name, folder, schedule, self.settings)
         except StreamingQueryException:
-            if not failures:
-                raise
-        else:
-            return
-        raise failures[0]
+            if failures:
+                raise failures[0] from failures[0].__cause__
+            raise
 
 
 @dataclass(frozen=True)

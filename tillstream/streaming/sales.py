@@ -9,7 +9,7 @@ from tillstream.functions.calendar import DAY, day_of, micros, micros_between, s
 from tillstream.functions.logic import present
 from tillstream.functions.money import total
 from tillstream.operators.decode import decode
-from tillstream.operators.frames import cached, distinct_days
+from tillstream.operators.frames import among_days_of, cached
 from tillstream.operators.ranking import top_per_group
 from tillstream.operators.totals import as_sales
 from tillstream.operators.validate import counted
@@ -94,8 +94,8 @@ def top_products(messages: DataFrame, folder: str, count: int = 10) -> LiveTable
     def write(batch: DataFrame, _: int) -> None:
         with cached(batch):
             units.upsert(batch)
-            days = distinct_days(batch, "transaction_date")
-        contenders = units.read().where(F.col("transaction_date").isin(days))
+            changed = among_days_of(batch, "transaction_date")
+        contenders = units.read().where(changed)
         order = [F.desc("units"), "product_id"]
         lists.upsert(top_per_group(contenders, ["transaction_date"], order, count))
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tillstream.functions.calendar import day_of, micros, micros_between, slot_number
 from tillstream.functions.logic import present
 from tillstream.operators.decode import decode
-from tillstream.operators.frames import cached, distinct_days
+from tillstream.operators.frames import among_days_of, cached
 from tillstream.operators.joins import join_summary
 from tillstream.schemas import DATE, LONG, STRING, TIMESTAMP, struct_of
 from tillstream.sinks.parquet_table import ParquetTable
@@ -59,9 +59,8 @@ def customer_sessions(
             known = sessions.read_versioned(matching=fresh.select("customer_id").distinct())
             with cached(_touched_sessions(known, fresh, gap)) as touched:
                 spanned = F.sequence(day_of("session_start"), day_of("session_end"))
-                days = distinct_days(touched.select(F.explode(spanned).alias("day")), "day")
-                nearby = purchases.read().where(F.col("day").isin(days))
-                changes = _counted(touched, nearby, gap).unionByName(
+                near = among_days_of(touched.select(F.explode(spanned).alias("day")), "day")
+                changes = _counted(touched, purchases.read().where(near), gap).unionByName(
                     _absorbed(touched), allowMissingColumns=True
                 )
                 sessions.upsert(changes, delete_if=F.isnull("transactions"))
