@@ -8,6 +8,7 @@ import pytest
 
 from tests.build import DAY_2, START, arrow_table, at, payload, purchase
 from tests.compare import assert_rows
+from tillstream.analytics.consumers import lag
 from tillstream.cli import commands, main
 from tillstream.cli.parameters import parse_parameters
 from tillstream.plans.catalog import JOBS
@@ -16,9 +17,11 @@ from tillstream.sinks.parquet_table import ParquetTable
 from tillstream.sinks.tables import SALES_PER_DAY, SALES_PER_MONTH
 from tillstream.sources.tables import OFFSET_COMMITS, OUTBOX
 from tillstream.sources.topic import FolderTopic
+from tillstream.streaming.alerts import PRICE_ALERTS
 from tillstream.streaming.archive import read_archive
 from tillstream.streaming.feed import read_updates
 from tillstream.streaming.monitoring import TOPIC_HEALTH
+from tillstream.streaming.takeover import OFFSETS_REACHED
 
 QUICKLY = "--until-caught-up --interval 0"
 
@@ -57,7 +60,7 @@ def test_publish_stream_and_search(spark, saved, folder, capsys):
 
 
 @pytest.mark.usefixtures("restored_signals")
-def test_a_stream_starts_at_the_commits_and_ends_on_a_signal(
+def test_a_stream_starts_at_the_commits_records_its_own_and_ends_on_a_signal(
     spark, inbox, saved, folder, monkeypatch
 ):
     monkeypatch.setattr(commands, "log_report", lambda _: os.kill(os.getpid(), signal.SIGTERM))
@@ -67,6 +70,10 @@ def test_a_stream_starts_at_the_commits_and_ends_on_a_signal(
     run(f"stream {where} --commits {commits} --outputs sales_per_month")
     assert_rows(ParquetTable(spark, folder, SALES_PER_MONTH).read(), [(2024, 11, 1.0)])
 
+    inbox.add(payload())
+    behind = lag(inbox.topic.read(), ParquetTable(spark, folder, OFFSETS_REACHED).read())
+    assert_rows(behind, [("sales-loader", 0, 2, 3, 1, at(seconds=2))])
+
 
 def test_a_second_backfill_gives_the_same_totals(spark, inbox, saved, folder):
     stored = saved([purchase("t1"), purchase("t2")], TRANSACTION)
@@ -76,12 +83,14 @@ def test_a_second_backfill_gives_the_same_totals(spark, inbox, saved, folder):
         assert_rows(ParquetTable(spark, folder, SALES_PER_MONTH).read(), [(2024, 11, 11.0)])
 
 
-def test_the_side_streams_share_a_folder(spark, inbox, folder):
+def test_the_side_streams_share_a_folder(spark, inbox, saved, folder):
+    stored = saved([purchase(product_price=1.0)] * 3, TRANSACTION)
     inbox.add(payload(), None)
-    for command in ("live topic_health", "feed", "archive"):
+    for command in ("live topic_health", f"prices {stored}", "feed", "archive"):
         run(f"{command} --topic-folder {inbox.topic.path} --folder {folder} {QUICKLY}")
     health = ParquetTable(spark, folder, TOPIC_HEALTH).read()
     assert_rows(health.select("messages", "quarantined"), [(2, 1)])
+    assert_rows(ParquetTable(spark, folder, PRICE_ALERTS).read().select("finding"), [("high",)])
     assert read_updates(FolderTopic(spark, f"{folder}/sales_totals")).count() == 3
     assert read_archive(spark, folder).count() == 2
 

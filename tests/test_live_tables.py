@@ -113,7 +113,7 @@ def test_a_takeover_records_the_offsets_that_it_has_reached(spark, inbox, folder
     days = takeover.overwrite_day_totals(unread, stored, "loader", folder).run(folder)
     assert_rows(days, [(DAY_1, 20.0, True), (DAY_2, None, False)])
     reached = ParquetTable(spark, folder, takeover.OFFSETS_REACHED).read()
-    assert_rows(reached, [("loader", 0, 3), ("loader", 1, 8)])
+    assert_rows(reached.drop("committed_at"), [("loader", 0, 3), ("loader", 1, 8)])
 
 
 def test_the_feed_announces_only_the_totals_that_a_batch_changed(spark, inbox, folder):

@@ -32,9 +32,10 @@ def build_parser() -> ArgumentParser:
             add_options(own)
 
     add(commands.stream, _stream, _topic, _folder, _targets, _schedule)
-    add(commands.backfill, _backfill, _topic, _folder, _targets)
+    add(commands.backfill, _stored, _topic, _folder, _targets)
     add(commands.publish, _publish, _topic)
     add(commands.live, _live, _topic, _folder, _schedule)
+    add(commands.prices, _stored, _topic, _folder, _schedule)
     add(commands.feed, _time_zone, _topic, _folder, _schedule)
     add(commands.archive, _topic, _folder, _schedule)
     add(commands.search, _search)
@@ -97,14 +98,21 @@ def _schedule(parser: ArgumentParser) -> None:
 
 
 def _stream(parser: ArgumentParser) -> None:
-    parser.add_argument("--outputs", nargs="+", choices=ALL_OUTPUTS, default=ALL_OUTPUTS)
+    parser.add_argument(
+        "--outputs",
+        nargs="+",
+        choices=ALL_OUTPUTS,
+        default=ALL_OUTPUTS,
+        metavar="OUTPUT",
+        help="any of %(choices)s (default: all)",
+    )
     parser.add_argument("--strict", action="store_true", help="fail on the first bad message")
-    parser.add_argument("--print", action="store_true", help="print each transaction as JSON")
+    parser.add_argument("--print", action="store_true", help="log each transaction on its executor")
     parser.add_argument("--commits", metavar="PATH", help="a log of offsets at which to start")
-    parser.add_argument("--group", default=DEFAULT_GROUP, help="the consumer group in that log")
+    parser.add_argument("--group", default=DEFAULT_GROUP, help="whose offsets to use and record")
 
 
-def _backfill(parser: ArgumentParser) -> None:
+def _stored(parser: ArgumentParser) -> None:
     parser.add_argument("stored", help="the transaction table before the messages, as Parquet")
 
 

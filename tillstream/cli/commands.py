@@ -7,6 +7,7 @@ from argparse import Namespace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillstream.analytics.prices import usual_prices
 from tillstream.batch import load, publisher
 from tillstream.cli.parameters import defaults_of, parse_parameters
 from tillstream.plans.catalog import JOBS
@@ -26,7 +27,7 @@ from tillstream.streaming.feed import FEED_TOPIC, totals_feed
 from tillstream.streaming.job import JobOptions, job_flow
 from tillstream.streaming.progress import log_report
 from tillstream.streaming.runner import Schedule
-from tillstream.streaming.takeover import from_commits
+from tillstream.streaming.takeover import committing, from_commits
 
 LIVE_TABLES = {
     monitoring.TOPIC_HEALTH.name: monitoring.topic_health,
@@ -50,7 +51,8 @@ def stream(options: Namespace) -> None:
         spark, folder, options.outputs, _database(spark, options), _index(spark, options)
     )
     job = JobOptions(options.time_zone, options.strict, echo=print if options.print else None)
-    job_flow(messages, targets, folder, job).run(folder, _schedule(options))
+    flow = committing(job_flow(messages, targets, folder, job), options.group, folder)
+    flow.run(folder, _schedule(options))
 
 
 def backfill(options: Namespace) -> None:
@@ -76,6 +78,14 @@ def live(options: Namespace) -> None:
     LIVE_TABLES[options.table](messages, options.folder).run(options.folder, _schedule(options))
 
 
+def prices(options: Namespace) -> None:
+    """Flag streamed prices that are far from the usual ones in a stored table."""
+    spark = build_session()
+    usual = usual_prices(spark.read.schema(TRANSACTION).parquet(options.stored))
+    messages = _topic(spark, options).stream(spread=True)
+    alerts.price_alerts(messages, usual, options.folder).run(options.folder, _schedule(options))
+
+
 def feed(options: Namespace) -> None:
     """Publish each changed total to the topic sales_totals."""
     spark = build_session()

@@ -29,9 +29,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` on the executors for the length of the block. Lost parts are recomputed."""
-    rows.persist()
-    try:
+    if rows.is_cached:
         yield rows
+        return
+    try:
+        yield rows.persist()
     finally:
         rows.unpersist()
 

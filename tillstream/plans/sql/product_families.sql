@@ -5,10 +5,13 @@ WITH RECURSIVE links AS (
           FROM product_steps)
     GROUP BY a, b
     HAVING count(DISTINCT customer_id) >= 3
-), reach(product_id, member) AS (
+), reach(origin, product_id) AS (
     SELECT DISTINCT product_id, product_id
-    FROM dated_history WHERE customer_id IS NOT NULL AND product_id IS NOT NULL
+    FROM dated_history ANTI JOIN links ON a = product_id AND b < a
+    WHERE customer_id IS NOT NULL AND product_id IS NOT NULL
     UNION
-    SELECT product_id, b FROM reach JOIN links ON a = member
+    SELECT origin, b FROM reach JOIN links ON a = product_id WHERE b > origin
 )
-SELECT product_id, min(member) AS family_id, count(*) AS family_size FROM reach GROUP BY ALL
+SELECT product_id, min(origin) AS family_id, count(*) OVER (PARTITION BY min(origin)) AS family_size
+FROM reach
+GROUP BY product_id

@@ -6,7 +6,7 @@ copy, so they are not affected by what has happened to the source since.
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.calendar import day_of
@@ -16,7 +16,7 @@ from tillstream.operators.frames import cached
 from tillstream.operators.offsets import latest_commits, unread
 from tillstream.operators.totals import CATEGORY, as_sales
 from tillstream.operators.validate import TOTALS, counted, is_accepted
-from tillstream.schemas import BOOLEAN, LONG, STRING, struct_of
+from tillstream.schemas import BOOLEAN, LONG, STRING, TIMESTAMP, struct_of
 from tillstream.sinks.parquet_table import ParquetTable
 from tillstream.sinks.tables import SALES_PER_CATEGORY, SALES_PER_DAY, TableSpec
 from tillstream.streaming.runner import Flow, LiveTable, small_state
@@ -28,7 +28,9 @@ START_OFFSETS = TableSpec(
     struct_of(consumer_group=STRING, msg_partition=LONG, committed_offset=LONG),
     ("consumer_group", "msg_partition"),
 )
-OFFSETS_REACHED = replace(START_OFFSETS, name="offsets_reached")
+OFFSETS_REACHED = replace(
+    START_OFFSETS.with_columns(committed_at=TIMESTAMP), name="offsets_reached"
+)
 OPENING_TOTALS = replace(SALES_PER_CATEGORY, name="opening_totals")
 OVERWRITTEN_DAYS = SALES_PER_DAY.with_columns(written=BOOLEAN)
 CONTINUED_TOTALS = SALES_PER_CATEGORY.with_columns(new_messages=LONG)
@@ -41,6 +43,21 @@ def from_commits(messages: DataFrame, commits: DataFrame, group: str, folder: st
     return unread(messages, starts.read())
 
 
+def committing(flow: Flow, group: str, folder: str) -> Flow:
+    """A flow over messages that also records, after each batch, the offsets that `group` reached.
+
+    The table `offsets_reached` tells how far the job is behind, and where a successor should start.
+    """
+    reached = ParquetTable(flow.rows.sparkSession, folder, OFFSETS_REACHED)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            flow.write(batch, batch_id)
+            _commit(reached, group, batch.groupBy("msg_partition").agg(_next_offset()))
+
+    return replace(flow, write=write)
+
+
 def overwrite_day_totals(
     messages: DataFrame, stored: DataFrame, group: str, folder: str
 ) -> LiveTable:
@@ -61,14 +78,14 @@ def overwrite_day_totals(
         try_decode(messages, ["product_category"])
         .withColumn("transaction_date", sales_day)
         .groupingSets([[key] for key in keys], *keys)
-        .agg(total().alias("total_sales"), (F.max("msg_offset") + 1).alias("committed_offset"))
-        .withColumns({"written": F.lit(True), "consumer_group": F.lit(group)})
+        .agg(total().alias("total_sales"), _next_offset())
+        .withColumn("written", F.lit(True))
     )
 
     def write(batch: DataFrame, _: int) -> None:
         with cached(batch):
             days.upsert(batch.where(F.isnotnull("transaction_date")))
-            reached.upsert(batch.where(F.isnotnull("msg_partition")))
+            _commit(reached, group, batch.where(F.isnotnull("msg_partition")))
 
     return LiveTable(days, Flow(days.spec.name, progress, write, small_state(spark)))
 
@@ -98,3 +115,13 @@ def continue_category_totals(messages: DataFrame, stored: DataFrame, folder: str
         totals.upsert(joined.withColumn("total_sales", continued))
 
     return LiveTable(totals, Flow(totals.spec.name, since_takeover, write, small_state(spark)))
+
+
+def _next_offset() -> Column:
+    return (F.max("msg_offset") + 1).alias("committed_offset")
+
+
+def _commit(reached: ParquetTable, group: str, offsets: DataFrame) -> None:
+    reached.upsert(
+        offsets.withColumns({"consumer_group": F.lit(group), "committed_at": F.current_timestamp()})
+    )
