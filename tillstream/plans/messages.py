@@ -64,7 +64,7 @@ def message_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def arrival_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show per day how late transactions arrive, to judge when a day's total is final."""
+    """Show per day how late transactions arrive, to tell when a day's total is final."""
     return audits.lateness(tables.messages(spark, data_dir, spread=True))
 
 

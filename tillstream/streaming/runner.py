@@ -32,6 +32,8 @@ _POLL_SECONDS = 0.5
 _EVERY_QUERY = {
     # A cached batch lives for seconds, too short to be worth compressing.
     "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    # Lets a small cached batch shrink to few partitions, and so to few files.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Each query would otherwise start Python workers of its own on every executor.
     "spark.sql.artifact.isolation.enabled": "false",
 }
