@@ -23,15 +23,21 @@ from tillstream.storage import materialize
 _BATCHES_PER_CHUNK = 200
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, native: bool = False) -> DataFrame:
     """Each `node` that is the `source` or `target` of an edge to another, with its `component`.
 
-    A component is named after its smallest node.
+    A component is named after its smallest node. `native` keeps Python off the executors, at the
+    price of more passes.
     """
+
+    def stored(links: DataFrame) -> DataFrame:
+        fewer = links.distinct() if native else links.mapInArrow(_local_stars, links.schema)
+        return materialize(fewer)
+
     links = edges.where(F.col("source") != F.col("target")).select(
         F.greatest("source", "target").alias("node"), F.least("source", "target").alias("other")
     )
-    while not _is_stars(links := materialize(links.mapInArrow(_local_stars, links.schema))):
+    while not _is_stars(links := stored(links)):
         links = _rewire_smaller(_rewire_larger(links))
     centres = links.select(F.col("other").alias("node"), "other").distinct()
     return links.unionByName(centres).toDF("node", "component")
