@@ -71,11 +71,6 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     return rows.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
 
 
-def bind(value: Column, body: Callable[[Column], Column]) -> Column:
-    """`body(value)` with `value` evaluated once, even where `body` uses it inside a lambda."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def readable_text() -> Column:
     """The `text` column as Python can decode it: null is empty, and broken UTF-8 is replaced."""
     return F.make_valid_utf8(F.coalesce("text", F.lit("")))

@@ -16,13 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.llm import linking
-from tillstream.llm.frames import (
-    DOCUMENT_KEY,
-    Store,
-    keyed_texts,
-    scratch_tables,
-    with_findings,
-)
+from tillstream.llm.frames import DOCUMENT_KEY, Store, keyed_texts, scratch_tables, with_findings
 from tillstream.llm.shingles import shingle_sets
 from tillstream.operators.joins import join_summary
 from tillstream.storage import materialize

@@ -1,36 +1,31 @@
 """Removal of repeated and nearly repeated lines from a corpus, in Spark SQL alone.
 
-A line is normalised to its lower-case runs of letters and digits. Its fingerprint is a 64-bit
-SimHash of its distinct words, weighted by their length. The bits are cut into blocks, and by the
-pigeonhole principle two fingerprints that differ in few bits agree on most blocks, so lines are
+A line is normalised to lower case, without punctuation and with single spaces. Its fingerprint is a
+64-bit SimHash of its distinct words, weighted by their length. The bits are cut into blocks, and by
+the pigeonhole principle two fingerprints that differ in few bits agree on most blocks, so lines are
 joined on each choice of that many blocks (Manku and others, "Detecting Near-Duplicates for Web
 Crawling", 2007). Lines that meet are linked if their edit similarity is high enough.
 """
 
+from collections import defaultdict
 from dataclasses import dataclass
-from functools import reduce
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillstream.functions.logic import let
 from tillstream.llm import linking
-from tillstream.llm.frames import (
-    DOCUMENT_KEY,
-    Store,
-    bind,
-    keyed_texts,
-    scratch_tables,
-    with_findings,
-)
+from tillstream.llm.edit_distance import is_within_edits
+from tillstream.llm.frames import DOCUMENT_KEY, Store, keyed_texts, scratch_tables, with_findings
 from tillstream.operators.joins import join_summary
+from tillstream.session import overridden
 from tillstream.storage import materialize
 
-_NOT_WORD = r"[^\p{L}\p{N}\p{M}]+"
-# Together these two hashes identify a normalised line.
-_FORM = ("digest", "fingerprint")
-# So many choices of blocks are joined at a time, which bounds the shuffle files on disk.
-_MASKS_PER_STEP = 10
+_PLACE = (*DOCUMENT_KEY, "line_no")
+# One sum counts the votes for three bits, each in a lane of its own.
+_LANE_BITS = 21
+_LANES = 1 + 2**_LANE_BITS + 4**_LANE_BITS
 
 
 @dataclass(frozen=True)
@@ -47,24 +42,27 @@ class LineMatch:
     blocks: int = 6
     differing_blocks: int = 3
 
-    def masks(self) -> list[int]:
-        """The bits of each choice of blocks that may be the agreeing ones, as signed integers."""
-        blocks = [sum(1 << bit for bit in range(n, 64, self.blocks)) for n in range(self.blocks)]
-        masks = map(sum, combinations(blocks, self.blocks - self.differing_blocks))
-        return [mask - (mask >> 63 << 64) for mask in masks]
+    def masks_by_route(self) -> dict[int, list[int]]:
+        """The bits of each choice of agreeing blocks, grouped by some that the choices share.
+
+        At least half of a choice's blocks have even numbers, or else odd ones; they are its route.
+        """
+
+        def bits(chosen: list[int] | tuple[int, ...]) -> int:
+            mask = sum(1 << bit for bit in range(64) if bit % self.blocks in chosen)
+            return mask - (mask >> 63 << 64)
+
+        routes = defaultdict(list)
+        for choice in combinations(range(self.blocks), self.blocks - self.differing_blocks):
+            alike = max(([n for n in choice if n % 2 == parity] for parity in (0, 1)), key=len)
+            routes[bits(alike[: (len(choice) + 1) // 2])].append(bits(choice))
+        return routes
 
     def is_similar(self, one: Column, other: Column) -> Column:
         """Whether the `line` fields of two structs are near enough by edit distance."""
-        one, other = one["line"], other["line"]
-        longer = F.greatest(F.length(one), F.length(other))
+        longer = F.greatest(F.length(one["line"]), F.length(other["line"]))
         allowed = F.floor(longer * (1 - self.min_similarity) + 1e-9).cast("int")
-        words = F.struct(
-            F.split(one, " ").alias("one"),
-            F.split(other, " ").alias("other"),
-            allowed.alias("allowed"),
-        )
-        is_possible = F.abs(F.length(one) - F.length(other)) <= allowed
-        return F.when(is_possible, bind(words, _is_within_distance)).otherwise(False)
+        return is_within_edits(one["line"], other["line"], allowed)
 
 
 def dedup_lines(docs: DataFrame, match: LineMatch = LineMatch()) -> DataFrame:
@@ -80,21 +78,24 @@ def dedup_lines(docs: DataFrame, match: LineMatch = LineMatch()) -> DataFrame:
     texts = keyed_texts(docs)
     with scratch_tables(docs.sparkSession) as store:
         lines = store(fingerprint_lines(texts))
-        place = F.struct(*DOCUMENT_KEY, "line_no")
-        forms = store(
-            lines.groupBy(*_FORM)
-            .agg(F.min(place).alias("first"), F.count("*").alias("copies"))
-            .withColumn("node", F.monotonically_increasing_id())
+        fingerprints = store(
+            lines.groupBy("fingerprint").agg(
+                (F.count("*") > 1).alias("repeated"),
+                (F.min("node") < F.max("node")).alias("mixed"),
+            )
         )
-        grouped = linking.with_components(forms, _similar_forms(texts, forms, match, store))
-        repeated = (
-            grouped.groupBy("component")
-            .agg(F.min("first").alias("kept"), F.sum("copies").alias("lines"))
-            .where(F.col("lines") > 1)
+        buckets = store(_shared_buckets(fingerprints, match))
+        involved = buckets.select("fingerprint").union(
+            fingerprints.where("repeated").select("fingerprint")
         )
+        suspects = store(join_summary(lines, involved.distinct(), "fingerprint"))
+
+        components = _similar_lines(texts, suspects, buckets, match, store)
+        grouped, place = linking.with_components(suspects, components), F.struct(*_PLACE)
+        firsts = grouped.groupBy("component").agg(F.min(place).alias("first"))
         removals = materialize(
-            lines.join(join_summary(grouped, repeated, "component"), list(_FORM))
-            .where(place != F.col("kept"))
+            join_summary(grouped, firsts, "component")
+            .where(place != F.col("first"))
             .groupBy(*DOCUMENT_KEY)
             .agg(F.sort_array(F.collect_list("line_no")).alias("line_numbers"))
         )
@@ -102,62 +103,82 @@ def dedup_lines(docs: DataFrame, match: LineMatch = LineMatch()) -> DataFrame:
 
 
 def fingerprint_lines(texts: DataFrame) -> DataFrame:
-    """The document key, `line_no`, `digest` and SimHash `fingerprint` of each line with a word."""
+    """The document key, `line_no` and SimHash `fingerprint` of each line with a letter or digit.
+
+    `node` is a hash of the normalised line, and stands for all lines equal to it.
+    """
     words = (
         texts.select(*DOCUMENT_KEY, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+        .where(F.col("line").rlike(r"[\p{L}\p{N}]"))
         .withColumn("words", _words(F.col("line")))
-        .withColumn("digest", F.xxhash64(_normalised(F.col("words"))))
+        .withColumn("node", F.xxhash64("words"))
         .withColumn("word", F.explode(F.array_distinct("words")))
-        .withColumns({"hash": F.xxhash64("word"), "weight": F.length("word").cast("long")})
-    )
-    # Each sum holds the votes for two bits, one in either half.
-    votes = [f"sum((hash >> {n} & {2**32 + 1}) * weight) as votes_{n}" for n in range(32)]
-    bits = [
-        f"shiftleft(bigint((votes_{bit % 32} >> {bit // 32 * 32} & {2**32 - 1}) * 2 > all), {bit})"
-        for bit in range(64)
-    ]
-    return (
-        words.groupBy(*DOCUMENT_KEY, "line_no", "digest")
-        .agg(F.sum("weight").alias("all"), *map(F.expr, votes))
-        .where(F.col("all") > 0)
-        .select(*DOCUMENT_KEY, "line_no", "digest", F.expr(" | ".join(bits)).alias("fingerprint"))
+        .withColumns({"hash": F.xxhash64("word"), "weight": F.length("word")})
     )
+    votes = [f"sum((hash >> {n} & {_LANES}) * weight)" for n in range(_LANE_BITS)]
+    # With this added, a lane's top bit is set just if it holds more than half of the weight.
+    boost = f"({2 ** (_LANE_BITS - 1) - 1} - (sum(weight) >> 1)) * {_LANES}"
+    bits = [f"((({v} + {boost}) >> {_LANE_BITS - 1} & {_LANES}) << {n})" for n, v in enumerate(votes)]
+    bits.append("(sum(if(hash < 0, -weight, weight)) >> 63 << 63)")
+    # Only a line with megabytes of distinct words overflows a lane, which merely blurs its bits.
+    with overridden(texts.sparkSession, {"spark.sql.ansi.enabled": "false"}):
+        return words.groupBy(*_PLACE, "node").agg(F.expr(" | ".join(bits)).alias("fingerprint"))
 
 
 def _words(line: Column) -> Column:
-    return F.split(F.lower(line), _NOT_WORD)
+    plain = F.regexp_replace(F.lower(line), r"\p{P}", "")
+    for space in "\t\r\N{NO-BREAK SPACE}":
+        plain = F.replace(plain, F.lit(space), F.lit(" "))
+    return F.array_remove(F.split(plain, " "), "")
 
 
-def _normalised(words: Column) -> Column:
-    return F.trim(F.array_join(words, " "))
+def _shared_buckets(fingerprints: DataFrame, match: LineMatch) -> DataFrame:
+    """A `bucket` for each `fingerprint` and choice of blocks in which different lines meet.
 
+    Only distinct fingerprints take part, so that even a huge group of near copies is few rows. Each
+    is shuffled once per route, and then sorted into the buckets of all choices on that route.
+    """
+    routes, masks = zip(*match.masks_by_route().items())
 
-def _similar_forms(texts: DataFrame, forms: DataFrame, match: LineMatch, store: Store) -> DataFrame:
-    """The `component` of each distinct line, or `node`, that matches another."""
-    masks = match.masks()
-    steps = [masks[n : n + _MASKS_PER_STEP] for n in range(0, len(masks), _MASKS_PER_STEP)]
-    entries = reduce(DataFrame.union, [store(_shared_buckets(forms, step)) for step in steps])
+    def key(mask: Column) -> Column:
+        return F.xxhash64(mask, F.col("fingerprint").bitwiseAND(mask))
+
+    different_lines = F.sum(1 + F.col("mixed").cast("int"))
+    return (
+        fingerprints.withColumn("route", F.explode(F.lit(list(range(len(routes))))))
+        .withColumn("meeting_point", key(F.lit(list(routes))[F.col("route")]))
+        .repartition("meeting_point")
+        .withColumn("mask", F.explode(F.lit(list(masks))[F.col("route")]))
+        .withColumn("bucket", key(F.col("mask")))
+        .withColumn("met", different_lines.over(Window.partitionBy("bucket", "meeting_point")) > 1)
+        .where("met")
+        .select("fingerprint", "bucket")
+    )
+
+
+def _similar_lines(
+    texts: DataFrame, lines: DataFrame, buckets: DataFrame, match: LineMatch, store: Store
+) -> DataFrame:
+    """The `component` of each `node` that matches another."""
+    nodes = store(
+        join_summary(lines, buckets.select("fingerprint").distinct(), "fingerprint")
+        .groupBy("node", "fingerprint")
+        .agg(F.count("*").alias("copies"), F.min(F.struct(*_PLACE)).alias("first"))
+    )
+    # The most copied line leads its buckets, being the likeliest original.
+    entries = nodes.join(buckets, "fingerprint").select("bucket", "copies", "node")
 
     def remaining_pairs(components: DataFrame) -> DataFrame:
         rivals = store(linking.contested(linking.with_components(entries, components)))
         return linking.rival_pairs(rivals.where("stray"), rivals)
 
-    contents = store(_read_lines(texts, forms.join(entries.select("node").distinct(), "node")))
-    first_pairs = linking.leader_pairs(entries)
+    first_pairs, contents = linking.leader_pairs(entries), store(_read_lines(texts, nodes))
     return linking.connect(first_pairs, remaining_pairs, contents, match.is_similar, store)
 
 
-def _shared_buckets(forms: DataFrame, masks: list[int]) -> DataFrame:
-    """A `bucket` and `node` for each mask under which a fingerprint agrees with another."""
-    keys = [F.xxhash64(F.lit(mask), F.col("fingerprint").bitwiseAND(mask)) for mask in masks]
-    entries = forms.select(F.explode(F.array(*keys)).alias("bucket"), "node")
-    shared = entries.groupBy("bucket").count().where(F.col("count") > 1).select("bucket")
-    return entries.join(shared.hint("rebalance").hint("shuffle_hash"), "bucket")
-
-
-def _read_lines(texts: DataFrame, forms: DataFrame) -> DataFrame:
-    """The normalised `line` of each form's `node`, fetched from the document it is first in."""
-    wanted = forms.groupBy(*(F.col("first")[name].alias(name) for name in DOCUMENT_KEY)).agg(
+def _read_lines(texts: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The normalised `line` of each `node`, fetched from the document that it is first in."""
+    wanted = nodes.groupBy(*(F.col("first")[name].alias(name) for name in DOCUMENT_KEY)).agg(
         F.collect_list(F.struct("node", "first.line_no")).alias("wanted")
     )
 
@@ -166,42 +187,12 @@ def _read_lines(texts: DataFrame, forms: DataFrame) -> DataFrame:
 
     return (
         texts.join(wanted, list(DOCUMENT_KEY))
-        .select(F.inline(bind(F.split("text", "\n"), picked)))
-        .select("node", _normalised(_words(F.col("line"))).alias("line"))
+        .select(F.inline(let(F.split("text", "\n"), picked)))
+        .select("node", F.array_join(_words(F.col("line")), " ").alias("line"))
         .distinct()
     )
 
 
-def _is_within_distance(pair: Column) -> Column:
-    """Whether the words `one` and `other`, each joined by spaces, are `allowed` edits apart at most.
-
-    Editing word by word gives an upper bound in linear time. Only if that is too high is the
-    quadratic distance worked out, and then without the words that both start or end with.
-    """
-    one, other, allowed = pair["one"], pair["other"], pair["allowed"]
-
-    def word_edits(left: Column, right: Column) -> Column:
-        edits = F.coalesce(F.levenshtein(left, right), F.length(F.coalesce(left, right)) + 1)
-        return F.when(left == right, 0).otherwise(edits)
-
-    def equal_from_start(left: Column, right: Column) -> Column:
-        return F.array_position(F.zip_with(left, right, F.equal_null), False).cast("int") - 1
-
-    head = equal_from_start(one, other)
-    # One common word is left, so that the space next to an inserted word is counted.
-    spare = F.least(F.size(one), F.size(other)) - 1
-    head = F.least(head, spare)
-    tail = F.least(equal_from_start(F.reverse(one), F.reverse(other)), spare - head)
-    middles = [
-        F.array_join(F.slice(words, head + 1, F.size(words) - head - tail), " ")
-        for words in (one, other)
-    ]
-    by_words = F.aggregate(F.zip_with(one, other, word_edits), F.lit(0), lambda a, b: a + b)
-    return F.when(by_words <= allowed, True).otherwise(
-        F.call_function("levenshtein", *middles, allowed) >= 0
-    )
-
-
 def _without_lines(removal: Column) -> dict[str, Column]:
     removed = removal["line_numbers"]
 
@@ -209,7 +200,7 @@ def _without_lines(removal: Column) -> dict[str, Column]:
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed)
         return F.array_join(F.transform(kept, lambda line_no: lines[line_no]), "\n")
 
-    shortened = bind(F.split("text", "\n"), remaining)
+    shortened = let(F.split("text", "\n"), remaining)
     return {
         "text": F.when(removed.isNull(), F.col("text")).otherwise(shortened),
         "removed_lines": F.coalesce(removed, F.array().cast("array<int>")),

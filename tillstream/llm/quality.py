@@ -10,7 +10,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.llm.frames import bind, with_fields
+from tillstream.functions.logic import let
+from tillstream.llm.frames import with_fields
 
 
 class Threshold(NamedTuple):
@@ -85,8 +86,8 @@ def apply_quality_rules(
         failed = F.array_compact(F.array(*names).cast("array<string>"))
         return counts.withField("failed_rules", failed).withField("kept", F.size(failed) == 0)
 
-    counts = bind(parts, lambda bound: _counts(text, bound["words"], bound["lines"], stop_words))
-    return with_fields(docs, bind(counts, with_verdict))
+    counts = let(parts, lambda bound: _counts(text, bound["words"], bound["lines"], stop_words))
+    return with_fields(docs, let(counts, with_verdict))
 
 
 def _is_broken(rule: Threshold, counts: Column) -> Column:
@@ -156,4 +157,4 @@ def _with_equal_key(items: Column, key: Callable[[Column], Column]) -> Column:
 
         return F.filter(ordered, has_equal_neighbour)
 
-    return bind(F.sort_array(items), among)
+    return let(F.sort_array(items), among)

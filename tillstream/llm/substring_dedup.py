@@ -16,14 +16,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillstream.functions.logic import let
 from tillstream.llm import arrays, collection_bwt
-from tillstream.llm.frames import (
-    DOCUMENT_KEY,
-    bind,
-    keyed_texts,
-    scratch_tables,
-    with_findings,
-)
+from tillstream.llm.frames import DOCUMENT_KEY, keyed_texts, scratch_tables, with_findings
 from tillstream.llm.passages import candidate_passages
 from tillstream.operators.joins import join_summary
 from tillstream.storage import materialize
@@ -197,7 +192,7 @@ def _without_spans(removal: Column) -> dict[str, Column]:
         mended = F.btrim(F.make_valid_utf8(gap), F.lit("\N{REPLACEMENT CHARACTER}"))
         return F.when(F.is_valid_utf8(gap), gap).otherwise(mended)
 
-    kept = bind(text.cast("binary"), gaps)
+    kept = let(text.cast("binary"), gaps)
     untouched = F.when(spans.isNull(), text)
     kept_bytes = F.coalesce(untouched.otherwise(F.array_join(kept, "")), F.lit(""))
     return {
