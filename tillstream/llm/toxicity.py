@@ -9,6 +9,7 @@ Only cues are weighed: words and stems that are clearly more frequent in toxic d
 are never negative, so harmless words cannot hide an insult.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -22,13 +23,14 @@ from tillstream.llm import arrays
 from tillstream.llm.frames import readable_text, scratch_tables, with_fields
 from tillstream.llm.sentences import Sentences, split_sentences
 
-# The log-likelihood ratio that chance gives about one word in a thousand.
-_MIN_EVIDENCE = 5.4
 _SIEVE_BITS = 20
 _STEPS = 300
 _LEARNING_RATE = 0.2
 # The charge per unit of weight, which leaves chance cues at zero.
-_PENALTY = 0.5
+_PENALTY = 0.1
+# Each step hides this share of the cues in toxic documents. Otherwise a rare insult would get no
+# weight for as long as it is only seen next to a common one.
+_DROPOUT = 0.5
 _NEVER = -30.0
 _BAGS = "draw long, toxic boolean, sentences long, hit_sentences array<long>, hit_cues array<long>"
 _VERDICT = "score double, offending array<struct<number:long,sentence:string,score:double>>"
@@ -132,8 +134,11 @@ def _offending(sentences: Sentences, scores: np.ndarray, min_score: float) -> pa
 
 
 def _strongest_cues(examples: DataFrame, limit: int) -> np.ndarray:
-    """The features whose share of toxic documents is least likely to be chance."""
-    rate = examples.agg(F.avg(F.col("toxic").cast("int"))).first()[0]
+    """The features whose share of toxic documents is least likely to be chance.
+
+    The likelihood ratio must reach the number of examples, as more of them bring more chance cues.
+    """
+    count, rate = examples.agg(F.count("*"), F.avg(F.col("toxic").cast("int"))).first()
     if rate in (None, 0, 1):
         return np.zeros(0, np.uint64)
 
@@ -155,7 +160,7 @@ def _strongest_cues(examples: DataFrame, limit: int) -> np.ndarray:
         examples.select("toxic", F.explode(features_of("text")).alias("cue"))
         .groupBy("cue")
         .agg(F.when(toxic > holders * rate, evidence).alias("evidence"))
-        .where(F.col("evidence") >= _MIN_EVIDENCE)
+        .where(F.col("evidence") >= math.log(count))
         .orderBy(F.desc("evidence"), "cue")
         .limit(limit)
     )
@@ -193,15 +198,18 @@ def _fit(bags: pa.Table, cue_count: int) -> tuple[np.ndarray, float]:
     # Sentences without a cue are all alike, so they are only counted.
     plain = bags["sentences"].to_numpy() - np.bincount(owners, minlength=len(bags))
 
+    random, in_clean_bag = np.random.default_rng(0), ~toxic[hit_bags]
+
     def gradient(weights: np.ndarray, bias: float) -> np.ndarray:
-        logits = bias + np.bincount(hit_sentences, weights[hit_cues])
+        shown = (random.random(cue_count) >= _DROPOUT)[hit_cues] | in_clean_bag
+        logits = bias + np.bincount(hit_sentences, weights[hit_cues] * shown)
         # A hazard is -log(1 - p), so the noisy-or of a document adds up its sentences' hazards.
         hazards, plain_hazard = np.logaddexp(0, logits), np.logaddexp(0, bias)
         totals = np.bincount(owners, hazards, len(bags)) + plain * plain_hazard
         by_total = np.where(toxic, np.exp(-totals) / np.expm1(-totals), 1)
         by_logit = by_total[owners] * -np.expm1(-hazards)
         by_bias = by_logit.sum() + (by_total * plain).sum() * -np.expm1(-plain_hazard)
-        by_weight = np.bincount(hit_cues, by_logit[hit_sentences], cue_count) + _PENALTY
+        by_weight = np.bincount(hit_cues, by_logit[hit_sentences] * shown, cue_count) + _PENALTY
         return np.append(by_weight, by_bias)
 
     values = np.append(np.zeros(cue_count), -6.0)
