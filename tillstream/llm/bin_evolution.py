@@ -75,18 +75,20 @@ class Island:
         return np.bincount(packing - _LOOSE, self._sizes)[1:].astype(np.int64)
 
     def _trade_up(self, packing: np.ndarray) -> np.ndarray:
-        """Swap placed items for the largest loose ones that fit; give the loose, largest first."""
+        """Swap placed items for loose ones that fill their bins more; give the loose, largest first."""
         room = self._capacity - self._loads(packing)
         tagged = self._sizes << _NUMBER_BITS | np.arange(len(packing))
         loose = sorted(tagged[packing == _LOOSE].tolist())
         items = self._random.permutation(np.flatnonzero((packing != _LOOSE) & (room[packing] > 0)))
-        room = room.tolist()
-        for item, bin_no in zip(tagged[items].tolist(), packing[items].tolist()):
+        room, draws = room.tolist(), self._random.random(len(items)).tolist()
+        for item, bin_no, draw in zip(tagged[items].tolist(), packing[items].tolist(), draws):
             size = item >> _NUMBER_BITS
-            place = bisect_left(loose, size + room[bin_no] + 1 << _NUMBER_BITS) - 1
-            if place >= 0 and (gain := (loose[place] >> _NUMBER_BITS) - size) > 0:
-                packing[loose.pop(place) & _NUMBER], packing[item & _NUMBER] = bin_no, _LOOSE
-                room[bin_no] -= gain
+            filling, places = _fullest_choice(loose, size + room[bin_no], draw)
+            if filling > size:
+                for place in places:
+                    packing[loose.pop(place) & _NUMBER] = bin_no
+                packing[item & _NUMBER] = _LOOSE
+                room[bin_no] -= filling - size
                 insort(loose, item)
         return np.array(loose[::-1], np.int64) & _NUMBER
 
@@ -105,3 +107,17 @@ class Island:
             insort(open_bins, target - need)
         packing[items] = chosen
         return packing
+
+
+def _fullest_choice(loose: list[int], space: int, draw: float) -> tuple[int, list[int]]:
+    """The size and descending places of the largest item that fits, or of a drawn pair if larger."""
+
+    def last_fitting(size: int) -> int:
+        return bisect_left(loose, size + 1 << _NUMBER_BITS) - 1
+
+    choices = [[place] if (place := last_fitting(space)) >= 0 else []]
+    if halves := last_fitting(space // 2) + 1:
+        smaller = int(draw * halves)
+        if (larger := last_fitting(space - (loose[smaller] >> _NUMBER_BITS))) > smaller:
+            choices.append([larger, smaller])
+    return max((sum(loose[n] >> _NUMBER_BITS for n in places), places) for places in choices)
