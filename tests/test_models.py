@@ -64,6 +64,18 @@ def test_the_forecast_carries_steady_growth_forward(spark):
     assert [row[2] for row in found] == pytest.approx([row[3] for row in found], abs=0.01)
 
 
+def test_days_of_any_age_take_part_in_the_forecast(spark):
+    def predicted(first_day: int) -> float:
+        days = [*range(first_day, -800), *range(-100, 0)]
+        amounts = {day: 1.002 ** min(day, -100) * 1000 for day in days}
+        rows = [purchase(transaction_date=at(days=n), total_amount=it) for n, it in amounts.items()]
+        return forecast.backtest(history(spark, rows), DAY_1, days=1).first().forecast_sales
+
+    # Only the days of over two years ago show any growth.
+    assert predicted(-800) == pytest.approx(1.002**-100 * 1000, abs=0.01)
+    assert predicted(-1200) > predicted(-800) + 1
+
+
 def test_categories_are_predicted_better_than_by_brand(spark, data_dir, sample_rows):
     known = [row for row in sample_rows if row["product_category"] is not None]
     seen = defaultdict(Counter)
@@ -160,6 +172,19 @@ def test_a_customer_who_owns_nearly_everything_gets_what_is_left(spark):
     )
 
 
+def test_a_product_with_sixty_equally_common_companions_leads_to_them(spark):
+    def bought(customer: str, product: str, **earlier: float) -> dict:
+        return purchase(customer_id=customer, product_id=product, transaction_date=at(**earlier))
+
+    rows = [bought(f"c{n}", "hub", minutes=-2) for n in range(60)]
+    rows += [bought(f"c{n}", f"spoke{n:02}", minutes=-1) for n in range(60)]
+    rows += [bought(f"d{n}", f"other{n // 2}", days=-1) for n in range(200)]
+    rows += [bought("collector", f"spoke{n:02}", days=-2 - n) for n in range(57)]
+    rows += [bought("collector", "hub", days=-1)]
+    found = recommend.recommendations(history(spark, rows), 3).where("customer_id = 'collector'")
+    assert_rows(found.select("product_id"), [("spoke57",), ("spoke58",), ("spoke59",)])
+
+
 def test_segments_are_compact_and_customers_nearest_to_their_own(spark, data_dir):
     found = np.array([row[1:] for row in rows_of(predictions.customer_segments(spark, data_dir))])
     logs, segment = np.log1p(found[:, :3]), found[:, 3].astype(int)
@@ -206,3 +231,12 @@ def test_planted_oddities_get_the_highest_scores_for_the_right_reasons(spark):
     assert {row.transaction_id for row in ranked if row.needs_review} == {"amount", "price"}
     scores = {row.transaction_id: row.score for row in ranked}
     assert [scores[row["transaction_id"]] for row in unjudged] == [0, 0, 0]
+
+
+def test_reviewed_frauds_score_higher_than_reviewed_honest_purchases(spark, data_dir):
+    findings = "SELECT transaction_id, is_fraud FROM fraud_reviews"
+    reviews = dict(rows_of(query_tables(data_dir, findings)))
+    scores = defaultdict(list)
+    for row in predictions.unusual_transactions(spark, data_dir).collect():
+        scores[reviews.get(row.transaction_id)].append(row.score)
+    assert np.greater.outer(scores[True], scores[False]).mean() > 0.6

@@ -16,7 +16,7 @@ from tillstream.functions.calendar import DAY, slot_number
 from tillstream.functions.money import is_finite
 from tillstream.operators.joins import join_salted
 
-# About one in twenty thousand under the learned habits.
+# Four surprises add up to this by chance for at most about one transaction in a hundred.
 REVIEW_SCORE = 10.0
 
 _SHOWN = ("transaction_id", "customer_id", "product_id")

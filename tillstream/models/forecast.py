@@ -1,24 +1,28 @@
 """A forecast of each category's daily sales: its recent share of what the shop is set to sell.
 
 The shop's sales follow a weekly rhythm on top of steady growth. Both are shared by all categories,
-as most of them sell too little to show their own. Every estimate is a median, which promotions,
-outages and single large orders do not move, and which minimises the absolute error.
+as most of them sell too little to show their own. Every estimate is a weighted median over all past
+days, which promotions, outages and single large orders do not move, and which minimises the
+absolute error. A day weighs less the older it is, but never nothing. Only eight coefficients leave
+Spark.
 """
 
 import datetime as dt
-import math
-from statistics import median
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstream.functions.money import finite_or_zero, is_finite, to_cents
+from tillstream.operators.frames import cached
 from tillstream.operators.totals import as_sales
 from tillstream.storage import materialize
 
 _WEEK = 7
-_SHARE_DAYS = 13 * _WEEK
-_TREND_DAYS = 104 * _WEEK
+# So many of the latest days hold half of the weight that an endless past would have.
+_SHARE_MEMORY = 13 * _WEEK
+_TREND_MEMORY = 104 * _WEEK
+# Spark's weighted median takes whole numbers as weights.
+_WEIGHT_UNITS = 10**9
 # Days that lie closer together say too little about growth.
 _MIN_GROWTH_SPAN = 8 * _WEEK
 
@@ -75,40 +79,58 @@ def forecast(daily: DataFrame, first_day: dt.date, days: int) -> DataFrame:
 
 
 def _expected_shop_sales(past: DataFrame) -> Column:
-    """The shop's usual sales on the day `ahead`, fitted to at most `_TREND_DAYS` day totals."""
+    """The shop's usual sales on the day `ahead`."""
+    ahead, weekday = F.col("ahead"), F.pmod("ahead", F.lit(_WEEK))
     totals = (
-        past.where(F.col("ahead") >= -_TREND_DAYS)
-        .groupBy("ahead")
+        past.groupBy(ahead)
         .agg(F.log(F.sum("sales")).alias("log_sales"))
         .where(is_finite("log_sales"))
-        .collect()
+        .withColumns({"weekday": weekday, "weight": _weight_of_day(-ahead, _TREND_MEMORY)})
     )
-    weekdays = [sorted(day for day in totals if day.ahead % _WEEK == n) for n in range(_WEEK)]
-    slopes = [
-        (later.log_sales - earlier.log_sales) / span
-        for days in weekdays
-        for earlier, later in zip(days, days[len(days) // 2 :], strict=False)
-        if (span := later.ahead - earlier.ahead) >= _MIN_GROWTH_SPAN
-    ]
-    growth = median(slopes) if slopes else 0.0
-    rhythm = [
-        math.exp(median(day.log_sales - growth * day.ahead for day in days)) if days else 0.0
-        for days in weekdays
-    ]
-    return F.get(F.lit(rhythm), F.pmod("ahead", F.lit(_WEEK))) * F.exp(growth * F.col("ahead"))
+    with cached(totals):
+        growth = _daily_growth(totals)
+        level = F.exp(_weighted_median(F.col("log_sales") - growth * ahead))
+        levels = dict(totals.groupBy("weekday").agg(level).collect())
+    rhythm = F.lit([levels.get(number, 0.0) for number in range(_WEEK)])
+    return F.get(rhythm, weekday) * F.exp(growth * ahead)
+
+
+def _daily_growth(totals: DataFrame) -> float:
+    """The median slope from each day of a weekday's older half to its match in the newer half."""
+    alike = Window.partitionBy("weekday")
+    place = F.row_number().over(alike.orderBy("ahead"))
+    later = totals.withColumn("place", place - F.floor(F.count("*").over(alike) / 2)).select(
+        "weekday", "place", F.struct("ahead", "log_sales").alias("later")
+    )
+    span = F.col("later.ahead") - F.col("ahead")
+    slope = (F.col("later.log_sales") - F.col("log_sales")) / span
+    pairs = totals.withColumn("place", place).join(later, ["weekday", "place"])
+    return pairs.where(span >= _MIN_GROWTH_SPAN).agg(_weighted_median(slope)).first()[0] or 0.0
 
 
 def _shares(past: DataFrame, shop_sales: Column) -> DataFrame:
-    """Each category's median `share` of the shop's sales, over the recent days since its first."""
+    """Each category's median `share` of the shop's sales, over all days since its first."""
     age = -F.col("ahead")
-    recent = F.when(age <= _SHARE_DAYS, F.try_divide("sales", shop_sales))
-    empty_days = F.array_repeat(F.lit(0.0), F.col("span") - F.size("recent"))
-    middle = F.get(F.sort_array(F.concat("recent", empty_days)), (F.col("span") / 2).cast("int"))
+    weight = _weight_of_day(age, _SHARE_MEMORY)
+    share = F.coalesce(F.try_divide("sales", shop_sales), F.lit(0.0))
+    # The days without sales are not listed, but enter together with all their weight.
+    remaining = _weight_up_to(F.max(age), _SHARE_MEMORY) - F.sum(weight)
     return (
-        past.groupBy("category")
-        .agg(
-            F.collect_list(recent).alias("recent"),
-            F.least(F.max(age), F.lit(_SHARE_DAYS)).alias("span"),
-        )
-        .select("category", middle.alias("share"))
+        past.select("category", share.alias("share"), weight.alias("weight"))
+        .union(past.groupBy("category").agg(F.lit(0.0), remaining))
+        .groupBy("category")
+        .agg(_weighted_median(F.col("share")).alias("share"))
     )
+
+
+def _weight_up_to(age: Column, memory: int) -> Column:
+    """The weight of the latest `age` days together."""
+    return F.floor(age / (age + memory) * _WEIGHT_UNITS) + age
+
+
+def _weight_of_day(age: Column, memory: int) -> Column:
+    return _weight_up_to(age, memory) - _weight_up_to(age - 1, memory)
+
+
+def _weighted_median(value: Column) -> Column:
+    return F.percentile(value, 0.5, F.col("weight"))

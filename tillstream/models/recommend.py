@@ -1,14 +1,17 @@
 """Recommendations from what customers buy one straight after another.
 
-A product's companions are those that make up a notable share of the steps to and from it. For a
-customer, every product they lack is ranked by how strongly their purchases point to it, and then
-by popularity. That ranking is never listed in full: only companions and the most popular products
-that the customer lacks can come first.
+Every step between two products makes them companions, and a companion's share is its part of the
+product's steps. For a customer, every product they lack is scored by the strongest reason to offer
+it: its share of one of their purchases, or else its share of all sales.
+
+That ranking is exact but never listed in full. Since the strongest reason decides, a product can
+only lead if it is among the first that the customer lacks in some list of companions, or in the
+charts. So the owner of a best seller meets a page or two of its companions, not all of them.
 """
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstream.analytics.journeys import steps
@@ -19,8 +22,7 @@ from tillstream.operators.ordered import numbered
 from tillstream.operators.ranking import top_per_group
 from tillstream.storage import materialize
 
-# Rarer neighbours are taken for chance.
-_COMPANION_SHARE = 0.02
+_PAGE_ROWS = 8
 # Imagined steps to nowhere, so that a product seen once does not point anywhere with certainty.
 _PRIOR_STEPS = 2
 
@@ -47,43 +49,65 @@ def recommendations(transactions: DataFrame, count: int) -> DataFrame:
         .count()
     )
     buyers = owned.groupBy("product_id").count()
-    charts = numbered(buyers, [-F.col("count"), F.col("product_id")], "place").drop("count")
-    placed = join_summary(owned, charts, "product_id")
-    companions = join_summary(
-        _companions(transactions), charts.withColumnRenamed("product_id", "companion"), "companion"
+    charts = numbered(buyers, [-F.col("count"), F.col("product_id")], "place").select(
+        "product_id", "place", (F.col("count") / max(owned.count(), 1)).alias("popularity")
+    )
+    customers = owned.groupBy("customer_id").agg((F.count("*") + count).alias("depth"))
+    placed = materialize(
+        join_summary(join_summary(owned, charts, "product_id"), customers, "customer_id")
     )
 
-    pointed_to = owned.join(materialize(companions), "product_id")
+    pointed_to = _leading_companions(placed, _companions(transactions, charts))
+    popular = join_summary(_popular_places(placed, count), charts, "place")
     evidence = [
-        placed.withColumn("affinity", F.lit(float("-inf"))),
+        placed.withColumn("affinity", F.lit(float("inf"))),
         pointed_to.withColumn("affinity", F.col("count") * F.col("share")),
-        _popular_places(placed, count).withColumn("affinity", F.lit(0.0)),
+        popular.withColumn("affinity", F.col("popularity")),
     ]
     scores = (
         union_all(part.select("customer_id", "place", "affinity") for part in evidence)
         .groupBy("customer_id", "place")
-        .agg(F.round(F.sum("affinity"), 9).alias("affinity"))
-        .where(F.col("affinity") >= 0)
+        .agg(F.max("affinity").alias("affinity"))
+        .where(F.col("affinity") < float("inf"))
     )
     best = top_per_group(scores, ["customer_id"], [F.desc("affinity"), "place"], count)
     return join_summary(best, charts, "place").select("customer_id", "rank", "product_id")
 
 
-def _companions(transactions: DataFrame) -> DataFrame:
-    """Each `product_id` with each `companion` and its `share` of the product's steps."""
+def _companions(transactions: DataFrame, charts: DataFrame) -> DataFrame:
+    """Each `product_id` with each companion's chart `place` and `share`, in pages, best first."""
     both_ways = F.stack(F.lit(2), "product_id", "came_from", "came_from", "product_id")
-    pairs = materialize(
+    pairs = (
         steps(transactions)
         .where(present("came_from"))
         .select(both_ways.alias("product_id", "companion"))
         .groupBy("product_id", "companion")
         .count()
     )
-    totals = pairs.groupBy("product_id").agg((F.sum("count") + _PRIOR_STEPS).alias("steps"))
+    of_product = Window.partitionBy("product_id")
+    position = F.row_number().over(of_product.orderBy(F.desc("count"), "place"))
+    placed = join_summary(pairs, charts.withColumnRenamed("product_id", "companion"), "companion")
+    return materialize(
+        placed.select(
+            "product_id",
+            "place",
+            (F.col("count") / (F.sum("count").over(of_product) + _PRIOR_STEPS)).alias("share"),
+            F.ceil(position / _PAGE_ROWS).alias("page"),
+        )
+    )
+
+
+def _leading_companions(placed: DataFrame, companions: DataFrame) -> DataFrame:
+    """Each purchase with the pages of its companions down to the customer's `depth`.
+
+    That leaves enough of them even if the customer owns nothing else but companions.
+    """
+    lengths = companions.groupBy("product_id").agg(F.max("page").alias("pages"))
+    needed = F.least("pages", F.ceil(F.col("depth") / _PAGE_ROWS))
     return (
-        join_summary(pairs, totals, "product_id")
-        .select("product_id", "companion", (F.col("count") / F.col("steps")).alias("share"))
-        .where(F.col("share") >= _COMPANION_SHARE)
+        join_summary(placed.drop("place"), lengths, "product_id")
+        .withColumn("page", F.explode(F.sequence(F.lit(1), needed)))
+        .join(companions, ["product_id", "page"])
     )
 
 
@@ -91,14 +115,13 @@ def _popular_places(placed: DataFrame, count: int) -> DataFrame:
     """Places in the charts among which are the first `count` that each customer lacks.
 
     Each of those lies at most `count` after the top or after a place that the customer owns, and
-    at most `count` beyond the number of products that they own.
+    within their `depth`, which is `count` more than the number of products that they own.
     """
-    customers = placed.groupBy("customer_id").agg(F.count("*").alias("products"))
+    customers = placed.select("customer_id").distinct()
     anchors = (
-        join_summary(placed, customers, "customer_id")
-        .where(F.col("place") < F.col("products") + count)
+        placed.where(F.col("place") < F.col("depth"))
         .select("customer_id", "place")
-        .unionByName(customers.select("customer_id", F.lit(0).alias("place")))
+        .unionByName(customers.withColumn("place", F.lit(0)))
     )
     following = F.sequence(F.col("place") + 1, F.col("place") + count)
     return anchors.select("customer_id", F.explode(following).alias("place"))
