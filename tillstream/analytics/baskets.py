@@ -6,7 +6,7 @@ them. So the n - 1 customers with the largest baskets are never paired up. The o
 propose the pairs, and for each proposal the heavy buyers' days are looked up. Counts stay exact.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.calendar import day_of
@@ -36,11 +36,13 @@ def bought_together(transactions: DataFrame, min_customers: int) -> DataFrame:
     def profile(side: str) -> DataFrame:
         return products.toDF(f"product_{side}", f"buyers_{side}", f"heavy_days_{side}")
 
-    shared_a_day = F.zip_with("heavy_days_a", "heavy_days_b", F.arrays_overlap)
+    bought_a = F.size(F.filter("heavy_days_a", lambda days: F.size(days) > 0))
+    shared_a_day = F.zip_with("heavy_days_a", "heavy_days_b", _overlap)
     return (
         _pair_support(eligible)
-        .join(profile("a"), "product_a")
-        .join(profile("b"), "product_b")
+        .transform(join_summary, profile("a"), "product_a")
+        .where(F.col("customers") + bought_a >= min_customers)
+        .transform(join_summary, profile("b"), "product_b")
         .withColumn("customers", F.col("customers") + F.size(F.array_remove(shared_a_day, False)))
         .where(F.col("customers") >= min_customers)
         .select(
@@ -61,15 +63,34 @@ def _heaviest_buyers(items: DataFrame, count: int) -> list[str]:
 
 
 def _profiles(items: DataFrame, heavy_buyers: list[str]) -> DataFrame:
-    """Each product with its number of buyers, and the days on which each heavy buyer bought it."""
-    customer, day = map(F.col, _BASKET)
-    days = (F.collect_list(F.when(customer == buyer, day)) for buyer in heavy_buyers)
-    return items.groupBy("product_id").agg(
-        F.count_distinct("customer_id").alias("buyers"),
-        F.array(*days).cast("array<array<date>>").alias("heavy_days"),
+    """Each product with its number of buyers, and the days on which each heavy buyer bought it.
+
+    Days are a bitmap: a map from each run of 64 days that has any to a word with a bit per day.
+    """
+    customer, day = F.col("customer_id"), F.unix_date("day")
+    run = F.when(customer.isin(heavy_buyers), F.shiftright(day, 6))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(day, F.lit(64)))
+    bitmaps = (
+        F.map_from_entries(F.collect_list(F.when(customer == buyer, F.struct("run", "bits"))))
+        for buyer in heavy_buyers
+    )
+    return (
+        items.groupBy("product_id", customer, run.alias("run"))
+        .agg(F.bit_or(bit).alias("bits"))
+        .groupBy("product_id")
+        .agg(
+            F.count_distinct(customer).alias("buyers"),
+            F.array(*bitmaps).cast("array<map<int,long>>").alias("heavy_days"),
+        )
     )
 
 
+def _overlap(one: Column, other: Column) -> Column:
+    """Whether two bitmaps have a day in common."""
+    common = F.map_zip_with(one, other, lambda _, left, right: left.bitwiseAND(right))
+    return F.exists(F.map_values(common), lambda bits: F.coalesce(bits, F.lit(0)) != 0)
+
+
 def _pair_support(items: DataFrame) -> DataFrame:
     """The number of different customers with both products in one basket, per pair."""
     large_baskets = (

@@ -1,7 +1,7 @@
 """How consumer groups move through the topic: what they have yet to read, and what they read twice.
 
-The offsets in question cut a partition into stretches. Each message is counted once, in its
-stretch, however many groups or commits there are, and the answers are sums of stretches.
+For the lag, the committed offsets cut a partition into stretches. Each message is counted once, in
+its stretch, however many groups there are, and the answers are sums of stretches.
 """
 
 from pyspark.sql import DataFrame, Window, WindowSpec
@@ -54,29 +54,28 @@ def lag(messages: DataFrame, commits: DataFrame) -> DataFrame:
 def rewinds(messages: DataFrame, commits: DataFrame) -> DataFrame:
     """Each commit below its predecessor, with the messages and counted sales between the two."""
     backwards = materialize(_backward_commits(commits))
-    both_ends = F.stack(F.lit(2), "committed_offset", F.lit(1), "previous_offset", F.lit(-1))
-    ends = backwards.select("*", both_ends.alias("cut", "sign"))
-    stretches = (
-        try_decode(_with_last_cut(messages, ends), ["product_category"])
-        .groupBy("msg_partition", "cut")
-        .agg(F.count("*").alias("messages"), total(where=is_accepted(TOTALS)).alias("sales"))
-    )
-    signed = {
-        name: F.col("sign") * F.coalesce(F.sum(name).over(_from_cut_on()), F.lit(0))
-        for name in ("messages", "sales")
-    }
+    reread = try_decode(reread_messages(messages, backwards), ["product_category"])
     return (
-        ends.unionByName(stretches, allowMissingColumns=True)
-        .withColumns(signed)
-        .where(F.isnotnull("sign"))
+        reread.unionByName(backwards, allowMissingColumns=True)
         .groupBy(*backwards.columns)
         .agg(
-            F.sum("messages").alias("reread_messages"),
-            to_cents(F.sum("sales")).alias("reread_sales"),
+            F.count("msg_offset").alias("reread_messages"),
+            to_cents(total(where=is_accepted(TOTALS))).alias("reread_sales"),
         )
     )
 
 
+def reread_messages(messages: DataFrame, backwards: DataFrame) -> DataFrame:
+    """Each message joined to each rewind from a `previous_offset` above it to one not above it."""
+    first, last = F.col("committed_offset"), F.col("previous_offset") - 1
+    blocks = F.sequence(F.shiftright(first, _BLOCK_BITS), F.shiftright(last, _BLOCK_BITS))
+    return (
+        messages.withColumn("block", F.shiftright("msg_offset", _BLOCK_BITS))
+        .join(backwards.withColumn("block", F.explode(blocks)), ["msg_partition", "block"])
+        .where(F.col("msg_offset").between(first, last))
+    )
+
+
 def _backward_commits(commits: DataFrame) -> DataFrame:
     order = ["committed_at", "committed_offset"]
     log = commits.select(*_READER, *order).distinct()

@@ -6,11 +6,12 @@ holds its time of day, each millisecond overwrites the day. `category_keyed_tota
 `millisecond_keyed_totals` compute what such tables hold, so that they can be reconciled.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.money import HALF_CENT, total
 from tillstream.functions.ordering import arrival
+from tillstream.operators.joins import join_summary
 from tillstream.operators.ordered import OrderedGroups
 from tillstream.operators.totals import DAY, MONTH, Level
 from tillstream.schemas import ARRIVAL_ORDER, POSITION
@@ -51,33 +52,34 @@ def changelog(sales: DataFrame) -> DataFrame:
     rows = result = materialize(sales.select(*ARRIVAL_ORDER, *keys, "total_amount"))
     for name, key in _RUNNING_TOTALS.items():
         groups = OrderedGroups(rows, key, ARRIVAL_ORDER)
-        result = groups.with_running_sum(result, name, F.col("total_amount"))
+        result = groups.with_running_sum(result, name, F.col("total_amount"), summed=rows)
     return result.select(*POSITION, "category", *_RUNNING_TOTALS)
 
 
 def overcount(sales: DataFrame) -> DataFrame:
-    """Per day, how much of the total comes from messages that a later one superseded."""
-    per_id_and_day = sales.groupBy("transaction_id", "transaction_date").agg(
-        F.count("*").alias("messages"),
-        total().alias("sales"),
-        F.max(F.struct(*ARRIVAL_ORDER, "total_amount")).alias("last"),
+    """Per day, how much of the total comes from messages that a later one superseded.
+
+    Each part is summed from its own messages; as a difference it would be lost next to a large one.
+    """
+    rows = materialize(
+        sales.select("transaction_id", "transaction_date", "total_amount", arrival().alias("at"))
     )
-    # By now an id has one row per day, however many messages it had.
-    holds_latest = F.col("last") == F.max("last").over(Window.partitionBy("transaction_id"))
-    standing = (
-        F.when(F.isnull("transaction_id"), F.struct("messages", "sales"))
-        .when(holds_latest, _tally(1, F.col("last.total_amount")))
-        .otherwise(_tally(0, F.lit(0.0)))
+    repeated = (
+        rows.where(F.isnotnull("transaction_id"))
+        .groupBy("transaction_id")
+        .agg(F.max("at").alias("last_at"), F.count("*").alias("versions"))
+        .where(F.col("versions") > 1)
     )
+    superseded = F.coalesce(F.col("at") < F.col("last_at"), F.lit(False))
     return (
-        per_id_and_day.withColumn("standing", standing)
+        join_summary(rows, repeated, "transaction_id", "left")
         .groupBy("transaction_date")
         .agg(
-            F.sum("messages").alias("messages"),
-            F.sum("sales").alias("counted_sales"),
-            F.sum(F.col("messages") - F.col("standing.messages")).alias("superseded_messages"),
-            F.sum(F.col("sales") - F.col("standing.sales")).alias("superseded_sales"),
-            F.sum("standing.sales").alias("net_sales"),
+            F.count("*").alias("messages"),
+            total().alias("counted_sales"),
+            F.count_if(superseded).alias("superseded_messages"),
+            total(where=superseded).alias("superseded_sales"),
+            total(where=~superseded).alias("net_sales"),
         )
     )
 
@@ -90,10 +92,6 @@ def disagreements(categories: DataFrame, days: DataFrame, months: DataFrame) ->
     return _compared(DAY, days, categories).unionByName(_compared(MONTH, months, days_in_months))
 
 
-def _tally(messages: int, sales: Column) -> Column:
-    return F.struct(F.lit(messages).alias("messages"), sales.alias("sales"))
-
-
 def _compared(level: Level, coarse: DataFrame, fine: DataFrame) -> DataFrame:
     def side(rows: DataFrame, name: str) -> DataFrame:
         amount = F.coalesce("total_sales", F.lit(0.0))

@@ -56,14 +56,20 @@ class OrderedGroups:
             .drop("_lent")
         )
 
-    def with_running_sum(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
-        """Add the sum of the non-null `value` over this row and all before it in the group."""
+    def with_running_sum(
+        self, rows: DataFrame, name: str, value: Column, summed: DataFrame | None = None
+    ) -> DataFrame:
+        """Add the sum of the non-null `value` over this row and all before it in the group.
+
+        Slices are totalled in a second pass, over `summed` if that holds the same rows more
+        cheaply.
+        """
         start = Window.unboundedPreceding
         if self._cuts is None:
             return rows.withColumn(name, F.sum(value).over(self._window().rowsBetween(start, 0)))
         earlier_slices = Window.partitionBy("_group").orderBy("_slice").rowsBetween(start, -1)
         carried = (
-            self._sliced(rows, "inner")
+            self._sliced(rows if summed is None else summed, "inner")
             .groupBy("_group", "_slice")
             .agg(F.sum(value).alias("_sum"))
             .select("_group", "_slice", F.sum("_sum").over(earlier_slices).alias("_carried"))

@@ -37,7 +37,8 @@ def upserted_into(stored: DataFrame, transactions: DataFrame) -> DataFrame:
 def merge_outcome(before: DataFrame, changes: DataFrame) -> DataFrame:
     """The rows after upserting `changes`, each with the `action` that the upsert took.
 
-    Both sides have one row per id and the arrival columns.
+    Both sides have one row per id and the arrival columns. Unlike a full join, a left join and an
+    anti join let Spark leave the stored rows unshuffled when the changes are few.
     """
 
     def side(rows: DataFrame, name: str) -> DataFrame:
@@ -50,9 +51,11 @@ def merge_outcome(before: DataFrame, changes: DataFrame) -> DataFrame:
         .when(old == new, "unchanged")
         .otherwise("updated")
     )
+    inserted = changes.join(before.join(changes, _ID, "left_semi"), _ID, "left_anti")
     return (
         side(before, "old")
-        .join(side(changes, "new"), _ID, "full")
+        .join(side(changes, "new"), _ID, "left")
+        .unionByName(side(inserted, "new"), allowMissingColumns=True)
         .withColumn("action", action)
         .withColumn("merged", F.when(F.col("action") == "kept", old).otherwise(new))
         .select(_ID, "merged.*", "action")
