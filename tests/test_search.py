@@ -1,14 +1,17 @@
 """Free-form search requests and ranked word search."""
 
+import json
+
 import pytest
 
 from tests.build import at, frame, payload
 from tests.compare import assert_rows, rows_of
-from tillstream.plans.search import SAVED_REQUESTS, search_any_request
+from tillstream.plans.search import search_any_request
 from tillstream.search.browse import searchable
 from tillstream.search.console import SearchRequest, answer
+from tillstream.search.json_requests import answer_json
 from tillstream.search.relevance import ranked_hits
-from tillstream.sources.tables import INDEX_DOCUMENTS
+from tillstream.sources.tables import INDEX_DOCUMENTS, search_requests
 
 DOCUMENTS = {
     "a": payload(product_name="Copper-KETTLE, large", total_amount=30),
@@ -63,12 +66,83 @@ def test_aggregations_cover_all_hits_although_few_are_shown(documents):
     )
 
 
-def test_the_buckets_of_each_saved_request_add_up_to_its_total(spark, odd_data_dir):
-    counts = search_any_request(spark, odd_data_dir).where("metric = 'hits'").collect()
-    for request in SAVED_REQUESTS:
-        own = [row for row in counts if row.request == request.name]
-        [total] = [row.value for row in own if row.part == "total"]
-        assert sum(row.value for row in own if row.part == "bucket") == total > 0
+@pytest.mark.parametrize(
+    "unsafe",
+    [
+        "reflect('java.lang.Math', 'abs', 1) = '1'",
+        "exists(array(1), n -> `JAVA_METHOD`/**/('java.lang.Math', 'abs', n) = '1')",
+        "identifier('ref' || 'lect')('java.lang.Math', 'abs', 1) = '1'",
+        "(SELECT true)",
+        "doc_id IN (SELECT 'a')",
+        "EXISTS (SELECT 1)",
+    ],
+)
+def test_reflection_and_subqueries_are_refused(documents, unsafe):
+    for part in ({"where": unsafe}, {"metrics": {"n": f"count_if({unsafe})"}}):
+        with pytest.raises(ValueError, match="subqueries or reflection"):
+            answer(documents, [SearchRequest("unsafe", **part)])
+
+
+def test_json_conditions_find_their_documents(documents):
+    copper, euros = {"match": {"productName": "COPPER, oak"}}, {"term": {"currency": "EUR"}}
+    cases = [
+        ({"bool": {}}, "abcde"),
+        (copper, "abc"),
+        ({"match_phrase": {"productName": "copper  kettle"}}, "a"),
+        ({"match_phrase": {"productName": ""}}, ""),
+        ({"fuzzy": {"productName": {"value": "Ketle", "fuzziness": 1}}}, "ab"),
+        ({"term": {"totalAmount": 30}}, "a"),
+        ({"range": {"totalAmount": {"gt": -5, "lte": 10}}}, "bde"),
+        ({"bool": {"must_not": [{"range": {"transactionDate": {"gte": 0}}}]}}, "c"),
+        ({"bool": {"must": [copper], "should": [euros]}}, "abc"),
+        ({"bool": {"should": [copper, euros], "must_not": [{"bool": {"must": [euros]}}]}}, "b"),
+    ]
+    bodies = {str(n): json.dumps({"query": query}) for n, (query, _) in enumerate(cases)}
+    rows = rows_of(answer_json(documents, bodies))
+    for name, (_, ids) in zip(bodies, cases, strict=True):
+        assert sorted(row[2] for row in rows if row[:2] == (name, "hit")) == list(ids)
+        assert (name, "total", None, "hits", len(ids)) in rows
+
+
+def test_ill_formed_json_requests_get_an_error_and_the_others_their_answer(documents):
+    # All but the last are broken on purpose.
+    bodies = [
+        "{",
+        "[]",
+        '{"size": 1.0}',
+        '{"size": true}',
+        '{"group_by": [["currency"]]}',
+        '{"query": {"term": {"totalAmount": NaN}}}',
+        '{"query": {"term": {"currency": "\\ud800"}}}',
+        '{"query": {"term": {"currency": "EUR", "productId": "p1"}}}',
+        '{"size": 2, "group_by": ["transactionDate"]}',
+    ]
+    result = answer_json(documents, dict(zip(bodies, bodies, strict=True)))
+    assert_rows(result.where("part = 'error'").select("request"), [(it,) for it in bodies[:-1]])
+    assert_rows(
+        result.where("part <> 'error'").select("part", "key", "value"),
+        [
+            ("total", None, 5.0),
+            ("hit", "b", at(days=1).timestamp() * 1000),
+            ("hit", "a", at().timestamp() * 1000),
+            ("bucket", '{"transactionDate":"2024-11-01"}', 3.0),
+            ("bucket", '{"transactionDate":"2024-11-02"}', 1.0),
+            ("bucket", '{"transactionDate":null}', 1.0),
+        ],
+    )
+    assert answer_json(documents, {"only": "{"}).count() == 1
+
+
+def test_pages_and_buckets_of_each_saved_request_agree_with_its_total(spark, data_dir):
+    found = search_any_request(spark, data_dir).collect()
+    for request_id, body in rows_of(search_requests(spark, data_dir)):
+        own = [row for row in found if row.request == str(request_id)]
+        if [row.part for row in own] != ["error"]:
+            [total], request = [row.value for row in own if row.part == "total"], json.loads(body)
+            in_buckets = sum(row.value for row in own if row.part == "bucket")
+            assert in_buckets == (total if request.get("group_by") else 0)
+            assert sum(row.part == "hit" for row in own) == min(total, request.get("size", 10))
+    assert sum(row.part == "error" for row in found) == 7
 
 
 def test_a_repeated_search_word_counts_once_and_shorter_names_score_higher(documents):

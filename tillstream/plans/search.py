@@ -8,38 +8,15 @@ from pyspark.sql import functions as F
 
 from tillstream.schemas import TEXT_COLUMNS
 from tillstream.search import browse, maintenance
-from tillstream.search.console import SearchRequest, answer
+from tillstream.search.json_requests import answer_json
 from tillstream.search.relevance import ranked_hits
 from tillstream.sources import tables
 from tillstream.storage import materialize, output_folder, unique_name
 
 FACET_COLUMNS = ("product_category", "product_brand", "currency", "payment_method", "customer_id")
 PRODUCT_SEARCHES = ("copper kettle", "lantern", "folding oak easel")
-SAVED_REQUESTS = (
-    SearchRequest(name="everything", metrics={"sales": "sum(total_amount)"}),
-    SearchRequest(
-        name="copper kettles",
-        where="has_phrase(product_name, 'copper kettle')",
-        score="total_amount",
-        group_by={"currency": "currency"},
-        metrics={"sales": "sum(total_amount)", "mean_price": "avg(product_price)"},
-    ),
-    SearchRequest(
-        name="misspelt lanterns",
-        where="has_similar_word(product_name, 'lantren', 2) AND NOT product_quantity < 0",
-        group_by={"brand": "product_brand"},
-    ),
-    SearchRequest(
-        name="large or refunded oak goods",
-        where=(
-            "has_words(product_name, 'oak') AND (product_quantity < 0"
-            " OR (total_amount >= 250 AND payment_method IN ('card', 'wallet')))"
-        ),
-        score="abs(total_amount)",
-        group_by={"category": "product_category", "refund": "product_quantity < 0"},
-        metrics={"buyers": "count(DISTINCT customer_id)", "largest": "max(total_amount)"},
-    ),
-)
+# Requests are compiled into one plan, which bounds how many can be answered at once.
+MAX_REQUESTS = 1000
 
 
 def search_preview(spark: SparkSession, data_dir: str, size: int = browse.PAGE_SIZE) -> DataFrame:
@@ -47,14 +24,22 @@ def search_preview(spark: SparkSession, data_dir: str, size: int = browse.PAGE_S
     return browse.first_page(tables.index_documents(spark, data_dir), size)
 
 
-def search_filtered(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export, in pages, the card and wallet payments of at least 100 EUR in September 2024."""
+def search_filtered(
+    spark: SparkSession,
+    data_dir: str,
+    currency: str = "EUR",
+    payment_methods: tuple[str, ...] = ("card", "wallet"),
+    min_amount: float = 100.0,
+    since: datetime = datetime(2024, 9, 1, tzinfo=UTC),
+    before: datetime = datetime(2024, 10, 1, tzinfo=UTC),
+) -> DataFrame:
+    """Export, in pages, the payments of one currency and period from some amount upwards."""
     condition = (
-        (F.col("currency") == "EUR")
-        & F.col("payment_method").isin("card", "wallet")
-        & (F.col("total_amount") >= 100)
-        & (F.col("transaction_date") >= datetime(2024, 9, 1, tzinfo=UTC))
-        & (F.col("transaction_date") < datetime(2024, 10, 1, tzinfo=UTC))
+        (F.col("currency") == currency)
+        & F.col("payment_method").isin(*payment_methods)
+        & (F.col("total_amount") >= min_amount)
+        & (F.col("transaction_date") >= since)
+        & (F.col("transaction_date") < before)
     )
     documents = _documents(spark, data_dir, ["currency", "payment_method", "customer_id"])
     return browse.all_hits(documents, condition)
@@ -73,9 +58,15 @@ def search_facets(spark: SparkSession, data_dir: str) -> DataFrame:
     return browse.facets(_documents(spark, data_dir, FACET_COLUMNS), FACET_COLUMNS)
 
 
-def search_any_request(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer saved free-form requests with nested conditions, phrases, typos and aggregations."""
-    return answer(_documents(spark, data_dir, TEXT_COLUMNS), SAVED_REQUESTS)
+def search_any_request(spark: SparkSession, data_dir: str, request: str = "") -> DataFrame:
+    """Answer a JSON request, or else all saved ones, with conditions, phrases, typos and counts."""
+    bodies = {"request": request}
+    if not request:
+        saved = tables.search_requests(spark, data_dir).take(MAX_REQUESTS + 1)
+        if len(saved) > MAX_REQUESTS:
+            raise ValueError(f"At most {MAX_REQUESTS} requests can be answered at once")
+        bodies = {str(request_id): body for request_id, body in sorted(saved)}
+    return answer_json(_documents(spark, data_dir, TEXT_COLUMNS), bodies)
 
 
 def reindex_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -6,11 +6,15 @@ Three functions add what a search needs:
 - `has_words(text, 'oak easel')`: all the words, in any order.
 - `has_phrase(text, 'copper kettle')`: the words side by side, in this order.
 - `has_similar_word(text, 'lantren', 2)`: a word at most that many edits away.
+
+A request sees only the documents: subqueries and calls into the JVM are refused.
 """
 
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +26,9 @@ from tillstream.storage import materialize
 
 NEWEST_FIRST = "unix_millis(transaction_date)"
 
+_REFLECTION = {"reflect", "try_reflect", "java_method"}
+# The kinds of expression that read another table, or that hide a name until it is resolved.
+_REFUSED_KINDS = re.compile("Subquery|ListQuery|Exists|UnresolvedIdentifier")
 _FUNCTIONS = {
     "words_of(text STRING)": f"transform(regexp_extract_all(text, r'{WORD}', 0), w -> lower(w))",
     "has_words(text STRING, wanted STRING)": (
@@ -60,6 +67,11 @@ def answer(documents: DataFrame, requests: Sequence[SearchRequest]) -> DataFrame
     the hits, part `hit` gives a shown document's id and score, and part `bucket` gives a metric
     for the group whose values the key lists as JSON.
     """
+    parser = documents.sparkSession._jsparkSession.sessionState().sqlParser()
+    for each in requests:
+        for text in (each.where, each.score, *each.group_by.values(), *each.metrics.values()):
+            if not _stays_within_documents(parser.parseExpression(text)):
+                raise ValueError(f"A search may not use subqueries or reflection: {text}")
     register_functions(documents.sparkSession)
     conditions = {f"_matches_{place}": F.expr(each.where) for place, each in enumerate(requests)}
     found = materialize(documents.withColumns(conditions).where(any_of(map(F.col, conditions))))
@@ -76,6 +88,14 @@ def register_functions(spark: SparkSession) -> None:
         spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {signature} RETURN {body}")
 
 
+def _stays_within_documents(expression: JavaObject) -> bool:
+    kind, children = expression.nodeName(), expression.children()
+    if kind == "UnresolvedFunction" and expression.nameParts().last().lower() in _REFLECTION:
+        return False
+    inner = (children.apply(place) for place in range(children.size()))
+    return not _REFUSED_KINDS.search(kind) and all(map(_stays_within_documents, inner))
+
+
 def _parts(hits: DataFrame, request: SearchRequest) -> list[DataFrame]:
     shown = (
         hits.select("doc_id", F.expr(request.score).alias("score"))

@@ -27,6 +27,7 @@ OFFSET_COMMITS = struct_of(
     committed_offset=LONG,
     committed_at=TIMESTAMP,
 )
+SEARCH_REQUESTS = struct_of(request_id=LONG, request_body=STRING)
 CATEGORY_TOTALS = struct_of(transaction_date=DATE, category=STRING, total_sales=DOUBLE)
 DAY_TOTALS = struct_of(transaction_date=DATE, total_sales=DOUBLE)
 MONTH_TOTALS = struct_of(sales_year=INT, sales_month=INT, total_sales=DOUBLE)
@@ -62,6 +63,11 @@ def index_documents(spark: SparkSession, data_dir: str, spread: bool = False) ->
     return _read(spark, data_dir, "index_documents", INDEX_DOCUMENTS, spread)
 
 
+def search_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The JSON requests that were typed into the search console."""
+    return _read(spark, data_dir, "search_requests", SEARCH_REQUESTS)
+
+
 def delivery_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The publisher's log, with one row per attempt to send."""
     return _read(spark, data_dir, "delivery_reports", DELIVERY_REPORTS)
