@@ -53,8 +53,8 @@ class TableSpec:
 class KeyedTable(Protocol):
     """A table with a primary key. Opening one creates it if it is missing.
 
-    Writes take at most one row per key. Each happens entirely or not at all, and repeating it
-    changes nothing.
+    Writes take at most one row per key. Repeating one that has failed completes it, and repeating
+    one that has succeeded changes nothing.
     """
 
     spec: TableSpec
@@ -68,6 +68,9 @@ class KeyedTable(Protocol):
     def read(self) -> DataFrame:
         """The current rows."""
 
+    def is_empty(self) -> bool:
+        """Whether the table has no row."""
+
 
 TRANSACTIONS = TableSpec("transactions", TRANSACTION, ("transaction_id",), version=ARRIVAL)
 SALES_PER_CATEGORY = TableSpec(
