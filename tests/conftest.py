@@ -7,6 +7,8 @@ import pytest
 from tests import odd_tables
 from tests.build import Inbox
 from tillstream.session import GROUP_ROWS_SETTING, build_session, overridden
+from tillstream.sinks.parquet_table import KEEP_COVERED_SETTING
+from tillstream.streaming.runner import PLAIN_CHECKPOINTS_SETTING
 
 pytest.register_assert_rewrite("tests.compare")
 
@@ -26,6 +28,7 @@ def spark(tmp_path_factory):
             "spark.sql.session.timeZone": "Pacific/Chatham",
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "OFF",
+            PLAIN_CHECKPOINTS_SETTING: "true",
         }
     )
     yield session
@@ -59,3 +62,10 @@ def thin_slices(spark):
     """Make groups of a few dozen rows count as too large for one task."""
     with overridden(spark, {GROUP_ROWS_SETTING: "14"}):
         yield
+
+
+@pytest.fixture
+def no_slow_readers(spark):
+    """Let Parquet tables remove their covered folders at once."""
+    with overridden(spark, {KEEP_COVERED_SETTING: "0"}):
+        yield

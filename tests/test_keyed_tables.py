@@ -109,6 +109,7 @@ def test_transactions_come_back_whole(spark, open_table):
     assert set(rows_of(table.read())) == {tuple(row.values()) for row in rows}
 
 
+@pytest.mark.usefixtures("no_slow_readers")
 def test_merging_folders_keeps_rows_and_deletions(spark, folder):
     table, expected = ParquetTable(spark, folder, PLAIN, max_folders=3), {}
     for number in range(10):
@@ -119,6 +120,15 @@ def test_merging_folders_keeps_rows_and_deletions(spark, folder):
     assert len(list(Path(table.path).glob("*/_SUCCESS"))) <= 6
 
 
+def test_a_read_survives_fifty_later_writes(spark, folder):
+    table = ParquetTable(spark, folder, PLAIN)
+    upsert(spark, table, ("a", -1))
+    slow_reader = table.read()
+    for number in range(50):
+        upsert(spark, table, ("a", number))
+    assert_rows(slow_reader, [("a", -1)])
+
+
 def test_folders_of_an_earlier_run_are_never_removed(spark, folder):
     upsert(spark, ParquetTable(spark, folder, PLAIN), ("a", 1))
     earlier = set(Path(folder).rglob("*"))
@@ -150,17 +160,38 @@ def test_a_folder_is_not_opened_with_other_columns(spark, folder):
         ParquetTable(spark, folder, PLAIN.with_columns(extra=LONG))
 
 
-def test_a_failed_database_write_is_tried_again(spark, database, monkeypatch):
-    table, execute, attempts = DatabaseTable(database, PLAIN), Database.execute, []
+@pytest.mark.parametrize(("failing", "attempts"), [(None, 3), (2, 5)])
+def test_an_upsert_is_merged_in_batches_and_tried_again_if_one_fails(
+    spark, database, monkeypatch, failing, attempts
+):
+    table, execute, sizes = DatabaseTable(database, PLAIN), Database.execute, []
+    upsert(spark, table, ("k0", -1))
 
-    def fail_once(self, statements):
-        attempts.append(statements)
-        execute(self, [*statements, "NOT SQL"] if len(attempts) == 1 else statements)
+    def watched(self, statements):
+        if any(text.startswith("MERGE") for text in statements):
+            sizes.append(int(self.fetch("SELECT COUNT(*) FROM plain WHERE \"amount\" >= 0")[0][0]))
+            statements = [*statements, "NOT SQL"] if len(sizes) == failing else statements
+        execute(self, statements)
 
-    monkeypatch.setattr(Database, "execute", fail_once)
-    upsert(spark, table, ("a", 1), ("b", 2))
-    assert len(attempts) == 2
-    assert_rows(table.count_and_sum("amount"), [(2, 3.0)])
+    monkeypatch.setattr(Database, "execute", watched)
+    rows = [(f"k{number}", number) for number in range(2500)]
+    table.upsert(spark.range(2500, numPartitions=1).selectExpr("'k' || id AS name", "id AS amount"))
+    assert (len(sizes), sizes[-2:]) == (attempts, [1000, 2000])
+    assert_rows(table.read(), rows)
+    assert_rows(table.count_and_sum("amount"), [(2500, float(sum(range(2500))))])
+
+
+def test_a_database_table_is_read_by_several_tasks(spark, database):
+    table = DatabaseTable(replace(database, rows_per_reader=10), PLAIN)
+    rows = [(f"it's {number}", number) for number in range(35)]
+    upsert(spark, table, *rows)
+    sizes = table.read().groupBy(F.spark_partition_id()).count().select("count")
+    assert_rows(sizes, [(10,), (10,), (10,), (5,)])
+    assert_rows(table.read(), rows)
+
+
+def test_postgresql_is_sent_no_nul_character(spark):
+    assert_rows(spark.range(1).select(PostgreSQL().storable_text(F.lit("a\0b"))), [("a␀b",)])
 
 
 def test_a_database_table_of_another_writer_is_taken_over(spark, database):
@@ -186,12 +217,12 @@ def test_the_postgresql_upsert_skips_repeats_other_loads_and_older_versions():
     table = SqlTable("sales", struct_of(year=LONG, amount=LONG, **{ROW_VERSION: STRING}), ("year",))
     with duckdb.connect() as connection:
         connection.execute(dialect.create_table(table))
-        connection.execute(dialect.create_table(dialect.staging_table(table)))
+        connection.execute(";".join(dialect.create_staging(table)))
         connection.execute("INSERT INTO sales VALUES (1, 0, '5'), (2, 0, '5'), (3, 0, NULL)")
         staged = [(1, 1, "4", 7), (2, 1, "6", 7), (3, 1, "0", 7), *[(4, 1, "1", 7)] * 2]
         connection.executemany(
             "INSERT INTO sales_staging VALUES (?, ?, ?, ?)", [*staged, (5, 1, "1", 6)]
         )
-        connection.execute(dialect.upsert(table, load_id=7))
+        connection.execute(*dialect.upsert(table, loads=range(7, 8)))
         stored = connection.execute('SELECT "year", amount FROM sales ORDER BY 1').fetchall()
     assert stored == [(1, 0), (2, 1), (3, 1), (4, 1)]

@@ -5,13 +5,20 @@ import math
 from collections import Counter, defaultdict
 
 from tests import odd_tables
-from tests.build import START, frame
+from tests.build import START, at, frame
 from tests.compare import assert_rows, rows_of
+from tillstream.analytics.delivery import unconfirmed_deliveries
+from tillstream.analytics.topic_log import gaps
 from tillstream.batch.publisher import PublishReport, publish
-from tillstream.plans.publishing import publish_transactions, republish_undelivered
+from tillstream.plans.publishing import (
+    publish_transactions,
+    publish_with_delivery_reports,
+    republish_undelivered,
+)
 from tillstream.schemas import BINARY, INT, LONG, MESSAGE, STRING, TIMESTAMP, json_name, struct_of
-from tillstream.sources.tables import OUTBOX
+from tillstream.sources.tables import OFFSET_COMMITS, OUTBOX, delivery_reports
 from tillstream.sources.topic import FolderTopic, KafkaTopic, from_kafka, to_kafka
+from tillstream.streaming.takeover import from_commits
 
 KEYED = struct_of(msg_key=STRING, msg_value=STRING)
 
@@ -82,6 +89,42 @@ def test_a_folder_topic_keeps_a_key_in_one_partition_and_in_order(spark, folder)
     assert own[0].msg_partition == own[1].msg_partition
 
 
+def test_each_partition_is_numbered_from_zero_without_gaps_across_calls(spark, folder):
+    topic = FolderTopic(spark, folder)
+    keyed = spark.range(1500, numPartitions=5).selectExpr("string(id) msg_key", "'v' msg_value")
+    topic.publish(keyed)
+    receipt = topic.publish(keyed.limit(700), after=topic.publish(keyed))
+    offsets = defaultdict(list)
+    for row in topic.read().orderBy("msg_offset").collect():
+        offsets[row.msg_partition].append(row.msg_offset)
+    assert offsets == {partition: list(range(receipt.ends[partition])) for partition in range(12)}
+    assert (sum(receipt.ends.values()), receipt.placed().count()) == (3700, 700)
+
+
+def test_each_purchase_gets_a_report_that_the_audits_confirm(spark, odd_data_dir, folder):
+    def outcome(row: dict) -> tuple:
+        amount = dict(stated_fields(row))["totalAmount"] if can_be_sent(row) else None
+        return row["transaction_id"], can_be_sent(row), amount
+
+    found = publish_with_delivery_reports(spark, odd_data_dir, folder).collect()
+    expected = Counter(map(outcome, odd_tables.outbox()))
+    assert Counter((row.sent_key, row.delivered, row.total_amount) for row in found) == expected
+    for row in found:
+        assert row.delivered == (row.msg_offset is not None) != bool(row.error_text)
+    messages = FolderTopic(spark, f"{folder}/product_transactions").read()
+    assert_rows(unconfirmed_deliveries(delivery_reports(spark, folder), messages), [])
+    assert_rows(gaps(messages), [])
+
+
+def test_kafka_seeks_to_the_latest_commits_and_reads_other_partitions_whole(spark, folder):
+    log = [("loader", "shop", 0, 90, START), ("loader", "shop", 0, 40, at(hours=1))]
+    log += [("loader", "shop", 2, 2**40, START), ("other", "shop", 1, 7, START)]
+    topic = KafkaTopic(spark, "broker.example:9092", "shop", partitions=3)
+    resumed = from_commits(topic, frame(spark, log, OFFSET_COMMITS), "loader", folder)
+    offsets = json.loads(resumed.source_options()["startingOffsets"])
+    assert offsets == {"shop": {"0": 40, "1": -2, "2": 2**40}}
+
+
 def test_kafka_is_read_from_the_earliest_offset_unless_told_otherwise(spark):
     servers = {"kafka.bootstrap.servers": "broker.example:9092"}
     topic = KafkaTopic(spark, "broker.example:9092")

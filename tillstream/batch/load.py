@@ -1,5 +1,6 @@
 """Loading archived messages in one batch. Each of these jobs can be run again after a failure."""
 
+import datetime as dt
 from collections.abc import Mapping
 from functools import partial
 
@@ -7,9 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.concurrency import run_together
-from tillstream.functions.calendar import UTC
+from tillstream.functions.calendar import UTC, micros
 from tillstream.operators.decode import try_decode
 from tillstream.operators.frames import union_all
+from tillstream.operators.offsets import end_offsets
 from tillstream.operators.totals import Level, as_sales, totals_at_all_levels
 from tillstream.operators.validate import (
     TRANSACTION_TABLE,
@@ -18,6 +20,7 @@ from tillstream.operators.validate import (
     without_accepted_bytes,
 )
 from tillstream.operators.versions import latest_versions, merge_outcome, upserted_into
+from tillstream.sinks.handover import Handover, announce_backfill, totals_path
 from tillstream.sinks.parquet_table import ParquetTable
 from tillstream.sinks.tables import KeyedTable
 from tillstream.sinks.targets import Targets, upsert_totals
@@ -44,30 +47,47 @@ def merge_messages(messages: DataFrame, table: ParquetTable, reject_table: Keyed
 
 
 def backfill(
-    stored: DataFrame, messages: DataFrame, targets: Targets, time_zone: str = UTC
+    stored: DataFrame,
+    messages: DataFrame,
+    targets: Targets,
+    folder: str,
+    time_zone: str = UTC,
+    until: dt.datetime | None = None,
 ) -> None:
-    """Rebuild all five outputs from the stored rows and the messages after them.
+    """Rebuild all five outputs from the stored rows and the messages that came before `until`.
 
-    Unlike in the stream, each transaction counts once in the totals, in its latest version.
+    Unlike in the stream, each transaction counts once in the totals, in its latest version. A
+    stream that is started in `folder` afterwards goes on from these totals with the other messages.
     """
-    outcomes = _decoded_once(messages, targets.validated)
+    spark = stored.sparkSession
+    is_taken = F.col("msg_time") < until if until else F.lit(True)
+    outcomes = _decoded_once(messages.where(is_taken), targets.validated)
+    number = announce_backfill(spark, folder)
     latest = upserted_into(stored, accepted(outcomes, TRANSACTION_TABLE))
     merged = targets.transactions.replace(latest)
 
     def replace_totals() -> None:
-        totals = materialize(totals_at_all_levels(as_sales(merged, time_zone)))
+        totals_at_all_levels(as_sales(merged, time_zone)).write.parquet(totals_path(folder, number))
+        totals = spark.read.parquet(totals_path(folder, number))
         for level, table in targets.totals.items():
             table.replace(level.rows_of(totals))
 
     run_together(
-        stored.sparkSession,
+        spark,
         {
             "rejects": partial(targets.rejects.upsert, rejects(outcomes, targets.validated)),
             "totals": replace_totals,
-            "search_index": partial(targets.index.put, merged),
+            "search_index": partial(targets.index.replace, merged, targets.rejects),
         },
     )
 
+    # Arrival times need not rise with the offsets, so a message that is left may lie below an end.
+    ends = end_offsets(outcomes)
+    left = dict(messages.where(~is_taken).groupBy("msg_partition").min("msg_offset").collect())
+    starts = {partition: min(end, left.get(partition, end)) for partition, end in ends.items()}
+    until_micros = until and micros(until.astimezone(dt.UTC) - dt.datetime.fromtimestamp(0, dt.UTC))
+    Handover(number, time_zone, starts, ends, until_micros).record(spark, folder)
+
 
 def refresh_totals(
     transactions: DataFrame, tables: Mapping[Level, ParquetTable], time_zone: str = UTC

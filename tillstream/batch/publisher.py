@@ -3,10 +3,12 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.operators.encode import unsendable_reason, with_messages
+from tillstream.schemas import POSITION
+from tillstream.sources.tables import DELIVERY_REPORTS
 from tillstream.sources.topic import Topic
 
 log = logging.getLogger(__name__)
@@ -20,24 +22,42 @@ class PublishReport:
     unsendable: int
 
 
-def publish(purchases: DataFrame, topic: Topic, unsent_path: str) -> PublishReport:
-    """Send one message per purchase. Those without a total are added to `unsent_path` instead."""
-    counts = Observation()
+def publish(
+    purchases: DataFrame, topic: Topic, unsent_path: str, reports_path: str | None = None
+) -> PublishReport:
+    """Send one message per purchase. Those without a total are added to `unsent_path` instead.
+
+    The delivery log at `reports_path`, if given, gets a report for each purchase: where its
+    message landed, or why there is none.
+    """
     judged = purchases.withColumn("reason", unsendable_reason())
-    observed = judged.observe(
-        counts,
-        F.count_if(F.isnull("reason")).alias("delivered"),
-        F.count("reason").alias("unsendable"),
-    )
-    topic.publish(with_messages(observed))
-    report = PublishReport(**counts.get)
+    unsent = judged.where(F.isnotnull("reason"))
+    receipt = topic.publish(with_messages(purchases))
+    report = PublishReport(*judged.agg(F.count_if(F.isnull("reason")), F.count("reason")).first())
     log.info("Delivered %d messages", report.delivered)
     if report.unsendable:
-        judged.where(F.isnotnull("reason")).write.mode("append").parquet(unsent_path)
+        unsent.write.mode("append").parquet(unsent_path)
         log.warning("%d purchases cannot be sent; see %s", report.unsendable, unsent_path)
+    if reports_path:
+        reports = _delivery_reports(receipt.placed(), unsent, topic.name)
+        reports.write.mode("append").parquet(reports_path)
     return report
 
 
+def with_published_amounts(reports: DataFrame, messages: DataFrame) -> DataFrame:
+    """Each report, with whether it is `delivered` and the `total_amount` found at its position."""
+    stated = F.from_json(F.col("msg_value").cast("string"), "totalAmount double")
+    amounts = messages.select(*POSITION, stated["totalAmount"].alias("total_amount"))
+    delivered = F.isnull("error_text")
+    return (
+        reports.where(delivered)
+        .join(amounts, list(POSITION), "left")
+        .unionByName(reports.where(~delivered), allowMissingColumns=True)
+        .withColumn("delivered", delivered)
+        .select("sent_key", "topic", "delivered", *POSITION, "error_text", "total_amount")
+    )
+
+
 def published(topic: Topic) -> DataFrame:
     """A topic's messages as text, with the price, total and date that each states."""
     schema = "productPrice double, totalAmount double, transactionDate string"
@@ -50,3 +70,13 @@ def published(topic: Topic) -> DataFrame:
         F.col("stated.totalAmount").alias("total_amount"),
         F.col("stated.transactionDate").alias("date_text"),
     )
+
+
+def _delivery_reports(placed: DataFrame, unsent: DataFrame, topic: str) -> DataFrame:
+    failures = unsent.select("transaction_id", "reason").toDF("sent_key", "error_text")
+    return (
+        placed.select(F.col("msg_key").cast("string").alias("sent_key"), *POSITION)
+        .unionByName(failures, allowMissingColumns=True)
+        .withColumns({"topic": F.lit(topic), "reported_at": F.current_timestamp()})
+        .select(*DELIVERY_REPORTS.names)
+    )

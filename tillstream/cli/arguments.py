@@ -12,7 +12,7 @@ from tillstream.search.browse import PAGE_SIZE
 from tillstream.search.console import NEWEST_FIRST
 from tillstream.sinks.bulk import DEFAULT_INDEX, DEFAULT_LIMITS
 from tillstream.sinks.targets import ALL_OUTPUTS
-from tillstream.sources.topic import DEFAULT_TOPIC
+from tillstream.sources.topic import DEFAULT_PARTITIONS, DEFAULT_TOPIC
 from tillstream.streaming.runner import DEFAULT_INTERVAL_SECONDS
 from tillstream.streaming.takeover import DEFAULT_GROUP
 
@@ -50,6 +50,9 @@ def _topic(parser: ArgumentParser) -> None:
     place.add_argument("--kafka", metavar="HOST:PORT", help="the bootstrap servers")
     place.add_argument("--topic-folder", metavar="PATH", help="Parquet files in place of Kafka")
     group.add_argument("--topic", default=DEFAULT_TOPIC, help="default: %(default)s")
+    group.add_argument(
+        "--partitions", type=int, default=DEFAULT_PARTITIONS, help="default: %(default)s"
+    )
     group.add_argument("--kafka-option", help="passed on to Spark's connector", **_pairs())
 
 
@@ -76,7 +79,7 @@ def _targets(parser: ArgumentParser) -> None:
         "--db-password", default=os.environ.get("PGPASSWORD"), help="default: $PGPASSWORD"
     )
     index = parser.add_argument_group("search index")
-    index.add_argument("--index-url", help="a service in place of bulk files in the folder")
+    index.add_argument("--index-url", help="a service in place of a table in the folder")
     index.add_argument("--index-name", default=DEFAULT_INDEX)
     index.add_argument("--bulk-bytes", type=int, default=DEFAULT_LIMITS.max_bytes)
     index.add_argument("--bulk-documents", type=int, default=DEFAULT_LIMITS.max_documents)
@@ -119,6 +122,7 @@ def _stored(parser: ArgumentParser) -> None:
 def _publish(parser: ArgumentParser) -> None:
     parser.add_argument("purchases", help="the waiting purchases, as Parquet")
     parser.add_argument("--unsent", required=True, help="folder for those that cannot be sent")
+    parser.add_argument("--reports", help="folder for a delivery report on each purchase")
 
 
 def _live(parser: ArgumentParser) -> None:

@@ -24,7 +24,7 @@ from tillstream.sources.topic import FolderTopic, KafkaTopic, Topic
 from tillstream.streaming import alerts, monitoring, net_sales, sales, sessions
 from tillstream.streaming.archive import archive_messages
 from tillstream.streaming.feed import FEED_TOPIC, totals_feed
-from tillstream.streaming.job import JobOptions, job_flow
+from tillstream.streaming.job import JobOptions, after_backfill, job_flow
 from tillstream.streaming.progress import log_report
 from tillstream.streaming.runner import Schedule
 from tillstream.streaming.takeover import committing, from_commits
@@ -43,10 +43,11 @@ LIVE_TABLES = {
 def stream(options: Namespace) -> None:
     """Keep the transaction table, the three totals and the search index current."""
     spark, folder = build_session(), options.folder
-    messages = _topic(spark, options).stream(spread=True)
+    topic = _topic(spark, options)
     if options.commits:
         commits = spark.read.schema(OFFSET_COMMITS).parquet(options.commits)
-        messages = from_commits(messages, commits, options.group, folder)
+        topic = from_commits(topic, commits, options.group, folder)
+    messages = after_backfill(spark, topic, folder).stream(spread=True)
     targets = open_targets(
         spark, folder, options.outputs, _database(spark, options), _index(spark, options)
     )
@@ -62,14 +63,15 @@ def backfill(options: Namespace) -> None:
     targets = open_targets(
         spark, options.folder, ALL_OUTPUTS, _database(spark, options), _index(spark, options)
     )
-    load.backfill(stored, _topic(spark, options).read(spread=True), targets, options.time_zone)
+    messages = _topic(spark, options).read(spread=True)
+    load.backfill(stored, messages, targets, options.folder, options.time_zone)
 
 
 def publish(options: Namespace) -> None:
     """Publish purchases as JSON messages keyed by transaction id."""
     spark = build_session()
     purchases = spark.read.schema(OUTBOX).parquet(options.purchases)
-    publisher.publish(purchases, _topic(spark, options), options.unsent)
+    publisher.publish(purchases, _topic(spark, options), options.unsent, options.reports)
 
 
 def live(options: Namespace) -> None:
@@ -143,8 +145,9 @@ def jobs(_: Namespace) -> None:
 
 def _topic(spark: SparkSession, options: Namespace) -> Topic:
     if options.kafka:
-        return KafkaTopic(spark, options.kafka, options.topic, dict(options.kafka_option))
-    return FolderTopic(spark, options.topic_folder, options.topic)
+        passed_on = dict(options.kafka_option)
+        return KafkaTopic(spark, options.kafka, options.topic, passed_on, options.partitions)
+    return FolderTopic(spark, options.topic_folder, options.topic, options.partitions)
 
 
 def _database(spark: SparkSession, options: Namespace) -> Database | None:

@@ -1,8 +1,13 @@
 """Read positions of consumer groups."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# An offset for each of some partitions of a topic.
+Offsets = Mapping[int, int]
+
 
 def latest_commits(commits: DataFrame) -> DataFrame:
     """The `committed_offset` in force per group and partition.
@@ -15,11 +20,17 @@ def latest_commits(commits: DataFrame) -> DataFrame:
     )
 
 
-def unread(messages: DataFrame, start_offsets: DataFrame) -> DataFrame:
-    """The messages from each partition's `committed_offset` on; all of one that has none."""
-    starts = start_offsets.select("msg_partition", "committed_offset")
-    return (
-        messages.join(starts, "msg_partition", "left")
-        .where(F.isnull("committed_offset") | (F.col("msg_offset") >= F.col("committed_offset")))
-        .select(*messages.columns)
-    )
+def end_offsets(messages: DataFrame) -> Offsets:
+    """The offset after the last message of each partition."""
+    return dict(messages.groupBy("msg_partition").agg(F.max("msg_offset") + 1).collect())
+
+
+def offset_of(offsets: Offsets) -> Column:
+    """The offset for a row's `msg_partition`, or null if there is none."""
+    pairs = ", ".join(f"{partition}L, {offset}L" for partition, offset in offsets.items())
+    return F.expr(f"cast(map({pairs}) AS map<long, long>)[msg_partition]")
+
+
+def is_unread(starts: Offsets) -> Column:
+    """True for the messages from each partition's start on, and for all of one without a start."""
+    return F.coalesce(F.col("msg_offset") >= offset_of(starts), F.lit(True))

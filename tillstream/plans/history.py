@@ -23,9 +23,10 @@ def backfill_all_outputs(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Rebuild all five outputs from the stored table and the messages, counting each id once."""
-    targets = open_targets(spark, output_folder(spark, output_dir))
+    folder = output_folder(spark, output_dir)
+    targets = open_targets(spark, folder)
     messages = tables.messages(spark, data_dir, spread=True)
-    backfill(tables.history(spark, data_dir), messages, targets)
+    backfill(tables.history(spark, data_dir), messages, targets, folder)
     return contents(targets)
 
 

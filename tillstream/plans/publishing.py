@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.analytics import delivery
-from tillstream.batch.publisher import publish, published
+from tillstream.batch.publisher import publish, published, with_published_amounts
 from tillstream.operators.encode import with_messages
 from tillstream.operators.totals import CATEGORY
 from tillstream.sinks.targets import open_targets
@@ -20,6 +20,16 @@ def publish_transactions(
     return published(_publish_outbox(spark, data_dir, output_folder(spark, output_dir)))
 
 
+def publish_with_delivery_reports(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Publish the waiting purchases, logging where each one landed or why it failed."""
+    folder = output_folder(spark, output_dir)
+    topic, log = _topic_in(spark, folder), f"{folder}/delivery_reports.parquet"
+    publish(tables.outbox(spark, data_dir, spread=True), topic, f"{folder}/unsent", log)
+    return with_published_amounts(tables.delivery_reports(spark, folder), topic.read())
+
+
 def publish_and_load_round_trip(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

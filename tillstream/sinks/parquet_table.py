@@ -6,10 +6,14 @@ the winning row per key. A folder counts once Spark has put its `_SUCCESS` file
 writes atomic without renaming or deleting anything. When folders pile up, the newer ones are
 merged into one.
 
-A table takes one writer at a time and any number of readers.
+A table takes one writing process at a time and any number of readers. Folders that a merge or a
+replacement has covered are kept for `spark.tillstream.keepCoveredSeconds`, so a read may take that
+long. After that the run that wrote them removes them.
 """
 
 import json
+import threading
+import time
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -23,6 +27,9 @@ from tillstream.schemas import BOOLEAN, LONG, struct_of, types_of
 from tillstream.sinks.tables import TableSpec
 from tillstream.storage import Location, output_folder, unique_name
 
+KEEP_COVERED_SETTING = "spark.tillstream.keepCoveredSeconds"
+
+_DEFAULT_KEEP_SECONDS = "600"
 _WRITE = "_write"
 _DELETED = "_deleted"
 _NO_BATCH = "none"
@@ -57,6 +64,8 @@ class ParquetTable:
         self._max_folders = max_folders
         self._stored = struct_of(**types_of(spec.written), **{_WRITE: LONG, _DELETED: BOOLEAN})
         self._written_here: set[_Folder] = set()
+        self._covered_since: dict[_Folder, float] = {}
+        self._writing = threading.Lock()
         definition = json.dumps({"columns": spec.written.simpleString(), "key": spec.key})
         Location(spark, f"{self.path}/_table.json").pin_text(definition)
 
@@ -67,20 +76,28 @@ class ParquetTable:
 
         A `batch_id` is committed together with the rows, for `ends_with_batch`.
         """
-        folders = self._live_folders()
-        if len(folders) >= self._max_folders:
-            self._merge_newest(folders)
-        number = _next_write(folders)
         batch = _NO_BATCH if batch_id is None else str(batch_id)
-        stamped = self._stamped(rows, number, delete_if).sortWithinPartitions(*self.spec.key)
-        self._write(stamped, number, number, batch)
+        with self._writing:
+            folders = self._live_folders()
+            self._remove_expired(folders)
+            if len(folders) >= self._max_folders:
+                self._merge_newest(folders)
+            number = _next_write(folders)
+            stamped = self._stamped(rows, number, delete_if).sortWithinPartitions(*self.spec.key)
+            self._write(stamped, number, number, batch)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make the rows the whole content of the table, and return them ready to be read again."""
-        number = _next_write(self._live_folders())
-        self._write(self._stamped(rows, number), 0, number, _NO_BATCH)
+        with self._writing:
+            folders = self._live_folders()
+            self._remove_expired(folders)
+            number = _next_write(folders)
+            self._write(self._stamped(rows, number), 0, number, _NO_BATCH)
         return self.read_versioned()
 
+    def is_empty(self) -> bool:
+        return not self._live_folders() or self.read().isEmpty()
+
     def seed(self, rows: DataFrame) -> None:
         """Give a table that has never been written its first rows; leave any other as it is."""
         if not self._live_folders():
@@ -129,16 +146,21 @@ class ParquetTable:
             return rows
         return latest_per_key(rows, self.spec.key, [*self.spec.version.names, _WRITE])
 
+    def _remove_expired(self, live: Sequence[_Folder]) -> None:
+        """Remove those of this run's own folders that have been covered for long enough."""
+        now = time.monotonic()
+        keep = float(self._spark.conf.get(KEEP_COVERED_SETTING, _DEFAULT_KEEP_SECONDS))
+        for folder in self._written_here.difference(live):
+            if now - self._covered_since.setdefault(folder, now) >= keep:
+                Location(self._spark, self._path_of(folder)).remove()
+                self._written_here.remove(folder)
+                del self._covered_since[folder]
+
     def _merge_newest(self, folders: list[_Folder]) -> None:
         """Merge from the oldest folder that is no larger than all newer ones together.
 
         A large folder is thus rewritten only when as much again has been written after it.
         """
-        # What an earlier merge made obsolete has been left for running readers until now.
-        for obsolete in self._written_here.difference(folders):
-            Location(self._spark, self._path_of(obsolete)).remove()
-            self._written_here.remove(obsolete)
-
         sizes = [Location(self._spark, self._path_of(folder)).size() for folder in folders]
         outgrown = [place for place, size in enumerate(sizes) if size <= sum(sizes[place + 1 :])]
         chosen = folders[outgrown[0] :] if outgrown else folders[-2:]

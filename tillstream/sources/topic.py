@@ -3,18 +3,22 @@
 Both kinds give rows of the message schema, so every job runs on either.
 """
 
-from collections.abc import Mapping
-from dataclasses import dataclass, field
+import json
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field, replace
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillstream.operators.frames import cached
+from tillstream.operators.offsets import Offsets, end_offsets, is_unread, offset_of
 from tillstream.schemas import MESSAGE, POSITION
 from tillstream.sources.splits import spread_if_few_splits
 from tillstream.storage import Location
 
 DEFAULT_TOPIC = "product_transactions"
+DEFAULT_PARTITIONS = 12
 
 # The columns of Spark's Kafka source, by the message column that each becomes.
 _KAFKA_COLUMNS = {
@@ -27,8 +31,8 @@ _KAFKA_COLUMNS = {
     "time_type": "timestampType",
 }
 _BROKER_TIME = 1
-# Spark never reads data from a file whose name begins with a dot.
-_NO_FILE = ".none"
+# What Spark's Kafka source takes for the earliest offset of a partition.
+_EARLIEST = -2
 # A backlog is worked off in batches of this size per core, small enough to be cached.
 _BATCH_BYTES_PER_CORE = 128 * 2**20
 _BATCH_MESSAGES_PER_CORE = 1_000_000
@@ -37,24 +41,51 @@ _BATCH_MESSAGES_PER_CORE = 1_000_000
 class Topic(Protocol):
     """A log of keyed messages."""
 
+    name: str
+
+    def starting_at(self, offsets: Offsets) -> "Topic":
+        """The same topic, read from these offsets on; other partitions are read whole."""
+
     def read(self, spread: bool = False) -> DataFrame:
         """All messages held now. `spread` asks for enough partitions to keep all cores busy."""
 
     def stream(self, spread: bool = False) -> DataFrame:
-        """The messages as a stream, from the earliest unless a checkpoint says otherwise."""
+        """The messages as a stream, from the start unless a checkpoint says otherwise."""
+
+    def publish(self, messages: DataFrame, after: "Receipt | None" = None) -> "Receipt":
+        """Append a message for each row's `msg_key` and `msg_value`.
+
+        A sole publisher can pass the receipt of its last call, so that the end need not be sought.
+        """
+
+
+@dataclass(frozen=True)
+class Receipt:
+    """The offsets at which the partitions ended after a call of `publish`, as far as known.
+
+    `placed()` gives the `msg_key` and position of each message that the call appended.
+    """
 
-    def publish(self, messages: DataFrame) -> None:
-        """Append a message for each row's `msg_key` and `msg_value`."""
+    ends: Offsets
+    placed: Callable[[], DataFrame]
 
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """A Kafka topic. Needs the `spark-sql-kafka` connector; `options` are passed on to it."""
+    """A Kafka topic. Needs the `spark-sql-kafka` connector; `options` are passed on to it.
+
+    The connector seeks to `start` only if it is told of all `partitions`, and fails otherwise.
+    """
 
     spark: SparkSession
     bootstrap_servers: str
     name: str = DEFAULT_TOPIC
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    partitions: int = DEFAULT_PARTITIONS
+    start: Offsets = field(default_factory=dict)
+
+    def starting_at(self, offsets: Offsets) -> "KafkaTopic":
+        return replace(self, start=offsets)
 
     def read(self, spread: bool = False) -> DataFrame:
         reader = self.spark.read.format("kafka").options(**self.source_options(spread))
@@ -65,8 +96,11 @@ class KafkaTopic:
         reader = self.spark.readStream.format("kafka").option("maxOffsetsPerTrigger", batch)
         return from_kafka(reader.options(**self.source_options(spread)).load())
 
-    def publish(self, messages: DataFrame) -> None:
+    def publish(self, messages: DataFrame, after: Receipt | None = None) -> Receipt:
+        """Returns once every message is acknowledged, but the connector tells no positions."""
         to_kafka(messages).write.format("kafka").options(**self.sink_options()).save()
+        unknown = [F.lit(None).cast("long").alias(name) for name in POSITION]
+        return Receipt({}, lambda: messages.select("msg_key", *unknown))
 
     def source_options(self, spread: bool = False) -> dict[str, str]:
         options = {
@@ -74,6 +108,9 @@ class KafkaTopic:
             "subscribe": self.name,
             "startingOffsets": "earliest",
         }
+        if self.start:
+            offsets = dict.fromkeys(range(self.partitions), _EARLIEST) | dict(self.start)
+            options["startingOffsets"] = json.dumps({self.name: offsets})
         if spread:
             options["minPartitions"] = str(self.spark.sparkContext.defaultParallelism)
         return {**options, **self.options}
@@ -108,23 +145,24 @@ class FolderTopic:
     """Messages in a Parquet file, or in a folder to which one publisher at a time adds files.
 
     `partitions` applies to publishing. `files_per_batch` replaces the default limit, by size, on
-    what a stream reads at once. A `paused` stream sees no files, and catches up in a later run.
+    what a stream reads at once.
     """
 
     spark: SparkSession
     path: str
     name: str = DEFAULT_TOPIC
-    partitions: int = 12
+    partitions: int = DEFAULT_PARTITIONS
     files_per_batch: int | None = None
-    paused: bool = False
+    start: Offsets = field(default_factory=dict)
+
+    def starting_at(self, offsets: Offsets) -> "FolderTopic":
+        return replace(self, start=offsets)
 
     def read(self, spread: bool = False) -> DataFrame:
         return self._messages(self.spark.read.schema(MESSAGE).parquet(self.path), spread)
 
     def stream(self, spread: bool = False) -> DataFrame:
         reader = self.spark.readStream.schema(MESSAGE)
-        if self.paused:
-            reader = reader.option("pathGlobFilter", _NO_FILE)
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         else:
@@ -132,23 +170,49 @@ class FolderTopic:
             reader = reader.option("maxBytesPerTrigger", _BATCH_BYTES_PER_CORE * cores)
         return self._messages(reader.parquet(self._stream_path()), spread)
 
-    def publish(self, messages: DataFrame) -> None:
-        """Equal keys share a partition, and offsets rise, with gaps, from call to call."""
+    def publish(self, messages: DataFrame, after: Receipt | None = None) -> Receipt:
+        """Equal keys share a partition, and each partition's offsets run from 0 without gaps."""
         Location(self.spark, self.path).make_folder()
-        highest = self.read().agg(F.max("msg_offset")).first()[0]
-        offset = F.monotonically_increasing_id() + (0 if highest is None else highest + 1)
-        routed_by = F.when(F.isnull("msg_key"), F.col("msg_offset")).otherwise(F.crc32("msg_key"))
+        starts = after.ends if after else self._end_offsets()
+        routed_by = F.crc32(F.coalesce("msg_key", "msg_value", F.lit(b"")))
+        routed = (
+            to_kafka(messages)
+            .toDF("msg_key", "msg_value")
+            .withColumn("msg_partition", routed_by % self.partitions)
+            .sortWithinPartitions("msg_partition")
+            .withColumns({"task": F.spark_partition_id(), "row": F.monotonically_increasing_id()})
+        )
+        # A task's rows for one partition are numbered consecutively, so they only need shifting.
+        runs = routed.groupBy("task", "msg_partition").agg(
+            F.min("row").alias("first_row"), F.count("*").alias("rows")
+        )
+        so_far = F.sum("rows").over(Window.partitionBy("msg_partition").orderBy("task"))
+        runs = runs.withColumn("end", F.coalesce(offset_of(starts), F.lit(0)) + so_far)
         envelope = {
-            "msg_partition": routed_by % self.partitions,
+            "msg_offset": F.col("end") - F.col("rows") + F.col("row") - F.col("first_row"),
             "topic": F.lit(self.name),
             "msg_time": F.current_timestamp(),
             "time_type": F.lit(_BROKER_TIME),
         }
-        keyed = to_kafka(messages).toDF("msg_key", "msg_value").withColumn("msg_offset", offset)
-        keyed.withColumns(envelope).select(*MESSAGE.names).write.mode("append").parquet(self.path)
+        with cached(routed), cached(runs):
+            ends = dict(runs.groupBy("msg_partition").max("end").collect())
+            placed = routed.join(runs, ["task", "msg_partition"]).withColumns(envelope)
+            placed.select(*MESSAGE.names).write.mode("append").parquet(self.path)
+
+        def appended() -> DataFrame:
+            own = self.starting_at(starts).read().where(~is_unread(ends))
+            return own.select("msg_key", *POSITION)
+
+        return Receipt({**starts, **ends}, appended)
+
+    def _end_offsets(self) -> Offsets:
+        has_files = any(Location(self.spark, self.path).data_file_sizes())
+        return end_offsets(self.starting_at({}).read()) if has_files else {}
 
     def _messages(self, rows: DataFrame, spread: bool) -> DataFrame:
         rows = rows.select(*MESSAGE.names)
+        if self.start:
+            rows = rows.where(is_unread(self.start))
         return spread_if_few_splits(rows, self.path, POSITION) if spread else rows
 
     def _stream_path(self) -> str:

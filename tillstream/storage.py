@@ -15,6 +15,7 @@ class Location:
     """A path on any file system that the session's Hadoop configuration can reach."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self._jvm = spark._jvm
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -29,7 +30,13 @@ class Location:
 
     def matches(self) -> list[str]:
         """The existing paths that this one matches as a glob pattern."""
-        return [found.getPath().toString() for found in self._files.globStatus(self._path) or []]
+        found = self._files.globStatus(self._path)
+        if found is None:
+            return []
+        # As one text, since each call into the JVM is slow.
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+        listed = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        return listed.split("\0") if listed else []
 
     def size(self) -> int:
         """The bytes in this file, or in all files below this folder."""
@@ -52,7 +59,7 @@ class Location:
         """Write a small file if it is missing, and fail if it is there with another text."""
         if not self.exists():
             self._write_text(text)
-        elif (stored := self._read_text()) != text:
+        elif (stored := self.read_text()) != text:
             raise ValueError(f"{self._path.toString()} was set up as {stored}, not as {text}")
 
     def remove(self) -> None:
@@ -61,7 +68,7 @@ class Location:
     def remove_at_exit(self) -> None:
         self._files.deleteOnExit(self._path)
 
-    def _read_text(self) -> str:
+    def read_text(self) -> str:
         stream = self._files.open(self._path)
         try:
             return bytes(stream.readAllBytes()).decode()

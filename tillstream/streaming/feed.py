@@ -25,14 +25,16 @@ def totals_feed(messages: DataFrame, feed: Topic, time_zone: str = UTC) -> Flow:
     row_key = F.coalesce(*(F.when(F.col("level") == each.name, each.key_text()) for each in LEVELS))
     sales = as_sales(counted(messages), time_zone)
     changed = totals_at_all_levels(sales).withColumn("row_key", row_key)
+    receipt = None
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        feed.publish(
-            batch.withColumn("revision", F.lit(batch_id)).select(
-                F.concat_ws("|", "level", "row_key").alias("msg_key"),
-                F.to_json(F.struct(*UPDATE.names)).alias("msg_value"),
-            )
+        # With the last receipt, only the first batch of a run has to look for the feed's end.
+        nonlocal receipt
+        updates = batch.withColumn("revision", F.lit(batch_id)).select(
+            F.concat_ws("|", "level", "row_key").alias("msg_key"),
+            F.to_json(F.struct(*UPDATE.names)).alias("msg_value"),
         )
+        receipt = feed.publish(updates, after=receipt)
 
     return Flow("totals_feed", changed, write, small_state(messages.sparkSession))
 

@@ -2,6 +2,7 @@
 
 from contextlib import suppress
 from dataclasses import replace
+from itertools import islice
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from tillstream.functions.money import total
 from tillstream.operators.frames import cached, labels
 from tillstream.sinks.targets import Targets, contents, open_targets
 from tillstream.sources.topic import FolderTopic
-from tillstream.storage import materialize
+from tillstream.storage import Location, materialize
 from tillstream.streaming.job import job_flow
 from tillstream.streaming.runner import Flow
 
@@ -22,22 +23,24 @@ class PlannedStop(Exception):
 def rehearse_restart(topic: FolderTopic, before_stop: Column, folder: str) -> DataFrame:
     """Run the main job twice in the new `folder`, and measure its targets after each run.
 
-    The first run reads the messages that meet `before_stop` and is cut off after writing its last
-    batch. The second gets that batch again, and then the other messages.
+    The messages are played into a topic of the rehearsal's own. The first run gets those that meet
+    `before_stop`, in several batches, and is cut off after writing the last. The second gets that
+    batch again, none of the finished ones, and then the other messages.
     """
-
-    def start(paused: bool) -> tuple[Flow, Targets]:
-        early = topic.stream(spread=True).where(before_stop)
-        rest = replace(topic, paused=paused).stream(spread=True).where(~before_stop)
-        targets = open_targets(topic.spark, folder)
-        return job_flow(early.unionByName(rest), targets, folder), targets
-
-    flow, targets = start(paused=True)
-    stop_after_writing(flow, topic.read().where(before_stop).count(), folder)
+    spark, messages, played = topic.spark, topic.read(spread=True), f"{folder}/topic"
+    messages.where(before_stop).write.parquet(played)
+    cores = spark.sparkContext.defaultParallelism
+    files = len(list(islice(Location(spark, played).data_file_sizes(), 2 * cores)))
+    first_source = FolderTopic(spark, played, files_per_batch=max(-(-files // 2), 1))
+
+    targets = open_targets(spark, folder)
+    flow = job_flow(first_source.stream(), targets, folder)
+    stop_after_writing(flow, first_source.read().count(), folder)
     stopped = materialize(_measure(targets, "stopped"))
 
-    flow, targets = start(paused=False)
-    flow.run(folder)
+    messages.where(~before_stop).write.mode("append").parquet(played)
+    targets = open_targets(spark, folder)
+    job_flow(FolderTopic(spark, played).stream(), targets, folder).run(folder)
     return stopped.unionByName(_measure(targets, "resumed"))
 
 

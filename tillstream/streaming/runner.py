@@ -1,7 +1,7 @@
 """Starting, watching and stopping a streaming query."""
 
 import threading
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass, field
 from functools import partial
@@ -14,10 +14,10 @@ from tillstream.concurrency import run_together
 from tillstream.operators.frames import cached
 from tillstream.session import overridden, shuffle_partitions
 from tillstream.sinks.tables import KeyedTable
-from tillstream.storage import Location
 from tillstream.streaming.progress import BatchReport, ProgressListener
 
 DEFAULT_INTERVAL_SECONDS = 1.0
+PLAIN_CHECKPOINTS_SETTING = "spark.tillstream.plainCheckpointFiles"
 # For state that grows with the number of transactions and must not live on the heap.
 LARGE_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -37,9 +37,10 @@ _EVERY_QUERY = {
     # Each query would otherwise start Python workers of its own on every executor.
     "spark.sql.artifact.isolation.enabled": "false",
 }
-# On a mounted file system Hadoop keeps checksums itself and a plain rename is atomic, whereas
-# Spark's default way of writing a checkpoint file starts several processes there.
-_MOUNTED_CHECKPOINTS = {
+# On a local disk Hadoop keeps checksums itself and a plain rename is atomic, whereas Spark's
+# default way of writing a checkpoint file starts several processes there. The setting above opts
+# for this.
+_PLAIN_CHECKPOINTS = {
     "spark.sql.streaming.checkpointFileManagerClass": (
         "org.apache.spark.sql.execution.streaming.checkpointing"
         ".FileSystemBasedCheckpointFileManager"
@@ -66,13 +67,15 @@ class Flow:
     """One streaming query: `write(batch, batch_id)` receives the new or changed `rows`.
 
     After a stop the last batch may be delivered again, so `write` must be safe to repeat.
-    `settings` are session settings that hold for this query alone.
+    `settings` are session settings that hold for this query alone. `lookups` are tables that
+    every batch reads, and which stay on the executors while the flow runs.
     """
 
     name: str
     rows: DataFrame
     write: Callable[[DataFrame, int], None]
     settings: Mapping[str, str] = field(default_factory=dict)
+    lookups: Sequence[DataFrame] = ()
 
     def run(self, folder: str, schedule: Schedule | None = None) -> None:
         """Start or resume from the checkpoint in `folder`. A failed write raises its own error."""
@@ -86,9 +89,13 @@ class Flow:
                 failures.append(error)
                 raise RuntimeError(f"Could not write batch {batch_id}") from None
 
+        spark = self.rows.sparkSession
         writer = self.rows.writeStream.outputMode("update").foreachBatch(write)
         try:
-            run_query(self.rows.sparkSession, writer, self.name, folder, schedule, self.settings)
+            with ExitStack() as held:
+                for lookup in self.lookups:
+                    held.enter_context(cached(lookup)).count()
+                run_query(spark, writer, self.name, folder, schedule, self.settings)
         except StreamingQueryException:
             if failures:
                 raise failures[0] from failures[0].__cause__
@@ -97,15 +104,19 @@ class Flow:
 
 @dataclass(frozen=True)
 class LiveTable:
-    """A table together with the flow that keeps it, and its side outputs, current."""
+    """A table together with the flow that keeps it, and its side outputs, current.
+
+    `bookkeeping` names the columns that only the flow has a use for.
+    """
 
     table: KeyedTable
     flow: Flow
+    bookkeeping: Sequence[str] = ()
 
     def run(self, folder: str, schedule: Schedule | None = None) -> DataFrame:
         """Run the flow with its checkpoint in `folder`, then read the table."""
         self.flow.run(folder, schedule)
-        return self.table.read()
+        return self.table.read().drop(*self.bookkeeping)
 
 
 def upserted(
@@ -150,7 +161,8 @@ def run_query(
         writer = writer.trigger(processingTime=f"{schedule.interval_seconds:.3f} seconds")
     else:
         writer = writer.trigger(availableNow=True)
-    for_folder = _MOUNTED_CHECKPOINTS if Location(spark, folder).is_mounted() else {}
+    plain = spark.conf.get(PLAIN_CHECKPOINTS_SETTING, "false").lower() == "true"
+    for_folder = _PLAIN_CHECKPOINTS if plain else {}
     listener = ProgressListener(name, schedule.on_batch) if schedule.on_batch else None
 
     with ExitStack() as cleanup:

@@ -13,12 +13,13 @@ from tillstream.functions.calendar import day_of
 from tillstream.functions.money import total
 from tillstream.operators.decode import try_decode
 from tillstream.operators.frames import cached
-from tillstream.operators.offsets import latest_commits, unread
+from tillstream.operators.offsets import latest_commits
 from tillstream.operators.totals import CATEGORY, as_sales
 from tillstream.operators.validate import TOTALS, counted, is_accepted
 from tillstream.schemas import BOOLEAN, LONG, STRING, TIMESTAMP, struct_of
 from tillstream.sinks.parquet_table import ParquetTable
 from tillstream.sinks.tables import SALES_PER_CATEGORY, SALES_PER_DAY, TableSpec
+from tillstream.sources.topic import Topic
 from tillstream.streaming.runner import Flow, LiveTable, small_state
 
 DEFAULT_GROUP = "sales-loader"
@@ -36,11 +37,11 @@ OVERWRITTEN_DAYS = SALES_PER_DAY.with_columns(written=BOOLEAN)
 CONTINUED_TOTALS = SALES_PER_CATEGORY.with_columns(new_messages=LONG)
 
 
-def from_commits(messages: DataFrame, commits: DataFrame, group: str, folder: str) -> DataFrame:
-    """The messages that `group` had not read when the job in `folder` first started."""
-    starts = ParquetTable(messages.sparkSession, folder, START_OFFSETS)
+def from_commits(topic: Topic, commits: DataFrame, group: str, folder: str) -> Topic:
+    """The topic from the offsets that `group` had committed when the job in `folder` first ran."""
+    starts = ParquetTable(commits.sparkSession, folder, START_OFFSETS)
     starts.seed(latest_commits(commits.where(F.col("consumer_group") == group)))
-    return unread(messages, starts.read())
+    return topic.starting_at(dict(starts.read().drop("consumer_group").collect()))
 
 
 def committing(flow: Flow, group: str, folder: str) -> Flow:
