@@ -5,9 +5,10 @@ from pathlib import Path
 
 import pytest
 
-from tests.build import DAY_1, DAY_2, START, at, frame, message, payload
+from tests.build import DAY_1, DAY_2, START, at, frame, history, message, payload, purchase
 from tests.compare import STATEMENTS, assert_rows, query_tables, rows_of
 from tillstream.analytics.prices import usual_prices
+from tillstream.analytics.topic_log import gaps
 from tillstream.sinks.parquet_table import ParquetTable
 from tillstream.sources import tables
 from tillstream.sources.topic import FolderTopic
@@ -21,14 +22,14 @@ from tillstream.streaming.sessions import customer_sessions
 @pytest.fixture
 def live_tables(spark, odd_data_dir, folder):
     """By the name of its SQL statement, each live table over a stream of several batches."""
-    messages = replace(tables.topic(spark, odd_data_dir), files_per_batch=1).stream()
-    group = takeover.DEFAULT_GROUP
+    topic = replace(tables.topic(spark, odd_data_dir), files_per_batch=1)
+    messages, group = topic.stream(), takeover.DEFAULT_GROUP
 
     def table(read):
         return read(spark, odd_data_dir)
 
     def unread():
-        return takeover.from_commits(messages, table(tables.offset_commits), group, folder)
+        return takeover.from_commits(topic, table(tables.offset_commits), group, folder).stream()
 
     return {
         "stream_topic_health": lambda: topic_health(messages, folder),
@@ -39,7 +40,7 @@ def live_tables(spark, odd_data_dir, folder):
         "stream_customer_sessions": lambda: customer_sessions(messages, folder),
         "stream_velocity_alerts": lambda: alerts.velocity_alerts(messages, folder),
         "stream_price_check": lambda: alerts.price_alerts(
-            messages, usual_prices(table(tables.history)), folder
+            messages, usual_prices(table(tables.history)), folder, best_sellers=2
         ),
         "stream_resume_from_commits": lambda: takeover.overwrite_day_totals(
             unread(), table(tables.stored_day_totals), group, folder
@@ -73,6 +74,90 @@ def test_batch_borders_and_a_replay_change_nothing(live_tables, odd_data_dir, fo
     assert_rows(result.select(*expected.column_names), rows_of(expected))
 
 
+@pytest.fixture
+def rows_read(monkeypatch, folder):
+    """Run a live table, and tell how many stored rows each batch asks for."""
+
+    def run(live):
+        counts, read = [], ParquetTable.read_versioned
+
+        def counted(table, matching=None):
+            rows = read(table, matching)
+            counts[-1] += rows.count()
+            return rows
+
+        def write(batch, batch_id):
+            counts.append(0)
+            live.flow.write(batch, batch_id)
+
+        with monkeypatch.context() as patch:
+            patch.setattr(ParquetTable, "read_versioned", counted)
+            replace(live.flow, write=write).run(folder)
+        return counts
+
+    return run
+
+
+@pytest.mark.parametrize("define", [customer_sessions, net_sales])
+def test_a_customer_who_never_pauses_costs_the_same_in_each_batch(inbox, folder, rows_read, define):
+    for batch in range(5):
+        minutes = range(100 * batch, 100 * batch + 100)
+        inbox.add(*(payload(f"t{n}", transaction_date=at(minutes=n)) for n in minutes))
+    live = define(inbox.stream(), folder)
+    assert rows_read(live) == [0, 1, 1, 1, 1]
+    assert_rows(live.table.read().select("transactions"), [(500,)])
+
+
+def test_top_products_reread_a_day_only_after_a_leader_fell(inbox, folder, monkeypatch):
+    reread, among_days_of = [], sales.among_days_of
+
+    def watched(days, column):
+        reread.append(days.count())
+        return among_days_of(days, column)
+
+    monkeypatch.setattr(sales, "among_days_of", watched)
+    for units in ({"a": 9, "b": 4, "c": 3}, {"c": 2}, {"a": -1}, {"c": -2}):
+        inbox.add(*(payload(product_id=name, product_quantity=n) for name, n in units.items()))
+    result = sales.top_products(inbox.stream(), folder, count=2).run(folder)
+    assert reread == [0, 0, 0, 1]
+    assert_rows(result, [(DAY_1, 1, "a", 8), (DAY_1, 2, "b", 4)])
+
+
+def test_the_usual_prices_are_read_once_per_run(spark, inbox, folder):
+    stored = [purchase(product_id=name, product_price=1.0) for name in "aaaabbb"]
+    for _ in range(2):
+        inbox.add(*(payload(product_id=name) for name in "abc"))
+    usual = usual_prices(history(spark, stored))
+    live = alerts.price_alerts(inbox.stream(), usual, folder, best_sellers=1)
+
+    def write(batch, batch_id):
+        # The files are corrupted on purpose, so that reading them again would fail.
+        for file in Path(folder).glob("usual_prices/*/part-*"):
+            file.write_bytes(b"")
+        live.flow.write(batch, batch_id)
+
+    replace(live.flow, write=write).run(folder)
+    assert_rows(live.table.read().select("product_id"), [("a",), ("b",)] * 2)
+
+
+def test_the_feed_looks_for_its_end_once_and_leaves_no_gaps(spark, inbox, folder, monkeypatch):
+    updates, searches, search = FolderTopic(spark, f"{folder}/feed"), [], FolderTopic._end_offsets
+    monkeypatch.setattr(FolderTopic, "_end_offsets", lambda it: searches.append(it) or search(it))
+    for _ in range(3):
+        inbox.add(payload())
+    feed.totals_feed(inbox.stream(), updates).run(folder)
+    assert (len(searches), updates.read().count()) == (1, 9)
+    assert_rows(gaps(updates.read()), [])
+
+
+def test_huge_amounts_that_are_taken_back_leave_at_most_their_rounding_error(inbox, folder):
+    inbox.add(payload("t1", total_amount=9e17), payload("t2", total_amount=0.01))
+    inbox.add(*(payload(f"{n}", total_amount=n, product_category="huge") for n in (1e30, 1.1e18)))
+    inbox.add(payload("t1", total_amount=0), payload("1e+30", product_category=None))
+    totals = {row[1]: row[3] for row in rows_of(net_sales(inbox.stream(), folder).run(folder))}
+    assert totals == {"kitchen": 0.01, "huge": pytest.approx(1.1e18, abs=1e30 * 2**-52)}
+
+
 def test_a_correction_takes_its_amount_back_and_empties_its_pair(inbox, folder):
     inbox.add(payload("t1", product_category="toys"), payload("t2", total_amount=1e300))
     inbox.add(payload("t1", total_amount=0.1), payload("t2", total_amount=0.025))
@@ -109,7 +194,7 @@ def test_a_takeover_records_the_offsets_that_it_has_reached(spark, inbox, folder
     rewound = [("loader", "shop", 0, 3, START), ("loader", "shop", 0, 1, at(hours=1))]
     commits = frame(spark, rewound, tables.OFFSET_COMMITS)
     stored = frame(spark, [(DAY_1, 99.0), (DAY_2, None)], tables.DAY_TOTALS)
-    unread = takeover.from_commits(inbox.stream(), commits, "loader", folder)
+    unread = takeover.from_commits(inbox.topic, commits, "loader", folder).stream()
     days = takeover.overwrite_day_totals(unread, stored, "loader", folder).run(folder)
     assert_rows(days, [(DAY_1, 20.0, True), (DAY_2, None, False)])
     reached = ParquetTable(spark, folder, takeover.OFFSETS_REACHED).read()

@@ -15,7 +15,7 @@ _OFFER = ("product_id", "currency")
 
 
 def usual_prices(transactions: DataFrame, min_sales: int = 3) -> DataFrame:
-    """The exact lower median price of each product and currency with at least `min_sales`."""
+    """The exact lower median price and the `sales` per product and currency with `min_sales`."""
     counts = materialize(_priced(transactions).groupBy(*_OFFER, "product_price").count())
     sales = counts.groupBy(*_OFFER).agg(F.sum("count").alias("sales"))
     ascending = OrderedGroups(counts, _OFFER, ["product_price"])
@@ -23,7 +23,7 @@ def usual_prices(transactions: DataFrame, min_sales: int = 3) -> DataFrame:
         join_summary(ascending.with_running_sum(counts, "so_far", F.col("count")), sales, _OFFER)
         .where((F.col("sales") >= min_sales) & (2 * F.col("so_far") >= F.col("sales")))
         .where(2 * (F.col("so_far") - F.col("count")) < F.col("sales"))
-        .select(*_OFFER, F.col("product_price").alias("usual_price"))
+        .select(*_OFFER, F.col("product_price").alias("usual_price"), "sales")
     )
 
 

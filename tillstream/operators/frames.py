@@ -38,13 +38,16 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def among_days_of(rows: DataFrame, column: str) -> Column:
-    """True where `column` holds one of the dates that it has in `rows`.
+def among_days_of(rows: DataFrame, column: str, max_days: int = 1000) -> Column:
+    """True at least where `column` holds one of the dates that it has in `rows`.
 
-    The calendar bounds their number, and as literals they reach the scan.
+    As literals, the dates reach the scan. With more than `max_days` of them, every date passes.
     """
-    days = [f"DATE '{day}'" for (day,) in rows.select(column).dropna().distinct().collect()]
-    return F.expr(f"{column} IN ({', '.join(days)})") if days else F.lit(False)
+    found = rows.select(column).dropna().distinct().orderBy(column).take(max_days + 1)
+    if not 0 < len(found) <= max_days:
+        return F.lit(bool(found))
+    days = ", ".join(f"DATE '{day}'" for (day,) in found)
+    return F.expr(f"{column} IN ({days})")
 
 
 def drop_nearby_copies(rows: DataFrame) -> DataFrame:

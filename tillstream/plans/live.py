@@ -29,8 +29,7 @@ def stream_sales_latest_version(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Keep category totals in which resends count once and corrections replace."""
-    totals = _caught_up(net_sales, spark, data_dir, output_dir)
-    return totals.select("transaction_date", "category", "transactions", "total_sales")
+    return _caught_up(net_sales, spark, data_dir, output_dir)
 
 
 def stream_sliding_sales(

@@ -1,6 +1,7 @@
 """Alerts raised from the stream: bursts of purchases, and prices far from the usual one."""
 
 import datetime as dt
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from tillstream.functions.logic import present
 from tillstream.operators.decode import decode
 from tillstream.operators.frames import drop_nearby_copies
 from tillstream.schemas import DOUBLE, LONG, POSITION, STRING, TIMESTAMP, struct_of
+from tillstream.session import shuffle_partitions
 from tillstream.sinks.parquet_table import ParquetTable
 from tillstream.sinks.tables import TableSpec
 from tillstream.streaming.runner import LARGE_STATE, LiveTable, upserted
@@ -29,7 +31,7 @@ VELOCITY_ALERTS = TableSpec(
 )
 USUAL_PRICES = TableSpec(
     "usual_prices",
-    struct_of(product_id=STRING, currency=STRING, usual_price=DOUBLE),
+    struct_of(product_id=STRING, currency=STRING, usual_price=DOUBLE, sales=LONG),
     ("product_id", "currency"),
 )
 PRICE_ALERTS = TableSpec(
@@ -79,22 +81,37 @@ def velocity_alerts(
 
 
 def price_alerts(
-    messages: DataFrame, usual_prices: DataFrame, folder: str, factor: float = 3
+    messages: DataFrame,
+    usual_prices: DataFrame,
+    folder: str,
+    factor: float = 3,
+    best_sellers: int = 10_000,
 ) -> LiveTable:
     """The messages whose price is off by more than `factor` from the usual one, either way.
 
-    The usual prices are copied into `folder` on the first start and stay fixed from then on.
+    The usual prices are copied into `folder` on the first start and stay fixed from then on. Those
+    of so many `best_sellers`, which would swamp a task, are broadcast. All of them stay on the
+    executors, partitioned by their key, so a batch neither reads nor shuffles them.
     """
-    spark = messages.sparkSession
+    spark, key = messages.sparkSession, list(USUAL_PRICES.key)
     usual = ParquetTable(spark, folder, USUAL_PRICES)
     usual.seed(usual_prices)
     table = ParquetTable(spark, folder, PRICE_ALERTS)
-    price, usual_price = F.col("product_price"), F.col("usual_price")
+    hot = usual.read().orderBy(F.desc("sales"), *key).limit(best_sellers).drop("sales")
+    partitioned = usual.read().drop("sales").repartition(shuffle_partitions(spark), *key)
+    partitioned = partitioned.sortWithinPartitions(*key)
+
+    # A message that has its price already is scattered by its offset in the second join.
+    sought = F.when(F.isnull("hot_price"), F.col("product_id"))
+    price, usual_price = F.col("product_price"), F.coalesce("hot_price", "usual_price")
     finding = F.when(price > factor * usual_price, "high").when(factor * price < usual_price, "low")
     alerts = (
-        decode(messages, ["transaction_id", *USUAL_PRICES.key])
-        .join(usual.read(), list(USUAL_PRICES.key))
-        .withColumn("finding", finding)
+        decode(messages, ["transaction_id", *key])
+        .where(present(*key))
+        .join(F.broadcast(hot.withColumnRenamed("usual_price", "hot_price")), key, "left")
+        .withColumn("sought", F.coalesce(sought, F.col("msg_offset").cast("string")))
+        .join(partitioned.withColumnRenamed("product_id", "sought"), ["sought", "currency"], "left")
+        .withColumns({"usual_price": usual_price, "finding": finding})
         .where(F.isnotnull("finding"))
     )
-    return upserted(alerts, table)
+    return LiveTable(table, replace(upserted(alerts, table).flow, lookups=(hot, partitioned)))

@@ -1,24 +1,28 @@
 """Category totals in which each transaction counts once, in its latest version.
 
-A streaming aggregate cannot take an amount back, so the counted version of each id is kept in a
-narrow table. A batch subtracts the versions it supersedes and adds its own.
+A streaming aggregate cannot take an amount back. So the counted version of each id is kept in the
+state store, and a later version yields a debit for the old one and a credit for itself. The work of
+a batch depends on its own ids alone, however many have gone before.
 """
 
+from collections.abc import Iterator
+
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import DecimalType
 
 from tillstream.functions.calendar import day_of
 from tillstream.functions.logic import present
-from tillstream.functions.ordering import arrival
-from tillstream.operators.frames import cached
+from tillstream.functions.ordering import sortable_text
 from tillstream.operators.totals import CATEGORY
 from tillstream.operators.validate import storable
-from tillstream.operators.versions import latest_versions
 from tillstream.schemas import ARRIVAL, DATE, DOUBLE, LONG, STRING, struct_of
 from tillstream.sinks.parquet_table import ParquetTable
 from tillstream.sinks.tables import TableSpec
-from tillstream.streaming.runner import Flow, LiveTable
+from tillstream.streaming.runner import LARGE_STATE, Flow, LiveTable
 from tillstream.streaming.sums import added
 
 # Sums are decimal, so that an amount which is taken back leaves no trace. Amounts too large for
@@ -26,12 +30,6 @@ from tillstream.streaming.sums import added
 _EXACT = DecimalType(38, 8)
 _LARGEST_EXACT_AMOUNT = 1e18
 
-COUNTED_VERSIONS = TableSpec(
-    "counted_versions",
-    struct_of(transaction_id=STRING, transaction_date=DATE, category=STRING, total_amount=DOUBLE),
-    ("transaction_id",),
-    version=ARRIVAL,
-)
 NET_SALES = TableSpec(
     "net_sales",
     struct_of(
@@ -45,51 +43,80 @@ NET_SALES = TableSpec(
     CATEGORY.key,
 )
 _SUMS = ("transactions", "exact_sum", "outsized_sum")
+# A version travels as one JSON text that starts with its arrival, so the latest is the greatest.
+_VERSION = "arrival string, day int, category string, amount double"
 
 
 def net_sales(messages: DataFrame, folder: str) -> LiveTable:
     """Totals that always agree with the transaction table; an emptied pair loses its row.
 
-    The tables in `folder` are the state of this flow and belong to one checkpoint.
+    Amounts below 1e18 are summed exactly to eight decimals. Larger ones are summed as doubles, so
+    several of those in one total may leave a rounding residue when they are taken back. The table
+    in `folder` belongs to this flow's checkpoint.
     """
-    spark = messages.sparkSession
-    versions = ParquetTable(spark, folder, COUNTED_VERSIONS)
-    totals = ParquetTable(spark, folder, NET_SALES)
-    rows = storable(messages).withColumns(
-        {"transaction_date": day_of("transaction_date"), "category": F.col("product_category")}
+    totals = ParquetTable(messages.sparkSession, folder, NET_SALES)
+    version = F.struct(
+        sortable_text(ARRIVAL).alias("arrival"),
+        F.unix_date(day_of("transaction_date")).alias("day"),
+        F.col("product_category").alias("category"),
+        F.col("total_amount").alias("amount"),
+    )
+    versions = storable(messages).select("transaction_id", F.to_json(version).alias("version"))
+    changes = (
+        versions.mapInArrow(_latest_nearby, versions.schema)
+        .groupBy("transaction_id")
+        .applyInPandasWithState(
+            _replace_counted,
+            "credit string, debit string",
+            "version string",
+            "update",
+            GroupStateTimeout.NoTimeout,
+        )
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        # The totals are written first: until they are, the versions still show the state before.
-        with cached(latest_versions(batch)) as fresh:
-            if not totals.ends_with_batch(batch_id):
-                known = versions.read_versioned(matching=fresh.select("transaction_id"))
-                sums = added(totals.read(), _bookings(known, fresh), CATEGORY.key, _SUMS)
-                updated = sums.withColumn("total_sales", _in_cents())
-                totals.upsert(updated, delete_if=F.col("transactions") == 0, batch_id=batch_id)
-            versions.upsert(fresh)
-
-    flow = Flow(totals.spec.name, rows.select(*COUNTED_VERSIONS.written.names), write)
-    return LiveTable(totals, flow)
-
-
-def _bookings(known: DataFrame, fresh: DataFrame) -> DataFrame:
-    """A credit for each fresh version that is the latest, and a debit for the one it replaces."""
-
-    def entries(versions: DataFrame, name: str, sign: int) -> DataFrame:
-        signed = (F.col("total_amount") * sign).alias("amount")
-        entry = F.struct(*CATEGORY.key, F.lit(sign).alias("transactions"), signed)
-        return versions.select("transaction_id", entry.alias(name), arrival().alias(f"{name}_at"))
-
+        if totals.ends_with_batch(batch_id):
+            # The totals have this batch already, but the state store has yet to see it.
+            batch.count()
+            return
+        sums = added(totals.read(), _bookings(batch), CATEGORY.key, _SUMS)
+        updated = sums.withColumn("total_sales", _in_cents())
+        totals.upsert(updated, delete_if=F.col("transactions") == 0, batch_id=batch_id)
+
+    flow = Flow(totals.spec.name, changes, write, LARGE_STATE)
+    return LiveTable(totals, flow, bookkeeping=["exact_sum", "outsized_sum"])
+
+
+def _latest_nearby(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Keep one version per id and Arrow batch, so that a hot id is thinned before the shuffle."""
+    for batch in batches:
+        by_id = pa.table(batch).group_by("transaction_id", use_threads=False)
+        latest = by_id.aggregate([("version", "max")]).select(["transaction_id", "version_max"])
+        yield from latest.rename_columns(batch.schema.names).to_batches()
+
+
+def _replace_counted(
+    _: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
+    latest = max(max(part["version"].to_numpy()) for part in arrivals)
+    (counted,) = state.getOption or (None,)
+    if counted is None or counted < latest:
+        state.update((latest,))
+        yield pd.DataFrame({"credit": [latest], "debit": [counted]})
+
+
+def _bookings(changes: DataFrame) -> DataFrame:
+    """What each `credit` adds to the sums of its day and category, and each `debit` takes off."""
+    entries = F.stack(F.lit(2), "credit", F.lit(1), "debit", F.lit(-1))
+    signed = F.col("amount") * F.col("transactions")
     fits = F.abs("amount") < _LARGEST_EXACT_AMOUNT
     return (
-        entries(fresh, "credit", 1)
-        .join(entries(known, "debit", -1), "transaction_id", "left")
-        .where(F.isnull("debit") | (F.col("debit_at") < F.col("credit_at")))
-        .select(F.inline(F.array("credit", "debit")))
+        changes.select(entries.alias("version", "transactions"))
+        .select("transactions", F.inline(F.array(F.from_json("version", _VERSION))))
+        .withColumn("transaction_date", F.date_from_unix_date("day"))
         .where(present(*CATEGORY.key))
-        .withColumn("exact_sum", F.when(fits, F.col("amount")).otherwise(0).cast(_EXACT))
-        .withColumn("outsized_sum", F.when(fits, 0.0).otherwise(F.col("amount")))
+        .withColumn("exact_sum", F.when(fits, signed).otherwise(0).cast(_EXACT))
+        .withColumn("outsized_sum", F.when(fits, 0.0).otherwise(signed))
     )
 
 

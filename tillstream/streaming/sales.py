@@ -78,8 +78,9 @@ def sliding_sales(
 def top_products(messages: DataFrame, folder: str, count: int = 10) -> LiveTable:
     """Each day's best-selling products by units.
 
-    A refund can drop a leader behind a product that the batch does not mention. So the units of
-    all products are kept in a table, from which the days that changed are ranked afresh.
+    A batch ranks only the products that it changed and those already listed. But a refund can
+    drop a leader behind a product that is neither. So the units of all products are also kept in a
+    table, from which just the days on which that may have happened are ranked afresh.
     """
     spark = messages.sparkSession
     units = ParquetTable(spark, folder, PRODUCT_UNITS)
@@ -94,10 +95,13 @@ def top_products(messages: DataFrame, folder: str, count: int = 10) -> LiveTable
     def write(batch: DataFrame, _: int) -> None:
         with cached(batch):
             units.upsert(batch)
-            changed = among_days_of(batch, "transaction_date")
-        contenders = units.read().where(changed)
-        order = [F.desc("units"), "product_id"]
-        lists.upsert(top_per_group(contenders, ["transaction_date"], order, count))
+            listed = lists.read_versioned(matching=batch.select("transaction_date").distinct())
+            with cached(_with_listed(batch, listed)) as known:
+                shaken = among_days_of(_fallen_out(known), "transaction_date")
+                contenders = known.where(~shaken).select(*PRODUCT_UNITS.columns.names)
+                contenders = contenders.unionByName(units.read().where(shaken))
+                order = [F.desc("units"), "product_id"]
+                lists.upsert(top_per_group(contenders, ["transaction_date"], order, count))
 
     return LiveTable(lists, Flow(lists.spec.name, changed_units, write, LARGE_STATE))
 
@@ -126,6 +130,20 @@ def closed_days(messages: DataFrame, folder: str, grace: dt.timedelta = DAY) ->
     return LiveTable(days, Flow(days.spec.name, sales, write))
 
 
+def _with_listed(changed: DataFrame, listed: DataFrame) -> DataFrame:
+    """The current `units` of the changed and the listed products, with any `listed_units`."""
+    before = listed.withColumnRenamed("units", "listed_units")
+    joined = changed.join(before, list(PRODUCT_UNITS.key), "full")
+    return joined.withColumn("units", F.coalesce("units", "listed_units"))
+
+
+def _fallen_out(known: DataFrame) -> DataFrame:
+    """The days on which a listed product has fallen to the units of the list's last, or below."""
+    fallen_to = F.when(F.col("units") < F.col("listed_units"), F.col("units"))
+    reaches_end = F.min(fallen_to) <= F.min("listed_units")
+    return known.groupBy("transaction_date").agg(reaches_end.alias("shaken")).where("shaken")
+
+
 def _split_by_lateness(sales: DataFrame) -> DataFrame:
     return sales.groupBy("transaction_date").agg(
         total(where=~F.col("late")).alias("closed_sales"),

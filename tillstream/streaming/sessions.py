@@ -4,6 +4,11 @@ Spark's `session_window` would drop late purchases behind its watermark, cannot
 ids, and sorts all purchases of a customer in one task. Here purchases are first reduced to time
 slots as long as the gap. Two purchases in one slot always share a session, so sessions follow
 from the slots' first and last moments, of which even the busiest customer has 48 a day.
+
+No purchase is ever read again. The state store tells which ids are new to a slot, and a session
+keeps the number of these `visits`, which adds up when sessions are united. Only a correction can
+put an id into a second slot. Such repeats are listed apart, and those within a session are taken
+off.
 """
 
 import datetime as dt
@@ -11,29 +16,34 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstream.functions.calendar import day_of, micros, micros_between, slot_number
+from tillstream.functions.calendar import micros, micros_between, slot_number
 from tillstream.functions.logic import present
 from tillstream.operators.decode import decode
-from tillstream.operators.frames import among_days_of, cached
-from tillstream.operators.joins import join_summary
-from tillstream.schemas import DATE, LONG, STRING, TIMESTAMP, struct_of
+from tillstream.operators.frames import cached, drop_nearby_copies
+from tillstream.schemas import LONG, STRING, TIMESTAMP, struct_of
 from tillstream.sinks.parquet_table import ParquetTable
 from tillstream.sinks.tables import TableSpec
-from tillstream.streaming.runner import Flow, LiveTable
+from tillstream.streaming.runner import LARGE_STATE, Flow, LiveTable
 
 SESSION_GAP = dt.timedelta(minutes=30)
 
-_PURCHASE = struct_of(
-    day=DATE, customer_id=STRING, transaction_date=TIMESTAMP, transaction_id=STRING
-)
-PURCHASES = TableSpec("session_purchases", _PURCHASE, tuple(_PURCHASE.names))
 SESSIONS = TableSpec(
     "sessions",
     struct_of(
-        customer_id=STRING, session_start=TIMESTAMP, session_end=TIMESTAMP, transactions=LONG
+        customer_id=STRING,
+        session_start=TIMESTAMP,
+        session_end=TIMESTAMP,
+        transactions=LONG,
+        visits=LONG,
     ),
     ("customer_id", "session_start"),
 )
+# Each slot of an id but its first, with the id's slot before it.
+REPEATS = TableSpec(
+    "session_repeats",
+    struct_of(customer_id=STRING, transaction_id=STRING, slot=LONG, earlier_slot=LONG),
+    ("customer_id", "transaction_id", "slot"),
+)
 
 
 def customer_sessions(
@@ -44,72 +54,117 @@ def customer_sessions(
     A batch rewrites the sessions it touches and deletes those that were absorbed by another.
     """
     spark = messages.sparkSession
-    purchases = ParquetTable(spark, folder, PURCHASES)
     sessions = ParquetTable(spark, folder, SESSIONS)
-    rows = (
+    repeats = ParquetTable(spark, folder, REPEATS)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            repeats.upsert(_repeats(batch))
+            if sessions.ends_with_batch(batch_id):
+                return
+            customers = batch.select("customer_id").distinct()
+            known = sessions.read_versioned(customers), repeats.read_versioned(customers)
+            changes = _with_absorbed(_touched_sessions(*known, batch, gap))
+            sessions.upsert(changes, delete_if=F.col("absorbed"), batch_id=batch_id)
+
+    flow = Flow(sessions.spec.name, _news(messages, gap), write, LARGE_STATE)
+    return LiveTable(sessions, flow, bookkeeping=["visits"])
+
+
+def _news(messages: DataFrame, gap: dt.timedelta) -> DataFrame:
+    """What a batch changes, in rows of two kinds.
+
+    A row with a `slot` has the `first` and `last` moment in it. A row with a `transaction_id` has
+    all `slots` of that id, and those that are `new_slots`.
+    """
+    either = F.stack(F.lit(2), "transaction_id", F.lit(None), F.lit(None), "transaction_date")
+    facts = (
         decode(messages, ["transaction_id", "customer_id"])
         .where(present("transaction_id", "customer_id", "transaction_date"))
-        .withColumn("day", day_of("transaction_date"))
-        .select(*_PURCHASE.names)
+        .select(
+            "customer_id",
+            slot_number("transaction_date", gap).alias("number"),
+            either.alias("transaction_id", "moment"),
+        )
     )
+    # In a stream this is the time of the batch, which is the same when the batch is repeated.
+    this_batch = F.current_timestamp()
+    is_moment = F.isnotnull("moment")
+    sighting = F.when(~is_moment, F.struct("number", "batch"))
+    return (
+        drop_nearby_copies(facts)
+        .dropDuplicates()
+        .withColumns({"batch": this_batch, "slot": F.when(is_moment, F.col("number"))})
+        .groupBy("customer_id", "transaction_id", "slot")
+        .agg(
+            F.min("moment").alias("first"),
+            F.max("moment").alias("last"),
+            F.collect_list(sighting).alias("seen"),
+        )
+        .withColumn("slots", F.sort_array("seen.number"))
+        .withColumn("new_slots", F.filter("seen", lambda one: one["batch"] == this_batch)["number"])
+        .drop("seen")
+    )
+
 
-    def write(batch: DataFrame, _: int) -> None:
-        with cached(batch.distinct()) as fresh:
-            purchases.upsert(fresh)
-            known = sessions.read_versioned(matching=fresh.select("customer_id").distinct())
-            with cached(_touched_sessions(known, fresh, gap)) as touched:
-                spanned = F.sequence(day_of("session_start"), day_of("session_end"))
-                near = among_days_of(touched.select(F.explode(spanned).alias("day")), "day")
-                changes = _counted(touched, purchases.read().where(near), gap).unionByName(
-                    _absorbed(touched), allowMissingColumns=True
-                )
-                sessions.upsert(changes, delete_if=F.isnull("transactions"))
-
-    return LiveTable(sessions, Flow(sessions.spec.name, rows, write))
-
-
-def _touched_sessions(known: DataFrame, fresh: DataFrame, gap: dt.timedelta) -> DataFrame:
-    """The sessions that hold a fresh purchase, with the `former_starts` of their known parts."""
-    slots = fresh.groupBy("customer_id", slot_number("transaction_date", gap)).agg(
-        F.min("transaction_date").alias("session_start"),
-        F.max("transaction_date").alias("session_end"),
+def _repeats(news: DataFrame) -> DataFrame:
+    pairs = F.arrays_zip(F.slice("slots", 2, F.size("slots")), "slots")
+    return (
+        news.where(F.size("slots") > 1)
+        .select("customer_id", "transaction_id", F.inline(pairs).alias("slot", "earlier_slot"))
+        .where(present("slot"))
     )
-    span = ("customer_id", "session_start", "session_end")
-    spans = known.select(*span, F.lit(False).alias("fresh")).unionByName(
-        slots.select(*span, F.lit(True).alias("fresh"))
+
+
+def _touched_sessions(
+    sessions: DataFrame, repeats: DataFrame, news: DataFrame, gap: dt.timedelta
+) -> DataFrame:
+    """The sessions that the news fall into, with the `former_starts` of their known parts."""
+    known = sessions.select(
+        "customer_id",
+        slot_number("session_start", gap).alias("slot"),
+        F.col("session_start").alias("first"),
+        F.col("session_end").alias("last"),
+        "visits",
+        F.lit(False).alias("fresh"),
     )
-    in_order = Window.partitionBy("customer_id").orderBy("session_start", "fresh")
-    reached = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    return (
-        spans.withColumn("opens", micros_between(reached, "session_start") > micros(gap))
-        .withColumn("session", F.count_if("opens").over(in_order))
-        .groupBy("customer_id", "session")
+    own_slots = F.when(F.isnull("slot"), F.col("new_slots")).otherwise(F.array("slot"))
+    fresh = (
+        news.withColumn("slot", F.explode(own_slots))
+        .groupBy("customer_id", "slot")
         .agg(
-            F.min("session_start").alias("session_start"),
-            F.max("session_end").alias("session_end"),
-            F.bool_or("fresh").alias("fresh"),
-            F.collect_list(F.when(~F.col("fresh"), F.col("session_start"))).alias("former_starts"),
+            F.min("first").alias("first"),
+            F.max("last").alias("last"),
+            F.count("transaction_id").alias("visits"),
         )
-        .where("fresh")
+        .withColumn("fresh", F.lit(True))
     )
+    repeated = repeats.groupBy("customer_id", "slot", "earlier_slot").count()
 
-
-def _counted(sessions: DataFrame, purchases: DataFrame, gap: dt.timedelta) -> DataFrame:
-    """The sessions with the number of different transaction ids in each."""
-    slots = F.sequence(slot_number("session_start", gap), slot_number("session_end", gap))
-    span = ("customer_id", "session_start", "session_end")
+    in_order = Window.partitionBy("customer_id").orderBy("slot", F.asc_nulls_last("first"), "fresh")
+    reached = F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.coalesce(micros_between(reached, "first") > micros(gap), F.isnotnull("first"))
+    within = F.when(F.col("earlier_slot") >= F.col("first_slot"), F.col("count")).otherwise(0)
     return (
-        join_summary(
-            purchases.withColumn("slot", slot_number("transaction_date", gap)),
-            sessions.select(*span, F.explode(slots).alias("slot")),
-            ["customer_id", "slot"],
+        known.unionByName(fresh)
+        .unionByName(repeated, allowMissingColumns=True)
+        .withColumn("opened", F.when(opens, F.col("slot")))
+        .withColumn("first_slot", F.max("opened").over(in_order))
+        .groupBy("customer_id", "first_slot")
+        .agg(
+            F.min("first").alias("start"),
+            F.max("last").alias("session_end"),
+            F.sum("visits").alias("visits"),
+            (F.sum("visits") - F.sum(within)).alias("transactions"),
+            F.bool_or("fresh").alias("fresh"),
+            F.collect_list(F.when(~F.col("fresh"), F.col("first"))).alias("former_starts"),
         )
-        .groupBy(*span)
-        .agg(F.count_distinct("transaction_id").alias("transactions"))
+        .where("fresh")
     )
 
 
-def _absorbed(sessions: DataFrame) -> DataFrame:
-    """The keys of known sessions that are now part of one that starts earlier."""
-    others = F.array_except("former_starts", F.array("session_start"))
-    return sessions.select("customer_id", F.explode(others).alias("session_start"))
+def _with_absorbed(sessions: DataFrame) -> DataFrame:
+    """Add an `absorbed` row for each known session that is now part of one that starts earlier."""
+    starts = F.explode(F.array_union(F.array("start"), "former_starts"))
+    listed = sessions.withColumn("session_start", starts)
+    return listed.withColumn("absorbed", F.col("session_start") != F.col("start"))
