@@ -1,9 +1,9 @@
 """A grouping genetic algorithm for one bounded bin-packing problem, as one island runs it.
 
-The genes are bins (Falkenauer, "A Hybrid Grouping Genetic Algorithm for Bin Packing", 1996). A child
-gets whole well-filled bins of one parent, and those bins of the other that hold none of the same
-items. The items that this displaces first replace smaller ones where that fills a bin better, and
-the rest are placed by best fit.
+The genes are bins (Falkenauer, "A Hybrid Grouping Genetic Algorithm for Bin Packing", 1996). A
+child gets whole well-filled bins of one parent, and those bins of the other that hold none of the
+same items. The items that this displaces first replace smaller ones where that fills a bin better,
+and the rest are placed by best fit.
 
 A packing is an array with the bin of each item, the bins being numbered from 0 without gaps.
 """
@@ -75,7 +75,7 @@ class Island:
         return np.bincount(packing - _LOOSE, self._sizes)[1:].astype(np.int64)
 
     def _trade_up(self, packing: np.ndarray) -> np.ndarray:
-        """Swap placed items for loose ones that fill their bins more; give the loose, largest first."""
+        """Swap placed items for loose ones that fill more; give the loose ones, largest first."""
         room = self._capacity - self._loads(packing)
         tagged = self._sizes << _NUMBER_BITS | np.arange(len(packing))
         loose = sorted(tagged[packing == _LOOSE].tolist())
@@ -110,7 +110,7 @@ class Island:
 
 
 def _fullest_choice(loose: list[int], space: int, draw: float) -> tuple[int, list[int]]:
-    """The size and descending places of the largest item that fits, or of a drawn pair if larger."""
+    """The size and descending places of the largest item that fits, or a larger drawn pair."""
 
     def last_fitting(size: int) -> int:
         return bisect_left(loose, size + 1 << _NUMBER_BITS) - 1

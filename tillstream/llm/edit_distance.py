@@ -63,6 +63,7 @@ def _without_common_ends(pair: Column) -> Column:
 
 def _pieces(text: Column, count: Column) -> Column:
     def cut(size: Column) -> Column:
-        return F.transform(F.sequence(F.lit(0), count - 1), lambda n: text.substr(n * size + 1, size))
+        numbers = F.sequence(F.lit(0), count - 1)
+        return F.transform(numbers, lambda number: text.substr(number * size + 1, size))
 
     return let(F.ceil(F.length(text) / count).cast("int"), cut)

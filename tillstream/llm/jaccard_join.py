@@ -73,7 +73,7 @@ def group_near_duplicates(
 
 
 def cheapest_boundary(prefixes: DataFrame) -> int:
-    """The prefix `length` up to which enumerating subsets saves most over each set's `scan` cost."""
+    """The prefix `length` up to which enumerating subsets saves most over the `scan` costs."""
     length = F.col("length")
     savings = dict(
         prefixes.where(length <= _MAX_BOUNDARY)
@@ -131,7 +131,8 @@ def _split_by_size(
 ) -> tuple[DataFrame, DataFrame]:
     """The subsets of the light sets as entries, and all postings with their set's flag `heavy`.
 
-    `keys` are the columns that describe the set, and `scan` is what scanning a posting's list costs.
+    `keys` are the columns that describe the set, and `scan` is what scanning a posting's list
+    costs.
     """
     prefixes = store(
         postings.groupBy(*keys)

@@ -118,7 +118,8 @@ def fingerprint_lines(texts: DataFrame) -> DataFrame:
     votes = [f"sum((hash >> {n} & {_LANES}) * weight)" for n in range(_LANE_BITS)]
     # With this added, a lane's top bit is set just if it holds more than half of the weight.
     boost = f"({2 ** (_LANE_BITS - 1) - 1} - (sum(weight) >> 1)) * {_LANES}"
-    bits = [f"((({v} + {boost}) >> {_LANE_BITS - 1} & {_LANES}) << {n})" for n, v in enumerate(votes)]
+    majorities = [f"(({own} + {boost}) >> {_LANE_BITS - 1} & {_LANES})" for own in votes]
+    bits = [f"({own} << {n})" for n, own in enumerate(majorities)]
     bits.append("(sum(if(hash < 0, -weight, weight)) >> 63 << 63)")
     # Only a line with megabytes of distinct words overflows a lane, which merely blurs its bits.
     with overridden(texts.sparkSession, {"spark.sql.ansi.enabled": "false"}):

@@ -3,8 +3,8 @@
 Byte-pair encoding keeps an agenda of neighbouring pieces that can merge, and always merges the best
 one, the leftmost among equals. Skipping candidates at random gives other segmentations of the same
 text, which makes a model robust to them (Provilkov and others, "BPE-Dropout", 2020). Here a hash of
-the seed, the document, the place and the merged piece decides. So a task that runs again, or another
-partitioning, gives the same ids, and each epoch can have its own seed.
+the seed, the document, the place and the merged piece decides. So a task that runs again, or
+another partitioning, gives the same ids, and each epoch can have its own seed.
 """
 
 import heapq
@@ -55,7 +55,8 @@ def encode_pieces(
 def decode_pieces(ids: Column, vocabulary: PieceVocabulary) -> Column:
     """The text of each array of ids; null for null.
 
-    Ids that are null, unknown or reserved add nothing, and bytes that form no character give U+FFFD.
+    Ids that are null, unknown or reserved add nothing, and bytes that form no character give
+    U+FFFD.
     """
 
     @F.arrow_udf("binary")

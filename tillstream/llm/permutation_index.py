@@ -2,8 +2,8 @@
 
 A vector is represented by its nearest pivots in order, and is posted in the inverted files of the
 first few. Vectors that are near each other see the pivots in a similar order. So a query visits the
-files of its own nearest pivots, ranks their entries by Spearman's footrule distance, and reranks the
-best of them by the exact cosine (Amato and others, "MI-File: using inverted files for scalable
+files of its own nearest pivots, ranks their entries by Spearman's footrule distance, and reranks
+the best of them by the exact cosine (Amato and others, "MI-File: using inverted files for scalable
 approximate similarity search", 2014).
 
 Files are cut into shards of bounded size, so a crowd of equal vectors cannot swamp a task. Queries
@@ -78,8 +78,8 @@ def search(
 ) -> DataFrame:
     """The `k` nearest found for each query: `query_id`, `rank` from 1, `vec_id` and cosine `score`.
 
-    Queries are rows like the indexed ones, and unusable ones get no answer. A query visits the files
-    of its `probes` nearest pivots. In each, the `rerank_share` of the entries with the least
+    Queries are rows like the indexed ones, and unusable ones get no answer. A query visits the
+    files of its `probes` nearest pivots. In each, the `rerank_share` of the entries with the least
     footrule distance are reranked, and at least `4 * k`. With all pivots probed and a share of 1,
     the search is exact.
 

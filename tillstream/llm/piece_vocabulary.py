@@ -52,7 +52,8 @@ class PieceVocabulary:
     def symbols(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The unmerged pieces of the texts, and the offsets between texts.
 
-        A text that is not empty gets a leading space. A character without a piece becomes its bytes.
+        A text that is not empty gets a leading space. A character without a piece becomes its
+        bytes.
         """
         spaced = [f" {text}" if text else "" for text in texts.to_pylist()]
         offsets = arrays.offsets_of(np.array([len(text) for text in spaced]))

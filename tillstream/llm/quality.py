@@ -125,7 +125,7 @@ def _counts(text: Column, words: Column, lines: Column, stop_words: Sequence[str
 
 
 def _words_in_repeated_phrases(words: Column) -> Column:
-    """Sorting brings equal phrases together: cheaply by their hashes, then exactly for the few left."""
+    """Sorting brings equal phrases together: cheaply by hash, then exactly for the few left."""
 
     def phrase(start: Column) -> list[Column]:
         return [words[start + step] for step in range(_PHRASE_WORDS)]

@@ -91,7 +91,7 @@ def _part(url: Column, number: int) -> Column:
 
 def _longest_fit(rules: Sequence[UrlRule], host: Column, path: Column) -> Column:
     fit = F.when(F.lit(False), F.lit(None).cast("struct<name:string,verdict:string>"))
-    for rule in sorted(rules, key=lambda rule: (-len(rule.host + rule.path), rule.verdict != BLOCK)):
+    for rule in sorted(rules, key=lambda one: (-len(one.host + one.path), one.verdict != BLOCK)):
         fits = ((host == rule.host) | host.endswith(f".{rule.host}")) & path.startswith(rule.path)
         name, verdict = F.lit(rule.host + rule.path), F.lit(rule.verdict)
         fit = fit.when(fits, F.struct(name.alias("name"), verdict.alias("verdict")))
