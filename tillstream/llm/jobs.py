@@ -89,7 +89,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's toxicity and worst sentence, learned without the quarter that is `held_out`."""
+    """Each document's toxicity and worst sentence, learned without the `held_out` quarter."""
     docs = read_table(spark, data_dir, "documents", spread=True)
     held_out = _fold(4) == 2
     model = train_toxicity_model(docs, read_table(spark, data_dir, "labels").where(~held_out))
@@ -108,7 +108,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def dropout_encodings(
     spark: SparkSession, data_dir: str, model_path: str | None = None, seed: int = 0
 ) -> DataFrame:
-    """Each document's piece ids with a tenth of the merges dropped, and whether they decode to it."""
+    """Each text's piece ids with a tenth of the merges dropped, and whether they decode to it."""
     vocabulary = PieceVocabulary(model_path or _tokenizer_file("piece_bpe_32k.model"))
     docs = read_table(spark, data_dir, "documents", spread=True)
     ids = F.col("piece_ids")
@@ -126,12 +126,9 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packing_plan(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
-    """Tokenize and pack documents, with a checksum in place of each piece's ids.
-
-    The tokenizer must be one that splits at white space and drops it.
-    """
+    """Tokenize and pack documents, with a checksum in place of each piece's ids."""
     path = tokenizer_path or _tokenizer_file("word_bpe_49k.json")
-    pieces = tokenize_into_pieces(docs, path, SEQUENCE_LENGTH, END_OF_DOCUMENT, by_word=True)
+    pieces = tokenize_into_pieces(docs, path, SEQUENCE_LENGTH, END_OF_DOCUMENT)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_LENGTH)
 
 

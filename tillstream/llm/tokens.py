@@ -9,19 +9,23 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import AddedToken, Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from tillstream.llm import arrays
 from tillstream.llm.frames import readable_text
 
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
+_ID_LISTS = pa.list_(pa.uint32())
 _CHUNK_BYTES = 4 * 2**20
 _MAX_REMEMBERED_WORDS = 2**20
 _WORDS_PER_CALL = 100
+# Lower-case Latin letters, which no normalisation changes and no split separates.
+_PLAIN_WORD = "^[a-zß-öø-ÿ]+$"
+_PROBE = "It's 42 Große\tÉtés,  naïve.Words,,\n(ΟΔΟΣ) e\u0301 <|endoftext|> x.y… 😀"
 
 
 def tokenize_into_pieces(
-    docs: DataFrame, tokenizer_path: str, max_length: int, end_id: int, by_word: bool = False
+    docs: DataFrame, tokenizer_path: str, max_length: int, end_id: int
 ) -> DataFrame:
     """One row per `piece`, from 0, of each document's token ids followed by `end_id`.
 
@@ -29,20 +33,19 @@ def tokenize_into_pieces(
     has its `doc_id`, the number of ids before it as `start`, its `length`, and its `ids` as
     little-endian unsigned 32-bit integers. The tokenizer file is read here and sent to the tasks.
 
-    `by_word` is for tokenizers that split at white space and drop it. It gives the same ids
-    several times faster, by encoding each distinct word once per task.
-
     A null or empty text gives `end_id` alone. Every row is tokenized, also one that is repeated or
     has a null id. Other columns are ignored.
     """
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text("utf-8"))
+    encoder_type = _WordEncoder if _WordEncoder.suits(definition.value) else _TextEncoder
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = (_WordEncoder if by_word else _TextEncoder)(definition.value)
+        encoder = encoder_type(definition.value)
         for batch in batches:
             for rows in arrays.row_slices(arrays.flat_bytes(batch["text"])[1], _CHUNK_BYTES):
-                ids, offsets = encoder.encode(batch["text"][rows])
-                ids = np.insert(ids, offsets[1:], end_id)
+                encoded = encoder.encode(batch["text"][rows])
+                offsets = encoded.offsets.to_numpy().astype(np.int64)
+                ids = np.insert(encoded.flatten().to_numpy(), offsets[1:], end_id)
                 yield _pieces(batch["doc_id"][rows], ids, np.diff(offsets) + 1, max_length)
 
     texts = docs.select(F.col("doc_id").cast("long"), readable_text().alias("text"))
@@ -65,52 +68,76 @@ def _pieces(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, limit: int) -
 
 
 class _TextEncoder:
-    """Gives the ids of texts as one array, and the offsets between texts."""
+    """Hands each text to the tokenizer as it is."""
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        ids = [self._ids(text) for text in texts.to_pylist()]
-        offsets = arrays.offsets_of(np.array([len(own) for own in ids]))
-        return np.fromiter(chain.from_iterable(ids), np.uint32), offsets
-
-    def _ids(self, text: str) -> list[int]:
-        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+    def encode(self, texts: pa.Array) -> pa.Array:
+        return pa.array([_ids(self._tokenizer, text) for text in texts.to_pylist()], _ID_LISTS)
 
 
 class _WordEncoder(_TextEncoder):
-    """Remembers the ids of a bounded number of words."""
+    """Gives the same ids several times faster, by encoding each distinct word only once.
+
+    It is for lower-casing tokenizers that split words from punctuation and mark where they end.
+    """
 
     def __init__(self, definition: str):
         super().__init__(definition)
-        # No word holds a line feed, so as a token of its own it marks where a word's ids end.
-        self._tokenizer.add_tokens([AddedToken("\n", normalized=False)])
-        self._separator = self._tokenizer.token_to_id("\n")
-        self._words = pa.array([], pa.string())
-        self._word_ids = pa.array([], pa.list_(pa.uint32()))
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        split = pc.ascii_split_whitespace(texts)
+        model = self._tokenizer.model
+        at_spaces = pre_tokenizers.WhitespaceSplit()
+        as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self._bare = Tokenizer(model)
+        self._bare.pre_tokenizer = pre_tokenizers.Sequence([at_spaces, as_bytes])
+        vocabulary, suffix = self._tokenizer.get_vocab(), model.end_of_word_suffix
+        self._last_ids = np.array([n for token, n in vocabulary.items() if token.endswith(suffix)])
+        self._words, self._word_ids = pa.array([], pa.string()), pa.array([], _ID_LISTS)
+
+    @classmethod
+    def suits(cls, definition: str) -> bool:
+        general, probe = _TextEncoder(definition), pa.array([_PROBE])
+        marks_ends = getattr(general._tokenizer.model, "end_of_word_suffix", None)
+        return bool(marks_ends) and cls(definition).encode(probe) == general.encode(probe)
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        split = pc.ascii_split_whitespace(_with_fewer_forms(texts))
         words = split.flatten().dictionary_encode()
         ids = self._look_up(words.dictionary).take(words.indices)
-        offsets = ids.offsets.to_numpy()[split.offsets.to_numpy()]
-        return ids.flatten().to_numpy(), offsets.astype(np.int64)
+        return arrays.list_rows(ids.flatten(), ids.offsets.to_numpy()[split.offsets.to_numpy()])
 
     def _look_up(self, words: pa.Array) -> pa.Array:
         places = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
-        new = words.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(new))
-        word_ids = pa.concat_arrays([self._word_ids, self._encode_words(new.to_pylist())])
-        self._words = pa.concat_arrays([self._words, new])[:_MAX_REMEMBERED_WORDS]
-        self._word_ids = word_ids[:_MAX_REMEMBERED_WORDS]
-        return word_ids.take(places)
-
-    def _encode_words(self, words: list[str]) -> pa.Array:
+        new = np.flatnonzero(places < 0)
+        is_plain = np.asarray(pc.match_substring_regex(words.take(new), _PLAIN_WORD))
+        plain, others = words.take(new[is_plain]), words.take(new[~is_plain])
+        places[np.append(new[is_plain], new[~is_plain])] = len(self._words) + np.arange(len(new))
+        ids = pa.concat_arrays([self._word_ids, self._encode_plain(plain), super().encode(others)])
+        self._words = pa.concat_arrays([self._words, plain, others])[:_MAX_REMEMBERED_WORDS]
+        self._word_ids = ids[:_MAX_REMEMBERED_WORDS]
+        return ids.take(places)
+
+    def _encode_plain(self, words: pa.Array) -> pa.Array:
+        """These need only the tokenizer's model, and are told apart again by their last ids."""
         groups = (words[n : n + _WORDS_PER_CALL] for n in range(0, len(words), _WORDS_PER_CALL))
-        encoded = (self._ids("\n".join(group) + "\n") for group in groups)
+        encoded = (_ids(self._bare, " ".join(np.asarray(group))) for group in groups)
         ids = np.fromiter(chain.from_iterable(encoded), np.uint32)
-        ends = np.flatnonzero(ids == self._separator) - np.arange(len(words))
-        return arrays.list_rows(ids[ids != self._separator], np.append(0, ends))
+        return arrays.list_rows(ids, np.flatnonzero(np.append(True, np.isin(ids, self._last_ids))))
+
+
+def _ids(tokenizer: Tokenizer, text: str) -> list[int]:
+    return tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+
+def _with_fewer_forms(texts: pa.Array) -> pa.Array:
+    """Lower each word's first letter, and put a space between a letter and a stop or comma."""
+    data, offsets = arrays.flat_bytes(texts)
+    data = data.copy()
+    before, after = data[:-1], data[1:]
+    after |= ((before <= ord(" ")) & (after - ord("A") < 26)).view(np.uint8) * 32
+    is_mark = (after == ord(".")) | (after == ord(","))
+    marks = 1 + np.flatnonzero(is_mark & (before - ord("a") < 26))
+    spaced = np.insert(data, marks, ord(" "))
+    return arrays.binary_rows(spaced, offsets + np.searchsorted(marks, offsets)).view(pa.string())
