@@ -27,7 +27,7 @@ _SIEVE_BITS = 20
 _STEPS = 300
 _LEARNING_RATE = 0.2
 # The charge per unit of weight, which leaves chance cues at zero.
-_PENALTY = 0.1
+_PENALTY = 0.02
 # Each step hides this share of the cues in toxic documents. Otherwise a rare insult would get no
 # weight for as long as it is only seen next to a common one.
 _DROPOUT = 0.5
@@ -188,7 +188,11 @@ def _bags(batches: Iterator[pa.RecordBatch], cues: np.ndarray) -> Iterator[pa.Re
 
 
 def _fit(bags: pa.Table, cue_count: int) -> tuple[np.ndarray, float]:
-    """The weights and bias that best explain the labels, by Adam with weights held at 0 or more."""
+    """The weights and bias that best explain the labels, by Adam with weights held at 0 or more.
+
+    A leak per document takes the blame for labels that no sentence explains. Without it, they would
+    raise the bias, and so make every long document look toxic.
+    """
     toxic = bags["toxic"].to_numpy()
     hit_cues = pc.list_flatten(bags["hit_cues"]).to_numpy()
     hit_bags = pc.list_parent_indices(bags["hit_cues"]).to_numpy()
@@ -197,27 +201,26 @@ def _fit(bags: pa.Table, cue_count: int) -> tuple[np.ndarray, float]:
     owners = keys >> 32
     # Sentences without a cue are all alike, so they are only counted.
     plain = bags["sentences"].to_numpy() - np.bincount(owners, minlength=len(bags))
-
     random, in_clean_bag = np.random.default_rng(0), ~toxic[hit_bags]
 
-    def gradient(weights: np.ndarray, bias: float) -> np.ndarray:
+    def gradient(weights: np.ndarray, bias: float, leak: float) -> np.ndarray:
         shown = (random.random(cue_count) >= _DROPOUT)[hit_cues] | in_clean_bag
         logits = bias + np.bincount(hit_sentences, weights[hit_cues] * shown)
         # A hazard is -log(1 - p), so the noisy-or of a document adds up its sentences' hazards.
         hazards, plain_hazard = np.logaddexp(0, logits), np.logaddexp(0, bias)
-        totals = np.bincount(owners, hazards, len(bags)) + plain * plain_hazard
+        totals = np.bincount(owners, hazards, len(bags)) + plain * plain_hazard + np.exp(leak)
         by_total = np.where(toxic, np.exp(-totals) / np.expm1(-totals), 1)
         by_logit = by_total[owners] * -np.expm1(-hazards)
         by_bias = by_logit.sum() + (by_total * plain).sum() * -np.expm1(-plain_hazard)
         by_weight = np.bincount(hit_cues, by_logit[hit_sentences] * shown, cue_count) + _PENALTY
-        return np.append(by_weight, by_bias)
+        return np.append(by_weight, [by_bias, by_total.sum() * np.exp(leak)])
 
-    values = np.append(np.zeros(cue_count), -6.0)
-    floors = np.append(np.zeros(cue_count), _NEVER)
+    values = np.append(np.zeros(cue_count), [-8.0, -4.0])
+    floors = np.append(np.zeros(cue_count), [_NEVER, _NEVER])
     mean, square = np.zeros_like(values), np.zeros_like(values)
     for step in range(1, _STEPS + 1):
-        slope = gradient(values[:-1], values[-1])
+        slope = gradient(values[:-2], *values[-2:])
         mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2
         direction = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
         values = np.maximum(values - _LEARNING_RATE * direction, floors)
-    return values[:-1], float(values[-1])
+    return values[:-2], float(values[-2])
