@@ -24,14 +24,16 @@ def test_fingerprints_that_differ_in_three_bits_always_share_a_key():
         assert any(mask & sum(1 << bit for bit in bits) == 0 for mask in masks)
 
 
-def test_each_fingerprint_bit_is_the_weighted_majority_of_the_distinct_words(spark):
+def test_each_fingerprint_bit_is_the_weighted_majority_of_the_words(spark):
     texts = {n: prose(n, words, "abc") for n, words in enumerate([1, 2, 7, 300, 20_000])}
     docs = documents(spark, texts)
-    words = docs.select("doc_id", F.explode(F.split("text", " ")).alias("word")).distinct()
+    words = docs.select("doc_id", F.posexplode(F.split("text", " ")))
+    weights = "least(greatest(length(col) - 2, 1), 4)"
+    features = words.selectExpr("doc_id", weights, "xxhash64(col, pos >> 8)")
     votes = {doc_id: [0] * 64 for doc_id in texts}
-    for doc_id, word, hashed in rows_of(words.withColumn("hash", F.xxhash64("word"))):
+    for doc_id, weight, hashed in rows_of(features):
         for bit in range(64):
-            votes[doc_id][bit] += len(word) if hashed >> bit & 1 else -len(word)
+            votes[doc_id][bit] += weight if hashed >> bit & 1 else -weight
     for doc_id, found in by_id(fingerprint_lines(keyed_texts(docs)), "fingerprint").items():
         assert [found >> bit & 1 for bit in range(64)] == [vote > 0 for vote in votes[doc_id]]
 
@@ -77,6 +79,13 @@ def test_the_groups_are_those_of_comparing_all_pairs(spark):
     assert 40 < len(found) < len(lines) - 6
 
 
+def test_huge_lines_of_the_same_few_words_are_told_from_near_copies(spark):
+    words = prose(0, 30).split()
+    first, other = (" ".join(random.Random(seed).choices(words, k=60_000)) for seed in (1, 2))
+    docs = documents(spark, {1: first, 2: other, 3: edited(first, 0, 900)})
+    assert by_id(dedup_lines(docs), "removed_lines") == {1: [], 2: [], 3: [0]}
+
+
 def test_odd_rows_have_their_stated_results(spark):
     long = prose(0, 30_000)
     rows = [

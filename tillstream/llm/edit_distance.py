@@ -1,69 +1,86 @@
-"""A test of edit distance, in Spark SQL, that stays cheap for long texts which are near copies."""
+"""A test of edit distance, in Spark SQL, whose cost grows only in proportion to long texts."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillstream.functions.logic import let
+from tillstream.functions.logic import all_of, let
 
-_PIECE_CHARS = 128
+PIECE_WORDS = 512
+
+_SHORT_PIECE_WORDS = 8
+# A piece of the longer text may have so many words more than its counterpart.
+_MAX_INSERTED_WORDS = 64
 
 
 def is_within_edits(one: Column, other: Column, allowed: Column) -> Column:
-    """Whether the Levenshtein distance of two texts is at most `allowed`.
+    """Whether a way is found to turn one text into the other with at most `allowed` edits.
 
-    The distance takes quadratic time, so cheaper ways to edit one text into the other are tried
-    first: word by word, and then piece by piece. Either is an upper bound, so the answer is exact.
+    Words that both texts start or end with are set aside. If at most `PIECE_WORDS` are left, this
+    tests exactly their Levenshtein distance. That takes quadratic time, so longer texts are cut at
+    matching words into pieces of that size, whose distances are added. Cheaper ways are tried first
+    and settle most near copies: word by word, and in short pieces.
     """
 
     def by_words(pair: Column) -> Column:
-        edits = _total(F.zip_with(pair["one"], pair["other"], _word_edits))
-        return F.when(edits <= allowed, True).otherwise(let(_without_common_ends(pair), by_pieces))
+        edits = F.zip_with(pair[0], pair[1], _word_edits)
+        total = F.aggregate(edits, F.lit(0), lambda so_far, more: so_far + more)
+        return F.when(total <= allowed, True).otherwise(let(_differing_parts(pair), by_pieces))
 
     def by_pieces(pair: Column) -> Column:
-        count = F.ceil(F.length(pair["one"]) / _PIECE_CHARS).cast("int")
-        pieces = _pieces(pair["one"], count), _pieces(pair["other"], count)
-        edits = F.when(count > 2, _total(F.zip_with(*pieces, lambda a, b: F.levenshtein(a, b))))
-        exact = F.call_function("levenshtein", pair["one"], pair["other"], allowed)
-        return F.when(edits <= allowed, True).otherwise(exact >= 0)
+        short, long = (_fits_in_pieces(pair, n, allowed) for n in (_SHORT_PIECE_WORDS, PIECE_WORDS))
+        return F.when(short, True).otherwise(long)
 
-    words = F.struct(F.split(one, " ").alias("one"), F.split(other, " ").alias("other"))
     is_possible = F.abs(F.length(one) - F.length(other)) <= allowed
+    words = F.array(F.split(F.least(one, other), " "), F.split(F.greatest(one, other), " "))
     return F.when(is_possible, let(words, by_words)).otherwise(False)
 
 
-def _total(edits: Column) -> Column:
-    return F.aggregate(edits, F.lit(0), lambda so_far, more: so_far + more)
-
-
 def _word_edits(one: Column, other: Column) -> Column:
     """A word that only one side has goes together with its space."""
     edits = F.coalesce(F.levenshtein(one, other), F.length(F.coalesce(one, other)) + 1)
     return F.when(one == other, 0).otherwise(edits)
 
 
-def _without_common_ends(pair: Column) -> Column:
-    """Two different lists of words as texts, less the words that both start or end with."""
+def _differing_parts(pair: Column) -> Column:
+    """Two different lists of words without those that both start or end with, the shorter first."""
 
     def equal_from_start(one: Column, other: Column) -> Column:
         return F.array_position(F.zip_with(one, other, F.equal_null), False).cast("int") - 1
 
-    one, other = pair["one"], pair["other"]
-    # One word is always left, so that the space next to an inserted word is counted.
-    spare = F.least(F.size(one), F.size(other)) - 1
-    head = F.least(equal_from_start(one, other), spare)
-    tail = F.least(equal_from_start(F.reverse(one), F.reverse(other)), spare - head)
-
-    def middles(cut: Column) -> Column:
-        kept = (F.slice(own, cut[0] + 1, F.size(own) - cut[0] - cut[1]) for own in (one, other))
-        texts = (F.array_join(words, " ") for words in kept)
-        return F.struct(*(text.alias(name) for text, name in zip(texts, ("one", "other"))))
+    def middles(ends: Column) -> Column:
+        common = F.least(ends[0] + ends[1], F.size(pair[0]), F.size(pair[1]))
+        ordered = F.when(F.size(pair[0]) <= F.size(pair[1]), pair).otherwise(F.reverse(pair))
+        return F.transform(ordered, lambda own: F.slice(own, ends[0] + 1, F.size(own) - common))
 
+    head = equal_from_start(pair[0], pair[1])
+    tail = equal_from_start(F.reverse(pair[0]), F.reverse(pair[1]))
     return let(F.array(head, tail), middles)
 
 
-def _pieces(text: Column, count: Column) -> Column:
-    def cut(size: Column) -> Column:
-        numbers = F.sequence(F.lit(0), count - 1)
-        return F.transform(numbers, lambda number: text.substr(number * size + 1, size))
+def _fits_in_pieces(pair: Column, size: int, allowed: Column) -> Column:
+    """Whether `allowed` edits suffice, taking `size` words of the first list at a time."""
+    one, other = pair[0], pair[1]
+    lengths = sorted(range(size + _MAX_INSERTED_WORDS + 1), key=lambda length: abs(length - size))
+
+    def text(words: Column, start: Column, end: Column) -> Column:
+        return F.array_join(F.array_append(F.slice(words, start + 1, end - start), ""), " ")
+
+    def step(state: Column, start: Column) -> Column:
+        place, left, end = state["place"], state["left"], start + size
+
+        def goes_on_alike(length: Column) -> Column:
+            return all_of(F.get(one, end + n) == F.get(other, place + length + n) for n in (0, 1))
+
+        def advanced(until: Column) -> Column:
+            pieces = text(one, start, end), text(other, place, until)
+            edits = F.when(pieces[0] == pieces[1], 0).otherwise(F.levenshtein(*pieces))
+            return F.struct(until.alias("place"), (left - edits).alias("left"))
+
+        matching = F.get(F.filter(F.expr(f"array{tuple(lengths)}"), goes_on_alike), 0)
+        length = F.coalesce(F.when(goes_on_alike(F.lit(size)), size), matching, F.lit(size))
+        until = F.least(F.when(end < F.size(one), place + length), F.size(other))
+        return F.when(left >= 0, let(until, advanced)).otherwise(state)
 
-    return let(F.ceil(F.length(text) / count).cast("int"), cut)
+    starts = F.sequence(F.lit(0), F.greatest(F.size(one) - 1, F.lit(0)), F.lit(size))
+    first_state = F.struct(F.lit(0).alias("place"), allowed.alias("left"))
+    return F.aggregate(starts, first_state, step)["left"] >= 0

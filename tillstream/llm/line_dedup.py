@@ -1,8 +1,8 @@
 """Removal of repeated and nearly repeated lines from a corpus, in Spark SQL alone.
 
-A line is normalised to lower case, without punctuation and with single spaces. Its fingerprint is a
-64-bit SimHash of its distinct words, weighted by their length. The bits are cut into blocks, and by
-the pigeonhole principle two fingerprints that differ in few bits agree on most blocks, so lines are
+A line is normalised to its lower-case runs of letters and digits. Its fingerprint is a 64-bit
+SimHash of these words, weighted by their length. The bits are cut into blocks, and by the
+pigeonhole principle two fingerprints that differ in few bits agree on most blocks, so lines are
 joined on each choice of that many blocks (Manku and others, "Detecting Near-Duplicates for Web
 Crawling", 2007). Lines that meet are linked if their edit similarity is high enough.
 """
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.logic import let
 from tillstream.llm import linking
+from tillstream.llm.bloom import BlockedBloomFilter
 from tillstream.llm.edit_distance import is_within_edits
 from tillstream.llm.frames import DOCUMENT_KEY, Store, keyed_texts, scratch_tables, with_findings
 from tillstream.operators.joins import join_summary
@@ -23,6 +24,9 @@ from tillstream.session import overridden
 from tillstream.storage import materialize
 
 _PLACE = (*DOCUMENT_KEY, "line_no")
+# A word is another feature in each stretch of 2**8 words. Otherwise the common words of a long line
+# would outvote the rest, and all long lines would look alike.
+_STRETCH_BITS = 8
 # One sum counts the votes for three bits, each in a lane of its own.
 _LANE_BITS = 21
 _LANES = 1 + 2**_LANE_BITS + 4**_LANE_BITS
@@ -73,7 +77,7 @@ def dedup_lines(docs: DataFrame, match: LineMatch = LineMatch()) -> DataFrame:
 
     A line without a letter or digit always stays. A row with a null id or text takes no part and
     is unchanged. Repeated rows count as one document and get the same result; different texts
-    under one id are ordered by their hash. Lines of any length are compared whole.
+    under one id are ordered by their hash. Long lines are compared whole, piece by piece.
     """
     texts = keyed_texts(docs)
     with scratch_tables(docs.sparkSession) as store:
@@ -89,13 +93,17 @@ def dedup_lines(docs: DataFrame, match: LineMatch = LineMatch()) -> DataFrame:
             fingerprints.where("repeated").select("fingerprint")
         )
         suspects = store(join_summary(lines, involved.distinct(), "fingerprint"))
+        place = F.struct(*_PLACE)
+        nodes = store(
+            suspects.groupBy("node", "fingerprint").agg(
+                F.count("*").alias("copies"), F.min(place).alias("first")
+            )
+        )
 
-        components = _similar_lines(texts, suspects, buckets, match, store)
-        grouped, place = linking.with_components(suspects, components), F.struct(*_PLACE)
-        firsts = grouped.groupBy("component").agg(F.min(place).alias("first"))
+        grouped = nodes.join(_similar_lines(texts, nodes, buckets, match, store), "node", "left")
+        kept = grouped.groupBy(F.coalesce("component", "node")).agg(F.min("first").alias("first"))
         removals = materialize(
-            join_summary(grouped, firsts, "component")
-            .where(place != F.col("first"))
+            suspects.join(kept.select("first.*"), list(_PLACE), "anti")
             .groupBy(*DOCUMENT_KEY)
             .agg(F.sort_array(F.collect_list("line_no")).alias("line_numbers"))
         )
@@ -109,11 +117,14 @@ def fingerprint_lines(texts: DataFrame) -> DataFrame:
     """
     words = (
         texts.select(*DOCUMENT_KEY, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-        .where(F.col("line").rlike(r"[\p{L}\p{N}]"))
+        .where(F.col("line").rlike(r"\p{IsAlnum}"))
         .withColumn("words", _words(F.col("line")))
-        .withColumn("node", F.xxhash64("words"))
-        .withColumn("word", F.explode(F.array_distinct("words")))
-        .withColumns({"hash": F.xxhash64("word"), "weight": F.length("word")})
+        .withColumn("node", F.xxhash64(_normalised(F.col("words"))))
+        .select(*_PLACE, "node", F.posexplode("words").alias("word_no", "word"))
+        .where(F.col("word") != "")
+        .withColumn("hash", F.xxhash64("word", F.shiftright("word_no", _STRETCH_BITS)))
+        # Short words are common to all lines, and no long one should decide alone.
+        .withColumn("weight", F.least(F.greatest(F.octet_length("word") - 2, F.lit(1)), F.lit(4)))
     )
     votes = [f"sum((hash >> {n} & {_LANES}) * weight)" for n in range(_LANE_BITS)]
     # With this added, a lane's top bit is set just if it holds more than half of the weight.
@@ -121,16 +132,17 @@ def fingerprint_lines(texts: DataFrame) -> DataFrame:
     majorities = [f"(({own} + {boost}) >> {_LANE_BITS - 1} & {_LANES})" for own in votes]
     bits = [f"({own} << {n})" for n, own in enumerate(majorities)]
     bits.append("(sum(if(hash < 0, -weight, weight)) >> 63 << 63)")
-    # Only a line with megabytes of distinct words overflows a lane, which merely blurs its bits.
+    # Only a line with megabytes of words overflows a lane, which merely blurs its bits.
     with overridden(texts.sparkSession, {"spark.sql.ansi.enabled": "false"}):
         return words.groupBy(*_PLACE, "node").agg(F.expr(" | ".join(bits)).alias("fingerprint"))
 
 
 def _words(line: Column) -> Column:
-    plain = F.regexp_replace(F.lower(line), r"\p{P}", "")
-    for space in "\t\r\N{NO-BREAK SPACE}":
-        plain = F.replace(plain, F.lit(space), F.lit(" "))
-    return F.array_remove(F.split(plain, " "), "")
+    return F.split(F.lower(line), r"\P{IsAlnum}++")
+
+
+def _normalised(words: Column) -> Column:
+    return F.trim(F.array_join(words, " "))
 
 
 def _shared_buckets(fingerprints: DataFrame, match: LineMatch) -> DataFrame:
@@ -158,14 +170,10 @@ def _shared_buckets(fingerprints: DataFrame, match: LineMatch) -> DataFrame:
 
 
 def _similar_lines(
-    texts: DataFrame, lines: DataFrame, buckets: DataFrame, match: LineMatch, store: Store
+    texts: DataFrame, nodes: DataFrame, buckets: DataFrame, match: LineMatch, store: Store
 ) -> DataFrame:
     """The `component` of each `node` that matches another."""
-    nodes = store(
-        join_summary(lines, buckets.select("fingerprint").distinct(), "fingerprint")
-        .groupBy("node", "fingerprint")
-        .agg(F.count("*").alias("copies"), F.min(F.struct(*_PLACE)).alias("first"))
-    )
+    nodes = store(nodes.join(buckets, "fingerprint", "semi"))
     # The most copied line leads its buckets, being the likeliest original.
     entries = nodes.join(buckets, "fingerprint").select("bucket", "copies", "node")
 
@@ -186,10 +194,14 @@ def _read_lines(texts: DataFrame, nodes: DataFrame) -> DataFrame:
     def picked(lines: Column) -> Column:
         return F.transform("wanted", lambda one: one.withField("line", lines[one["line_no"]]))
 
+    # Most documents have no wanted line, and the filter keeps them out of the shuffle.
+    holders = BlockedBloomFilter.of(nodes.select("first.doc_id"))
     return (
-        texts.join(wanted, list(DOCUMENT_KEY))
+        holders.flag(texts, F.col("doc_id"), "possible")
+        .where("possible")
+        .join(wanted, list(DOCUMENT_KEY))
         .select(F.inline(let(F.split("text", "\n"), picked)))
-        .select("node", F.array_join(_words(F.col("line")), " ").alias("line"))
+        .select("node", _normalised(_words(F.col("line"))).alias("line"))
         .distinct()
     )
 

@@ -26,7 +26,7 @@ def connect(
     is_similar: Callable[[Column, Column], Column],
     store: Store,
 ) -> DataFrame:
-    """Each `node` that is similar to another, with its `component`.
+    """The `component` of each `node`, named after its smallest node, which need not be listed.
 
     `remaining_pairs` is given the components that the similar ones of `first_pairs` form.
     `is_similar` judges two rows of `contents`, which has one row per `node`.
@@ -50,7 +50,12 @@ def connect(
     bridges = verified(store(untried))
     if bridges.isEmpty():
         return components
-    return store(connected_components(bridges.union(components), native=True))
+    for end in ("source", "target"):
+        labelled = with_components(bridges.withColumnRenamed(end, "node"), components)
+        bridges = labelled.drop("node").withColumnRenamed("component", end)
+    united = connected_components(bridges, native=True)
+    members = components.where(F.col("node") != F.col("component")).toDF("member", "node")
+    return store(united.union(with_components(members, united).select("member", "component")))
 
 
 def leader_pairs(entries: DataFrame) -> DataFrame:
