@@ -1,8 +1,8 @@
 """The parts of a corpus that can hold a repeated window of bytes, labelled so that repeats meet.
 
 A window's anchor is the least hash among its substrings of about half its length (a minimizer), so
-equal windows have equal anchors, and neighbouring ones mostly do. A window whose anchor occurs
-nowhere else cannot be repeated. Every other window gets the `home` of its anchor, which stands for
+equal windows have equal anchors, and neighbouring ones mostly do. A window whose anchor is in
+no other text cannot be repeated. Every other window gets the `home` of its anchor, which stands for
 one of the documents that hold it. Equal windows thus have one home, and a copied passage keeps the
 same home from end to end.
 """
@@ -34,13 +34,16 @@ class _Stretches(NamedTuple):
 def candidate_passages(texts: DataFrame, window: int, store: Store) -> DataFrame:
     """The document key, `start`, `home` and bytes (`data`) of each run of windows with one home.
 
-    Every occurrence of a window that occurs twice lies in exactly one passage.
+    Every occurrence of a window that two texts have lies in exactly one passage.
     """
 
     def fingerprints_of(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         stretches = _stretches(*arrays.flat_bytes(block["text"]), window)
         homes = arrays.mix(block["doc_id"].to_numpy().astype(np.uint64)).astype(np.uint32)
-        return stretches.anchors, homes[stretches.rows]
+        # A text takes nothing from itself, so it counts once for each of its anchors.
+        own = stretches.anchors + arrays.mix(stretches.rows.astype(np.uint64))
+        distinct = np.unique(own, return_index=True)[1]
+        return stretches.anchors[distinct], homes[stretches.rows[distinct]]
 
     def cut(block: pa.Table, repeats: Repeats) -> pa.Table:
         return _passages(block, repeats, window)
