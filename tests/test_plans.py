@@ -6,7 +6,7 @@ import pytest
 
 from tests.compare import plan_of
 from tillstream.plans.catalog import JOBS
-from tillstream.session import overridden
+from tillstream.session import GROUP_ROWS_SETTING, overridden
 
 
 def operators(plan: str, name: str) -> int:
@@ -41,6 +41,19 @@ def test_the_cube_shuffles_no_customer_once_per_combination(spark, data_dir):
     assert "customer_id" not in keys
 
 
+def test_hopeless_product_pairs_are_dropped_in_the_first_of_their_two_joins(spark, data_dir):
+    plan = plan_of(JOBS["products_bought_together"](spark, data_dir))
+    first, second = re.findall(r"Join condition: .*heavy_days_a.*", plan)
+    assert "heavy_days_b" in second and "heavy_days_b" not in first
+    assert "heavy_days:array<map<int,bigint>>" in plan
+
+
+def test_the_changelog_totals_its_slices_without_repeating_earlier_sums(spark, odd_data_dir):
+    with overridden(spark, {GROUP_ROWS_SETTING: "14"}):
+        plan = plan_of(JOBS["running_total_changelog"](spark, odd_data_dir))
+    assert operators(plan, "Window") <= 6
+
+
 def test_decoding_stays_in_generated_methods_that_the_jvm_will_compile(spark, data_dir, capsys):
     with overridden(spark, {"spark.sql.adaptive.enabled": "false"}):
         JOBS["decode_transactions"](spark, data_dir).explain("codegen")
