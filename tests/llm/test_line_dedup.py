@@ -3,12 +3,14 @@
 import random
 from itertools import combinations
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.build import frame
 from tests.compare import assert_rows, plan_of, rows_of
 from tests.llm import brute_force
 from tests.llm.corpus import by_id, documents, edited, prose, records
+from tillstream.llm import line_dedup
 from tillstream.llm.edit_distance import is_within_edits
 from tillstream.llm.frames import keyed_texts
 from tillstream.llm.line_dedup import LineMatch, dedup_lines, fingerprint_lines
@@ -19,6 +21,7 @@ def test_fingerprints_that_differ_in_three_bits_always_share_a_key():
     routes = LineMatch().masks_by_route()
     masks = [mask for own in routes.values() for mask in own]
     assert (len(routes), len(masks)) == (6, 20)
+    assert LineMatch().masks_by_route(10**9) == {mask: [mask] for mask in masks}
     assert all(mask & route == route for route, own in routes.items() for mask in own)
     for bits in combinations(range(64), 3):
         assert any(mask & sum(1 << bit for bit in bits) == 0 for mask in masks)
@@ -50,7 +53,9 @@ def test_the_edit_test_is_exact_on_both_sides_of_the_limit(spark):
     assert_rows(cases.where(within != (F.col("less") == 0)), [])
 
 
-def test_the_groups_are_those_of_comparing_all_pairs(spark):
+@pytest.mark.parametrize("chance_meetings", [64, 0])
+def test_the_groups_are_those_of_comparing_all_pairs(spark, monkeypatch, chance_meetings):
+    monkeypatch.setattr(line_dedup, "_CHANCE_MEETINGS", chance_meetings)
     chance, lines = random.Random(2), []
     for family in range(6):
         lines.append(prose(family, 12))

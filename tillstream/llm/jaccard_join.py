@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.llm import linking
+from tillstream.llm.components import with_components
 from tillstream.llm.frames import DOCUMENT_KEY, Store, keyed_texts, scratch_tables, with_findings
 from tillstream.llm.shingles import shingle_sets
 from tillstream.operators.joins import join_summary
@@ -54,7 +55,7 @@ def group_near_duplicates(
         postings = store(_prefix_postings(sets, min_percent))
 
         def remaining_pairs(components: DataFrame) -> DataFrame:
-            rivals = linking.contested(linking.with_components(postings, components))
+            rivals = linking.contested(with_components(postings, components))
             return _pairs_with_rivals(rivals, boundary, store)
 
         first_pairs = _pairs_with_leaders(postings, boundary, store)
@@ -168,7 +169,7 @@ def _candidates(subset_pairs: DataFrame, list_hits: DataFrame) -> DataFrame:
 def _memberships(described: DataFrame, components: DataFrame) -> DataFrame:
     """Each document's `size`, and its component's `first` id and `members` if it may have links."""
     documents = described.select(*DOCUMENT_KEY, "size", "node").distinct()
-    linked = linking.with_components(documents.dropna(subset="node"), components)
+    linked = with_components(documents.dropna(subset="node"), components)
     groups = linked.groupBy("component").agg(
         F.min("doc_id").alias("first"), F.count("*").alias("members")
     )

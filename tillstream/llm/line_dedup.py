@@ -9,14 +9,15 @@ Crawling", 2007). Lines that meet are linked if their edit similarity is high en
 
 from collections import defaultdict
 from dataclasses import dataclass
-from itertools import combinations
+from itertools import chain, combinations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.functions.logic import let
+from tillstream.functions.logic import any_of, let
 from tillstream.llm import linking
 from tillstream.llm.bloom import BlockedBloomFilter
+from tillstream.llm.components import with_components
 from tillstream.llm.edit_distance import is_within_edits
 from tillstream.llm.frames import DOCUMENT_KEY, Store, keyed_texts, scratch_tables, with_findings
 from tillstream.operators.joins import join_summary
@@ -27,6 +28,8 @@ _PLACE = (*DOCUMENT_KEY, "line_no")
 # A word is another feature in each stretch of 2**8 words. Otherwise the common words of a long line
 # would outvote the rest, and all long lines would look alike.
 _STRETCH_BITS = 8
+# A fingerprint may meet so many unrelated ones on a route; more are dearer than further routes.
+_CHANCE_MEETINGS = 64
 # One sum counts the votes for three bits, each in a lane of its own.
 _LANE_BITS = 21
 _LANES = 1 + 2**_LANE_BITS + 4**_LANE_BITS
@@ -46,10 +49,11 @@ class LineMatch:
     blocks: int = 6
     differing_blocks: int = 3
 
-    def masks_by_route(self) -> dict[int, list[int]]:
-        """The bits of each choice of agreeing blocks, grouped by some that the choices share.
+    def masks_by_route(self, fingerprints: int = 0) -> dict[int, list[int]]:
+        """The bits of each choice of agreeing blocks, grouped by the bits that it is shuffled by.
 
-        At least half of a choice's blocks have even numbers, or else odd ones; they are its route.
+        At least half of a choice's blocks have even numbers, or else odd ones. Shuffling by those
+        alone takes far fewer routes, and will do as long as they tell the fingerprints well apart.
         """
 
         def bits(chosen: list[int] | tuple[int, ...]) -> int:
@@ -59,7 +63,9 @@ class LineMatch:
         routes = defaultdict(list)
         for choice in combinations(range(self.blocks), self.blocks - self.differing_blocks):
             alike = max(([n for n in choice if n % 2 == parity] for parity in (0, 1)), key=len)
-            routes[bits(alike[: (len(choice) + 1) // 2])].append(bits(choice))
+            shared = alike[: (len(choice) + 1) // 2]
+            is_enough = fingerprints <= _CHANCE_MEETINGS * 2 ** (64 * len(shared) // self.blocks)
+            routes[bits(shared if is_enough else choice)].append(bits(choice))
         return routes
 
     def is_similar(self, one: Column, other: Column) -> Column:
@@ -120,7 +126,8 @@ def fingerprint_lines(texts: DataFrame) -> DataFrame:
         .where(F.col("line").rlike(r"\p{IsAlnum}"))
         .withColumn("words", _words(F.col("line")))
         .withColumn("node", F.xxhash64(_normalised(F.col("words"))))
-        .select(*_PLACE, "node", F.posexplode("words").alias("word_no", "word"))
+        # Unless it is an outer one, Spark splits each line again to see whether it has words.
+        .select(*_PLACE, "node", F.posexplode_outer("words").alias("word_no", "word"))
         .where(F.col("word") != "")
         .withColumn("hash", F.xxhash64("word", F.shiftright("word_no", _STRETCH_BITS)))
         # Short words are common to all lines, and no long one should decide alone.
@@ -132,13 +139,13 @@ def fingerprint_lines(texts: DataFrame) -> DataFrame:
     majorities = [f"(({own} + {boost}) >> {_LANE_BITS - 1} & {_LANES})" for own in votes]
     bits = [f"({own} << {n})" for n, own in enumerate(majorities)]
     bits.append("(sum(if(hash < 0, -weight, weight)) >> 63 << 63)")
-    # Only a line with megabytes of words overflows a lane, which merely blurs its bits.
+    # On a huge line the lanes overflow into each other, which the boost then undoes.
     with overridden(texts.sparkSession, {"spark.sql.ansi.enabled": "false"}):
         return words.groupBy(*_PLACE, "node").agg(F.expr(" | ".join(bits)).alias("fingerprint"))
 
 
 def _words(line: Column) -> Column:
-    return F.split(F.lower(line), r"\P{IsAlnum}++")
+    return F.split(F.lower(line), r"\P{IsAlnum}+")
 
 
 def _normalised(words: Column) -> Column:
@@ -146,26 +153,32 @@ def _normalised(words: Column) -> Column:
 
 
 def _shared_buckets(fingerprints: DataFrame, match: LineMatch) -> DataFrame:
-    """A `bucket` for each `fingerprint` and choice of blocks in which different lines meet.
+    """Each `fingerprint` with at least every `bucket` in which one of its lines meets another.
 
-    Only distinct fingerprints take part, so that even a huge group of near copies is few rows. Each
-    is shuffled once per route, and then sorted into the buckets of all choices on that route.
+    Only distinct fingerprints are joined, and only until their first match, so even a huge group
+    of near copies costs little.
     """
-    routes, masks = zip(*match.masks_by_route().items())
+    routes, masks = zip(*match.masks_by_route(fingerprints.count()).items())
+    own, route = F.col("fingerprint"), F.col("route")
 
     def key(mask: Column) -> Column:
-        return F.xxhash64(mask, F.col("fingerprint").bitwiseAND(mask))
+        return F.xxhash64(mask, own.bitwiseAND(mask))
 
-    different_lines = F.sum(1 + F.col("mixed").cast("int"))
+    def routed(rows: DataFrame) -> DataFrame:
+        point = F.shiftright(key(F.lit(list(routes))[route]), 16) * len(routes) + route
+        numbered = rows.withColumn("route", F.explode(F.lit(list(range(len(routes))))))
+        return numbered.select(own, point.alias("point"))
+
+    differences = own.bitwiseXOR(F.col("other"))
+    agree = any_of(differences.bitwiseAND(mask) == 0 for mask in chain(*masks))
+    meet = (F.col("point") == F.col("other_point")) & (differences != 0) & agree
+    points = routed(fingerprints)
     return (
-        fingerprints.withColumn("route", F.explode(F.lit(list(range(len(routes))))))
-        .withColumn("meeting_point", key(F.lit(list(routes))[F.col("route")]))
-        .repartition("meeting_point")
-        .withColumn("mask", F.explode(F.lit(list(masks))[F.col("route")]))
-        .withColumn("bucket", key(F.col("mask")))
-        .withColumn("met", different_lines.over(Window.partitionBy("bucket", "meeting_point")) > 1)
-        .where("met")
-        .select("fingerprint", "bucket")
+        points.join(points.toDF("other", "other_point"), meet, "semi")
+        .union(routed(fingerprints.where("mixed")))
+        .withColumn("route", F.pmod("point", F.lit(len(routes))).cast("int"))
+        .withColumn("mask", F.explode(F.lit(list(masks))[route]))
+        .select(own, key(F.col("mask")).alias("bucket"))
     )
 
 
@@ -178,7 +191,7 @@ def _similar_lines(
     entries = nodes.join(buckets, "fingerprint").select("bucket", "copies", "node")
 
     def remaining_pairs(components: DataFrame) -> DataFrame:
-        rivals = store(linking.contested(linking.with_components(entries, components)))
+        rivals = store(linking.contested(with_components(entries, components)))
         return linking.rival_pairs(rivals.where("stray"), rivals)
 
     first_pairs, contents = linking.leader_pairs(entries), store(_read_lines(texts, nodes))

@@ -14,8 +14,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillstream.llm.components import components_of
 from tillstream.llm.frames import Store
-from tillstream.operators.components import connected_components
 from tillstream.operators.joins import join_summary
 
 
@@ -26,36 +26,33 @@ def connect(
     is_similar: Callable[[Column, Column], Column],
     store: Store,
 ) -> DataFrame:
-    """The `component` of each `node`, named after its smallest node, which need not be listed.
+    """The `component` of each `node`, named after its smallest node, which is not listed.
 
     `remaining_pairs` is given the components that the similar ones of `first_pairs` form.
     `is_similar` judges two rows of `contents`, which has one row per `node`.
     """
 
-    def node_pairs(pairs: DataFrame) -> DataFrame:
-        ends = "one.node", "other.node"
-        ordered = pairs.select(F.least(*ends).alias("source"), F.greatest(*ends).alias("target"))
-        return ordered.distinct()
-
     def verified(pairs: DataFrame) -> DataFrame:
-        for end in ("source", "target"):
-            content = contents.select(F.col("node").alias(end), F.struct("*").alias(f"{end}_row"))
-            pairs = pairs.join(content, end)
-        similar = is_similar(F.col("source_row"), F.col("target_row"))
-        return store(pairs.where(similar).select("source", "target"))
+        similar = with_contents(pairs, contents).where(is_similar(F.col("one"), F.col("other")))
+        return store(similar.select("source", "target"))
 
     tried = store(node_pairs(first_pairs))
-    components = store(connected_components(verified(tried), native=True))
+    components = components_of(verified(tried), store)
     untried = node_pairs(remaining_pairs(components)).join(tried, ["source", "target"], "anti")
-    bridges = verified(store(untried))
-    if bridges.isEmpty():
-        return components
-    for end in ("source", "target"):
-        labelled = with_components(bridges.withColumnRenamed(end, "node"), components)
-        bridges = labelled.drop("node").withColumnRenamed("component", end)
-    united = connected_components(bridges, native=True)
-    members = components.where(F.col("node") != F.col("component")).toDF("member", "node")
-    return store(united.union(with_components(members, united).select("member", "component")))
+    return components_of(verified(store(untried)), store, known=components)
+
+
+def node_pairs(pairs: DataFrame) -> DataFrame:
+    """Each distinct pair as its smaller node, the `source`, and its larger one, the `target`."""
+    ends = "one.node", "other.node"
+    return pairs.select(F.least(*ends), F.greatest(*ends)).toDF("source", "target").distinct()
+
+
+def with_contents(pairs: DataFrame, contents: DataFrame) -> DataFrame:
+    """Add the rows of `contents` for each `source` and `target`, as `one` and `other`."""
+    for end, name in (("source", "one"), ("target", "other")):
+        pairs = pairs.join(contents.select("node", F.struct("*")).toDF(end, name), end)
+    return pairs
 
 
 def leader_pairs(entries: DataFrame) -> DataFrame:
@@ -65,12 +62,6 @@ def leader_pairs(entries: DataFrame) -> DataFrame:
     return join_summary(members, leaders, "bucket").where(F.col("one.node") != F.col("other.node"))
 
 
-def with_components(rows: DataFrame, components: DataFrame) -> DataFrame:
-    """Add the `component` of each row's `node`, which is the node itself if it has no link."""
-    joined = rows.join(components, "node", "left")
-    return joined.select(*rows.columns, F.coalesce("component", "node").alias("component"))
-
-
 def contested(entries: DataFrame) -> DataFrame:
     """The entries of those buckets that hold more than one `component`.
 
