@@ -1,6 +1,7 @@
 """The size-aware Jaccard join against a comparison of all pairs."""
 
 import random
+from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from tests.compare import assert_rows, query_tables, rows_of
 from tests.llm import brute_force
 from tests.llm.corpus import by_id, documents, edited, prose
 from tillstream.llm import jobs, linking, sql
-from tillstream.llm.jaccard_join import cheapest_boundary, group_near_duplicates
+from tillstream.llm.jaccard_join import cheapest_boundary, group_near_duplicates, similar_pairs
 from tillstream.schemas import INT, LONG, struct_of
 
 
@@ -25,6 +26,21 @@ def test_any_boundary_gives_the_components_of_all_pairs(spark, boundary):
     assert 100 < len(set(expected.values())) < 380
 
 
+@pytest.mark.parametrize(("boundary", "percent"), [(None, 80), (0, 60), (4, 60), (1000, 80)])
+def test_the_join_lists_every_link_between_different_sets_and_each_copy(spark, boundary, percent):
+    chance, words = random.Random(5), prose(0, 15).split()
+    sets = {n: frozenset(chance.sample(words, chance.randint(1, 13))) for n in range(200)}
+    firsts = {own: doc_id for doc_id, own in reversed(sets.items())}
+    expected = [(firsts[own], doc_id, 1.0) for doc_id, own in sets.items() if firsts[own] < doc_id]
+    for one, other in combinations(firsts, 2):
+        if 100 * len(one & other) >= percent * len(one | other):
+            ids = sorted([firsts[one], firsts[other]])
+            expected.append((*ids, len(one & other) / len(one | other)))
+    rows = [(doc_id, " ".join(own)) for doc_id, own in sets.items()]
+    docs = documents(spark, [*rows, *rows[:50], (None, rows[0][1]), (-1, None), (-2, "")])
+    assert_rows(similar_pairs(docs, 1, percent, boundary), expected)
+
+
 def test_chains_of_near_copies_are_one_component(spark):
     chance, texts = random.Random(4), {500: prose(1, 120), 501: prose(2, 70)}
     for doc_id in chance.sample(range(500), 120):

@@ -1,4 +1,4 @@
-"""Groups of near-duplicate documents, by an exact Jaccard join of their word shingles.
+"""Pairs and groups of near-duplicate documents, by an exact Jaccard join of their word shingles.
 
 With all sets in one order, rarest shingle first, two similar sets share at least two shingles of
 their prefixes. Such pairs are found by a size-aware join (Deng, Tao and Li, "Overlap Set Similarity
@@ -6,8 +6,8 @@ Joins with Theoretical Guarantees", 2018). Light sets, with short prefixes, enum
 of two shingles and meet on those. Heavy sets scan the inverted lists of their shingles and count
 the hits. The boundary between the two is the one with the least estimated work.
 
-The join runs twice, as `linking` describes: first against the leader of each list or subset, then
-against all that is not yet in the same group. Each run chooses its own boundary.
+For groups the join runs twice, as `linking` describes: first against the leader of each list or
+subset, then against all that is not yet in the same group. Each run chooses its own boundary.
 """
 
 from itertools import accumulate
@@ -15,6 +15,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillstream.functions.logic import let
 from tillstream.llm import linking
 from tillstream.llm.components import with_components
 from tillstream.llm.frames import DOCUMENT_KEY, Store, keyed_texts, scratch_tables, with_findings
@@ -42,17 +43,12 @@ def group_near_duplicates(
     null id takes no part and gets nulls. Repeated rows count as one document and get the same
     result; different texts under one id are different documents. Long texts are used whole.
     """
-    if not 50 < min_percent <= 100:
-        raise ValueError("The similarity must be over 50 and at most 100 percent")
 
     def is_similar(one: Column, other: Column) -> Column:
-        common = F.size(F.array_intersect(one["shared"], other["shared"])).cast("long")
-        return 100 * common >= min_percent * (one["size"] + other["size"] - common)
+        return _similarity(one, other, min_percent).isNotNull()
 
     with scratch_tables(docs.sparkSession) as store:
-        described = store(shingle_sets(keyed_texts(docs), words, min_percent, store))
-        sets = store(described.dropna(subset="node").drop(*DOCUMENT_KEY).dropDuplicates(["node"]))
-        postings = store(_prefix_postings(sets, min_percent))
+        described, sets, postings = _index(docs, words, min_percent, store)
 
         def remaining_pairs(components: DataFrame) -> DataFrame:
             rivals = linking.contested(with_components(postings, components))
@@ -73,6 +69,28 @@ def group_near_duplicates(
     return with_findings(docs, findings, columns)
 
 
+def similar_pairs(
+    docs: DataFrame, words: int = 5, min_percent: int = 80, boundary: int | None = None
+) -> DataFrame:
+    """Every link, as a `doc_id`, a greater `other_id` and their Jaccard `similarity`.
+
+    Documents with equal sets are represented by the smallest id. It is paired with each of the
+    others at a similarity of 1, and it alone is paired with other sets. A crowd of near copies has
+    quadratically many links; `group_near_duplicates` does without them, and treats odd rows alike.
+    """
+    with scratch_tables(docs.sparkSession) as store:
+        described, sets, postings = _index(docs, words, min_percent, store)
+        rivals = linking.contested(postings.withColumn("component", F.col("node")))
+        candidates = linking.node_pairs(_pairs_with_rivals(rivals, boundary, store))
+        ids = "one.representative", "other.representative"
+        links = linking.with_contents(candidates, sets).select(
+            F.least(*ids), F.greatest(*ids), _similarity(F.col("one"), F.col("other"), min_percent)
+        )
+        copies = described.join(sets, "node").select("representative", "doc_id", F.lit(1.0))
+        pairs = links.union(copies.distinct()).toDF("doc_id", "other_id", "similarity")
+        return materialize(pairs.dropna().where(F.col("doc_id") < F.col("other_id")))
+
+
 def cheapest_boundary(prefixes: DataFrame) -> int:
     """The prefix `length` up to which enumerating subsets saves most over the `scan` costs."""
     length = F.col("length")
@@ -86,6 +104,29 @@ def cheapest_boundary(prefixes: DataFrame) -> int:
     return saved.index(max(saved))
 
 
+def _index(
+    docs: DataFrame, words: int, min_percent: int, store: Store
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The set of each document, the distinct sets that can have partners, and their postings."""
+    if not 50 < min_percent <= 100:
+        raise ValueError("The similarity must be over 50 and at most 100 percent")
+    described = store(shingle_sets(keyed_texts(docs), words, min_percent, store))
+    alike = [F.first(name).alias(name) for name in ("size", "typicality", "shared")]
+    by_set = described.dropna(subset="node").groupBy("node")
+    sets = store(by_set.agg(*alike, F.min("doc_id").alias("representative")))
+    return described, sets, store(_prefix_postings(sets, min_percent))
+
+
+def _similarity(one: Column, other: Column, min_percent: int) -> Column:
+    """The Jaccard similarity of two different sets, or null if it is too low."""
+
+    def ratio(common: Column) -> Column:
+        union = one["size"] + other["size"] - common
+        return F.when(100 * common >= min_percent * union, common / union)
+
+    return let(F.size(F.array_intersect(one["shared"], other["shared"])).cast("long"), ratio)
+
+
 def _prefix_postings(sets: DataFrame, min_percent: int) -> DataFrame:
     """The inverted lists of the prefixes, with the shingle as the `bucket`.
 
