@@ -3,8 +3,8 @@
 A window's anchor is the least hash among its substrings of about half its length (a minimizer), so
 equal windows have equal anchors, and neighbouring ones mostly do. A window whose anchor is in
 no other text cannot be repeated. Every other window gets the `home` of its anchor, which stands for
-one of the documents that hold it. Equal windows thus have one home, and a copied passage keeps the
-same home from end to end.
+a few kilobytes of one of the documents that hold it. Equal windows thus have one home, and so have
+the neighbouring windows of a copied passage.
 """
 
 from typing import NamedTuple
@@ -18,7 +18,8 @@ from tillstream.llm.census import Repeats, map_with_repeats
 from tillstream.llm.frames import DOCUMENT_KEY, Store
 
 _PASSAGES = "doc_id long, version long, start long, home long, data binary"
-# Anchors are found for so many windows at a time, and no passage has more.
+_HOME_BYTES = 2048
+# Anchors are found for so many windows at a time, and no passage has over twice as many.
 _STRIDE = 2**15
 
 
@@ -38,12 +39,13 @@ def candidate_passages(texts: DataFrame, window: int, store: Store) -> DataFrame
     """
 
     def fingerprints_of(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        stretches = _stretches(*arrays.flat_bytes(block["text"]), window)
-        homes = arrays.mix(block["doc_id"].to_numpy().astype(np.uint64)).astype(np.uint32)
+        data, offsets = arrays.flat_bytes(block["text"])
+        rows, starts, _, anchors = _stretches(data, offsets, window)
+        first_homes = arrays.mix(block["doc_id"].to_numpy().astype(np.uint64)).astype(np.uint32)
+        homes = first_homes[rows] + ((starts - offsets[rows]) // _HOME_BYTES).astype(np.uint32)
         # A text takes nothing from itself, so it counts once for each of its anchors.
-        own = stretches.anchors + arrays.mix(stretches.rows.astype(np.uint64))
-        distinct = np.unique(own, return_index=True)[1]
-        return stretches.anchors[distinct], homes[stretches.rows[distinct]]
+        distinct = np.unique(anchors + arrays.mix(rows.astype(np.uint64)), return_index=True)[1]
+        return anchors[distinct], homes[distinct]
 
     def cut(block: pa.Table, repeats: Repeats) -> pa.Table:
         return _passages(block, repeats, window)
@@ -74,14 +76,13 @@ def _passages(block: pa.Table, repeats: Repeats, window: int) -> pa.Table:
 def _stretches(data: np.ndarray, offsets: np.ndarray, window: int) -> _Stretches:
     windows = len(data) - window + 1
     is_start = np.zeros(len(data) + 1, bool)
-    is_start[offsets] = True
-    starts, anchors, previous = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)], 0
+    is_start[offsets] = is_start[::_STRIDE] = True
+    starts, anchors = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
     for first in range(0, windows, _STRIDE):
         least = _anchors(data[first : first + _STRIDE + window - 1], window)
         changes = is_start[first : first + len(least)]
         changes[1:] |= least[1:] != least[:-1]
-        changes[0] |= least[0] != previous
-        places, previous = np.flatnonzero(changes), least[-1]
+        places = np.flatnonzero(changes)
         starts.append(first + places)
         anchors.append(arrays.mix(least[places]))
     starts, anchors = np.concatenate(starts), np.concatenate(anchors)

@@ -24,7 +24,7 @@ from tillstream.operators.joins import join_summary
 from tillstream.storage import materialize
 
 # A home is spread once it would fill so many shards by itself.
-_SHARDS_PER_HOME = 8
+_SHARDS_PER_HOME = 2
 _SHARDS_PER_TASK = 16
 # `data` is null for a repeat, and holds the bytes of a span that other shards have yet to judge.
 _SPANS = "doc_id long, version long, start long, end long, data binary"
