@@ -8,6 +8,7 @@ It is broadcast, and multiplied with the sparse counts of each batch of texts.
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,8 @@ from tillstream.llm.frames import readable_text, with_fields
 UNDETERMINED = "und"
 
 _LONGEST_NGRAM = 4
+# So many characters are hashed at a time, which bounds the memory that a long text takes.
+_STRIDE = 2**16
 _BUCKET_BITS = 16
 _BUCKETS = 2**_BUCKET_BITS
 # Knuth's multiplier for hashing to 32 bits.
@@ -45,7 +48,8 @@ def train_language_model(
     More than `max_languages` languages are an error, which bounds the model at 0.5 MB for each.
     Without any usable row, the model knows no language.
     """
-    examples = labelled.dropna(subset="lang").select("lang", readable_text().alias("text"))
+    examples = labelled.select(F.col("lang").cast("string"), readable_text().alias("text"))
+    examples = examples.dropna(subset="lang")
     if examples.select("lang").distinct().count() > max_languages:
         raise ValueError(f"The labels hold more than {max_languages} languages")
     totals = (
@@ -97,25 +101,25 @@ def _has_letter(texts: pa.Array) -> pa.Array:
     return pc.match_substring_regex(texts, r"\pL")
 
 
-def _ngram_buckets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """One row per n-gram length with the bucket at each character, and each text's characters.
+def _ngram_buckets(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """In strides, a row per n-gram length with the bucket at each character, and the texts' bounds.
 
     Texts are lower-cased and put between spaces. An n-gram that would run past its text's end gets
     the spare bucket `_BUCKETS`.
     """
     spaced = [f" {text.lower()} " for text in texts.to_pylist()]
-    lengths = np.array([len(text) for text in spaced])
-    joined = "".join(spaced) + " " * _LONGEST_NGRAM
-    characters = np.frombuffer(joined.encode("utf-32-le"), "<u4")
-    starts, ends = np.cumsum(lengths) - lengths, np.cumsum(lengths)
-    buckets = np.empty((_LONGEST_NGRAM, ends[-1]), np.uint32)
-    hashes = np.ones(ends[-1], np.uint32)
-    for extra, row in enumerate(buckets):
-        hashes = (hashes ^ hashes >> 15 ^ characters[extra : extra + len(row)]) * _MULTIPLIER
-        np.right_shift(hashes, 32 - _BUCKET_BITS, out=row)
-        for back in range(1, extra + 1):
-            row[np.maximum(ends - back, starts)] = _BUCKETS
-    return buckets, lengths
+    offsets, joined = arrays.offsets_of(np.array([len(text) for text in spaced])), "".join(spaced)
+    for first in range(0, len(joined), _STRIDE):
+        size = min(_STRIDE, len(joined) - first)
+        stride = joined[first : first + size + _LONGEST_NGRAM].ljust(size + _LONGEST_NGRAM)
+        characters = np.frombuffer(stride.encode("utf-32-le"), "<u4")
+        buckets, hashes = np.empty((_LONGEST_NGRAM, size), np.uint32), np.ones(size, np.uint32)
+        for extra, row in enumerate(buckets):
+            hashes = (hashes ^ hashes >> 15 ^ characters[extra : extra + size]) * _MULTIPLIER
+            np.right_shift(hashes, 32 - _BUCKET_BITS, out=row)
+            overrun = offsets[1:, None] - first - np.arange(1, extra + 1)
+            row[overrun[(overrun >= 0) & (overrun < size)]] = _BUCKETS
+        yield buckets, np.clip(offsets - first, 0, size)
 
 
 def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -127,8 +131,7 @@ def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             own = counts[language.as_py()]
             texts = batch["text"].filter(pc.equal(batch["lang"], language))
             own[_BUCKETS] += len(texts)
-            for chunk in arrays.text_chunks([texts]):
-                buckets, _ = _ngram_buckets(chunk)
+            for buckets, _ in chain.from_iterable(map(_ngram_buckets, arrays.text_chunks([texts]))):
                 own[:_BUCKETS] += np.bincount(buckets.ravel(), minlength=_BUCKETS)[:_BUCKETS]
     for language, own in counts.items():
         used = np.flatnonzero(own)
@@ -137,16 +140,17 @@ def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 def _posteriors(texts: pa.Array, log_priors: np.ndarray, matrix: np.ndarray) -> np.ndarray:
     """The probability of each language (rows) for each text (columns)."""
-    buckets, lengths = _ngram_buckets(texts)
     bounds = np.arange(len(texts) + 1) * 2 * _BUCKETS
     bounds = bounds.astype(np.min_scalar_type(bounds[-1]))
-    cells = np.sort(buckets + np.repeat(bounds[:-1], lengths), axis=None)
-    firsts = arrays.run_starts(cells)
-    cells, counts = cells[firsts], np.diff(firsts, append=len(cells)).astype(np.float64)
-    counts[cells & _BUCKETS != 0] = 0
-    columns, offsets = (cells % _BUCKETS).astype(np.intp), np.searchsorted(cells, bounds)
+    evidence = np.zeros((len(matrix), len(texts)))
+    for buckets, text_offsets in _ngram_buckets(texts):
+        cells = np.sort(buckets + np.repeat(bounds[:-1], np.diff(text_offsets)), axis=None)
+        firsts = arrays.run_starts(cells)
+        cells, counts = cells[firsts], np.diff(firsts, append=len(cells)).astype(np.float64)
+        counts[cells & _BUCKETS != 0] = 0
+        columns, offsets = (cells % _BUCKETS).astype(np.intp), np.searchsorted(cells, bounds)
+        evidence += [arrays.row_sums(row.take(columns) * counts, offsets) for row in matrix]
 
-    evidence = np.array([arrays.row_sums(row.take(columns) * counts, offsets) for row in matrix])
     # Each character is seen once per n-gram length, which must not make it weigh more.
     joint = log_priors[:, None] + evidence / _LONGEST_NGRAM
     odds = np.exp(joint - joint.max(axis=0))

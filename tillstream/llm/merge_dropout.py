@@ -85,15 +85,28 @@ def _encode(texts: pa.Array, keys: np.ndarray, vocabulary: PieceVocabulary, limi
     is_bound[1:-1] = is_space[1:] & ~is_space[:-1]
     is_bound[offsets] = True
     bounds = np.flatnonzero(is_bound)
-    starts, ends = bounds[:-1], bounds[1:]
+    for words in arrays.row_slices(bounds, 2 * _CHUNK_BYTES):
+        own = bounds[words.start : words.stop + 1]
+        part = slice(own[0], own[-1])
+        _merge_words(symbols[part], salts[part], own - own[0], vocabulary, limit)
+    left = np.flatnonzero(symbols != NO_PIECE)
+    return arrays.list_rows(symbols[left], np.searchsorted(left, offsets))
+
 
+def _merge_words(
+    symbols: np.ndarray,
+    salts: np.ndarray,
+    bounds: np.ndarray,
+    vocabulary: PieceVocabulary,
+    limit: int,
+) -> None:
+    """A merged piece takes the place of its left part in `symbols`; its right part is blanked."""
+    starts, ends = bounds[:-1], bounds[1:]
     short = ends - starts <= 2**_PLACE_BITS
     _merge_in_step(symbols, salts, starts[short], ends[short], vocabulary, limit)
     for word in map(slice, starts[~short], ends[~short]):
         own = symbols[word].tolist(), salts[word].tolist()
         symbols[word] = _merge_by_heap(*own, vocabulary, limit)
-    left = np.flatnonzero(symbols != NO_PIECE)
-    return arrays.list_rows(symbols[left], np.searchsorted(left, offsets))
 
 
 def _merge_in_step(
@@ -104,10 +117,7 @@ def _merge_in_step(
     vocabulary: PieceVocabulary,
     limit: int,
 ) -> None:
-    """Work off the agendas of many short words side by side, one merge per word and step.
-
-    A merged piece takes the place of its left part in `symbols`, and its right part is blanked.
-    """
+    """Work off the agendas of many short words side by side, one merge per word and step."""
     following = np.arange(1, len(symbols) + 2)
     preceding = following - 2
     agenda = np.full(len(symbols) + 1, _NO_CANDIDATE, np.int32)
