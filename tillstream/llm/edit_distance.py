@@ -73,7 +73,9 @@ def _fits_in_pieces(pair: Column, size: int, allowed: Column) -> Column:
 
         def advanced(until: Column) -> Column:
             pieces = text(one, start, end), text(other, place, until)
-            edits = F.when(pieces[0] == pieces[1], 0).otherwise(F.levenshtein(*pieces))
+            within = F.call_function("levenshtein", *pieces, left)
+            # Spark gives up with -1 once `left` is exceeded, which this turns into `left + 1`.
+            edits = F.when(pieces[0] == pieces[1], 0).otherwise(F.pmod(within, left + 2))
             return F.struct(until.alias("place"), (left - edits).alias("left"))
 
         matching = F.get(F.filter(F.expr(f"array{tuple(lengths)}"), goes_on_alike), 0)

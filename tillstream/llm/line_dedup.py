@@ -30,6 +30,8 @@ _PLACE = (*DOCUMENT_KEY, "line_no")
 _STRETCH_BITS = 8
 # A fingerprint may meet so many unrelated ones on a route; more are dearer than further routes.
 _CHANCE_MEETINGS = 64
+# Bounds the hash table of a task that joins fingerprints.
+_POINTS_PER_TASK = 400_000
 # One sum counts the votes for three bits, each in a lane of its own.
 _LANE_BITS = 21
 _LANES = 1 + 2**_LANE_BITS + 4**_LANE_BITS
@@ -94,7 +96,7 @@ def dedup_lines(docs: DataFrame, match: LineMatch = LineMatch()) -> DataFrame:
                 (F.min("node") < F.max("node")).alias("mixed"),
             )
         )
-        buckets = store(_shared_buckets(fingerprints, match))
+        buckets = store(_telling_buckets(store(_block_join(fingerprints, match)), fingerprints))
         involved = buckets.select("fingerprint").union(
             fingerprints.where("repeated").select("fingerprint")
         )
@@ -152,36 +154,51 @@ def _normalised(words: Column) -> Column:
     return F.trim(F.array_join(words, " "))
 
 
-def _shared_buckets(fingerprints: DataFrame, match: LineMatch) -> DataFrame:
-    """Each `fingerprint` with at least every `bucket` in which one of its lines meets another.
+def _block_join(fingerprints: DataFrame, match: LineMatch) -> DataFrame:
+    """Each `fingerprint` with at least every `bucket`, or choice of blocks, where it meets another.
 
     Only distinct fingerprints are joined, and only until their first match, so even a huge group
     of near copies costs little.
     """
-    routes, masks = zip(*match.masks_by_route(fingerprints.count()).items())
+    count = fingerprints.count()
+    routes, masks = map(list, zip(*match.masks_by_route(count).items()))
+    cores = fingerprints.sparkSession.sparkContext.defaultParallelism
     own, route = F.col("fingerprint"), F.col("route")
 
     def key(mask: Column) -> Column:
         return F.xxhash64(mask, own.bitwiseAND(mask))
 
-    def routed(rows: DataFrame) -> DataFrame:
-        point = F.shiftright(key(F.lit(list(routes))[route]), 16) * len(routes) + route
-        numbered = rows.withColumn("route", F.explode(F.lit(list(range(len(routes))))))
-        return numbered.select(own, point.alias("point"))
-
-    differences = own.bitwiseXOR(F.col("other"))
+    point = F.shiftright(key(F.lit(routes)[route]), 16) * len(routes) + route
+    points = (
+        fingerprints.withColumn("route", F.explode(F.lit(list(range(len(routes))))))
+        .select(own, point.alias("point"))
+        .repartition(max(count * len(routes) // _POINTS_PER_TASK, cores), "point")
+    )
+    differences = F.col("one.fingerprint").bitwiseXOR(F.col("other.fingerprint"))
     agree = any_of(differences.bitwiseAND(mask) == 0 for mask in chain(*masks))
-    meet = (F.col("point") == F.col("other_point")) & (differences != 0) & agree
-    points = routed(fingerprints)
+    meet = (F.col("one.point") == F.col("other.point")) & (differences != 0) & agree
     return (
-        points.join(points.toDF("other", "other_point"), meet, "semi")
-        .union(routed(fingerprints.where("mixed")))
+        points.alias("one")
+        .join(points.alias("other").hint("shuffle_hash"), meet, "semi")
         .withColumn("route", F.pmod("point", F.lit(len(routes))).cast("int"))
-        .withColumn("mask", F.explode(F.lit(list(masks))[route]))
+        .withColumn("mask", F.explode(F.lit(masks)[route]))
         .select(own, key(F.col("mask")).alias("bucket"))
     )
 
 
+def _telling_buckets(buckets: DataFrame, fingerprints: DataFrame) -> DataFrame:
+    """One bucket per set of fingerprints that meet, and per one that different lines share."""
+    chosen = (
+        buckets.groupBy("bucket")
+        .agg(F.bit_xor(F.xxhash64("fingerprint")).alias("members"), F.count("*").alias("size"))
+        .where(F.col("size") > 1)
+        .groupBy("members")
+        .agg(F.min("bucket").alias("bucket"))
+    )
+    shared = fingerprints.where("mixed").select(F.col("fingerprint").alias("bucket"), "fingerprint")
+    return buckets.join(chosen, "bucket", "semi").unionByName(shared)
+
+
 def _similar_lines(
     texts: DataFrame, nodes: DataFrame, buckets: DataFrame, match: LineMatch, store: Store
 ) -> DataFrame:
