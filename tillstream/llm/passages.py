@@ -1,6 +1,6 @@
 """The parts of a corpus that can hold a repeated window of bytes, labelled so that repeats meet.
 
-A window's anchor is the least hash among its substrings of about half its length (a minimizer), so
+A window's anchor is the least hash among its substrings of some length (a minimizer), so
 equal windows have equal anchors, and neighbouring ones mostly do. A window whose anchor is in
 no other text cannot be repeated. Every other window gets the `home` of its anchor, which stands for
 a few kilobytes of one of the documents that hold it. Equal windows thus have one home, and so have
@@ -32,15 +32,16 @@ class _Stretches(NamedTuple):
     anchors: np.ndarray
 
 
-def candidate_passages(texts: DataFrame, window: int, store: Store) -> DataFrame:
+def candidate_passages(texts: DataFrame, window: int, anchor: int, store: Store) -> DataFrame:
     """The document key, `start`, `home` and bytes (`data`) of each run of windows with one home.
 
-    Every occurrence of a window that two texts have lies in exactly one passage.
+    Each `text` is the part of a document from its `start` on, and `anchor` is the length of the
+    hashed substrings. Every occurrence of a window that two texts have lies in exactly one passage.
     """
 
     def fingerprints_of(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         data, offsets = arrays.flat_bytes(block["text"])
-        rows, starts, _, anchors = _stretches(data, offsets, window)
+        rows, starts, _, anchors = _stretches(data, offsets, window, anchor)
         first_homes = arrays.mix(block["doc_id"].to_numpy().astype(np.uint64)).astype(np.uint32)
         homes = first_homes[rows] + ((starts - offsets[rows]) // _HOME_BYTES).astype(np.uint32)
         # A text takes nothing from itself, so it counts once for each of its anchors.
@@ -48,14 +49,14 @@ def candidate_passages(texts: DataFrame, window: int, store: Store) -> DataFrame
         return anchors[distinct], homes[distinct]
 
     def cut(block: pa.Table, repeats: Repeats) -> pa.Table:
-        return _passages(block, repeats, window)
+        return _passages(block, repeats, window, anchor)
 
     return map_with_repeats(texts, fingerprints_of, cut, _PASSAGES, store)
 
 
-def _passages(block: pa.Table, repeats: Repeats, window: int) -> pa.Table:
+def _passages(block: pa.Table, repeats: Repeats, window: int, anchor: int) -> pa.Table:
     data, offsets = arrays.flat_bytes(block["text"])
-    stretches = _stretches(data, offsets, window)
+    stretches = _stretches(data, offsets, window, anchor)
     counts, homes = repeats.look_up(stretches.anchors)
     rows, starts, ends, homes = (values[counts > 1] for values in (*stretches[:3], homes))
     strides = (starts - offsets[rows]) // _STRIDE
@@ -67,19 +68,19 @@ def _passages(block: pa.Table, repeats: Repeats, window: int) -> pa.Table:
     return (
         block.select(DOCUMENT_KEY)
         .take(rows)
-        .append_column("start", pa.array(starts - offsets[rows]))
+        .append_column("start", pa.array(block["start"].to_numpy()[rows] + starts - offsets[rows]))
         .append_column("home", pa.array(homes.astype(np.int64)))
         .append_column("data", pa.array(contents, pa.binary()))
     )
 
 
-def _stretches(data: np.ndarray, offsets: np.ndarray, window: int) -> _Stretches:
+def _stretches(data: np.ndarray, offsets: np.ndarray, window: int, anchor: int) -> _Stretches:
     windows = len(data) - window + 1
     is_start = np.zeros(len(data) + 1, bool)
     is_start[offsets] = is_start[::_STRIDE] = True
     starts, anchors = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
     for first in range(0, windows, _STRIDE):
-        least = _anchors(data[first : first + _STRIDE + window - 1], window)
+        least = _anchors(data[first : first + _STRIDE + window - 1], window, anchor)
         changes = is_start[first : first + len(least)]
         changes[1:] |= least[1:] != least[:-1]
         places = np.flatnonzero(changes)
@@ -91,14 +92,13 @@ def _stretches(data: np.ndarray, offsets: np.ndarray, window: int) -> _Stretches
     return _Stretches(*(values[starts < ends] for values in (rows, starts, ends, anchors)))
 
 
-def _anchors(data: np.ndarray, window: int) -> np.ndarray:
+def _anchors(data: np.ndarray, window: int, length: int) -> np.ndarray:
     """The anchor of each whole window in `data`."""
-    length = 8 * max(window // 16, 1)
     count = len(data) - length + 1
     cells = arrays.eight_bytes(data) * arrays.MIX_A
     cells ^= cells >> 32
     hashes = np.zeros(count, np.uint64)
-    for skipped in range(0, length, 8):
+    for skipped in (*range(0, length - 8, 8), length - 8):
         hashes += cells[skipped : skipped + count]
         hashes *= arrays.MIX_B
     covered = length

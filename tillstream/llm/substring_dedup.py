@@ -6,7 +6,7 @@ The passages that can hold a repeat are dealt into shards in such a way that equ
 only the document with the smallest id keeps its bytes.
 
 A passage that very many documents share would swamp its shard, so it is spread over several. The
-few windows that survive in those are then compared across them.
+few windows that survive in more than one of those are then compared across them.
 """
 
 import math
@@ -49,12 +49,17 @@ def dedup_substrings(docs: DataFrame, window: int = 50, shard_bytes: int = 2**18
         return _judge_shard(shard, window)
 
     with scratch_tables(docs.sparkSession) as store:
-        passages = store(candidate_passages(keyed_texts(docs), window, store))
+        texts = keyed_texts(docs).withColumn("start", F.lit(0))
+        # Anchors of about half a window are few, and yet seldom equal by chance.
+        passages = store(candidate_passages(texts, window, 8 * max(window // 16, 1), store))
         shards = _in_shards(passages, shard_bytes).groupBy("shard", "spread")
         spans = store(shards.applyInArrow(judge, _SPANS))
-        within_shards = spans.where(F.col("data").isNull()).drop("data")
-        across_shards = _repeats_across_shards(spans.where(F.col("data").isNotNull()), window)
-        removals = materialize(_maximal_spans(within_shards.unionByName(across_shards)))
+        repeats = spans.where(F.col("data").isNull()).drop("data")
+        survivors = spans.dropna(subset="data").withColumnRenamed("data", "text")
+        if not survivors.isEmpty():
+            contested = store(candidate_passages(survivors, window, window, store))
+            repeats = repeats.unionByName(_repeats_across_shards(contested, window))
+        removals = materialize(_maximal_spans(repeats))
     return with_findings(docs, removals, _without_spans)
 
 
