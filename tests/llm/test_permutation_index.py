@@ -58,6 +58,13 @@ def test_a_crowd_of_equal_vectors_is_split_and_ties_go_to_the_smaller_id(spark):
     )
 
 
+def test_a_crowd_of_nearly_equal_vectors_supplies_one_pivot(spark):
+    vectors = np.random.default_rng(3).normal(size=(600, 32))
+    vectors[::3] = 1 + vectors[::3] / 100
+    index = build_index(frame(spark, enumerate(vectors), VECTORS), pivots=60)
+    assert (len(index.pivots), (index.pivots > 0).all(axis=1).sum()) == (60, 1)
+
+
 def test_unusable_vectors_take_no_part_and_repeated_rows_count_once(spark):
     usable = [(1, [1e200, 0.0]), *[(2, [3e-200, 4e-200])] * 9, (3, [-1.0, 0.0])]
     unusable = [None, [], [0.0, 0.0], [None, 1.0], [math.nan, 1.0], [math.inf, 1.0], [1.0]]

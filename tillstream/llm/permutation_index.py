@@ -26,6 +26,8 @@ from tillstream.storage import materialize
 
 # Bounds the matrices of a task, which works through its vectors and queries in blocks.
 _BLOCK_CELLS = 2**20
+# Pivots with a larger cosine than this tell hardly more than one of them.
+_ALIKE = 0.9
 _MATCHES = "query_id long, vec_id long, score double"
 
 
@@ -47,8 +49,8 @@ def build_index(
 ) -> PermutationIndex:
     """Index every row with a `vec_id` and an `embedding`.
 
-    So many `pivots` are drawn from the distinct vectors, by their hash. Each vector keeps its
-    `depth` nearest, and is posted under the first `posted` of those.
+    So many `pivots` are chosen from four times as many distinct vectors, drawn by their hash. Each
+    vector keeps its `depth` nearest, and is posted under the first `posted` of those.
 
     Rows take no part if the id is null, or the vector is null or zero, has a null or non-finite
     component, or has another length than most. Other columns are ignored.
@@ -56,8 +58,9 @@ def build_index(
     rows = _usable(vectors)
     dimensions = rows.agg(F.mode(F.size("vector"), deterministic=True)).first()[0] or 1
     rows = rows.where(F.size("vector") == dimensions)
-    drawn = rows.select("vector").distinct().orderBy(F.xxhash64("vector"), "vector").limit(pivots)
-    units = _unit(np.array([row.vector for row in drawn.collect()]).reshape(-1, dimensions))
+    shuffled = rows.select("vector").distinct().orderBy(F.xxhash64("vector"), "vector")
+    drawn = np.array([row.vector for row in shuffled.take(4 * pivots)]).reshape(-1, dimensions)
+    units = _unlike_first(_unit(drawn))[:pivots]
     shared = vectors.sparkSession.sparkContext.broadcast(units)
 
     described = materialize(rows.withColumn("nearest", _nearest_pivots(shared, depth)))
@@ -128,6 +131,12 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
 
 
+def _unlike_first(units: np.ndarray) -> np.ndarray:
+    """Move vectors that resemble an earlier one to the end, lest a crowd supply most pivots."""
+    repeats = [(units[:place] @ unit > _ALIKE).any() for place, unit in enumerate(units)]
+    return units[np.argsort(repeats, kind="stable")]
+
+
 def _pivot_order(units: np.ndarray, pivots: np.ndarray) -> np.ndarray:
     """For each vector, all pivots from the nearest to the farthest."""
     bits = len(pivots).bit_length()
