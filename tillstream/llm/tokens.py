@@ -37,10 +37,9 @@ def tokenize_into_pieces(
     has a null id. Other columns are ignored.
     """
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text("utf-8"))
-    encoder_type = _WordEncoder if _WordEncoder.suits(definition.value) else _TextEncoder
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = encoder_type(definition.value)
+        encoder = _fastest_encoder(definition.value)
         for batch in batches:
             for rows in arrays.row_slices(arrays.flat_bytes(batch["text"])[1], _CHUNK_BYTES):
                 encoded = encoder.encode(batch["text"][rows])
@@ -70,10 +69,8 @@ def _pieces(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, limit: int) -
 class _TextEncoder:
     """Hands each text to the tokenizer as it is."""
 
-    def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenizer = tokenizer
 
     def encode(self, texts: pa.Array) -> pa.Array:
         return pa.array([_ids(self._tokenizer, text) for text in texts.to_pylist()], _ID_LISTS)
@@ -85,23 +82,17 @@ class _WordEncoder(_TextEncoder):
     It is for lower-casing tokenizers that split words from punctuation and mark where they end.
     """
 
-    def __init__(self, definition: str):
-        super().__init__(definition)
-        model = self._tokenizer.model
+    def __init__(self, tokenizer: Tokenizer):
+        super().__init__(tokenizer)
+        model = tokenizer.model
         at_spaces = pre_tokenizers.WhitespaceSplit()
         as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self._bare = Tokenizer(model)
         self._bare.pre_tokenizer = pre_tokenizers.Sequence([at_spaces, as_bytes])
-        vocabulary, suffix = self._tokenizer.get_vocab(), model.end_of_word_suffix
+        vocabulary, suffix = tokenizer.get_vocab(), model.end_of_word_suffix
         self._last_ids = np.array([n for token, n in vocabulary.items() if token.endswith(suffix)])
         self._words, self._word_ids = pa.array([], pa.string()), pa.array([], _ID_LISTS)
 
-    @classmethod
-    def suits(cls, definition: str) -> bool:
-        general, probe = _TextEncoder(definition), pa.array([_PROBE])
-        marks_ends = getattr(general._tokenizer.model, "end_of_word_suffix", None)
-        return bool(marks_ends) and cls(definition).encode(probe) == general.encode(probe)
-
     def encode(self, texts: pa.Array) -> pa.Array:
         split = pc.ascii_split_whitespace(_with_fewer_forms(texts))
         words = split.flatten().dictionary_encode()
@@ -127,6 +118,18 @@ class _WordEncoder(_TextEncoder):
         return arrays.list_rows(ids, np.flatnonzero(np.append(True, np.isin(ids, self._last_ids))))
 
 
+def _fastest_encoder(definition: str) -> _TextEncoder:
+    """The word encoder if the tokenizer is of its kind, as a tricky text confirms."""
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    general, probe = _TextEncoder(tokenizer), pa.array([_PROBE])
+    if not getattr(tokenizer.model, "end_of_word_suffix", None):
+        return general
+    by_word = _WordEncoder(tokenizer)
+    return by_word if by_word.encode(probe) == general.encode(probe) else general
+
+
 def _ids(tokenizer: Tokenizer, text: str) -> list[int]:
     return tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
