@@ -1,4 +1,4 @@
-"""Rules, canonical URLs, and the Bloom filter in front of the exact join."""
+"""Rules, canonical URLs, and the Bloom filter in front of the exact join. All URLs are made up."""
 
 import pytest
 from pyspark.sql import functions as F
