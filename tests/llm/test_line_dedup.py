@@ -30,9 +30,9 @@ def test_fingerprints_that_differ_in_three_bits_always_share_a_key():
 def test_each_fingerprint_bit_is_the_weighted_majority_of_the_words(spark):
     texts = {n: prose(n, words, "abc") for n, words in enumerate([1, 2, 7, 300, 20_000])}
     docs = documents(spark, texts)
-    words = docs.select("doc_id", F.posexplode(F.split("text", " ")))
+    words = docs.select("doc_id", F.explode(F.split("text", " "))).distinct()
     weights = "least(greatest(length(col) - 2, 1), 4)"
-    features = words.selectExpr("doc_id", weights, "xxhash64(col, pos >> 8)")
+    features = words.selectExpr("doc_id", weights, "xxhash64(col)")
     votes = {doc_id: [0] * 64 for doc_id in texts}
     for doc_id, weight, hashed in rows_of(features):
         for bit in range(64):
@@ -41,6 +41,12 @@ def test_each_fingerprint_bit_is_the_weighted_majority_of_the_words(spark):
         assert [found >> bit & 1 for bit in range(64)] == [vote > 0 for vote in votes[doc_id]]
 
 
+def test_a_fingerprint_does_not_depend_on_where_the_words_stand(spark):
+    words = prose(0, 3000).split()
+    docs = documents(spark, {n: " ".join(words[n:] + words[:n]) for n in (0, 20, 100, 300)})
+    assert len(set(by_id(fingerprint_lines(keyed_texts(docs)), "fingerprint").values())) == 1
+
+
 def test_the_edit_test_is_exact_on_both_sides_of_the_limit(spark):
     chance, pairs = random.Random(1), [("a", "a b"), ("a b", "b"), ("a a", "a"), ("é😀", "e😀")]
     for number in range(60):
@@ -91,6 +97,15 @@ def test_huge_lines_of_the_same_few_words_are_told_from_near_copies(spark):
     assert by_id(dedup_lines(docs), "removed_lines") == {1: [], 2: [], 3: [0]}
 
 
+def test_a_long_line_matches_its_copy_with_words_put_in_front(spark):
+    texts = {}
+    for added in (20, 100, 300):
+        texts[added] = prose(added, 3000)
+        texts[added + 1] = f"{prose(added + 1, added)} {texts[added]}"
+    removed = by_id(dedup_lines(documents(spark, texts)), "removed_lines")
+    assert removed == {20: [], 21: [0], 100: [], 101: [0], 300: [], 301: [0]}
+
+
 def test_odd_rows_have_their_stated_results(spark):
     long = prose(0, 30_000)
     rows = [

@@ -1,7 +1,7 @@
 """Removal of repeated and nearly repeated lines from a corpus, in Spark SQL alone.
 
 A line is normalised to its lower-case runs of letters and digits. Its fingerprint is a 64-bit
-SimHash of these words, weighted by their length. The bits are cut into blocks, and by the
+SimHash of its distinct words, weighted by their length. The bits are cut into blocks, and by the
 pigeonhole principle two fingerprints that differ in few bits agree on most blocks, so lines are
 joined on each choice of that many blocks (Manku and others, "Detecting Near-Duplicates for Web
 Crawling", 2007). Lines that meet are linked if their edit similarity is high enough.
@@ -25,9 +25,6 @@ from tillstream.session import overridden
 from tillstream.storage import materialize
 
 _PLACE = (*DOCUMENT_KEY, "line_no")
-# A word is another feature in each stretch of 2**8 words. Otherwise the common words of a long line
-# would outvote the rest, and all long lines would look alike.
-_STRETCH_BITS = 8
 # A fingerprint may meet so many unrelated ones on a route; more are dearer than further routes.
 _CHANCE_MEETINGS = 64
 # Bounds the hash table of a task that joins fingerprints.
@@ -128,10 +125,12 @@ def fingerprint_lines(texts: DataFrame) -> DataFrame:
         .where(F.col("line").rlike(r"\p{IsAlnum}"))
         .withColumn("words", _words(F.col("line")))
         .withColumn("node", F.xxhash64(_normalised(F.col("words"))))
+        # A word votes once, or the common words would make all long lines look alike.
+        .withColumn("words", F.array_distinct("words"))
         # Unless it is an outer one, Spark splits each line again to see whether it has words.
-        .select(*_PLACE, "node", F.posexplode_outer("words").alias("word_no", "word"))
+        .select(*_PLACE, "node", F.explode_outer("words").alias("word"))
         .where(F.col("word") != "")
-        .withColumn("hash", F.xxhash64("word", F.shiftright("word_no", _STRETCH_BITS)))
+        .withColumn("hash", F.xxhash64("word"))
         # Short words are common to all lines, and no long one should decide alone.
         .withColumn("weight", F.least(F.greatest(F.octet_length("word") - 2, F.lit(1)), F.lit(4)))
     )
