@@ -59,6 +59,19 @@ def test_the_edit_test_is_exact_on_both_sides_of_the_limit(spark):
     assert_rows(cases.where(within != (F.col("less") == 0)), [])
 
 
+def test_the_edit_test_is_exact_for_long_lines_with_a_block_and_a_distant_edit(spark):
+    words, block = prose(0, 1500).split(), prose(1, 600).split()
+    copies = [[*words[:5], *block[:n], *words[5:-2], "changed", words[-1]] for n in (100, 600)]
+    copies += [[*words[:5], *words[5 + n : -2], "changed", words[-1]] for n in (100, 600)]
+    copies += [[*words[n:], *block[:n]] for n in (100, 600)]
+    rows = [(" ".join(words), " ".join(copy), less) for copy in copies for less in (0, 1)]
+    cases = frame(spark, rows, struct_of(one=STRING, other=STRING, less=INT))
+    rows = rows_of(cases.withColumn("allowed", F.levenshtein("one", "other") - F.col("less")))
+    cases = frame(spark, rows, struct_of(one=STRING, other=STRING, less=INT, allowed=INT))
+    within = is_within_edits(F.col("one"), F.col("other"), F.col("allowed"))
+    assert_rows(cases.select("less", within), [(0, True), (1, False)] * len(copies))
+
+
 @pytest.mark.parametrize("chance_meetings", [64, 0])
 def test_the_groups_are_those_of_comparing_all_pairs(spark, monkeypatch, chance_meetings):
     monkeypatch.setattr(line_dedup, "_CHANCE_MEETINGS", chance_meetings)

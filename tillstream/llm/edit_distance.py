@@ -1,4 +1,4 @@
-"""A test of edit distance, in Spark SQL, whose cost grows only in proportion to long texts."""
+"""An exact test of edit distance, in Spark SQL, that settles most near copies in linear time."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -8,17 +8,18 @@ from tillstream.functions.logic import all_of, let
 PIECE_WORDS = 512
 
 _SHORT_PIECE_WORDS = 8
-# A piece of the longer text may have so many words more than its counterpart.
-_MAX_INSERTED_WORDS = 64
+# A piece's counterpart is first sought among those that have at most so many words more.
+_NEARBY_WORDS = 64
+# Up to this length, the distance itself costs less than the ways around it.
+_DIRECT_CHARACTERS = 256
 
 
 def is_within_edits(one: Column, other: Column, allowed: Column) -> Column:
-    """Whether a way is found to turn one text into the other with at most `allowed` edits.
+    """Whether the Levenshtein distance of two texts is at most `allowed`.
 
-    Words that both texts start or end with are set aside. If at most `PIECE_WORDS` are left, this
-    tests exactly their Levenshtein distance. That takes quadratic time, so longer texts are cut at
-    matching words into pieces of that size, whose distances are added. Cheaper ways are tried first
-    and settle most near copies: word by word, and in short pieces.
+    The distance takes quadratic time, so long texts first try cheaper ways to turn one into the
+    other: word by word, and in pieces cut at matching words. These can only accept a pair. The
+    rest is judged by the distance of all that lies between the first and the last difference.
     """
 
     def by_words(pair: Column) -> Column:
@@ -28,11 +29,24 @@ def is_within_edits(one: Column, other: Column, allowed: Column) -> Column:
 
     def by_pieces(pair: Column) -> Column:
         short, long = (_fits_in_pieces(pair, n, allowed) for n in (_SHORT_PIECE_WORDS, PIECE_WORDS))
-        return F.when(short, True).otherwise(long)
+        is_long = F.size(pair[0]) > PIECE_WORDS
+        exact = _fits_whole(_text(pair[0]), _text(pair[1]), allowed)
+        return F.when(short, True).when(is_long & long, True).otherwise(exact)
 
     is_possible = F.abs(F.length(one) - F.length(other)) <= allowed
     words = F.array(F.split(F.least(one, other), " "), F.split(F.greatest(one, other), " "))
-    return F.when(is_possible, let(words, by_words)).otherwise(False)
+    is_short = F.greatest(F.length(one), F.length(other)) <= _DIRECT_CHARACTERS
+    fits = F.when(is_short, _fits_whole(one, other, allowed)).otherwise(let(words, by_words))
+    return F.when(is_possible, fits).otherwise(False)
+
+
+def _fits_whole(one: Column, other: Column, allowed: Column) -> Column:
+    return F.call_function("levenshtein", one, other, allowed) >= 0
+
+
+def _text(words: Column) -> Column:
+    """The words, each followed by a space."""
+    return F.array_join(F.array_append(words, ""), " ")
 
 
 def _word_edits(one: Column, other: Column) -> Column:
@@ -60,10 +74,10 @@ def _differing_parts(pair: Column) -> Column:
 def _fits_in_pieces(pair: Column, size: int, allowed: Column) -> Column:
     """Whether `allowed` edits suffice, taking `size` words of the first list at a time."""
     one, other = pair[0], pair[1]
-    lengths = sorted(range(size + _MAX_INSERTED_WORDS + 1), key=lambda length: abs(length - size))
+    lengths = sorted(range(size + _NEARBY_WORDS + 1), key=lambda length: abs(length - size))
 
     def text(words: Column, start: Column, end: Column) -> Column:
-        return F.array_join(F.array_append(F.slice(words, start + 1, end - start), ""), " ")
+        return _text(F.slice(words, start + 1, end - start))
 
     def step(state: Column, start: Column) -> Column:
         place, left, end = state["place"], state["left"], start + size
@@ -79,6 +93,9 @@ def _fits_in_pieces(pair: Column, size: int, allowed: Column) -> Column:
             return F.struct(until.alias("place"), (left - edits).alias("left"))
 
         matching = F.get(F.filter(F.expr(f"array{tuple(lengths)}"), goes_on_alike), 0)
+        if size == PIECE_WORDS:
+            farther = F.sequence(F.lit(0), F.least(F.size(other) - place, size + left))
+            matching = F.coalesce(matching, F.get(F.filter(farther, goes_on_alike), 0))
         length = F.coalesce(F.when(goes_on_alike(F.lit(size)), size), matching, F.lit(size))
         until = F.least(F.when(end < F.size(one), place + length), F.size(other))
         return F.when(left >= 0, let(until, advanced)).otherwise(state)
