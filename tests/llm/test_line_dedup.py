@@ -85,16 +85,10 @@ def test_the_groups_are_those_of_comparing_all_pairs(spark, monkeypatch, chance_
     chance.shuffle(lines)
     docs = documents(spark, {n: "\n".join(lines[5 * n : 5 * n + 5]) for n in range(22)})
     match = LineMatch(blocks=8, differing_blocks=6)
-    masks = [mask for own in match.masks_by_route().values() for mask in own]
-    prints = {
-        5 * row["doc_id"] + row["line_no"]: row["fingerprint"]
-        for row in records(fingerprint_lines(keyed_texts(docs)))
-    }
 
     def is_linked(one, other):
         longer = max(len(lines[one]), len(lines[other]))
-        meet = any((prints[one] ^ prints[other]) & mask == 0 for mask in masks)
-        return meet and 5 * brute_force.edit_distance(lines[one], lines[other]) <= longer
+        return 5 * brute_force.edit_distance(lines[one], lines[other]) <= longer
 
     firsts = brute_force.components(range(len(lines)), is_linked)
     removed = by_id(dedup_lines(docs, match), "removed_lines")
@@ -103,6 +97,20 @@ def test_the_groups_are_those_of_comparing_all_pairs(spark, monkeypatch, chance_
     assert 40 < len(found) < len(lines) - 6
 
 
+def test_the_default_match_finds_copies_down_to_its_least_similarity(spark):
+    pairs = [("house", "mouse"), ("cart", "chart"), ("read more", "réad more"), ("cat", "cut")]
+    pairs += [("contact us now", "cantact as now"), ("next pages", "nxt page")]
+    for number in range(120):
+        words, edits = [(5, 1), (12, 2), (27, 1), (27, 3), (27, 6), (50, 11)][number % 6]
+        pairs.append((prose(number, words), edited(prose(number, words), -number - 1000, edits)))
+    docs = documents(spark, {n: "\n".join(pair) for n, pair in enumerate(pairs)})
+    similar = [5 * brute_force.edit_distance(*pair) <= max(map(len, pair)) for pair in pairs]
+    assert 80 < sum(similar) < len(pairs)
+    assert by_id(dedup_lines(docs), "removed_lines") == {
+        n: [1] if is_similar else [] for n, is_similar in enumerate(similar)
+    }
+
+
 def test_huge_lines_of_the_same_few_words_are_told_from_near_copies(spark):
     words = prose(0, 30).split()
     first, other = (" ".join(random.Random(seed).choices(words, k=60_000)) for seed in (1, 2))

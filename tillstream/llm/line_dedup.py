@@ -4,11 +4,13 @@ A line is normalised to its lower-case runs of letters and digits. Its fingerpri
 SimHash of its distinct words, weighted by their length. The bits are cut into blocks, and by the
 pigeonhole principle two fingerprints that differ in few bits agree on most blocks, so lines are
 joined on each choice of that many blocks (Manku and others, "Detecting Near-Duplicates for Web
-Crawling", 2007). Lines that meet are linked if their edit similarity is high enough.
+Crawling", 2007). That reaches only the closest copies, so lines also meet on the keys of
+`line_keys`. Lines that meet are linked if their edit similarity is high enough.
 """
 
 from collections import defaultdict
 from dataclasses import dataclass
+from functools import reduce
 from itertools import chain, combinations
 
 from pyspark.sql import Column, DataFrame
@@ -16,10 +18,10 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.logic import any_of, let
 from tillstream.llm import linking
-from tillstream.llm.bloom import BlockedBloomFilter
 from tillstream.llm.components import with_components
 from tillstream.llm.edit_distance import is_within_edits
 from tillstream.llm.frames import DOCUMENT_KEY, Store, keyed_texts, scratch_tables, with_findings
+from tillstream.llm.line_keys import allowed_edits, line_keys
 from tillstream.operators.joins import join_summary
 from tillstream.session import overridden
 from tillstream.storage import materialize
@@ -38,15 +40,19 @@ _LANES = 1 + 2**_LANE_BITS + 4**_LANE_BITS
 class LineMatch:
     """When two normalised lines count as the same.
 
-    Their fingerprints must agree on all but `differing_blocks` of `blocks` blocks, as they do
-    whenever at most that many bits differ. And one minus their edit distance over the longer
-    length must reach `min_similarity`. The defaults join on 32 bits; beyond a few billion distinct
-    lines, take more blocks, so that unrelated lines still seldom meet.
+    One minus their edit distance over the longer length must reach `min_similarity`. Of lines up
+    to 14 characters, every such pair is found. Longer ones are compared if they share one of about
+    `bands` random keys; more keys miss fewer pairs, above all those with typos in most words.
+
+    Lines are also compared if their fingerprints agree on all but `differing_blocks` of `blocks`
+    blocks, as they do whenever at most that many bits differ. The defaults join on 32 bits; beyond
+    a few billion distinct lines, take more blocks, so that unrelated lines still seldom meet.
     """
 
     min_similarity: float = 0.8
     blocks: int = 6
     differing_blocks: int = 3
+    bands: int = 64
 
     def masks_by_route(self, fingerprints: int = 0) -> dict[int, list[int]]:
         """The bits of each choice of agreeing blocks, grouped by the bits that it is shuffled by.
@@ -70,9 +76,14 @@ class LineMatch:
     def is_similar(self, one: Column, other: Column) -> Column:
         """Whether the `line` fields of two structs are near enough by edit distance."""
         longer = F.greatest(F.length(one["line"]), F.length(other["line"]))
-        allowed = F.floor(longer * (1 - self.min_similarity) + 1e-9).cast("int")
+        allowed = allowed_edits(longer, self.min_similarity)
         return is_within_edits(one["line"], other["line"], allowed)
 
+    def is_possible(self, one: Column, other: Column) -> Column:
+        """Whether lines with the `length` fields of two structs can be similar."""
+        allowed = allowed_edits(F.greatest(one["length"], other["length"]), self.min_similarity)
+        return F.abs(one["length"] - other["length"]) <= allowed
+
 
 def dedup_lines(docs: DataFrame, match: LineMatch = LineMatch()) -> DataFrame:
     """Keep one line of each connected group of matching lines, and drop the others from `text`.
@@ -82,7 +93,7 @@ def dedup_lines(docs: DataFrame, match: LineMatch = LineMatch()) -> DataFrame:
 
     A line without a letter or digit always stays. A row with a null id or text takes no part and
     is unchanged. Repeated rows count as one document and get the same result; different texts
-    under one id are ordered by their hash. Long lines are compared whole, piece by piece.
+    under one id are ordered by their hash. Long lines are compared whole.
     """
     texts = keyed_texts(docs)
     with scratch_tables(docs.sparkSession) as store:
@@ -94,18 +105,25 @@ def dedup_lines(docs: DataFrame, match: LineMatch = LineMatch()) -> DataFrame:
             )
         )
         buckets = store(_telling_buckets(store(_block_join(fingerprints, match)), fingerprints))
-        involved = buckets.select("fingerprint").union(
-            fingerprints.where("repeated").select("fingerprint")
+        contents = store(_distinct_lines(texts))
+        keyed = store(_distinct_buckets(_key_join(contents, match, store), "node"))
+        involved = (
+            buckets.select("fingerprint")
+            .union(fingerprints.where("repeated").select("fingerprint"))
+            .union(lines.join(keyed, "node", "semi").select("fingerprint"))
         )
         suspects = store(join_summary(lines, involved.distinct(), "fingerprint"))
         place = F.struct(*_PLACE)
         nodes = store(
-            suspects.groupBy("node", "fingerprint").agg(
+            suspects.groupBy("node", "length", "fingerprint").agg(
                 F.count("*").alias("copies"), F.min(place).alias("first")
             )
         )
+        entries = nodes.join(buckets, "fingerprint").unionByName(nodes.join(keyed, "node"))
+        # The most copied line leads its buckets, being the likeliest original.
+        entries = store(entries.select("bucket", "copies", "node", "length"))
 
-        grouped = nodes.join(_similar_lines(texts, nodes, buckets, match, store), "node", "left")
+        grouped = nodes.join(_similar_lines(contents, entries, match, store), "node", "left")
         kept = grouped.groupBy(F.coalesce("component", "node")).agg(F.min("first").alias("first"))
         removals = materialize(
             suspects.join(kept.select("first.*"), list(_PLACE), "anti")
@@ -118,17 +136,16 @@ def dedup_lines(docs: DataFrame, match: LineMatch = LineMatch()) -> DataFrame:
 def fingerprint_lines(texts: DataFrame) -> DataFrame:
     """The document key, `line_no` and SimHash `fingerprint` of each line with a letter or digit.
 
-    `node` is a hash of the normalised line, and stands for all lines equal to it.
+    `node` is a hash of the normalised line, and stands for all lines equal to it. `length` counts
+    the characters of that line.
     """
     words = (
-        texts.select(*DOCUMENT_KEY, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-        .where(F.col("line").rlike(r"\p{IsAlnum}"))
-        .withColumn("words", _words(F.col("line")))
-        .withColumn("node", F.xxhash64(_normalised(F.col("words"))))
+        _split_lines(texts)
+        .withColumns({"node": F.xxhash64("line"), "length": F.length("line")})
         # A word votes once, or the common words would make all long lines look alike.
         .withColumn("words", F.array_distinct("words"))
         # Unless it is an outer one, Spark splits each line again to see whether it has words.
-        .select(*_PLACE, "node", F.explode_outer("words").alias("word"))
+        .select(*_PLACE, "node", "length", F.explode_outer("words").alias("word"))
         .where(F.col("word") != "")
         .withColumn("hash", F.xxhash64("word"))
         # Short words are common to all lines, and no long one should decide alone.
@@ -142,7 +159,18 @@ def fingerprint_lines(texts: DataFrame) -> DataFrame:
     bits.append("(sum(if(hash < 0, -weight, weight)) >> 63 << 63)")
     # On a huge line the lanes overflow into each other, which the boost then undoes.
     with overridden(texts.sparkSession, {"spark.sql.ansi.enabled": "false"}):
-        return words.groupBy(*_PLACE, "node").agg(F.expr(" | ".join(bits)).alias("fingerprint"))
+        fingerprint = F.expr(" | ".join(bits)).alias("fingerprint")
+        return words.groupBy(*_PLACE, "node", "length").agg(fingerprint)
+
+
+def _split_lines(texts: DataFrame) -> DataFrame:
+    """The place, the `words` and the normalised `line` of each line with a letter or digit."""
+    return (
+        texts.select(*DOCUMENT_KEY, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+        .where(F.col("line").rlike(r"\p{IsAlnum}"))
+        .withColumn("words", _words(F.col("line")))
+        .withColumn("line", _normalised(F.col("words")))
+    )
 
 
 def _words(line: Column) -> Column:
@@ -185,54 +213,60 @@ def _block_join(fingerprints: DataFrame, match: LineMatch) -> DataFrame:
     )
 
 
+def _key_join(contents: DataFrame, match: LineMatch, store: Store) -> DataFrame:
+    """Each `node` with every `bucket` of `line_keys` where it meets another.
+
+    The parts are joined one after the other, so that only one's keys lie on disk at a time.
+    """
+    parts = list(line_keys(contents, match.min_similarity, match.bands))
+    cores = contents.sparkSession.sparkContext.defaultParallelism
+    tasks = max(contents.count() * match.bands // (len(parts) * _POINTS_PER_TASK), cores)
+    meet = F.expr("one.bucket = other.bucket and one.node != other.node")
+
+    def shared(keys: DataFrame) -> DataFrame:
+        keys = keys.repartition(tasks, "bucket")
+        return store(keys.alias("one").join(keys.alias("other").hint("shuffle_hash"), meet, "semi"))
+
+    return reduce(DataFrame.union, map(shared, parts))
+
+
 def _telling_buckets(buckets: DataFrame, fingerprints: DataFrame) -> DataFrame:
     """One bucket per set of fingerprints that meet, and per one that different lines share."""
+    shared = fingerprints.where("mixed").select(F.col("fingerprint").alias("bucket"), "fingerprint")
+    return _distinct_buckets(buckets, "fingerprint").unionByName(shared)
+
+
+def _distinct_buckets(buckets: DataFrame, member: str) -> DataFrame:
+    """The rows of one bucket per set of several values of `member`."""
     chosen = (
         buckets.groupBy("bucket")
-        .agg(F.bit_xor(F.xxhash64("fingerprint")).alias("members"), F.count("*").alias("size"))
+        .agg(F.bit_xor(F.xxhash64(member)).alias("members"), F.count("*").alias("size"))
         .where(F.col("size") > 1)
         .groupBy("members")
         .agg(F.min("bucket").alias("bucket"))
     )
-    shared = fingerprints.where("mixed").select(F.col("fingerprint").alias("bucket"), "fingerprint")
-    return buckets.join(chosen, "bucket", "semi").unionByName(shared)
+    return buckets.join(chosen, "bucket", "semi")
 
 
 def _similar_lines(
-    texts: DataFrame, nodes: DataFrame, buckets: DataFrame, match: LineMatch, store: Store
+    contents: DataFrame, entries: DataFrame, match: LineMatch, store: Store
 ) -> DataFrame:
     """The `component` of each `node` that matches another."""
-    nodes = store(nodes.join(buckets, "fingerprint", "semi"))
-    # The most copied line leads its buckets, being the likeliest original.
-    entries = nodes.join(buckets, "fingerprint").select("bucket", "copies", "node")
+    contents = store(contents.join(entries.select("node").distinct(), "node", "semi"))
+    is_possible = match.is_possible(F.col("one"), F.col("other"))
 
     def remaining_pairs(components: DataFrame) -> DataFrame:
         rivals = store(linking.contested(with_components(entries, components)))
-        return linking.rival_pairs(rivals.where("stray"), rivals)
+        return linking.rival_pairs(rivals.where("stray"), rivals).where(is_possible)
 
-    first_pairs, contents = linking.leader_pairs(entries), store(_read_lines(texts, nodes))
+    first_pairs = linking.leader_pairs(entries).where(is_possible)
     return linking.connect(first_pairs, remaining_pairs, contents, match.is_similar, store)
 
 
-def _read_lines(texts: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The normalised `line` of each `node`, fetched from the document that it is first in."""
-    wanted = nodes.groupBy(*(F.col("first")[name].alias(name) for name in DOCUMENT_KEY)).agg(
-        F.collect_list(F.struct("node", "first.line_no")).alias("wanted")
-    )
-
-    def picked(lines: Column) -> Column:
-        return F.transform("wanted", lambda one: one.withField("line", lines[one["line_no"]]))
-
-    # Most documents have no wanted line, and the filter keeps them out of the shuffle.
-    holders = BlockedBloomFilter.of(nodes.select("first.doc_id"))
-    return (
-        holders.flag(texts, F.col("doc_id"), "possible")
-        .where("possible")
-        .join(wanted, list(DOCUMENT_KEY))
-        .select(F.inline(let(F.split("text", "\n"), picked)))
-        .select("node", _normalised(_words(F.col("line"))).alias("line"))
-        .distinct()
-    )
+def _distinct_lines(texts: DataFrame) -> DataFrame:
+    """The normalised `line` of each `node`."""
+    lines = _split_lines(texts).select("line").distinct()
+    return lines.select(F.xxhash64("line").alias("node"), "line")
 
 
 def _without_lines(removal: Column) -> dict[str, Column]:
