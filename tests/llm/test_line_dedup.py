@@ -10,7 +10,7 @@ from tests.build import frame
 from tests.compare import assert_rows, plan_of, rows_of
 from tests.llm import brute_force
 from tests.llm.corpus import by_id, documents, edited, prose, records
-from tillstream.llm import line_dedup
+from tillstream.llm import line_dedup, linking
 from tillstream.llm.edit_distance import is_within_edits
 from tillstream.llm.frames import keyed_texts
 from tillstream.llm.line_dedup import LineMatch, dedup_lines, fingerprint_lines
@@ -127,6 +127,27 @@ def test_a_long_line_matches_its_copy_with_words_put_in_front(spark):
     assert removed == {20: [], 21: [0], 100: [], 101: [0], 300: [], 301: [0]}
 
 
+def test_keys_are_joined_in_passes_and_unalignable_lines_are_not_compared(spark, monkeypatch):
+    texts, compared, joined = {}, [], []
+    for n in range(40):
+        phrase, one, other = (prose(3 * n + part, 40) for part in range(3))
+        line = f"{phrase} {one}"
+        texts[n] = f"{line}\n{other} {phrase}\n{prose(-n - 1000, 12)} {line}"
+    with_contents, shared_keys = linking.with_contents, line_dedup._shared_keys
+
+    def counted(counts, step):
+        return lambda rows, more: (counts.append(rows.count()), step(rows, more))[1]
+
+    monkeypatch.setattr(linking, "with_contents", counted(compared, with_contents))
+    monkeypatch.setattr(line_dedup, "_shared_keys", counted(joined, shared_keys))
+    at_once = 1000 // spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(line_dedup, "_POINTS_PER_TASK", at_once)
+    removed = by_id(dedup_lines(documents(spark, texts)), "removed_lines")
+    assert removed == dict.fromkeys(texts, [2])
+    assert sum(compared) == len(texts)
+    assert max(joined) < sum(joined) / 4
+
+
 def test_odd_rows_have_their_stated_results(spark):
     long = prose(0, 30_000)
     rows = [
