@@ -15,6 +15,7 @@ from tillstream.llm.edit_distance import is_within_edits
 from tillstream.llm.frames import keyed_texts
 from tillstream.llm.line_dedup import LineMatch, dedup_lines, fingerprint_lines
 from tillstream.schemas import INT, STRING, struct_of
+from tillstream.session import overridden
 
 
 def test_fingerprints_that_differ_in_three_bits_always_share_a_key():
@@ -179,3 +180,14 @@ def test_an_empty_table_stays_empty_and_no_step_runs_python(spark, monkeypatch):
     monkeypatch.setattr(type(docs), "write", spy)
     assert_rows(dedup_lines(docs), [])
     assert plans and not any(word in plan for plan in plans for word in ("Python", "Arrow"))
+
+
+def test_both_sides_of_a_self_join_share_one_shuffle(spark, monkeypatch):
+    docs, plans = documents(spark, {1: prose(1)}), []
+    write = type(docs).write.fget
+    spy = property(lambda rows: (plans.append(plan_of(rows)), write(rows))[1])
+    monkeypatch.setattr(type(docs), "write", spy)
+    with overridden(spark, {"spark.sql.adaptive.enabled": "false"}):
+        dedup_lines(docs)
+    joins = [plan for plan in plans if "ShuffledHashJoin LeftSemi" in plan]
+    assert len(joins) == 6 and all("ReusedExchange" in plan for plan in joins)
