@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from tests.build import DAY_1, DAY_2, START, at, frame, history, message, payload, purchase
-from tests.compare import STATEMENTS, assert_rows, query_tables, rows_of
+from tests.compare import STATEMENTS, assert_rows, plan_of, query_tables, rows_of
 from tillstream.analytics.prices import usual_prices
 from tillstream.analytics.topic_log import gaps
 from tillstream.sinks.parquet_table import ParquetTable
@@ -165,6 +165,30 @@ def test_a_correction_takes_its_amount_back_and_empties_its_pair(inbox, folder):
     assert_rows(result.select("category", "transactions", "total_sales"), [("kitchen", 2, 0.13)])
 
 
+def test_net_sales_call_no_python_per_id(inbox, folder):
+    inbox.add(payload())
+    assert "InPandasWithState" not in plan_of(net_sales(inbox.stream(), folder).flow.rows)
+
+
+def test_repeated_corrections_count_once_despite_a_stop_within_a_batch(inbox, folder, monkeypatch):
+    for amounts in ([1, 2], [4], [8, 16], [16], [2]):
+        inbox.add(*(payload(total_amount=n, product_category=f"of {n}") for n in amounts))
+    inbox.add(message(99, payload(total_amount=64), msg_time=at(days=-9)))
+    upsert, writes = ParquetTable.upsert, []
+
+    def stopping(table, rows, **options):
+        upsert(table, rows, **options)
+        writes.append(options.get("batch_id"))
+        if writes[-1] == 2:
+            raise InterruptedError
+
+    monkeypatch.setattr(ParquetTable, "upsert", stopping)
+    with pytest.raises(InterruptedError):
+        net_sales(inbox.stream(), folder).run(folder)
+    assert_rows(net_sales(inbox.stream(), folder).run(folder), [(DAY_1, "of 2", 1, 2.0)])
+    assert [batch for batch in writes if batch is not None] == list(range(6))
+
+
 def test_a_late_purchase_unites_two_sessions_across_midnight(inbox, folder):
     early, between, late = (at(hours=12, minutes=minutes) for minutes in (-40, -10, 20))
     inbox.add(payload("t1", transaction_date=early), payload("t1", transaction_date=late))

@@ -1,25 +1,23 @@
 """Category totals in which each transaction counts once, in its latest version.
 
-A streaming aggregate cannot take an amount back. So the counted version of each id is kept in the
-state store, and a later version yields a debit for the old one and a credit for itself. The work of
-a batch depends on its own ids alone, however many have gone before.
+A later version of an id yields a credit for itself and a debit for the one counted so far, which a
+streaming aggregate does not tell. So beside each id's latest version, the state store keeps the one
+that was counted first. Only ids that a later batch has corrected also get a row in a table, which
+has the version counted since. A batch reads that table only if it holds such an id.
 """
 
-from collections.abc import Iterator
-
 import pandas as pd
-import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import DecimalType
 
 from tillstream.functions.calendar import day_of
 from tillstream.functions.logic import present
-from tillstream.functions.ordering import sortable_text
+from tillstream.operators.frames import cached
 from tillstream.operators.totals import CATEGORY
 from tillstream.operators.validate import storable
-from tillstream.schemas import ARRIVAL, DATE, DOUBLE, LONG, STRING, struct_of
+from tillstream.schemas import ARRIVAL_ORDER, DATE, DOUBLE, LONG, STRING, struct_of
 from tillstream.sinks.parquet_table import ParquetTable
 from tillstream.sinks.tables import TableSpec
 from tillstream.streaming.runner import LARGE_STATE, Flow, LiveTable
@@ -43,66 +41,78 @@ NET_SALES = TableSpec(
     CATEGORY.key,
 )
 _SUMS = ("transactions", "exact_sum", "outsized_sum")
-# A version travels as one JSON text that starts with its arrival, so the latest is the greatest.
-_VERSION = "arrival string, day int, category string, amount double"
+_SALE = struct_of(transaction_date=DATE, category=STRING, amount=DOUBLE)
+_CORRECTED = TableSpec(
+    "net_sales_corrected", struct_of(transaction_id=STRING, sale=_SALE), ("transaction_id",)
+)
 
 
 def net_sales(messages: DataFrame, folder: str) -> LiveTable:
     """Totals that always agree with the transaction table; an emptied pair loses its row.
 
     Amounts below 1e18 are summed exactly to eight decimals. Larger ones are summed as doubles, so
-    several of those in one total may leave a rounding residue when they are taken back. The table
-    in `folder` belongs to this flow's checkpoint.
+    several of those in one total may leave a rounding residue when they are taken back. The tables
+    in `folder` belong to this flow's checkpoint.
     """
     totals = ParquetTable(messages.sparkSession, folder, NET_SALES)
-    version = F.struct(
-        sortable_text(ARRIVAL).alias("arrival"),
-        F.unix_date(day_of("transaction_date")).alias("day"),
-        F.col("product_category").alias("category"),
-        F.col("total_amount").alias("amount"),
-    )
-    versions = storable(messages).select("transaction_id", F.to_json(version).alias("version"))
-    changes = (
-        versions.mapInArrow(_latest_nearby, versions.schema)
-        .groupBy("transaction_id")
-        .applyInPandasWithState(
-            _replace_counted,
-            "credit string, debit string",
-            "version string",
-            "update",
-            GroupStateTimeout.NoTimeout,
-        )
-    )
+    corrected = ParquetTable(messages.sparkSession, folder, _CORRECTED)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        if totals.ends_with_batch(batch_id):
-            # The totals have this batch already, but the state store has yet to see it.
-            batch.count()
-            return
-        sums = added(totals.read(), _bookings(batch), CATEGORY.key, _SUMS)
-        updated = sums.withColumn("total_sales", _in_cents())
-        totals.upsert(updated, delete_if=F.col("transactions") == 0, batch_id=batch_id)
-
-    flow = Flow(totals.spec.name, changes, write, LARGE_STATE)
+        with cached(batch):
+            corrections = batch.where(present("first_sale"))
+            # Counting also takes the state store through a batch that the totals have already.
+            has_corrections = corrections.count() > 0
+            if not totals.ends_with_batch(batch_id):
+                changes = batch.where(~present("first_sale")).select("sale", "first_sale")
+                changes = changes.toDF("credit", "debit")
+                if has_corrections:
+                    changes = changes.union(_replacements(corrections, corrected))
+                sums = added(totals.read(), _bookings(changes), CATEGORY.key, _SUMS)
+                updated = sums.withColumn("total_sales", _in_cents())
+                totals.upsert(updated, delete_if=F.col("transactions") == 0, batch_id=batch_id)
+            # This comes last, because the debits are read from the rows that it replaces.
+            if has_corrections:
+                corrected.upsert(corrections.drop("first_sale"))
+
+    flow = Flow(totals.spec.name, _latest_sales(messages), write, LARGE_STATE)
     return LiveTable(totals, flow, bookkeeping=["exact_sum", "outsized_sum"])
 
 
-def _latest_nearby(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Keep one version per id and Arrow batch, so that a hot id is thinned before the shuffle."""
-    for batch in batches:
-        by_id = pa.table(batch).group_by("transaction_id", use_threads=False)
-        latest = by_id.aggregate([("version", "max")]).select(["transaction_id", "version_max"])
-        yield from latest.rename_columns(batch.schema.names).to_batches()
+def _latest_sales(messages: DataFrame) -> DataFrame:
+    """The latest `sale` of each id of a batch that is new, or has replaced its `first_sale`."""
+    sale = F.struct(day_of("transaction_date"), "product_category", "total_amount").cast(_SALE)
+    version = F.struct(*ARRIVAL_ORDER, sale.alias("sale"))
+    batch = F.pandas_udf(_batch_numbers, LONG)(F.isnull("transaction_id"))
+    is_new = F.col("first.age") == -F.col("last_batch")
+    is_corrected = F.col("first.version") != F.col("latest")
+    first_sale = F.when(is_corrected, F.col("first.version.sale"))
+    return (
+        storable(messages)
+        .select("transaction_id", version.alias("version"), batch.alias("batch"))
+        .groupBy("transaction_id")
+        .agg(
+            F.max("version").alias("latest"),
+            F.max(F.struct((-F.col("batch")).alias("age"), "version")).alias("first"),
+            F.max("batch").alias("last_batch"),
+        )
+        .where(is_new | is_corrected)
+        .select("transaction_id", "latest.sale", first_sale.alias("first_sale"))
+    )
+
 
+def _batch_numbers(rows: pd.Series) -> pd.Series:
+    """The running batch's number for each row. Unlike the batch's time, it never goes back."""
+    return pd.Series(int(TaskContext.get().getLocalProperty("streaming.sql.batchId")), rows.index)
 
-def _replace_counted(
-    _: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    latest = max(max(part["version"].to_numpy()) for part in arrivals)
-    (counted,) = state.getOption or (None,)
-    if counted is None or counted < latest:
-        state.update((latest,))
-        yield pd.DataFrame({"credit": [latest], "debit": [counted]})
+
+def _replacements(corrections: DataFrame, corrected: ParquetTable) -> DataFrame:
+    """The `credit` and the `debit` of each correction that differs from the sale counted so far."""
+    earlier = corrected.read_versioned(matching=corrections.select("transaction_id"))
+    return (
+        corrections.join(earlier.withColumnRenamed("sale", "counted"), "transaction_id", "left")
+        .select(F.col("sale").alias("credit"), F.coalesce("counted", "first_sale").alias("debit"))
+        .where(F.col("credit") != F.col("debit"))
+    )
 
 
 def _bookings(changes: DataFrame) -> DataFrame:
@@ -111,9 +121,8 @@ def _bookings(changes: DataFrame) -> DataFrame:
     signed = F.col("amount") * F.col("transactions")
     fits = F.abs("amount") < _LARGEST_EXACT_AMOUNT
     return (
-        changes.select(entries.alias("version", "transactions"))
-        .select("transactions", F.inline(F.array(F.from_json("version", _VERSION))))
-        .withColumn("transaction_date", F.date_from_unix_date("day"))
+        changes.select(entries.alias("sale", "transactions"))
+        .select("transactions", "sale.*")
         .where(present(*CATEGORY.key))
         .withColumn("exact_sum", F.when(fits, signed).otherwise(0).cast(_EXACT))
         .withColumn("outsized_sum", F.when(fits, 0.0).otherwise(signed))
