@@ -4,7 +4,10 @@ import re
 
 import pytest
 
+from tests.build import history, purchase
 from tests.compare import plan_of
+from tillstream import session
+from tillstream.analytics.breakdowns import dashboard_cube
 from tillstream.plans.catalog import JOBS
 from tillstream.session import GROUP_ROWS_SETTING, overridden
 
@@ -41,6 +44,13 @@ def test_the_cube_shuffles_no_customer_once_per_combination(spark, data_dir):
     assert "customer_id" not in keys
 
 
+@pytest.mark.parametrize("rows", [300, 900])
+def test_the_cube_takes_more_tasks_for_more_rows(spark, monkeypatch, rows):
+    monkeypatch.setattr(session, "_TASK_ROWS", 16)
+    cube = dashboard_cube(history(spark, [purchase(customer_id=f"c{n}") for n in range(rows)]))
+    assert re.findall(r"hashpartitioning\(customer_id#\d+, (\d+)\)", plan_of(cube)) == [str(rows)]
+
+
 def test_hopeless_product_pairs_are_dropped_in_the_first_of_their_two_joins(spark, data_dir):
     plan = plan_of(JOBS["products_bought_together"](spark, data_dir))
     first, second = re.findall(r"Join condition: .*heavy_days_a.*", plan)

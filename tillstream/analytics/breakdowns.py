@@ -8,6 +8,7 @@ from tillstream.functions.logic import present
 from tillstream.functions.money import is_finite, is_positive, to_cents, total
 from tillstream.operators.ranking import top_per_group
 from tillstream.operators.totals import as_sales
+from tillstream.session import tasks_for
 from tillstream.storage import materialize
 
 _CUBE_DIMENSIONS = ("period", "category", "currency", "payment_method")
@@ -57,8 +58,12 @@ def dashboard_cube(transactions: DataFrame) -> DataFrame:
 
     `rolled_up` has a bit set for each dimension left out. Spark's own `cube` would shuffle every
     customer sixteen times to count them. Here a customer's cells, which the dimensions bound, are
-    brought together first, so that only counts are shuffled after the multiplication.
+    brought together first, so that only counts are shuffled after the multiplication. Spark would
+    size those tasks by the rows before it, so for a large input their number follows from a count.
     """
+    spark, subsets = transactions.sparkSession, 2 ** len(_CUBE_DIMENSIONS)
+    tasks = tasks_for(spark, subsets * transactions.count())
+    fixed_tasks = [tasks] if tasks > spark.sparkContext.defaultParallelism else []
     sums = (F.sum("transactions").alias("transactions"), F.sum("total_sales").alias("total_sales"))
     kept = {
         name: F.when(F.bit_get("rolled_up", F.lit(bit)) == 0, F.col(name))
@@ -70,8 +75,8 @@ def dashboard_cube(transactions: DataFrame) -> DataFrame:
         .withColumnRenamed("product_category", "category")
         .groupBy(*_CUBE_DIMENSIONS, "customer_id")
         .agg(F.count("*").alias("transactions"), total().alias("total_sales"))
-        .repartition("customer_id")
-        .withColumn("rolled_up", F.explode(F.lit(list(range(2 ** len(_CUBE_DIMENSIONS))))))
+        .repartition(*fixed_tasks, "customer_id")
+        .withColumn("rolled_up", F.explode(F.lit(list(range(subsets)))))
         .withColumns(kept)
         .groupBy(*cell, "customer_id")
         .agg(*sums)
