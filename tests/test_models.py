@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.build import DAY_1, START, at, history, purchase
 from tests.compare import assert_rows, query_tables, rows_of
+from tillstream import session
 from tillstream.functions.calendar import utc_midnight
 from tillstream.models import anomalies, category, forecast, recommend
 from tillstream.models.repeat_purchase import repeat_chances
@@ -185,6 +186,28 @@ def test_a_product_with_sixty_equally_common_companions_leads_to_them(spark):
     assert_rows(found.select("product_id"), [("spoke57",), ("spoke58",), ("spoke59",)])
 
 
+def test_even_one_customers_candidates_are_ranked_in_tasks_of_bounded_size(spark, monkeypatch):
+    bought = [("collector", n) for n in range(0, 120, 2)]
+    bought += [(f"c{n // 3}", n) for n in range(120)]
+    rows = [
+        purchase(f"t{n}", customer_id=buyer, product_id=f"p{item}", transaction_date=at(minutes=n))
+        for n, (buyer, item) in enumerate(bought)
+    ]
+    expected = rows_of(recommend.recommendations(history(spark, rows), 3))
+    ranked, top_per_group = [], recommend.top_per_group
+
+    def watched(scores, *how):
+        ranked.extend(rows_of(scores.select("customer_id", F.spark_partition_id())))
+        return top_per_group(scores, *how)
+
+    monkeypatch.setattr(recommend, "top_per_group", watched)
+    monkeypatch.setattr(recommend, "_SLICE_DEPTH", 7)
+    monkeypatch.setattr(session, "_TASK_ROWS", 100)
+    assert_rows(recommend.recommendations(history(spark, rows), 3), expected)
+    assert max(Counter(task for _, task in ranked).values()) < len(ranked) / 4
+    assert len({task for buyer, task in ranked if buyer == "collector"}) > 4
+
+
 def test_segments_are_compact_and_customers_nearest_to_their_own(spark, data_dir):
     found = np.array([row[1:] for row in rows_of(predictions.customer_segments(spark, data_dir))])
     logs, segment = np.log1p(found[:, :3]), found[:, 3].astype(int)

@@ -20,11 +20,14 @@ from tillstream.operators.frames import union_all
 from tillstream.operators.joins import join_summary
 from tillstream.operators.ordered import numbered
 from tillstream.operators.ranking import top_per_group
+from tillstream.session import overridden, tasks_for
 from tillstream.storage import materialize
 
 _PAGE_ROWS = 8
 # Imagined steps to nowhere, so that a product seen once does not point anywhere with certainty.
 _PRIOR_STEPS = 2
+# A customer's candidates are ranked in one more slice for every so many products that they own.
+_SLICE_DEPTH = 256
 
 
 def backtest(transactions: DataFrame, cut_off: dt.datetime, count: int) -> DataFrame:
@@ -53,25 +56,45 @@ def recommendations(transactions: DataFrame, count: int) -> DataFrame:
         "product_id", "place", (F.col("count") / max(owned.count(), 1)).alias("popularity")
     )
     customers = owned.groupBy("customer_id").agg((F.count("*") + count).alias("depth"))
-    placed = materialize(
-        join_summary(join_summary(owned, charts, "product_id"), customers, "customer_id")
-    )
+    companions = _companions(transactions, charts)
+    placed = join_summary(join_summary(owned, charts, "product_id"), customers, "customer_id")
+    placed = materialize(_with_needed_pages(placed, companions))
+
+    reasons = placed.agg(F.sum(F.col("pages") * _PAGE_ROWS + count)).first()[0] or 0
+    spark = transactions.sparkSession
+    tasks = tasks_for(spark, reasons)
+    with overridden(spark, {"spark.sql.shuffle.partitions": str(tasks)}):
+        scores = _scores(placed, companions, charts, count, tasks)
+        order = [F.desc("affinity"), "place"]
+        best = materialize(top_per_group(scores, ["customer_id"], order, count).drop("affinity"))
+    return join_summary(best, charts, "place").select("customer_id", "rank", "product_id")
+
 
-    pointed_to = _leading_companions(placed, _companions(transactions, charts))
+def _scores(
+    placed: DataFrame, companions: DataFrame, charts: DataFrame, count: int, tasks: int
+) -> DataFrame:
+    """The `affinity` of each customer to each chart `place` that they lack and that could lead.
+
+    The reasons are many times the purchases, so they are dealt out to `tasks` before any is held
+    in memory. Those of a customer stay together, in slices if they are many, which lets a task
+    drop all but the best.
+    """
+    pointed_to = _leading_companions(placed, companions)
     popular = join_summary(_popular_places(placed, count), charts, "place")
     evidence = [
         placed.withColumn("affinity", F.lit(float("inf"))),
         pointed_to.withColumn("affinity", F.col("count") * F.col("share")),
         popular.withColumn("affinity", F.col("popularity")),
     ]
-    scores = (
-        union_all(part.select("customer_id", "place", "affinity") for part in evidence)
-        .groupBy("customer_id", "place")
+    own_slice = (F.col("place") % F.ceil(F.col("depth") / _SLICE_DEPTH)).alias("slice")
+    return (
+        union_all(part.select("customer_id", own_slice, "place", "affinity") for part in evidence)
+        .repartition(tasks, "customer_id", "slice")
+        .groupBy("customer_id", "slice", "place")
         .agg(F.max("affinity").alias("affinity"))
         .where(F.col("affinity") < float("inf"))
+        .drop("slice")
     )
-    best = top_per_group(scores, ["customer_id"], [F.desc("affinity"), "place"], count)
-    return join_summary(best, charts, "place").select("customer_id", "rank", "product_id")
 
 
 def _companions(transactions: DataFrame, charts: DataFrame) -> DataFrame:
@@ -97,16 +120,22 @@ def _companions(transactions: DataFrame, charts: DataFrame) -> DataFrame:
     )
 
 
-def _leading_companions(placed: DataFrame, companions: DataFrame) -> DataFrame:
-    """Each purchase with the pages of its companions down to the customer's `depth`.
+def _with_needed_pages(placed: DataFrame, companions: DataFrame) -> DataFrame:
+    """Each purchase with the number of `pages` of its companions down to the customer's `depth`.
 
     That leaves enough of them even if the customer owns nothing else but companions.
     """
     lengths = companions.groupBy("product_id").agg(F.max("page").alias("pages"))
-    needed = F.least("pages", F.ceil(F.col("depth") / _PAGE_ROWS))
+    needed = F.least(F.coalesce("pages", F.lit(0)), F.ceil(F.col("depth") / _PAGE_ROWS))
+    return join_summary(placed, lengths, "product_id", "left").withColumn("pages", needed)
+
+
+def _leading_companions(placed: DataFrame, companions: DataFrame) -> DataFrame:
+    """Each purchase with the companions on its first `pages`."""
     return (
-        join_summary(placed.drop("place"), lengths, "product_id")
-        .withColumn("page", F.explode(F.sequence(F.lit(1), needed)))
+        placed.drop("place")
+        .where(F.col("pages") > 0)
+        .withColumn("page", F.explode(F.sequence(F.lit(1), "pages")))
         .join(companions, ["product_id", "page"])
     )
 
@@ -117,11 +146,11 @@ def _popular_places(placed: DataFrame, count: int) -> DataFrame:
     Each of those lies at most `count` after the top or after a place that the customer owns, and
     within their `depth`, which is `count` more than the number of products that they own.
     """
-    customers = placed.select("customer_id").distinct()
+    customers = placed.select("customer_id", "depth").distinct()
     anchors = (
         placed.where(F.col("place") < F.col("depth"))
-        .select("customer_id", "place")
+        .select("customer_id", "depth", "place")
         .unionByName(customers.withColumn("place", F.lit(0)))
     )
     following = F.sequence(F.col("place") + 1, F.col("place") + count)
-    return anchors.select("customer_id", F.explode(following).alias("place"))
+    return anchors.select("customer_id", "depth", F.explode(following).alias("place"))
