@@ -15,6 +15,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from py4j.java_gateway import JavaObject
+from pyspark.errors import ParseException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -70,7 +71,13 @@ def answer(documents: DataFrame, requests: Sequence[SearchRequest]) -> DataFrame
     parser = documents.sparkSession._jsparkSession.sessionState().sqlParser()
     for each in requests:
         for text in (each.where, each.score, *each.group_by.values(), *each.metrics.values()):
-            if not _stays_within_documents(parser.parseExpression(text)):
+            try:
+                expression = parser.parseExpression(text)
+            except ParseException as error:
+                raise ValueError(
+                    f"A search must be a valid expression without subqueries or reflection: {text}"
+                ) from error
+            if not _stays_within_documents(expression):
                 raise ValueError(f"A search may not use subqueries or reflection: {text}")
     register_functions(documents.sparkSession)
     conditions = {f"_matches_{place}": F.expr(each.where) for place, each in enumerate(requests)}
