@@ -149,6 +149,28 @@ def test_keys_are_joined_in_passes_and_unalignable_lines_are_not_compared(spark,
     assert max(joined) < sum(joined) / 4
 
 
+def test_lines_with_a_common_passage_are_grouped_without_listing_their_pairs(spark, monkeypatch):
+    passage, listed = prose(0, 24), []
+    lines = {n: f"{prose(n, 8 + n % 5)} {passage}" for n in range(1, 241)}
+    lines |= {n + 240: lines[n].replace(" ", "x ", 1) for n in range(1, 61)}
+    docs = documents(spark, lines)
+    pairs = docs.toDF("one", "a").join(docs.toDF("other", "b"), F.col("one") < F.col("other"))
+    similar = pairs.where("5 * levenshtein(a, b) <= greatest(length(a), length(b))")
+    links = {frozenset(pair) for pair in rows_of(similar.select("one", "other"))}
+    firsts = brute_force.components(list(lines), lambda *pair: frozenset(pair) in links)
+    with_contents = linking.with_contents
+
+    def counted(rows, contents):
+        listed.append(rows.count())
+        return with_contents(rows, contents)
+
+    monkeypatch.setattr(linking, "with_contents", counted)
+    removed = by_id(dedup_lines(docs), "removed_lines")
+    assert removed == {n: [] if first == n else [0] for n, first in firsts.items()}
+    assert 100 < len(set(firsts.values())) < 220
+    assert sum(listed) < 20 * len(lines)
+
+
 def test_odd_rows_have_their_stated_results(spark):
     long = prose(0, 30_000)
     rows = [
