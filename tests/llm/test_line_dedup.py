@@ -10,7 +10,7 @@ from tests.build import frame
 from tests.compare import assert_rows, plan_of, rows_of
 from tests.llm import brute_force
 from tests.llm.corpus import by_id, documents, edited, prose, records
-from tillstream.llm import line_dedup, linking
+from tillstream.llm import edit_distance, line_dedup, linking
 from tillstream.llm.edit_distance import is_within_edits
 from tillstream.llm.frames import keyed_texts
 from tillstream.llm.line_dedup import LineMatch, dedup_lines, fingerprint_lines
@@ -73,6 +73,33 @@ def test_the_edit_test_is_exact_for_long_lines_with_a_block_and_a_distant_edit(s
     assert_rows(cases.select("less", within), [(0, True), (1, False)] * len(copies))
 
 
+def test_the_edit_test_is_exact_for_lines_that_differ_around_a_common_passage(spark):
+    chance, rows = random.Random(3), []
+    for number in range(200):
+        passage, sizes = prose(number, 50), chance.choice([(20, 0), (0, 20), (20, 1), (9, 9)])
+        ends = [[prose(chance.random(), chance.randint(n // 2, n)) for n in sizes] for _ in (0, 1)]
+        pair = [f"{start} {passage} {end}".strip() for start, end in ends]
+        rows += [(*pair, less) for less in (0, 1)]
+    cases = frame(spark, rows, struct_of(one=STRING, other=STRING, less=INT))
+    rows = rows_of(cases.withColumn("allowed", F.levenshtein("one", "other") - F.col("less")))
+    cases = frame(spark, rows, struct_of(one=STRING, other=STRING, less=INT, allowed=INT))
+    within = is_within_edits(F.col("one"), F.col("other"), F.col("allowed"))
+    assert_rows(cases.select("less", within), [(0, True), (1, False)] * 200)
+
+
+def test_lines_with_an_unlike_end_are_rejected_without_their_whole_distance(spark, monkeypatch):
+    passage, one, other = prose(0, 100), prose(1, 100), prose(2, 100)
+    rows = [
+        (f"{one} {passage} a", f"{other} {passage} b"),
+        (f"a {passage} {one}", f"b {passage} {other}"),
+    ]
+    cases = frame(spark, rows, struct_of(one=STRING, other=STRING))
+    refusal = F.raise_error("the whole distance was computed").cast("boolean")
+    monkeypatch.setattr(edit_distance, "_fits_whole", lambda *_: refusal)
+    within = is_within_edits(F.col("one"), F.col("other"), F.lit(280))
+    assert_rows(cases.select(within), [(False,)] * 2)
+
+
 @pytest.mark.parametrize("chance_meetings", [64, 0])
 def test_the_groups_are_those_of_comparing_all_pairs(spark, monkeypatch, chance_meetings):
     monkeypatch.setattr(line_dedup, "_CHANCE_MEETINGS", chance_meetings)
