@@ -100,6 +100,21 @@ def test_lines_with_an_unlike_end_are_rejected_without_their_whole_distance(spar
     assert_rows(cases.select(within), [(False,)] * 2)
 
 
+def test_the_more_alike_end_is_not_measured_if_the_other_settles_the_pair(spark, monkeypatch):
+    passage, distance = prose(0, 100), F.levenshtein
+    parts = [(prose(n, 28), "MARK", passage, prose(n + 2, 100)) for n in (1, 2)]
+    rows = [tuple(" ".join(own[::step]) for own in parts) for step in (1, -1)]
+    cases = frame(spark, rows, struct_of(one=STRING, other=STRING))
+
+    def guarded(one, other):
+        refusal = F.raise_error("the more alike end was measured")
+        return F.when(one.contains(" MARK "), refusal).otherwise(distance(one, other))
+
+    monkeypatch.setattr(F, "levenshtein", guarded)
+    within = is_within_edits(F.col("one"), F.col("other"), F.lit(280))
+    assert_rows(cases.select(within), [(False,)] * 2)
+
+
 @pytest.mark.parametrize("chance_meetings", [64, 0])
 def test_the_groups_are_those_of_comparing_all_pairs(spark, monkeypatch, chance_meetings):
     monkeypatch.setattr(line_dedup, "_CHANCE_MEETINGS", chance_meetings)
