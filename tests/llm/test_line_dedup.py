@@ -115,6 +115,19 @@ def test_the_more_alike_end_is_not_measured_if_the_other_settles_the_pair(spark,
     assert_rows(cases.select(within), [(False,)] * 2)
 
 
+def test_the_edit_test_is_exact_for_long_lines_with_a_shuffled_end(spark):
+    chance = random.Random(4)
+    words = chance.choices(prose(0, 30).split(), k=700)
+    copies = [[*chance.sample(words[:n], n), *words[n:], "last"] for n in (100, 200, 700)]
+    copies += [["first", *words[:-n], *chance.sample(words[-n:], n)] for n in (100, 200)]
+    rows = [(" ".join(words), " ".join(copy), less) for copy in copies for less in (0, 1)]
+    cases = frame(spark, rows, struct_of(one=STRING, other=STRING, less=INT))
+    rows = rows_of(cases.withColumn("allowed", F.levenshtein("one", "other") - F.col("less")))
+    cases = frame(spark, rows, struct_of(one=STRING, other=STRING, less=INT, allowed=INT))
+    within = is_within_edits(F.col("one"), F.col("other"), F.col("allowed"))
+    assert_rows(cases.select("less", within), [(0, True), (1, False)] * len(copies))
+
+
 @pytest.mark.parametrize("chance_meetings", [64, 0])
 def test_the_groups_are_those_of_comparing_all_pairs(spark, monkeypatch, chance_meetings):
     monkeypatch.setattr(line_dedup, "_CHANCE_MEETINGS", chance_meetings)
